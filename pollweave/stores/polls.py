@@ -1,0 +1,71 @@
+"""The stored poll table, kept current from revisions instead of fresh downloads."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pollweave.execution import concurrently
+from pollweave.operators.joins import stage
+from pollweave.operators.revisions import ANSWER, latest_revisions, unidentified_revisions
+from pollweave.sources.published import DEFAULT_BUCKETS, PublishedTable
+from pollweave.sources.schemas import REVISION_STAMP, require_columns
+
+
+class PollStore:
+    """Raw poll rows in ``buckets`` parts by question, so that a batch of revisions rewrites only the parts it names.
+
+    A revised row keeps the stamp of its revision, and a withdrawn one stays as a marker. That is what lets revisions
+    arrive twice, late, or in any order of batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+        self.path = path
+        self._rows = PublishedTable.bucketed(spark, f"{path}/rows", "question_id", buckets)
+        self._quarantine = PublishedTable(spark, f"{path}/quarantine")
+
+    def exists(self) -> bool:
+        return self._rows.exists()
+
+    def load(self, polls: DataFrame) -> None:
+        """Start afresh from an unrevised poll table."""
+        require_columns(polls, ANSWER, "polls")
+        no_stamp = [f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in REVISION_STAMP.items()]
+        self._rows.replace(polls.selectExpr("*", *no_stamp))
+
+    def apply(self, revisions: DataFrame) -> None:
+        """Insert, update and withdraw answers, and set aside the revisions that name none."""
+        require_columns(revisions, [*REVISION_STAMP, *ANSWER], "poll_revisions")
+        unidentified = unidentified_revisions(revisions)
+        concurrently(
+            revisions.sparkSession,
+            lambda: self._merge(revisions),
+            lambda: self._quarantine.upsert(unidentified, unidentified.select("revision_id")),
+        )
+
+    def _merge(self, revisions: DataFrame) -> None:
+        if not self.exists():
+            self._rows.replace(latest_revisions(revisions))
+            return
+        arrived = stage(latest_revisions(revisions))
+
+        def merged(stored: DataFrame) -> DataFrame:
+            unrevised = stored.where("revision_id IS NULL").join(arrived, ANSWER, "left_anti")
+            contenders = stored.where("revision_id IS NOT NULL").unionByName(arrived.selectExpr(*stored.columns))
+            return latest_revisions(contenders).unionByName(unrevised)
+
+        self._rows.rewrite(self._rows.parts_of(arrived), merged)
+
+    def polls(self, questions: DataFrame | None = None) -> DataFrame:
+        """The current poll rows, or only those of some ``question_id`` values."""
+        if questions is None:
+            rows = self._rows.read()
+        else:
+            rows = self._rows.read(self._rows.parts_of(questions)).join(questions, "question_id", "left_semi")
+        return rows.where("withdrawn IS NOT TRUE").drop(*REVISION_STAMP)
+
+    def revised_answers(self) -> DataFrame:
+        """The last revision of every revised answer, withdrawals included."""
+        return self._rows.read().where("revision_id IS NOT NULL")
+
+    def quarantine(self) -> DataFrame:
+        return self._quarantine.read()
