@@ -1,15 +1,21 @@
 """What the queries return, stated a second time as DuckDB SQL. The tests compare the two.
 
-Each file in ``sql`` is one statement. It may select from the input tables, and from any other file by its name.
+Each file in ``sql`` is one statement. It may select from the input tables, and from any other file by its name. To
+run another file on changed inputs, it defines those in a ``WITH`` clause and selects from, for instance,
+``{forecast given daily_average}``.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from functools import cache
 from graphlib import TopologicalSorter
 from importlib.resources import files
 
+_SELECTED = re.compile(r"(?:FROM|JOIN) (\w+)")
+_RERUN = re.compile(r"\{(\w+) given ([\w, ]+)\}")
+
 
 @cache
 def _statements() -> dict[str, str]:
@@ -21,15 +27,16 @@ def defined_names() -> list[str]:
     return sorted(_statements())
 
 
-def definition(name: str) -> str:
-    """The statement called ``name``, preceded by those it selects from."""
-    statements = _statements()
+def definition(name: str, given: Collection[str] = ()) -> str:
+    """The statement called ``name``, preceded by all it selects from other than those ``given``."""
+    statements = {step: text for step, text in _statements().items() if step not in given}
     needs: dict[str, list[str]] = {}
     pending = [name]
     while pending:
-        current = pending.pop()
-        if current not in needs:
-            needs[current] = sorted(set(re.findall(r"(?:FROM|JOIN) (\w+)", statements[current])) & statements.keys())
-            pending += needs[current]
+        step = pending.pop()
+        if step not in needs:
+            needs[step] = sorted(statements.keys() & _SELECTED.findall(statements[step]))
+            pending += needs[step]
     steps = ",\n".join(f"{step} AS (\n{statements[step]})" for step in TopologicalSorter(needs).static_order())
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    expanded = _RERUN.sub(lambda rerun: f"({definition(rerun[1], [*given, *rerun[2].split(', ')])})", steps)
+    return f"WITH {expanded}\nSELECT * FROM {name}"
