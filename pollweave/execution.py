@@ -50,7 +50,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_DRIVER_ROWS) -> list[Row]:
     """Bring bookkeeping rows to the application, failing rather than truncating if there are too many."""
-    found = rows.coalesce(1).take(limit + 1)
+    found = rows.take(limit + 1)
     if len(found) > limit:
         raise ValueError(f"expected at most {limit} {what}")
     return found

@@ -72,6 +72,16 @@ class Campaign:
         size = self.days * (64 + 8 * numbers_per_day)
         return rows.join(broadcast_if_small(per_day, size), [*self.scope, "day"], how)
 
+    def calendar(self) -> DataFrame:
+        """Every calendar day with its number of national questions, state questions and states polled."""
+        polling = self.daily.withColumn("national", is_national()).groupBy(*self.scope, "day").agg(
+            F.expr("sum(poll_count) FILTER (WHERE national) AS national_questions"),
+            F.expr("sum(poll_count) FILTER (WHERE NOT national) AS state_questions"),
+            F.expr("count_if(NOT national AND poll_count > 0) AS states_polled"),
+        )
+        days = self.for_each_day(self.daily.where(is_national()).select(*self.keys).distinct()).drop("geography")
+        return days.join(polling, [*self.scope, "day"], "left").fillna(0)
+
     def filled(self, fan_out: int = 1) -> DataFrame:
         """One row per geography and calendar day, with shares interpolated and counts zero-filled.
 

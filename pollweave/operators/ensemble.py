@@ -207,3 +207,12 @@ def national_split(campaign: Campaign, leans: DataFrame, avg_alpha: float = DEFA
         "a * dem_factor - b * gop_factor AS margin",
         "polled IS NOT NULL AS polled",
     )
+
+
+def forecast_breakdown(campaign: Campaign, leans: DataFrame, parameters: Parameters = DEFAULT_PARAMETERS) -> DataFrame:
+    """Why a state's forecast margin is what it is: its own polls' margin, the national split's, and the weight."""
+    states = Ensemble.fit(campaign, leans, parameters.as_grid()).terms.where(~is_national())
+    parts = states.withColumn("weight", state_poll_weight(F.col("activity")[0], parameters.mix)).selectExpr(
+        "geography", "day", "own_a[0] - own_b[0] AS own_margin", "split_a[0] - split_b[0] AS split_margin", "weight"
+    )
+    return parts.withColumn("margin", blend(F.col("own_margin"), F.col("split_margin"), F.col("weight")))

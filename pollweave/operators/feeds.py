@@ -3,23 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from pollweave.execution import collect_bounded, task_count
-from pollweave.operators.polls import clean_polls, place_in_campaign
-from pollweave.operators.timeseries import daily_trend
-from pollweave.settings import DEFAULT_PARAMETERS, DEFAULT_RACE
+from pollweave.execution import collect_bounded
 from pollweave.sources import schemas
 from pollweave.sources.csv_bodies import split_records, typed_records
 
 POLL_FEED = "race_polls"
-APPROVAL_FEEDS = ("leader_approval_polls", "deputy_approval_polls")
 SUCCEEDED = "status_code = 200"
 
-_APPROVAL = {"state": "string", "start_date": "string", "end_date": "string", "approve": "double", "disapprove": "double"}
 _TRACKED = {"question_id": "bigint", "answer": "string", "pct": "double"}
 
 
@@ -55,6 +49,16 @@ def files_of(files: DataFrame, fetch_ids: Sequence[int]) -> DataFrame:
     return schemas.conform(files, schemas.FEED_FILES, "feed_files").where(F.col("fetch_id").isin(list(fetch_ids)))
 
 
+def current_records(fetches: DataFrame, files: DataFrame, feeds: Sequence[str], schema: schemas.Schema) -> DataFrame:
+    """The accepted records of the feeds' current copies, as the declared columns after the name of their ``feed``."""
+    copies = [copy for copy in list_current_copies(fetches, feeds) if copy.fetch_id is not None]
+    feed = F.expr("string(NULL)")
+    for copy in copies:
+        feed = F.when(F.col("fetch_id") == copy.fetch_id, copy.feed).otherwise(feed)
+    current = files_of(files, [copy.fetch_id for copy in copies]).withColumn("feed", feed)
+    return typed_records(split_records(current), schema, "feed")
+
+
 def answer_history(files: DataFrame, fetch_ids: Sequence[int], still_open: DataFrame | None = None) -> DataFrame:
     """One row per answer and stretch of consecutive snapshots that hold it with the same ``pct``.
 
@@ -78,7 +82,7 @@ def answer_history(files: DataFrame, fetch_ids: Sequence[int], still_open: DataF
     in_order = Window.partitionBy("question_id", "answer").orderBy("snapshot")
     snapshot, pct = F.col("snapshot"), F.col("pct")
 
-    def boundary(offset: int, if_absent: str):
+    def boundary(offset: int, if_absent: str) -> Column:
         held = F.lead(snapshot, offset).over(in_order).eqNullSafe(snapshot + offset)
         return F.when(~held, if_absent).when(~F.lead(pct, offset).over(in_order).eqNullSafe(pct), "changed")
 
@@ -104,29 +108,3 @@ def answer_history(files: DataFrame, fetch_ids: Sequence[int], still_open: DataF
             "IF(to_fetch_id IS NULL, NULL, closed_by) AS closed_by",
         )
     )
-
-
-def approval_trend(
-    fetches: DataFrame,
-    files: DataFrame,
-    feeds: Sequence[str] = APPROVAL_FEEDS,
-    cutoff: date = DEFAULT_RACE.cutoff,
-    avg_alpha: float = DEFAULT_PARAMETERS.avg_alpha,
-) -> DataFrame:
-    """Smoothed daily approval per feed and geography, from the current copy of each approval feed."""
-    feed_of = {copy.fetch_id: copy.feed for copy in list_current_copies(fetches, feeds) if copy.fetch_id is not None}
-    feed = F.lit(None).cast("string")
-    for fetch_id, name in feed_of.items():
-        feed = F.when(F.col("fetch_id") == fetch_id, name).otherwise(feed)
-
-    records = typed_records(split_records(files_of(files, list(feed_of)).withColumn("feed", feed)), _APPROVAL, "feed")
-    keys = ["feed", "geography"]
-    daily = (
-        place_in_campaign(clean_polls(records.dropna(subset=["approve", "disapprove"])), cutoff)
-        .groupBy(*keys, F.col("mid_date").alias("day"))
-        .agg(F.count("*").alias("records"), F.avg("approve").alias("approve"), F.avg("disapprove").alias("disapprove"))
-        .repartition(task_count(files.sparkSession), *keys)
-    )
-    return daily_trend(daily, keys, ["approve", "disapprove"], avg_alpha).selectExpr(
-        *keys, "day", "coalesce(records, 0) AS records", "approve", "disapprove", "approve - disapprove AS net"
-    )

@@ -85,3 +85,11 @@ def partisan_leans(
         dem.alias("state_lean_factor_dem"),
         gop.alias("state_lean_factor_gop"),
     )
+
+
+def compare_lean_tables(kept: DataFrame, derived: DataFrame) -> DataFrame:
+    """The hand-kept and the derived lean of every geography in either, their ``drift``, and whether signs differ."""
+    both = kept.selectExpr("geography", "ewma_lean AS kept_lean").join(
+        derived.selectExpr("geography", "ewma_lean AS derived_lean"), "geography", "full"
+    )
+    return both.selectExpr("*", "derived_lean - kept_lean AS drift", "derived_lean * kept_lean < 0 AS changes_side")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pollweave.operators import feeds
+from pollweave.analysis import approval
 from pollweave.plans import ingest
 from pollweave.queries.inputs import Inputs
 from pollweave.sources.files import scratch_folder
@@ -38,4 +38,9 @@ def poll_feed_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approval_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed daily approval and disapproval, per approval feed and geography."""
-    return feeds.approval_trend(*_downloads(spark, data_dir))
+    return approval.approval_trend(*_downloads(spark, data_dir))
+
+
+def approval_topline_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leader's net approval from the polls, checked against the publisher's own estimate."""
+    return approval.topline_gap(*_downloads(spark, data_dir))

@@ -29,3 +29,14 @@ def partisan_leans(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lean table built from past results: each state's smoothed lean and its two factors."""
     results = Inputs(spark, data_dir).table("election_results")
     return model.build_lean_table(results, scratch_folder(spark, "derived-leans"))
+
+
+def ewma_lean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's lean in every election, and its smoothed lean as of that election."""
+    return leans.smooth_leans(leans.lean_history(Inputs(spark, data_dir).table("election_results")))
+
+
+def lean_table_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the hand-kept leans depart from those that past results give, or one of the two is missing."""
+    inputs = Inputs(spark, data_dir)
+    return leans.compare_lean_tables(inputs.leans(), leans.partisan_leans(inputs.table("election_results")))

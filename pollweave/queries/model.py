@@ -15,6 +15,11 @@ from pollweave.sources.tables import table_path
 from pollweave.stores import runs
 
 
+def national_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day that the model covers, with how much national and state polling stands behind it."""
+    return Inputs(spark, data_dir).campaign().calendar()
+
+
 def fill_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every geography's daily averages on the national calendar, with the gaps filled."""
     return Inputs(spark, data_dir).campaign().filled()
@@ -51,6 +56,12 @@ def forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.as_model_runs(model.run_forecast(*tables, scratch_folder(spark, "forecast")))
 
 
+def forecast_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's daily forecast margin beside the two margins and the weight it is blended from."""
+    inputs = Inputs(spark, data_dir)
+    return ensemble.forecast_breakdown(inputs.campaign(), inputs.leans())
+
+
 def forecast_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the forecast under every parameter set of the grid, and describe each stored run."""
     tables = Inputs(spark, data_dir).tables("polls", "state_leans")

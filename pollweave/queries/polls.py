@@ -25,6 +25,11 @@ def validate_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.validate_polls(*tables, scratch_folder(spark, "validate"))
 
 
+def date_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ways in which the feed spells its dates, and how many rows of each cannot be read."""
+    return validation.date_spellings(Inputs(spark, data_dir).table("polls"))
+
+
 def distinct_poll_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct raw poll row, and how often the feed delivered it."""
     return polls.distinct_rows(Inputs(spark, data_dir).table("polls"))

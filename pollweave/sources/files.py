@@ -41,6 +41,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._file_system.exists(self._path(name))
 
+    def has_match(self, pattern: str) -> bool:
+        return bool(self._file_system.globStatus(self._path(pattern)))
+
     def entries(self, name: str = ".") -> list[str]:
         """The sorted names inside a subfolder; none if it does not exist."""
         if not self.exists(name):

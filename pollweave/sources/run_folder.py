@@ -25,6 +25,10 @@ _FILE_SCHEMA = {name: data_type for name, data_type in schemas.RUNS.items() if n
 HEADER = tuple(_FILE_SCHEMA)
 
 
+def holds_run_files(spark: SparkSession, path: str) -> bool:
+    return Folder(spark, path).has_match(f"*{SUFFIX}")
+
+
 def write_run_folder(runs: DataFrame, path: str, header: Sequence[str] = HEADER) -> None:
     """Write each state's runs to its own file, in a folder that holds no run files yet.
 
@@ -32,9 +36,9 @@ def write_run_folder(runs: DataFrame, path: str, header: Sequence[str] = HEADER)
     out. The format itself makes one task write all of a state; keep large sweeps in Parquet.
     """
     spark = runs.sparkSession
-    folder = Folder(spark, path)
-    if any(name.endswith(SUFFIX) for name in folder.entries()):
+    if holds_run_files(spark, path):
         raise FileExistsError(f"{path} already holds run files")
+    folder = Folder(spark, path)
     folder.create()
 
     shares = [F.coalesce(finite(F.col(name)).cast("string"), F.lit("")) for name in ("a_avg", "b_avg")]

@@ -39,6 +39,19 @@ REVISION_STAMP: Schema = {"revision_id": "bigint", "revised_at": "timestamp_ntz"
 POLL_REVISIONS: Schema = {**REVISION_STAMP, **POLLS}
 FEED_FETCHES: Schema = {"fetch_id": "bigint", "feed": "string", "fetched_at": "timestamp_ntz", "status_code": "int"}
 FEED_FILES: Schema = {"file_id": "bigint", "fetch_id": "bigint", "body": "string"}
+APPROVAL_POLLS: Schema = {
+    "state": "string",
+    "start_date": "string",
+    "end_date": "string",
+    "approve": "double",
+    "disapprove": "double",
+}
+APPROVAL_TOPLINE: Schema = {
+    "state": "string",
+    "model_date": "string",
+    "approve_estimate": "double",
+    "disapprove_estimate": "double",
+}
 RUNS: Schema = {"state": "string", "run_date": "date", "a_avg": "double", "b_avg": "double", "parameters": "string"}
 ELECTION_RESULTS: Schema = {
     "election_year": "int",
