@@ -57,7 +57,9 @@ def bootstrap_trend_error(margins: DataFrame, alpha: float = DEFAULT_PARAMETERS.
         )
 
     start = F.expr("struct(0D AS margin, 0D AS settled, 0D AS behind, 0D AS ahead)")
-    variance = "state.settled + pow(state.behind, 2) * variance_behind + pow(state.ahead, 2) * variance_ahead"
+    variance = """state.settled
+                  + pow(state.behind, 2) * IF(polled, variance_ahead, variance_behind)
+                  + pow(state.ahead, 2) * variance_ahead"""
     return timeseries.scan(days, keys, "day", start, step).selectExpr(
         *keys, "day", "state.margin", f"sqrt({variance}) AS std_error"
     )

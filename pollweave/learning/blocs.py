@@ -1,8 +1,8 @@
 """Blocs of states whose leans have moved together, by k-means.
 
 One run of k-means often ends in a poor local optimum, and each run over the whole table is dear. So many runs are
-tried on a weighted sample of fixed size (a lightweight coreset; Bachem, Lucic and Krause, 2018), and only the best is
-refined on all rows. The sample is drawn by hash, so the result does not depend on how the table is partitioned.
+tried on an importance-weighted sample of fixed size, and only the best is refined on all rows. The sample is drawn by
+hash, so the result does not depend on how the table is partitioned.
 """
 
 from __future__ import annotations
@@ -38,10 +38,10 @@ class Blocs:
 def find_blocs(profiles: DataFrame, count: int = BLOCS, sample_size: int = SAMPLE_SIZE) -> Blocs:
     """Group rows by their ``profile`` array into ``count`` clusters, or one per distinct profile if there are fewer."""
     profiles = checkpoint(profiles)
-    points, weights = _coreset(profiles, sample_size)
+    start = _starting_centres(profiles, count, sample_size)
     centres, cluster, distance = [], "int(NULL)", "double(NULL)"
-    if len(points):
-        assigned_by, centres = _refine(profiles, _best_centres(points, weights, min(count, len(points))))
+    if start is not None:
+        assigned_by, centres = _refine(profiles, start)
         cluster = f"{_nearest(assigned_by)}.cluster"
         distance = f"sqrt(array({', '.join(map(_squared_distance, centres))})[cluster])"
     members = profiles.selectExpr("*", f"{cluster} AS cluster").selectExpr("*", f"{distance} AS distance")
@@ -60,33 +60,26 @@ def _nearest(centres: np.ndarray) -> str:
     return f"array_min(array({options}))"
 
 
-def _coreset(profiles: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """About ``size`` distinct profiles, favouring common and outlying ones, with weights that undo the favour."""
-    per_axis = (
-        profiles.selectExpr("posexplode(profile)", "xxhash64(profile) AS id")
-        .groupBy("pos")
-        .agg(
-            F.avg("col").alias("mean"),
-            F.var_pop("col").alias("variance"),
-            F.count("*").alias("rows"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("id")).alias("kinds"),
+def _starting_centres(profiles: DataFrame, count: int, sample_size: int) -> np.ndarray | None:
+    """The best centres for a sample. A second sample, rich in what they serve badly, catches small remote blocs."""
+    kinds = checkpoint(profiles.groupBy("profile").agg(F.count("*").alias("copies")))
+    centres = None
+    for _ in range(2):
+        costed = kinds.selectExpr("*", "1D AS cost" if centres is None else f"{_nearest(centres)}.cost AS cost")
+        distinct, rows, cost = costed.selectExpr("count(*)", "sum(copies)", "sum(copies * cost)").first()
+        if not cost:
+            break
+        importance = f"(1 / {distinct} + copies / {rows} + copies * cost / {cost!r}D) / 3"
+        drawn = (
+            costed.selectExpr("*", f"least(1, {sample_size} * {importance}) AS chance")
+            .where("xxhash64(profile) / pow(2, 64) + 0.5 <= chance")
+            .selectExpr("profile", "copies / chance AS weight")
         )
-    )
-    axes = sorted(collect_bounded(per_axis, "profile axes"))
-    if not axes:
-        return np.empty(0), np.empty(0)
-    variance = sum(axis.variance for axis in axes) or 1.0
-    remoteness = f"({_squared_distance(np.array([axis.mean for axis in axes]))}) / {variance!r}D"
-    chance = f"least(1, {size} * (1 / {axes[0].kinds} + count * (1 + {remoteness}) / {axes[0].rows}) / 3)"
-    drawn = (
-        profiles.groupBy("profile")
-        .count()
-        .selectExpr("*", f"{chance} AS chance")
-        .where("xxhash64(profile) / pow(2, 64) + 0.5 <= chance")
-        .selectExpr("profile", "count / chance AS weight")
-    )
-    sample = sorted(collect_bounded(drawn, "sampled profiles", limit=2 * size + 100))
-    return np.array([row.profile for row in sample]), np.array([row.weight for row in sample])
+        points, weights = zip(*sorted(collect_bounded(drawn, "sampled profiles", limit=2 * sample_size + 100)))
+        centres = _best_centres(np.array(points), np.array(weights), min(count, len(points)))
+        if len(points) == distinct:
+            break
+    return centres
 
 
 def _best_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:

@@ -1,15 +1,22 @@
-"""Helpers shared by the tests: small tables, DuckDB, and comparing results."""
+"""Helpers shared by the tests: small tables, DuckDB, comparing results, and staging failures."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from pollweave.queries.definitions import definition
@@ -18,6 +25,7 @@ from pollweave.sources import schemas
 
 A, B = DEFAULT_RACE.candidate_a, DEFAULT_RACE.candidate_b
 NAN, INF = float("nan"), float("inf")
+SPARK_FAILURE = (PySparkException, Py4JJavaError)
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -123,3 +131,44 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     assert found.column_names == expected.column_names
     assert [kind.id for kind in found.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(found, expected)
+
+
+def data_files(table: DataFrame) -> set[tuple[Path, int]]:
+    """The files behind a stored table, with the times they were written."""
+    paths = [Path(unquote(urlparse(uri).path)) for uri in table.inputFiles()]
+    return {(path, path.stat().st_mtime_ns) for path in paths}
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same table, except that computing it fails."""
+    return rows.where("assert_true(rand() < 0) IS NULL")
+
+
+class Stop(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stopping_at(owner: object, function: str, after: int = 0, seen_as: type[Exception] = Stop) -> Iterator[None]:
+    """Expect the enclosed code to be stopped on reaching ``function``, once that has been called ``after`` times."""
+    original, calls = getattr(owner, function), count()
+
+    def stop_or_continue(*args, **kwargs):
+        if next(calls) >= after:
+            raise Stop
+        return original(*args, **kwargs)
+
+    with patch.object(owner, function, stop_or_continue), pytest.raises(seen_as):
+        yield
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    previous = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
