@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from pollweave.functions.names import PARAMETER_NAMES, is_national
 from pollweave.functions.numbers import two_party_margin
-from pollweave.operators.ensemble import Ensemble, run_label, run_parameters
+from pollweave.operators.campaign import Campaign
+from pollweave.operators.ensemble import Ensemble, Use, run_label, run_parameters
 from pollweave.operators.joins import lookup_join
 from pollweave.operators.ordering import flag_best
-from pollweave.settings import DEFAULT_RACE, Race
+from pollweave.settings import DEFAULT_RACE, FULL_GRID, Grid, Race
 
 FINAL_DAYS = 21
 
@@ -35,15 +36,15 @@ def forecast_accuracy(forecast: DataFrame, outcome: DataFrame) -> DataFrame:
     )
 
 
-def score_parameter_sets(ensemble: Ensemble, outcome: DataFrame) -> DataFrame:
+def score_parameter_sets(campaign: Campaign, leans: DataFrame, outcome: DataFrame, grid: Grid = FULL_GRID) -> DataFrame:
     """Each parameter set's error over the states on the last day, with the best set flagged."""
-    final = ensemble.on_last_day().attach(outcome.where(~is_national()))
+    final = Ensemble.fit(campaign, leans, grid, Use.LAST_DAY).attach(outcome.where(~is_national()))
     scores = (
         _with_error(final.runs("actual_gap"))
         .groupBy("run")
         .agg(F.count("error").alias("geographies"), *_error_summary())
         .where("geographies > 0")
-        .withColumns({"parameters": run_label(ensemble.grid), **run_parameters(ensemble.grid)})
+        .withColumns({"parameters": run_label(grid), **run_parameters(grid)})
     )
     return flag_best(scores, "rmse", PARAMETER_NAMES).drop("run")
 

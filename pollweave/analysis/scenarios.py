@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pollweave.execution import checkpoint
 from pollweave.operators.averages import average_polls, daily_average
 from pollweave.operators.campaign import Campaign
-from pollweave.operators.ensemble import Ensemble, forecast, run_parameters
+from pollweave.operators.ensemble import Ensemble, Use, forecast, run_parameters
 from pollweave.operators.polls import FORECAST_INPUT, prepare_polls
 from pollweave.operators.questions import IS_HEAD_TO_HEAD, QUESTION, head_to_head, tally_questions
 from pollweave.operators.revisions import apply_revisions
-from pollweave.settings import DEFAULT_PARAMETERS, DEFAULT_RACE, Parameters, Race, Weighting
+from pollweave.settings import DEFAULT_PARAMETERS, DEFAULT_RACE, FULL_GRID, Grid, Parameters, Race, Weighting
 
 FIRST_BACKTEST_DAY = date(2024, 7, 8)
 BACKTEST_WEEKS = 18
@@ -63,7 +63,7 @@ def backtest(
 ) -> DataFrame:
     """The latest forecast that could have been made each week, from only the polls published by then."""
     campaign = Campaign(averages_as_of(polls, race, first_day, weeks), scenario="as_of")
-    return Ensemble.fit(campaign, leans, parameters.as_grid()).on_last_day().runs().drop("run")
+    return Ensemble.fit(campaign, leans, parameters.as_grid(), Use.LAST_DAY).runs().drop("run")
 
 
 def _compare(baseline: DataFrame, variant: DataFrame, leans: DataFrame, parameters: Parameters) -> DataFrame:
@@ -113,16 +113,16 @@ def weighting_impact(
     )
 
 
-def parameter_sensitivity(ensemble: Ensemble) -> DataFrame:
+def parameter_sensitivity(campaign: Campaign, leans: DataFrame, grid: Grid = FULL_GRID) -> DataFrame:
     """Each geography's last margin at every value of each parameter, and that value's ``effect`` on the mean."""
     settings = F.array(
         *(
             F.struct(F.lit(name).alias("parameter_name"), F.rint(100 * value).cast("int").alias("value_pct"))
-            for name, value in run_parameters(ensemble.grid).items()
+            for name, value in run_parameters(grid).items()
         )
     )
     by_value = (
-        ensemble.on_last_day()
+        Ensemble.fit(campaign, leans, grid, Use.LAST_DAY)
         .runs()
         .select("geography", F.expr("a - b AS margin"), F.inline(settings))
         .groupBy("geography", "parameter_name", "value_pct")

@@ -4,17 +4,15 @@ from __future__ import annotations
 
 import logging
 import math
+import sys
 import tempfile
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
-from pathlib import Path
 from typing import TypeVar
-from zipfile import ZipFile
 
 from py4j.protocol import Py4JJavaError
-from pyspark import SparkContext, SparkFiles, inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,20 +71,9 @@ def task_count(spark: SparkSession, output_rows: int | None = None) -> int:
     return cores * max(1, math.ceil(output_rows / ROWS_PER_TASK / cores))
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers, for the few steps that run NumPy or Arrow code in tasks."""
-    _ship_package(spark.sparkContext)
-
-
-@cache
-def _ship_package(context: SparkContext) -> None:
-    package = Path(__file__).parent
-    if not package.is_dir():
-        return  # Imported from an archive, which spark-submit has handed out already.
-    with ZipFile(Path(SparkFiles.getRootDirectory()).parent / f"{package.name}.zip", "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    context.addPyFile(archive.filename)
+def send_code_with_tasks() -> None:
+    """Let the few steps that run NumPy or Arrow code in tasks work on executors that lack this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -19,14 +19,20 @@ def saturations(activity: Column) -> dict[str, Column]:
     }
 
 
-def state_poll_weight(activity: Column, mix: Column | float) -> Column:
-    """A weighted mean of the four saturation curves, between 0 and 1.
-
-    The steepest curve, tanh, gets ``mix`` quarters of the weight and the others share the rest equally.
-    """
+def trust_curves(activity: Column) -> tuple[Column, Column]:
+    """The steepest saturation curve, tanh, and the mean of the three gentler ones."""
     curves = saturations(activity)
-    gentle = (curves["sat_atan"] + curves["sat_rational"] + curves["sat_exp"]) / 3
-    return blend(curves["sat_tanh"], gentle, mix / 4)
+    return curves["sat_tanh"], (curves["sat_atan"] + curves["sat_rational"] + curves["sat_exp"]) / 3
+
+
+def mix_curves(steep: Column, gentle: Column, mix: Column | float) -> Column:
+    """``mix`` quarters of the steep curve and the rest of the gentle one."""
+    return blend(steep, gentle, mix / 4)
+
+
+def state_poll_weight(activity: Column, mix: Column | float) -> Column:
+    """The weight, from 0 to 1, that a state's own polls earn at this smoothed poll count."""
+    return mix_curves(*trust_curves(activity), mix)
 
 
 def blend(first: Column, second: Column, weight: Column | float) -> Column:

@@ -13,16 +13,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollweave.execution import checkpoint, ship_package
+from pollweave.execution import checkpoint, send_code_with_tasks
 from pollweave.operators.joins import lookup_join, stage
 
 # Up to this many members the equations, a matrix of at most 32 MB, are solved directly.
 MAX_DIRECT_MEMBERS = 2048
 TOLERANCE = 1e-7
-_CELLS_PER_BLOCK = 1024
 
 
 @dataclass(frozen=True)
@@ -67,21 +69,23 @@ def fit_effects(
 def _solve_directly(links: DataFrame, members: pa.Table, ridge: float) -> EffectFit:
     spark, size = links.sparkSession, members.num_rows
     slots = spark.createDataFrame(members.append_column("slot", pa.array(range(size), pa.int32())))
+    # A cell has at most one link per member, and says nothing about effects unless it has two.
     cells = (
         links.join(F.broadcast(slots), "member")
         .groupBy("cell")
         .agg(F.expr("collect_list(struct(slot, n, total)) AS links"))
+        .where("size(links) > 1")
         .select("links")
     )
-    ship_package(spark)
-    entries = (
-        cells.mapInArrow(partial(_equations, size=size), "row int, column int, entry double")
-        .groupBy("row", "column")
-        .agg(F.sum("entry").alias("entry"))
+    send_code_with_tasks()
+    equations = (
+        cells.mapInArrow(partial(_equations, size=size), "slot int, equation array<double>")
+        .groupBy("slot")
+        .agg(vector_to_array(Summarizer.sum(array_to_vector("equation"))).alias("equation"))
         .toArrow()
     )
     system = np.zeros((size, size + 1))
-    system[entries["row"].to_numpy(), entries["column"].to_numpy()] = entries["entry"].to_numpy()
+    system[equations["slot"].to_numpy()] = pc.list_flatten(equations["equation"]).to_numpy().reshape(-1, size + 1)
     matrix, target = system[:, :size] + ridge * np.eye(size), system[:, size]
     effects = np.linalg.solve(matrix, target)
     error_bound = float(np.abs(matrix @ effects - target).max(initial=0)) / ridge
@@ -89,21 +93,20 @@ def _solve_directly(links: DataFrame, members: pa.Table, ridge: float) -> Effect
 
 
 def _equations(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """One task's share of the equations, as the non-zero entries of a matrix whose last column is the target."""
+    """One task's share of each member's equation: a coefficient for every member, followed by the target."""
     system = np.zeros((size, size + 1))
     for batch in batches:
-        for start in range(0, batch.num_rows, _CELLS_PER_BLOCK):
-            cells = batch["links"].slice(start, _CELLS_PER_BLOCK)
-            cell = np.repeat(np.arange(len(cells)), cells.value_lengths().to_numpy())
-            slot, n, total = (field.to_numpy() for field in cells.flatten().flatten())
-            sums = np.zeros((len(cells), size + 1))
-            sums[cell, slot] = n
-            sums[:, size] = np.bincount(cell, total)
-            system -= (sums[:, :size] / np.bincount(cell, n)[:, None]).T @ sums
-            system[np.diag_indices(size)] += np.bincount(slot, n, size)
-            system[:, size] += np.bincount(slot, total, size)
-    row, column = np.nonzero(system)
-    yield pa.record_batch({"row": row.astype("int32"), "column": column.astype("int32"), "entry": system[row, column]})
+        links_per_cell = batch["links"].value_lengths().to_numpy()
+        cell = np.repeat(np.arange(batch.num_rows), links_per_cell)
+        slot, n, total = (field.to_numpy() for field in batch["links"].flatten().flatten())
+        share = n / np.bincount(cell, n)[cell]
+        system[:, size] += np.bincount(slot, total - share * np.bincount(cell, total)[cell], size)
+        system[np.diag_indices(size)] += np.bincount(slot, n, size)
+        for links in np.split(np.arange(len(slot)), np.cumsum(links_per_cell)[:-1]):
+            system[slot[links, None], slot[links]] -= share[links, None] * n[links]
+    (seen,) = np.nonzero(system.any(axis=1))
+    if len(seen):
+        yield pa.record_batch({"slot": seen.astype("int32"), "equation": list(system[seen])})
 
 
 def _within_cells(links: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollweave.execution import checkpoint, ship_package, task_count
+from pollweave.execution import checkpoint, send_code_with_tasks, task_count
 from pollweave.operators.joins import lookup_join
 
 NEIGHBOURS = 5
@@ -105,9 +105,8 @@ def _search(candidates: DataFrame, boxes: _Boxes, count: int) -> DataFrame:
             }
         )
 
-    spark = candidates.sparkSession
-    ship_package(spark)
-    tasks = min(task_count(spark), 2**boxes.depth)
+    send_code_with_tasks()
+    tasks = min(task_count(candidates.sparkSession), 2**boxes.depth)
     placed = candidates.mapInPandas(place, "geography string, profile array<double>, twin int, box bigint")
     by_box = placed.repartition(tasks, "box").groupBy("box")
     visits = by_box.applyInPandas(reach, "profile array<double>, visited bigint").repartition(tasks, "visited")

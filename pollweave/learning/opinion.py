@@ -14,14 +14,13 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollweave.execution import checkpoint, collect_bounded, ship_package, task_count
+from pollweave.execution import checkpoint, collect_bounded, send_code_with_tasks, task_count
 from pollweave.functions.dates import week_start
 from pollweave.functions.names import NATIONAL
 from pollweave.learning.effects import fit_effects
@@ -95,7 +94,6 @@ def _without_effect(questions: DataFrame, effects: DataFrame, member: str) -> Da
     return joined.withColumn("margin", F.expr("margin - coalesce(effect, 0)")).drop("effect")
 
 
-@dataclass(frozen=True)
 class _Paths:
     """Gaussian algebra on paths, each given by its values at the knots.
 
@@ -103,16 +101,11 @@ class _Paths:
     a mean and a covariance.
     """
 
-    days: int
-    priors: OpinionPriors
-
-    @cached_property
-    def knots(self) -> np.ndarray:
-        return np.linspace(0, self.days - 1, min(math.ceil((self.days - 1) / _DAYS_PER_KNOT) + 1, _MAX_KNOTS))
-
-    @cached_property
-    def basis(self) -> np.ndarray:
-        return np.column_stack([np.interp(np.arange(self.days), self.knots, unit) for unit in np.eye(len(self.knots))])
+    def __init__(self, days: int, priors: OpinionPriors):
+        self.days = days
+        self.priors = priors
+        self.knots = np.linspace(0, days - 1, min(math.ceil((days - 1) / _DAYS_PER_KNOT) + 1, _MAX_KNOTS))
+        self.basis = np.column_stack([np.interp(np.arange(days), self.knots, unit) for unit in np.eye(len(self.knots))])
 
     def own_walk(self, state) -> Walk:
         if state.group == _NATION:
@@ -153,7 +146,7 @@ def fit_opinion(
     start = F.lit(first_day).cast("date")
     states = checkpoint(_by_state(observations, leans, blocs, start).repartition(task_count(spark), "geography"))
 
-    ship_package(spark)
+    send_code_with_tasks()
     beliefs = _group_beliefs(states, paths)
 
     def estimate(state) -> tuple:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pollweave.execution import checkpoint, collect_bounded
 from pollweave.operators.averages import daily_average
 from pollweave.operators.campaign import Campaign
-from pollweave.operators.ensemble import Ensemble
+from pollweave.operators.ensemble import Ensemble, Use
 from pollweave.operators.questions import answer_rows, margins_of, matchups
 from pollweave.settings import DEFAULT_PARAMETERS, DEFAULT_RACE, Parameters, Race
 
@@ -32,7 +32,7 @@ def outcome_features(
     questions = checkpoint(matchups(prepared, race))
     polled = margins_of(questions).groupBy("geography").agg(F.avg("margin").alias("poll_margin"))
     campaign = Campaign(daily_average(answer_rows(questions, race), race))
-    final = Ensemble.fit(campaign, leans, parameters.as_grid()).on_last_day().runs()
+    final = Ensemble.fit(campaign, leans, parameters.as_grid(), Use.LAST_DAY).runs()
     forecast = final.selectExpr("geography", "a - b AS forecast_margin")
     return forecast.join(polled, "geography").join(leans, "geography").select("geography", *FEATURES).dropna()
 

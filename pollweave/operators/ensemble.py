@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from enum import Enum
 from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pollweave.execution import task_count
 from pollweave.functions.names import NATIONAL, is_national
 from pollweave.functions.numbers import array_sum, doubles
-from pollweave.functions.weights import blend, state_poll_weight
+from pollweave.functions.weights import blend, mix_curves, state_poll_weight, trust_curves
 from pollweave.operators.campaign import Campaign
 from pollweave.operators.timeseries import ewma_bank
 from pollweave.settings import DEFAULT_PARAMETERS, Grid, Parameters
@@ -27,6 +28,14 @@ from pollweave.sources.schemas import require_columns
 FACTORS = ("geography", "dem_factor", "gop_factor")
 
 
+class Use(Enum):
+    """What an ensemble is fitted for, which decides the days it keeps and how finely its work is divided."""
+
+    SUMMARY = "all days, with few rows made of each"
+    EVERY_RUN = "all days, with every run spelled out"
+    LAST_DAY = "only the calendar's last day"
+
+
 @dataclass(frozen=True)
 class Ensemble:
     """All runs of a grid.
@@ -40,14 +49,12 @@ class Ensemble:
     terms: DataFrame
 
     @classmethod
-    def fit(cls, campaign: Campaign, leans: DataFrame, grid: Grid, fan_out: int | None = None) -> Ensemble:
-        """Model every polled geography that has a row in ``leans``, and the nation.
-
-        Pass ``fan_out=len(grid)`` when every run of every day will be spelled out, so that tasks are sized for it.
-        """
+    def fit(cls, campaign: Campaign, leans: DataFrame, grid: Grid, use: Use = Use.SUMMARY) -> Ensemble:
+        """Model every polled geography that has a row in ``leans``, and the nation."""
         require_columns(leans, FACTORS, "leans")
+        filled = campaign.filled(fan_out=len(grid) if use is Use.EVERY_RUN else len(grid.avg_alphas))
         alphas = {"a": grid.avg_alphas, "b": grid.avg_alphas, "poll_count": grid.count_alphas}
-        smoothed = ewma_bank(campaign.filled(fan_out or len(grid.avg_alphas)), campaign.keys, alphas)
+        smoothed = ewma_bank(filled, campaign.keys, alphas, last_only=use is Use.LAST_DAY)
         national = smoothed.where(is_national()).selectExpr(*campaign.scope, "day", "a AS national_a", "b AS national_b")
 
         # The nation goes through the same formula as a state with no lean and no weight on its own polls.
@@ -64,9 +71,6 @@ class Ensemble:
         )
         return cls(campaign, grid, terms)
 
-    def on_last_day(self) -> Ensemble:
-        return replace(self, terms=self.terms.where(F.col("day") == self.campaign.last_day))
-
     def attach(self, lookup: DataFrame, how: str = "inner") -> Ensemble:
         """Join a table with one row per geography to ``terms``, which is far cheaper than joining it to the runs."""
         return replace(self, terms=self.terms.join(lookup, "geography", how))
@@ -131,11 +135,9 @@ class Ensemble:
 
     def with_margin_range(self) -> Ensemble:
         """Add ``least_margin`` and ``greatest_margin`` over all runs to ``terms``."""
-        extremes = self._with_weight_range().withColumn("margins", _margins("array(least_weight, greatest_weight)"))
-        terms = extremes.selectExpr(
-            *self.terms.columns, "array_min(margins) AS least_margin", "array_max(margins) AS greatest_margin"
-        )
-        return replace(self, terms=terms)
+        extremes = _with_sorted_margins(self._with_weight_range(), "array(least_weight, greatest_weight)")
+        ends = [f"{_margin_at(1)} AS least_margin", f"{_margin_at(-1)} AS greatest_margin"]
+        return replace(self, terms=extremes.selectExpr(*self.terms.columns, *ends))
 
     def margin_quantiles(self, quantiles: dict[str, float], rank_error: float) -> DataFrame:
         """Named quantiles of each day's margin over all runs, each off by less than ``rank_error`` in rank.
@@ -147,12 +149,9 @@ class Ensemble:
         slices = min(weights, math.floor(1 / (2 * rank_error)) + 1) if rank_error > 0 else weights
         middles = ", ".join(f"weights[{(2 * part + 1) * weights // (2 * slices)}]" for part in range(slices))
         count = slices * len(self.grid.avg_alphas)
-        ranks = {name: max(math.ceil(quantile * count) - 1, 0) for name, quantile in quantiles.items()}
-        return (
-            self.terms.withColumn("weights", F.sort_array(_weights(self.grid.mixes)))
-            .withColumn("margins", F.sort_array(_margins(f"array({middles})")))
-            .selectExpr(*self.campaign.keys, "day", *(f"margins[{rank}] AS {name}" for name, rank in ranks.items()))
-        )
+        picks = [f"{_margin_at(max(math.ceil(share * count), 1))} AS {name}" for name, share in quantiles.items()]
+        weighted = self.terms.withColumn("weights", F.sort_array(_weights(self.grid.mixes)))
+        return _with_sorted_margins(weighted, f"array({middles})").selectExpr(*self.campaign.keys, "day", *picks)
 
     def _with_weight_range(self) -> DataFrame:
         extremes = _weights([min(self.grid.mixes), max(self.grid.mixes)])
@@ -163,15 +162,25 @@ class Ensemble:
 
 def _weights(mixes: Sequence[float]) -> Column:
     """A day's weight for every ``count_alpha`` and each of ``mixes``, the latter varying fastest."""
+    curves = F.transform("activity", lambda count: F.array(*trust_curves(count)))
     return F.flatten(
-        F.transform("activity", lambda count: F.transform(doubles(mixes), lambda mix: state_poll_weight(count, mix)))
+        F.transform(curves, lambda pair: F.transform(doubles(mixes), lambda mix: mix_curves(pair[0], pair[1], mix)))
     )
 
 
-def _margins(weights: str) -> Column:
-    """A day's margin for each of an array of weights and every ``avg_alpha``."""
-    margin = "weight * (own - own_b[i]) + (1 - weight) * (split_a[i] - split_b[i])"
-    return F.expr(f"flatten(transform({weights}, weight -> transform(own_a, (own, i) -> {margin})))")
+def _with_sorted_margins(terms: DataFrame, weights: str) -> DataFrame:
+    """Add ``margins``: a day's margin at each of an array of weights and every ``avg_alpha``, in ascending order.
+
+    Unknown margins are NaN here, because Spark sorts an array that cannot hold nulls several times faster.
+    """
+    parts = [f"zip_with({part}_a, {part}_b, (a, b) -> a - b) AS {part}_margins" for part in ("own", "split")]
+    margin = "coalesce(split + weight * (own - split), double('NaN'))"
+    per_weight = f"transform({weights}, weight -> zip_with(own_margins, split_margins, (own, split) -> {margin}))"
+    return terms.selectExpr("*", *parts).selectExpr("*", f"explode(array(sort_array(flatten({per_weight})))) AS margins")
+
+
+def _margin_at(position: int) -> str:
+    return f"nanvl(element_at(margins, {position}), NULL)"
 
 
 def run_label(grid: Grid) -> Column:

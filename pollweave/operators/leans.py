@@ -37,9 +37,9 @@ def two_party_gap(results: DataFrame, race: Race = DEFAULT_RACE) -> DataFrame:
         )
     )
     nation = _with_gap(tallies.where("NOT is_district").withColumn("geography", F.lit(NATIONAL)))
-    baseline = nation.selectExpr("election_year", "gap AS national_gap")
-    states = _with_gap(tallies).join(baseline, "election_year", "left")
-    leaning = states.withColumn("lean", F.expr("gap - national_gap")).drop("national_gap")
+    # One number per election. Joining on the year instead would bring all states of an election to one task.
+    national_gaps = nation.selectExpr("map_from_entries(collect_list(struct(election_year, gap)))").scalar()
+    leaning = _with_gap(tallies).withColumn("lean", F.col("gap") - national_gaps[F.col("election_year")])
     return leaning.unionByName(nation.withColumn("lean", F.expr("gap - gap")))
 
 

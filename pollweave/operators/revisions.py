@@ -6,16 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollweave.operators.joins import stage
+from pollweave.sources.schemas import REVISION_STAMP
 
 ANSWER = ["question_id", "answer"]
 NAMES_AN_ANSWER = "question_id IS NOT NULL AND answer IS NOT NULL"
 
 
-def unidentified_revisions(revisions: DataFrame) -> DataFrame:
-    """The revisions that cannot be applied because they name no answer, each once."""
-    return revisions.where(f"NOT ({NAMES_AN_ANSWER})").distinct()
-
-
 def latest_revisions(revisions: DataFrame) -> DataFrame:
     """The last revision of each answer by ``revised_at``, then ``revision_id``. Order and repeats do not matter."""
     others = [name for name in revisions.columns if name not in ANSWER]
@@ -24,8 +20,12 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
     return winners.selectExpr(*(name if name in ANSWER else f"latest.{name}" for name in revisions.columns))
 
 
+def overlay(polls: DataFrame, standing: DataFrame) -> DataFrame:
+    """Let one revision per answer replace all of that answer's rows, or remove them if it is a withdrawal."""
+    untouched = polls.join(standing, ANSWER, "left_anti")
+    return standing.where("NOT withdrawn").select(*polls.columns).unionByName(untouched)
+
+
 def apply_revisions(polls: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The polls as revised: an answer's last revision replaces all its rows, or removes them if it is a withdrawal."""
-    winners = stage(latest_revisions(revisions).select(*polls.columns, "withdrawn"))
-    untouched = polls.join(winners, ANSWER, "left_anti")
-    return winners.where("NOT withdrawn").drop("withdrawn").unionByName(untouched)
+    """The polls as they stand after each answer's last revision."""
+    return overlay(polls, stage(latest_revisions(revisions.select(*REVISION_STAMP, *polls.columns))))

@@ -77,6 +77,18 @@ def rolling_mean(keys: Sequence[str], name: str, length: int) -> Column:
     return F.when(F.count(name).over(recent) == length, F.avg(name).over(recent))
 
 
+def _gather(series: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """One row per series, with its other columns in order in the array ``_points``."""
+    fields = ", ".join([order, *(name for name in series.columns if name not in (*keys, order))])
+    return series.groupBy(*keys).agg(F.expr(f"sort_array(collect_list(struct({fields}))) AS _points"))
+
+
+def fold(series: DataFrame, keys: Sequence[str], order: str, initial: Column, step: Step) -> DataFrame:
+    """Only the last row of each series of :func:`scan`, at a fraction of the cost."""
+    folded = _gather(series, keys, order).withColumn("state", F.aggregate("_points", initial, step))
+    return folded.selectExpr(*keys, "inline(slice(_points, -1, 1))", "state")
+
+
 def scan(series: DataFrame, keys: Sequence[str], order: str, initial: Column, step: Step) -> DataFrame:
     """Run the recurrence ``state = step(state, row)`` along each series and add every row's ``state``.
 
@@ -90,10 +102,8 @@ def scan(series: DataFrame, keys: Sequence[str], order: str, initial: Column, st
             items, F.array(first), lambda seen, item: F.array_append(seen, advance(F.element_at(seen, -1), item))
         )
 
-    others = [name for name in series.columns if name not in (*keys, order)]
-    points = f"sort_array(collect_list(struct({', '.join([order, *others])})))"
     blocks = f"transform(sequence(1, size(_points), {_SCAN_BLOCK}), start -> slice(_points, start, {_SCAN_BLOCK}))"
-    blocked = series.groupBy(*keys).agg(F.expr(f"{points} AS _points")).selectExpr(*keys, f"{blocks} AS _block")
+    blocked = _gather(series, keys, order).selectExpr(*keys, f"{blocks} AS _block")
 
     all_but_last = F.expr("slice(_block, 1, size(_block) - 1)")
     seeds = states(all_but_last, initial, lambda state, block: F.aggregate(block, state, step))
@@ -106,12 +116,16 @@ def scan(series: DataFrame, keys: Sequence[str], order: str, initial: Column, st
 
 
 def ewma_bank(
-    series: DataFrame, keys: Sequence[str], alphas: Mapping[str, Sequence[float]], order: str = "day"
+    series: DataFrame,
+    keys: Sequence[str],
+    alphas: Mapping[str, Sequence[float]],
+    order: str = "day",
+    last_only: bool = False,
 ) -> DataFrame:
     """Replace each column in ``alphas`` by an array of its exponentially weighted averages, one for each alpha.
 
     An average starts at the first known value and then follows ``y = alpha * value + (1 - alpha) * y``. It is null
-    before that, and a later null leaves it unchanged.
+    before that, and a later null leaves it unchanged. ``last_only`` keeps just each series' last row.
     """
 
     def advance(levels: Column, value: Column, strengths: Column) -> Column:
@@ -123,7 +137,8 @@ def ewma_bank(
         return F.struct(*(advance(state[name], row[name], strengths[name]).alias(name) for name in alphas))
 
     unknown = ", ".join(f"array_repeat(double(NULL), {len(values)}) AS {name}" for name, values in alphas.items())
-    scanned = scan(series, keys, order, F.expr(f"struct({unknown})"), step)
+    run = fold if last_only else scan
+    scanned = run(series, keys, order, F.expr(f"struct({unknown})"), step)
     return scanned.selectExpr(*(f"state.{name}" if name in alphas else name for name in series.columns))
 
 

@@ -17,7 +17,6 @@ from pollweave.learning.outcomes import fit_outcomes, outcome_features
 from pollweave.learning.profiles import centred, lean_profiles
 from pollweave.learning.sample_sizes import SIZE_DETAILS, imputation_error, impute_sample_sizes
 from pollweave.operators.campaign import Campaign
-from pollweave.operators.ensemble import Ensemble
 from pollweave.operators.leans import election_outcome, lean_history
 from pollweave.operators.lookups import lean_lookup
 from pollweave.operators.polls import prepare_polls
@@ -57,7 +56,7 @@ def tune_parameters(
     campaign, outcome = concurrently(
         polls.sparkSession, lambda: Campaign.from_polls(polls, race), lambda: election_outcome(results, race)
     )
-    scores = score_parameter_sets(Ensemble.fit(campaign, lean_lookup(state_leans), grid), outcome)
+    scores = score_parameter_sets(campaign, lean_lookup(state_leans), outcome, grid)
     _record(scores.where("is_best").select("parameters", *PARAMETER_NAMES, "rmse"), f"{destination}/chosen_parameters")
     return scores
 

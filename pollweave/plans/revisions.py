@@ -1,29 +1,47 @@
-"""Keeping stored polls and their daily averages current as revisions come in."""
+"""Keeping stored polls and their daily averages current as revisions come in.
+
+Both jobs record a batch in a ledger first and then apply what the ledger says. Repeating a batch, also after a stop
+in between, therefore ends in the same table.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from pollweave.execution import concurrently
-from pollweave.operators.joins import stage
+from pollweave.operators.joins import lookup_join, stage
 from pollweave.operators.polls import FORECAST_INPUT, prepare_polls
 from pollweave.operators.questions import head_to_head
-from pollweave.operators.revisions import NAMES_AN_ANSWER
+from pollweave.operators.revisions import overlay
 from pollweave.settings import DEFAULT_RACE, Race
-from pollweave.sources.published import DEFAULT_BUCKETS
+from pollweave.sources.published import DEFAULT_BUCKETS, PublishedTable
 from pollweave.stores.averages import DailyAverageStore
-from pollweave.stores.polls import PollStore
+from pollweave.stores.revisions import RevisionLedger
+
+
+def _settle(revisions: DataFrame, path: str, buckets: int) -> DataFrame:
+    """Record a batch, and return the revisions that now stand for the questions it names."""
+    ledger = RevisionLedger(revisions.sparkSession, path, buckets)
+    ledger.record(revisions)
+    return stage(ledger.concerning(revisions))
 
 
 def merge_revisions(
     polls: DataFrame, revisions: DataFrame, destination: str, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
-    """Apply a batch of revisions to the table stored in ``polls``, loading that first if it is not there yet."""
-    store = PollStore(polls.sparkSession, f"{destination}/polls", buckets)
-    if not store.exists():
-        store.load(polls)
-    store.apply(revisions)
-    return store.polls()
+    """Insert, update and delete answers in the stored table ``polls``, which the first call loads.
+
+    The table lies in ``buckets`` parts by question, and only those that the batch touches are rewritten.
+    """
+    spark = polls.sparkSession
+    table = PublishedTable.bucketed(spark, f"{destination}/polls", "question_id", buckets)
+
+    def load() -> None:
+        if not table.exists():
+            table.replace(polls)
+
+    standing, _ = concurrently(spark, lambda: _settle(revisions, f"{destination}/polls_ledger", buckets), load)
+    return table.rewrite(table.parts_of(standing), lambda stored: overlay(stored, standing))
 
 
 def refresh_daily_average(
@@ -31,18 +49,19 @@ def refresh_daily_average(
 ) -> DataFrame:
     """Bring ``daily_average`` up to date with a batch of revisions, judging only the questions they name again.
 
-    The first call stores the averages of the unrevised polls; later calls do not read ``polls`` at all.
+    ``polls`` is the unrevised table, the same in every call. The first call stores its averages.
     """
     spark = polls.sparkSession
-    inputs = PollStore(spark, f"{destination}/daily_average/polls", buckets)
     averages = DailyAverageStore(spark, f"{destination}/daily_average", race)
 
     def answers_of(rows: DataFrame) -> DataFrame:
         return head_to_head(prepare_polls(rows, race.cutoff), race)
 
-    if not (inputs.exists() and averages.exists()):
-        unrevised = polls.select(*FORECAST_INPUT)
-        concurrently(spark, lambda: inputs.load(unrevised), lambda: averages.load(answers_of(unrevised)))
-    inputs.apply(revisions)
-    revised = stage(revisions.where(NAMES_AN_ANSWER).select("question_id").distinct())
-    return averages.update(revised, answers_of(inputs.polls(revised)))
+    def load() -> None:
+        if not averages.exists():
+            averages.load(answers_of(polls))
+
+    standing, _ = concurrently(spark, lambda: _settle(revisions, f"{averages.path}/ledger", buckets), load)
+    questions = standing.select("question_id").distinct()
+    as_published = lookup_join(polls.select(*FORECAST_INPUT), questions, ["question_id"], "left_semi")
+    return averages.update(questions, answers_of(overlay(as_published, standing)))

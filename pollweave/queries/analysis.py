@@ -30,7 +30,8 @@ def weighting_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parameter_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each model parameter moves each geography's latest margin."""
-    return scenarios.parameter_sensitivity(Inputs(spark, data_dir).ensemble())
+    inputs = Inputs(spark, data_dir)
+    return scenarios.parameter_sensitivity(inputs.campaign(), inputs.leans())
 
 
 def electoral_votes_by_run(spark: SparkSession, data_dir: str) -> DataFrame:

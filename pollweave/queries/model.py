@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pollweave.execution import concurrently
 from pollweave.operators import ensemble
 from pollweave.operators.trend import smooth_envelope
 from pollweave.plans import model
@@ -90,9 +93,9 @@ def append_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, polls, state_leans = Inputs(spark, data_dir).tables("archived_runs", "polls", "state_leans")
     destination = scratch_folder(spark, "run-store")
     store = runs.RunStore(spark, f"{destination}/run_store")
-    store.append("archive", archive)
-    for _attempt in range(2):
-        model.append_forecast(polls, state_leans, destination, "latest")
+    append_forecast = partial(model.append_forecast, polls, state_leans, destination, "latest")
+    concurrently(spark, partial(store.append, "archive", archive), append_forecast)
+    append_forecast()
     return runs.inventory(store.read())
 
 

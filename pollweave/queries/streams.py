@@ -9,7 +9,7 @@ from pollweave.queries.inputs import Inputs
 from pollweave.sources.files import scratch_folder
 from pollweave.sources.schemas import REVISION_STAMP
 from pollweave.stores.averages import DailyAverageStore
-from pollweave.stores.polls import PollStore
+from pollweave.stores.revisions import RevisionLedger
 from pollweave.streaming import feeds, forecast, polls, trend
 
 
@@ -45,10 +45,10 @@ def stream_daily_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_poll_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of every revised answer, withdrawals included."""
-    store = PollStore(spark, f"{scratch_folder(spark, 'live-revisions')}/polls")
-    polls.follow_revisions(Inputs(spark, data_dir).stream("poll_revisions"), store).awaitTermination()
+    ledger = RevisionLedger(spark, f"{scratch_folder(spark, 'live-revisions')}/ledger")
+    polls.follow_revisions(Inputs(spark, data_dir).stream("poll_revisions"), ledger).awaitTermination()
     values = ("poll_id", "state", "start_date", "end_date", "pct", "sample_size")
-    return store.revised_answers().select(*ANSWER, *REVISION_STAMP, *values)
+    return ledger.read().select(*ANSWER, *REVISION_STAMP, *values)
 
 
 def stream_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

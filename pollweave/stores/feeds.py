@@ -43,7 +43,13 @@ class FeedCopy:
         return self._table.exists()
 
     def replace(self, files: DataFrame, fetch_id: int, fetched_at: datetime) -> None:
-        """Make the files of one download the whole copy. Its columns are those found in any of their headers."""
+        """Make the files of one download the whole copy. Its columns are those found in any of their headers.
+
+        A download older than the stored one is ignored.
+        """
+        download = [fetched_at.isoformat(timespec="microseconds"), fetch_id]
+        if self._table.note().get("download", download) > download:
+            return
         headers = files.select(F.posexplode(header_names("body"))).groupBy("col").agg(F.min("pos").alias("pos"))
         names = [name for _, name in sorted(collect_bounded(headers.select("pos", "col"), "columns", limit=10_000))]
         columns = [field_named(name).alias(stored) for name, stored in zip(names, distinct_names(names, _BOOKKEEPING))]
@@ -53,7 +59,7 @@ class FeedCopy:
             F.expr("record_no AS _record_no"),
             F.expr("IF(accepted, NULL, record) AS _rejected_record"),
         )
-        self._table.replace(rows, {"fetch_id": fetch_id, "fetched_at": fetched_at.isoformat()})
+        self._table.replace(rows, {"download": download})
 
     def records(self) -> DataFrame:
         return self._table.read(["records"]).drop(*_BOOKKEEPING)

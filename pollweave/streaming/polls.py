@@ -14,7 +14,7 @@ from pollweave.operators.polls import PREPARED_COLUMNS, prepare_polls
 from pollweave.settings import DEFAULT_RACE
 from pollweave.sources import schemas
 from pollweave.sources.published import PublishedTable
-from pollweave.stores.polls import PollStore
+from pollweave.stores.revisions import RevisionLedger
 from pollweave.streaming.runner import apply_batches, writer
 
 LATE_AFTER_DAYS = 7
@@ -73,9 +73,6 @@ def count_arrivals(polls: DataFrame, destination: str, every: str | None = None)
     )
 
 
-def follow_revisions(revisions: DataFrame, store: PollStore, every: str | None = None) -> StreamingQuery:
-    """Apply each batch of revisions to a poll store, which may start out loaded or empty.
-
-    The store itself remembers each answer's last revision, so the stream needs no state.
-    """
-    return apply_batches(revisions, store.path, every, store.apply)
+def follow_revisions(revisions: DataFrame, ledger: RevisionLedger, every: str | None = None) -> StreamingQuery:
+    """Record each batch of revisions. The ledger remembers every answer's last one, so the stream needs no state."""
+    return apply_batches(revisions, ledger.path, every, ledger.record)

@@ -15,6 +15,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "2g",
+        "spark.sql.artifact.isolation.enabled": "false",
         # The tables are tiny, so time goes to planning, where the optimising compiler never pays for itself.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }

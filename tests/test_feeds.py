@@ -87,6 +87,13 @@ def test_only_the_named_feeds_are_landed(spark, destination):
     assert Folder(spark, destination).entries("feeds") == ["wanted"]
 
 
+def test_an_outdated_log_does_not_bring_back_an_older_copy(spark, destination):
+    old, new = ("feed", 200, "n\nold"), ("feed", 200, "n\nnew")
+    ingest.ingest_feeds(*downloads(spark, old, new), destination)
+    ingest.ingest_feeds(*downloads(spark, old), destination)
+    assert rows_of(FeedCopy(spark, f"{destination}/feeds", "feed").records()) == [("new",)]
+
+
 def test_a_stop_while_landing_leaves_the_old_copy(spark, destination):
     old, new = ("feed", 200, "n\nold"), ("feed", 200, "n\nnew")
     ingest.ingest_feeds(*downloads(spark, old), destination)

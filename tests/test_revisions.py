@@ -6,8 +6,9 @@ import pytest
 
 from pollweave.plans.revisions import merge_revisions, refresh_daily_average
 from pollweave.sources.files import Folder
+from pollweave.sources.published import PublishedTable
 from pollweave.sources.tables import read_table
-from pollweave.stores.polls import PollStore
+from pollweave.stores.revisions import RevisionLedger
 from tests.support import A, answer, assert_same_rows, data_files, defined, frame, july, question, revision, stopping_at
 
 BATCHES = ["hour(revised_at) = 2", "hour(revised_at) = 0", "hour(revised_at) <= 1"]
@@ -31,29 +32,27 @@ def test_overlapping_batches_out_of_order_equal_one_batch(spark, awkward_dir, de
 
 
 def test_a_withdrawal_outlasts_older_revisions_only(spark, destination):
-    store = PollStore(spark, destination)
-    store.load(frame(spark, "polls", [answer(1, "X", 5, A, 40.0)] * 2))
+    polls = frame(spark, "polls", [answer(1, "X", 5, A, 40.0)] * 2)
     for hour, withdrawn, expected in [(5, True, []), (4, False, []), (6, False, [(6.0,)])]:
-        store.apply(frame(spark, "poll_revisions", [revision(hour, hour, answer(1, "X", 5, A, hour), withdrawn)]))
-        assert_same_rows(store.polls().select("pct"), expected)
+        batch = frame(spark, "poll_revisions", [revision(hour, hour, answer(1, "X", 5, A, hour), withdrawn)])
+        assert_same_rows(merge_revisions(polls, batch, destination).select("pct"), expected)
 
 
 def test_revisions_that_name_no_answer_are_quarantined_once(spark, destination):
-    store = PollStore(spark, destination)
+    ledger = RevisionLedger(spark, destination)
     no_question, no_answer = revision(1, 0, answer(None, "X", 5, A, 1.0)), revision(2, 0, answer(1, "X", 5, None, 1.0))
     for batch in ([no_question] * 2, [no_answer], [no_question]):
-        store.apply(frame(spark, "poll_revisions", batch))
-    assert_same_rows(store.quarantine().select("revision_id"), [(1,), (2,)])
-    assert store.polls().count() == 0
+        ledger.record(frame(spark, "poll_revisions", batch))
+    assert_same_rows(ledger.quarantine().select("revision_id"), [(1,), (2,)])
+    assert ledger.read().count() == 0
 
 
-def test_a_stop_while_merging_leaves_the_old_polls(spark, destination):
-    polls = frame(spark, "polls", POLLS)
-    store = PollStore(spark, destination)
-    store.load(polls)
-    with stopping_at(Folder, "create_text"):
-        store.apply(frame(spark, "poll_revisions", REVISIONS))
-    assert_same_rows(store.polls(), polls)
+def test_a_stop_while_merging_leaves_the_old_polls_until_the_batch_is_repeated(spark, destination):
+    polls, batch = frame(spark, "polls", POLLS), frame(spark, "poll_revisions", REVISIONS)
+    with stopping_at(Folder, "create_text", after=3):
+        merge_revisions(polls, batch, destination)
+    assert_same_rows(PublishedTable(spark, f"{destination}/polls").read(), polls)
+    assert_same_rows(merge_revisions(polls, batch, destination), frame(spark, "polls", POLLS[2:] + REVISIONS))
 
 
 def test_a_refresh_leaves_unaffected_months_alone(spark, destination):
@@ -64,7 +63,7 @@ def test_a_refresh_leaves_unaffected_months_alone(spark, destination):
     assert [path.parent.name for path, _ in before & data_files(after)] == ["_part=202409"]
 
 
-@pytest.mark.parametrize("finished_commits", [1, 5, 6])
+@pytest.mark.parametrize("finished_commits", [1, 4, 5])
 def test_a_refresh_can_be_repeated_after_a_stop(spark, destination, finished_commits):
     inputs = frame(spark, "polls", POLLS), frame(spark, "poll_revisions", REVISIONS)
     with stopping_at(Folder, "create_text", after=finished_commits):

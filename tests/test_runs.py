@@ -11,7 +11,7 @@ from pollweave.plans import model
 from pollweave.plans.reporting import plan_restart
 from pollweave.settings import Grid
 from pollweave.sources.run_folder import read_run_folder, write_run_folder
-from pollweave.stores.runs import RunStore, as_model_runs, read_runs, replace_runs
+from pollweave.stores.runs import MAX_STATE_FOLDERS, RunStore, as_model_runs, read_runs, replace_runs
 from tests.support import SPARK_FAILURE, assert_same_rows, data_files, failing, frame, july, lean, question, rows_of
 
 GRID = Grid((0.4,), (0.5, 0.6), (1.5, 2.5))
@@ -67,9 +67,9 @@ def test_an_append_is_stored_once_however_it_is_retried(spark, destination):
     store.append("old", runs_of(spark, "x", "x"))
     existing = data_files(store.read())
 
-    half_written = Path(destination, "addition=new", "state=y")
+    half_written = Path(destination, "addition=new", "states=y")
     half_written.mkdir(parents=True)
-    pq.write_table(runs_of(spark, "y").drop("state").toArrow(), half_written / "part-0.parquet")
+    pq.write_table(runs_of(spark, "y").toArrow(), half_written / "part-0.parquet")
     assert store.read().count() == 2
 
     assert [store.append("new", runs_of(spark, "x", "y")) for _ in range(2)] == [True, False]
@@ -77,6 +77,16 @@ def test_an_append_is_stored_once_however_it_is_retried(spark, destination):
     assert existing <= data_files(store.read())
 
 
+def test_one_state_is_found_whether_it_has_its_own_folder_or_shares_one(spark, destination):
+    store = RunStore(spark, destination)
+    store.append("few", runs_of(spark, "7", ""))
+    store.append("many", runs_of(spark, "", *map(str, range(500))))
+    assert Path(destination, "addition=few", "states=7").is_dir()
+    assert len(list(Path(destination, "addition=many").glob("states=*"))) < MAX_STATE_FOLDERS
+    for state in ("7", ""):
+        assert_same_rows(store.read(state), runs_of(spark, state, state))
+
+
 def test_the_restart_list_holds_every_incomplete_run(spark, destination):
     days = {("x", "p"): [1, 2], ("x", "q"): [1, 1], ("y", "p"): [1, 2, 2], ("y", None): [1]}
     rows = [(state, july(day), 1.0, 1.0, label) for (state, label), stored in days.items() for day in stored]

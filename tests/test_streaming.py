@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pollweave.sources.files import Folder
 from pollweave.sources.tables import read_table
 from pollweave.stores.averages import DailyAverageStore
-from pollweave.stores.polls import PollStore
+from pollweave.stores.revisions import RevisionLedger
 from pollweave.streaming import feeds, forecast, polls, trend
 from pollweave.streaming.runner import read_stream
 from tests.awkward import awkward_tables
@@ -71,10 +71,10 @@ def test_arrivals(spark, tmp_path, destination, awkward_dir):
 
 
 def test_revisions(spark, tmp_path, destination, awkward_dir):
-    store = PollStore(spark, destination)
-    inbox = Inbox(spark, tmp_path, "poll_revisions", lambda rows: polls.follow_revisions(rows, store))
+    ledger = RevisionLedger(spark, destination)
+    inbox = Inbox(spark, tmp_path, "poll_revisions", lambda rows: polls.follow_revisions(rows, ledger))
     inbox.deliver_awkward_table(crash_after_commits=1)
-    assert_same_rows(store.revised_answers(), defined(awkward_dir, "winning_revisions"))
+    assert_same_rows(ledger.read(), defined(awkward_dir, "winning_revisions"))
 
 
 def test_trend(spark, tmp_path, destination, awkward_dir):
