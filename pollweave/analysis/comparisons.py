@@ -62,10 +62,12 @@ def event_impact(margins: DataFrame, events: DataFrame, days: int = EVENT_DAYS)
     listed = ", ".join(f"DATE '{row.event_date}'" for row in collect_bounded(events.select("event_date"), "event days"))
     event_dates = f"CAST(array({listed}) AS array<date>)"
 
-    daily = checkpoint(margins.groupBy("geography", "mid_date").agg(F.expr("count(*) AS n"), F.expr("sum(margin) AS total")))
+    sums = [F.count("*").alias("n"), F.sum("margin").alias("total")]
+    daily = checkpoint(margins.groupBy("geography", "mid_date").agg(*sums))
+    nearby_events = f"filter({event_dates}, event -> abs(datediff(event, mid_date)) <= {days})"
     sides = {"before": "mid_date < event_date", "after": "mid_date > event_date"}
     around = (
-        daily.selectExpr("*", f"explode(filter({event_dates}, d -> abs(datediff(d, mid_date)) <= {days})) AS event_date")
+        daily.selectExpr("*", f"explode({nearby_events}) AS event_date")
         .groupBy("event_date", "geography")
         .agg(
             *(

@@ -65,7 +65,8 @@ def vote_timeline(trend: DataFrame, allocations: DataFrame) -> DataFrame:
         classes.groupBy("day")
         .agg(F.sum("geographies").alias("geographies"), F.sum("ec").alias("ec"))
         .withColumn("whole", whole)
-        .selectExpr("day", f"'{UNRATED}' AS rating", "whole.geographies - geographies AS geographies", "whole.ec - ec AS ec")
+        .selectExpr("day", "whole.geographies - geographies AS geographies", "whole.ec - ec AS ec")
+        .withColumn("rating", F.lit(UNRATED))
     )
     return classes.unionByName(unrated).where("geographies > 0")
 
@@ -73,7 +74,7 @@ def vote_timeline(trend: DataFrame, allocations: DataFrame) -> DataFrame:
 def tipping_point(trend: DataFrame, allocations: DataFrame) -> DataFrame:
     """Each day's states from A's best to worst with running electoral votes, marking the one that passes half."""
     margins = trend.selectExpr("day", "geography", f"{_SMOOTH_MARGIN} AS margin").where("margin IS NOT NULL")
-    states = margins.join(allocations, "geography").select("day", "geography", "margin", "ec")
+    states = checkpoint(margins.join(allocations, "geography").select("day", "geography", "margin", "ec"))
     ranked = running_totals(
         states, ["day"], [F.desc("margin"), "geography"], {"position": F.lit(1), "running_ec": F.col("ec")}
     )

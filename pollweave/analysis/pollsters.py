@@ -23,18 +23,19 @@ def poll_residuals(margins: DataFrame, peer_days: int = PEER_DAYS) -> DataFrame:
 
     Questions are never paired. A pollster's peers are everyone's daily totals over the surrounding days, less its own.
     """
+    measures = ("questions", "total")
+    daily_sums = [F.sum(name).alias(name) for name in measures]
 
     def nearby(daily: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
         around = Window.partitionBy(*keys).orderBy(F.unix_date("mid_date")).rangeBetween(-peer_days, peer_days)
-        sums = [F.sum(name).over(around).alias(f"{prefix}_{name}") for name in ("questions", "total")]
+        sums = [F.sum(name).over(around).alias(f"{prefix}_{name}") for name in measures]
         return daily.select(*keys, "mid_date", *sums)
 
     # Questions without a pollster count as one pollster's, so they need a key that joins.
     keyed = checkpoint(margins.selectExpr("*", "coalesce(string(pollster_id), 'none') AS pollster").drop("a", "b"))
-    own = checkpoint(
-        keyed.groupBy("geography", "pollster", "mid_date").agg(F.expr("count(*) AS questions"), F.expr("sum(margin) AS total"))
-    )
-    everyone = own.groupBy("geography", "mid_date").agg(F.expr("sum(questions) AS questions"), F.expr("sum(total) AS total"))
+    counted = keyed.selectExpr("*", "1 AS questions", "margin AS total")
+    own = checkpoint(counted.groupBy("geography", "pollster", "mid_date").agg(*daily_sums))
+    everyone = own.groupBy("geography", "mid_date").agg(*daily_sums)
     peers = lookup_join(
         nearby(own, ["geography", "pollster"], "own"), nearby(everyone, ["geography"], "all"), ["geography", "mid_date"]
     ).selectExpr(
@@ -85,7 +86,8 @@ def pollster_influence(
         f"try_divide(all_{side}_sum - coalesce({side}_sum, 0), all_{side}_count - coalesce({side}_count, 0)) AS {side}"
         for side in "ab"
     ]
-    reduced = campaign.join_by_day(every_day, everyone, len(sums), "left").selectExpr(*keys, "day", "questions", *without)
+    beside_totals = campaign.join_by_day(every_day, everyone, len(sums), "left")
+    reduced = beside_totals.selectExpr(*keys, "day", "questions", *without)
     trends = timeseries.ewma(timeseries.interpolate_linear(reduced, keys, ["a", "b"]), keys, ["a", "b"], avg_alpha)
     return (
         campaign.join_by_day(trends, campaign.national_trend(avg_alpha).select("day", "margin"), 1)

@@ -102,7 +102,7 @@ def weighting_impact(
 ) -> DataFrame:
     """The forecast with polls weighted by sample size, and the ``shift`` of its margin from the plain forecast's."""
     answers = checkpoint(head_to_head(prepare_polls(polls, race.cutoff), race, ["sample_size"]))
-    plain, weighted = (daily_average(answers, race, weighting) for weighting in (Weighting.PLAIN, Weighting.SAMPLE_SIZE))
+    plain, weighted = daily_average(answers, race), daily_average(answers, race, Weighting.SAMPLE_SIZE)
     return _compare(plain, weighted, leans, parameters).selectExpr(
         "geography",
         "day",

@@ -47,8 +47,8 @@ _RUNS = _path("--runs", "stored runs: Parquet, or a folder of <state>.txt files"
 _DAYS: Options = {"--days": {"type": int, "default": SMOOTHING_DAYS, "help": "days in the trailing average"}}
 _WEIGHTING: Options = {"--weighting": {"choices": [kind.value for kind in Weighting], "default": Weighting.PLAIN.value}}
 _RACE: Options = {
-    "--candidates": {"nargs": 2, "metavar": ("A", "B"), "default": [DEFAULT_RACE.candidate_a, DEFAULT_RACE.candidate_b]},
-    "--parties": {"nargs": 2, "metavar": ("A", "B"), "default": [DEFAULT_RACE.party_a, DEFAULT_RACE.party_b]},
+    "--candidates": {"nargs": 2, "metavar": "NAME", "default": [DEFAULT_RACE.candidate_a, DEFAULT_RACE.candidate_b]},
+    "--parties": {"nargs": 2, "metavar": "NAME", "default": [DEFAULT_RACE.party_a, DEFAULT_RACE.party_b]},
     "--cutoff": {"type": date.fromisoformat, "default": DEFAULT_RACE.cutoff, "help": "polls count after this day"},
     "--election-day": {"type": date.fromisoformat, "default": DEFAULT_RACE.election_day},
 }

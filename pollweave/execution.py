@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 T = TypeVar("T")
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-MAX_DRIVER_ROWS = 100_000
+MAX_COLLECTED_ROWS = 100_000
 MAX_RETRIES = 10
 ROWS_PER_TASK = 4_000_000
 
@@ -46,7 +46,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_DRIVER_ROWS) -> list[Row]:
+def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:
     """Bring bookkeeping rows to the application, failing rather than truncating if there are too many."""
     found = rows.take(limit + 1)
     if len(found) > limit:

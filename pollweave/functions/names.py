@@ -42,8 +42,3 @@ def parse_parameters(label: Column | str) -> dict[str, Column]:
         name: F.regexp_extract(label, _PARAMETER_LABEL, group).try_cast("double")
         for group, name in enumerate(PARAMETER_NAMES, start=1)
     }
-
-
-def column_named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")

@@ -39,7 +39,9 @@ class Campaign:
         self._series_rows = sum(_length(calendar) * calendar.geographies for calendar in self._calendars)
 
     @classmethod
-    def from_polls(cls, polls: DataFrame, race: Race = DEFAULT_RACE, weighting: Weighting = Weighting.PLAIN) -> Campaign:
+    def from_polls(
+        cls, polls: DataFrame, race: Race = DEFAULT_RACE, weighting: Weighting = Weighting.PLAIN
+    ) -> Campaign:
         return cls(average_polls(polls, race, weighting))
 
     @property

@@ -55,11 +55,14 @@ class Ensemble:
         filled = campaign.filled(fan_out=len(grid) if use is Use.EVERY_RUN else len(grid.avg_alphas))
         alphas = {"a": grid.avg_alphas, "b": grid.avg_alphas, "poll_count": grid.count_alphas}
         smoothed = ewma_bank(filled, campaign.keys, alphas, last_only=use is Use.LAST_DAY)
-        national = smoothed.where(is_national()).selectExpr(*campaign.scope, "day", "a AS national_a", "b AS national_b")
+        national = smoothed.where(is_national()).selectExpr(
+            *campaign.scope, "day", "a AS national_a", "b AS national_b"
+        )
 
         # The nation goes through the same formula as a state with no lean and no weight on its own polls.
         nation = f"geography = '{NATIONAL}'"
-        leaning = smoothed.join(leans.select(*FACTORS), "geography", "left").where(f"{nation} OR dem_factor IS NOT NULL")
+        with_factors = smoothed.join(leans.select(*FACTORS), "geography", "left")
+        leaning = with_factors.where(f"{nation} OR dem_factor IS NOT NULL")
         terms = campaign.join_by_day(leaning, national, 2 * len(grid.avg_alphas)).selectExpr(
             *campaign.keys,
             "day",
@@ -176,7 +179,7 @@ def _with_sorted_margins(terms: DataFrame, weights: str) -> DataFrame:
     parts = [f"zip_with({part}_a, {part}_b, (a, b) -> a - b) AS {part}_margins" for part in ("own", "split")]
     margin = "coalesce(split + weight * (own - split), double('NaN'))"
     per_weight = f"transform({weights}, weight -> zip_with(own_margins, split_margins, (own, split) -> {margin}))"
-    return terms.selectExpr("*", *parts).selectExpr("*", f"explode(array(sort_array(flatten({per_weight})))) AS margins")
+    return terms.selectExpr("*", *parts).selectExpr("*", f"sort_array(flatten({per_weight})) AS margins")
 
 
 def _margin_at(position: int) -> str:
@@ -207,7 +210,8 @@ def forecast(campaign: Campaign, leans: DataFrame, parameters: Parameters = DEFA
 def national_split(campaign: Campaign, leans: DataFrame, avg_alpha: float = DEFAULT_PARAMETERS.avg_alpha) -> DataFrame:
     """The national trend times each state's lean factors: the only estimate for a state that nobody polled."""
     polled = campaign.geographies().withColumn("polled", F.lit(True))
-    states = leans.select(*FACTORS).join(polled, "geography", "left").repartition(task_count(campaign.spark), "geography")
+    known = leans.select(*FACTORS).join(polled, "geography", "left")
+    states = known.repartition(task_count(campaign.spark), "geography")
     return campaign.join_by_day(campaign.for_each_day(states), campaign.national_trend(avg_alpha), 3).selectExpr(
         "geography",
         "day",

@@ -43,7 +43,7 @@ def lean_lookup(state_leans: DataFrame) -> DataFrame:
         .where("usable")
         .groupBy("geography")
         .agg(F.max(candidate).alias("row"), F.count("*").alias("source_rows"))
-        .selectExpr("geography", "row.election_year", "row.ewma_lean", "row.dem_factor", "row.gop_factor", "source_rows")
+        .select("geography", "row.election_year", "row.ewma_lean", "row.dem_factor", "row.gop_factor", "source_rows")
     )
     dem, gop = lean_factors(F.col("ewma_lean"))
     deviation = F.greatest(F.abs(dem - F.col("dem_factor")), F.abs(gop - F.col("gop_factor")))

@@ -19,7 +19,8 @@ def running_totals(
 ) -> DataFrame:
     """Add, under each name in ``amounts``, the sum of that non-null amount through the current row of its group.
 
-    ``keys`` must not be null, and ``order`` must leave no ties within a group.
+    ``keys`` must not be null, and ``order`` must leave no ties within a group. Checkpoint rows that are ordered by a
+    floating-point aggregate first: recomputed after the loss of an executor, it could fall in another range.
     """
     # Range boundaries come from sampling, so they are frozen before two branches come to rely on them.
     ranged = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))

@@ -33,7 +33,8 @@ def place_in_campaign(cleaned: DataFrame, cutoff: date) -> DataFrame:
     # Spark pushes a filter below a projection by inlining it, which would parse both dates several times per row.
     # It cannot push one below the generator that makes the filtered column.
     midpoint = F.explode(F.array(mid_date("start_date", "end_date"))).alias("mid_date")
-    return cleaned.select("*", midpoint).where(F.col("mid_date") > cutoff).withColumn("geography", poll_geography("state"))
+    in_campaign = cleaned.select("*", midpoint).where(F.col("mid_date") > cutoff)
+    return in_campaign.withColumn("geography", poll_geography("state"))
 
 
 def prepare_polls(polls: DataFrame, cutoff: date = DEFAULT_RACE.cutoff) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pollweave.execution import checkpoint
 from pollweave.functions.ratings import RATING_THRESHOLDS, margin_label, rating
 from pollweave.operators.ordering import with_position
 from pollweave.operators.trend import latest_shares
@@ -25,7 +26,8 @@ def scoreboard(
     ``position`` counts from 0 by absolute margin. States without a margin come last and have no rating or label.
     """
     margin = F.col("margin")
-    standings = latest_shares(trend).join(allocations, "geography").select("geography", "state_abbv", "ec", "a", "b", margin)
+    allocated = latest_shares(trend).join(allocations, "geography")
+    standings = checkpoint(allocated.select("geography", "state_abbv", "ec", "a", "b", margin))
     ranked = with_position(standings, [], [F.abs(margin).asc_nulls_last(), "geography"])
     described = ranked.withColumns(
         {

@@ -27,7 +27,7 @@ def publish_scoreboard(
 
 
 def plan_restart(runs: DataFrame, destination: str) -> DataFrame:
-    """Judge every run of a stopped sweep, and list those to be redone in ``restart_work``."""
-    judged = checkpoint(sweep_completeness(runs))
-    report(judged.where("status <> 'complete'"), f"{destination}/restart_work", "runs to be redone")
-    return judged
+    """Check every run of a stopped sweep, and list those to be redone in ``restart_work``."""
+    checked = checkpoint(sweep_completeness(runs))
+    report(checked.where("status <> 'complete'"), f"{destination}/restart_work", "runs to be redone")
+    return checked

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pollweave.functions.names import column_named
 from pollweave.functions.numbers import parse_decimal, parse_integer
 from pollweave.sources.schemas import Schema
 
@@ -26,9 +26,8 @@ def typed(text: Column, data_type: str) -> Column:
 
 def apply_types(text: DataFrame, schema: Schema) -> DataFrame:
     """Give the declared columns of an all-text table their types. Other columns stay text."""
-    return text.withColumns(
-        {name: typed(column_named(name), schema[name]) for name in text.columns if schema.get(name, "string") != "string"}
-    )
+    not_text = [name for name in text.columns if schema.get(name, "string") != "string"]
+    return text.withColumns({name: typed(F.col(name), schema[name]) for name in not_text})
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema, multiline: bool = True) -> DataFrame:

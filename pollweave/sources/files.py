@@ -14,7 +14,7 @@ EMPTY_NAME = "%"
 
 
 def safe_name(name: str) -> str:
-    """``name`` as a single file name that Spark will list: unsafe characters and a leading ``.`` or ``_`` are escaped."""
+    """``name`` as one file name that Spark will list, escaping unsafe characters and a leading ``.`` or ``_``."""
     escaped = quote(name, safe=" '")
     if escaped.startswith((".", "_")):
         return f"%{ord(escaped[0]):02X}{escaped[1:]}"

@@ -111,7 +111,8 @@ def _runs(rng: random.Random) -> list[tuple]:
         if (state, day) != (STATES[1], 9) and (state, label) != (STATES[2], labels[0])
     ]
     odd_labels = [None, "", "1.-2-3", " 1-2-3 ", 'a,"b"\r\nc', "1-2-3\n"]
-    rows += [(" OAKMOOR", july(5), share, share, label) for share, label in zip([NAN, INF, None, 1e-7, 2e7, 3], odd_labels)]
+    odd_shares = [NAN, INF, None, 1e-7, 2e7, 3]
+    rows += [(" OAKMOOR", july(5), share, share, label) for share, label in zip(odd_shares, odd_labels)]
     rows += [("fernvale", july(14), None, NAN, labels[0]), ("national ", None, 1.0, 2.0, labels[0])]
     rows += [(state, july(day), 45.0, 45.0, labels[0]) for state in ("tie b", "tie a") for day in range(2, 9)]
     return rows + rows[:12]
@@ -126,7 +127,11 @@ def _results(rng: random.Random) -> list[tuple]:
         for party in ("DEM", "REP", "dem", None)
         if (year, state) != (2020, STATES[4])
     ]
-    odd = [(2016, " ", None, False, "DEM", 99), (2016, "Void", None, False, "REP", 0), (1978, "Lone CD-1", None, True, "DEM", 5)]
+    odd = [
+        (2016, " ", None, False, "DEM", 99),
+        (2016, "Void", None, False, "REP", 0),
+        (1978, "Lone CD-1", None, True, "DEM", 5),
+    ]
     unusable = [(2012, STATES[0], "South", False, "DEM", votes) for votes in (None, -1)]
     return rows + rows[::50] + odd + unusable
 
@@ -140,7 +145,8 @@ def _leans() -> list[tuple]:
 
 def _allocations() -> list[tuple]:
     rows = [(state, state[:2], 3 + number) for number, state in enumerate([*STATES[:-2], "Tie A", "Tie B", "Unpolled"])]
-    rows += [(STATES[0], None, 3), (STATES[0], "AA", 2), (STATES[-1], None, 0), ("Blank", "BL", 4), ("National", "US", 9)]
+    rows += [(STATES[0], None, 3), (STATES[0], "AA", 2), (STATES[-1], None, 0)]
+    rows += [("Blank", "BL", 4), ("National", "US", 9)]
     return rows + [(None, "NO", 5), ("", "NO", 5), ("Negative", "NE", -1), ("Unknown", "UN", None)]
 
 
@@ -166,7 +172,8 @@ def _downloads(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
     def approval_file() -> str:
         days = (f"7/{rng.randint(1, 12)}/24" for _ in range(25))
         records = [[_respell(rng, rng.choice([None, "Oakmoor"])), day, day, rng.randint(35, 45), 55] for day in days]
-        return csv_body(["state", "start_date", "end_date", "approve", "disapprove"], [*records, ["", "7/30/24", "7/30/24", "n/a", 5]])
+        unreadable = ["", "7/30/24", "7/30/24", "n/a", 5]
+        return csv_body(["state", "start_date", "end_date", "approve", "disapprove"], [*records, unreadable])
 
     topline = csv_body(["model_date", "state", "approve_estimate", "disapprove_estimate"], [["7/6/24", "", 40, 54]] * 2)
     deliveries = [

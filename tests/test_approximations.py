@@ -60,7 +60,8 @@ def test_the_ensemble_band_is_within_two_percent_in_rank(request, spark, tables)
         if lows is None:
             assert band == [None] * 3
         else:
-            assert band == sorted(band) and all(low - 1e-9 <= x <= high + 1e-9 for low, x, high in zip(lows, band, highs))
+            assert band == sorted(band)
+            assert all(low - 1e-9 <= margin <= high + 1e-9 for low, margin, high in zip(lows, band, highs))
     assert not bounds
 
 

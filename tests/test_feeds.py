@@ -47,7 +47,8 @@ def test_stored_csv_is_read_back_unchanged(spark, tmp_path_factory, rows):
 
 def test_very_long_fields_are_read_whole(spark):
     note = 'a "quoted",\n' * 100_000
-    records = split_records(frame(spark, "feed_files", [(1, 1, csv_body(["id", "note"], [[1, note], [2, "x" * 10**6]]))]))
+    body = csv_body(["id", "note"], [[1, note], [2, "x" * 10**6]])
+    records = split_records(frame(spark, "feed_files", [(1, 1, body)]))
     assert rows_of(records.selectExpr("length(fields[1])")) == [(len(note),), (10**6,)]
 
 

@@ -62,7 +62,8 @@ def test_a_worked_example_from_polls_to_scoreboard(spark, polls, state_leans, de
     assert_same_rows(runs, expected, tolerance=1e-6)
 
     board = publish_scoreboard(runs, frame(spark, "allocations", [("x", "XX", 9)]), destination)
-    assert_same_rows(board, [("x", "XX", 9, 45.96428, 45.55201, 0.41227, "toss-up", "A+0.4", "XX\n9\nA+0.4", 0, 0, 7)], 1e-5)
+    standing = ("x", "XX", 9, 45.96428, 45.55201, 0.41227, "toss-up", "A+0.4", "XX\n9\nA+0.4", 0, 0, 7)
+    assert_same_rows(board, [standing], tolerance=1e-5)
 
 
 def test_weighting_by_sample_size(polls):

@@ -39,7 +39,8 @@ def test_dates_in_every_accepted_spelling(spark):
 
 def test_other_date_text_is_null(spark):
     impossible = ["2/30/24", "2/29/1900", "0/0/00", "2024-13-40", "2024-07-04 24:00:00"]
-    malformed = ["", "junk", "7/4/024", "2024-7-4", "2024-07-04T00:00:00", "7/4/24 00:00:00", "7/4/24\n", "７/4/24", None]
+    malformed = [None, "", "junk", "7/4/024", "2024-7-4", "７/4/24"]
+    malformed += ["2024-07-04T00:00:00", "7/4/24 00:00:00", "7/4/24\n"]
     assert_maps(spark, dates.parse_date, dict.fromkeys(impossible + malformed))
 
 
@@ -58,7 +59,8 @@ def test_the_midpoint_rounds_down_in_either_direction(spark):
 def test_numbers_are_read_strictly(spark):
     assert_maps(spark, numbers.parse_integer, {" +7 ": 7, "-0": 0, "1.0": None, "\t1": None, str(2**63): None})
     assert_maps(spark, numbers.parse_decimal, {" 4.5e1 ": 45.0, ".5": 0.5, "5.": 5.0})
-    assert_maps(spark, numbers.parse_decimal, dict.fromkeys(["n/a", "1,200", "NaN", "inf", "1e999", "1d", "0x1p3", "."]))
+    unreadable = ["n/a", "1,200", "NaN", "inf", "1e999", "1d", "0x1p3", "."]
+    assert_maps(spark, numbers.parse_decimal, dict.fromkeys(unreadable))
 
 
 def test_geographies(spark):
@@ -74,7 +76,8 @@ def test_ratings_change_exactly_at_their_thresholds(spark):
 
 
 def test_labels_round_the_binary_value(spark):
-    cases = {-0.04: "EVEN", 0.05: "A+0.1", 0.15: "A+0.1", 0.25: "A+0.2", -2.45: "B+2.5", -1200.0: "B+1200.0", None: None}
+    cases = {-0.04: "EVEN", 0.05: "A+0.1", 0.15: "A+0.1", 0.25: "A+0.2", -2.45: "B+2.5"}
+    cases |= {-1200.0: "B+1200.0", None: None}
     assert_maps(spark, ratings.margin_label, cases)
 
 
@@ -96,7 +99,9 @@ def test_the_full_grid():
     assert {"0.35-0.5-1.5", "0.4-0.56-2.1", "0.45-0.84-3.5", Parameters().label} <= labels
 
 
-@pytest.mark.parametrize("axes", [((), (0.5,), (2,)), ((0.4, 0.4), (0.5,), (2,)), ((0,), (0.5,), (2,)), ((1,), (1,), (5,))])
+@pytest.mark.parametrize(
+    "axes", [((), (0.5,), (2,)), ((0.4, 0.4), (0.5,), (2,)), ((0,), (0.5,), (2,)), ((1,), (1,), (5,))]
+)
 def test_senseless_grids_are_refused(axes):
     with pytest.raises(ValueError):
         Grid(*axes)

@@ -38,7 +38,8 @@ def dense_house_effects(margins: pd.DataFrame) -> list[tuple]:
 
 
 def profile_table(spark, points: np.ndarray):
-    return spark.createDataFrame(pa.table({"geography": [f"{n:04}" for n in range(len(points))], "profile": points.tolist()}))
+    names = [f"{number:04}" for number in range(len(points))]
+    return spark.createDataFrame(pa.table({"geography": names, "profile": points.tolist()}))
 
 
 def rmse(errors) -> float:
@@ -67,7 +68,8 @@ def test_the_adjusted_forecast_is_the_forecast_of_adjusted_answers(request, spar
     data_dir = request.getfixturevalue(tables)
     database = connect(data_dir)
     database.register("answers", defined(data_dir, "head_to_head"))
-    database.register("effects", pd.DataFrame(dense_house_effects(weekly_margins(data_dir)), columns=["id", "n", "effect"]))
+    effects = dense_house_effects(weekly_margins(data_dir))
+    database.register("effects", pd.DataFrame(effects, columns=["id", "questions", "effect"]))
     database.sql(
         f"""CREATE TABLE head_to_head AS
             SELECT x.* REPLACE (x.pct + coalesce(effect, 0) * if(x.answer = '{A}', -0.5, 0.5) AS pct)
@@ -109,7 +111,8 @@ def test_neighbours_are_exact(spark, shape):
         distances = np.linalg.norm(points - point, axis=1)
         others = [other for other in np.argsort(distances, kind="stable") if other != number][:5]
         expected += [(f"{number:04}", place, f"{other:04}", distances[other]) for place, other in enumerate(others, 1)]
-    assert_same_rows(nearest_geographies(profile_table(spark, points), box_size=2 if shape == "three" else 20), expected)
+    found = nearest_geographies(profile_table(spark, points), box_size=2 if shape == "three" else 20)
+    assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("sample_size", [3000, 150])
@@ -120,12 +123,14 @@ def test_planted_blocs_are_found_whatever_the_partitioning(spark, sample_size):
     profiles = profile_table(spark, points)
     members = find_blocs(profiles, sample_size=sample_size).members.toPandas().sort_values("geography")
     assert len(set(zip(members.cluster, planted))) == members.cluster.nunique() == 6
-    assert_same_rows(find_blocs(profiles.repartition(7), sample_size=sample_size).members, members.itertuples(False, None))
+    repartitioned = find_blocs(profiles.repartition(7), sample_size=sample_size).members
+    assert_same_rows(repartitioned, members.itertuples(index=False, name=None))
 
 
 def test_few_distinct_profiles_each_make_a_bloc(spark):
     members = find_blocs(profile_table(spark, np.array([[0.1, 1.0]] * 3 + [[1.0, 0.0]]))).members
-    assert_same_rows(members.groupBy("cluster").agg(F.count("*"), F.max("distance")).drop("cluster"), [(3, 0.0), (1, 0.0)])
+    blocs = members.groupBy("cluster").agg(F.count("*"), F.max("distance"))
+    assert_same_rows(blocs.drop("cluster"), [(3, 0.0), (1, 0.0)])
 
 
 def test_blocs_are_consistent_with_their_stored_centres(spark, large_dir, destination):
@@ -144,7 +149,8 @@ def test_blocs_are_consistent_with_their_stored_centres(spark, large_dir, destin
 @pytest.mark.parametrize(("tables", "allowance"), [("medium_dir", 2.0), ("large_dir", 1.1)])
 def test_held_out_results_are_nearly_as_good_as_a_fit_on_all(request, spark, destination, tables, allowance):
     data_dir = request.getfixturevalue(tables)
-    held_out = fitting.train_outcome_model(*Inputs(spark, data_dir).tables("polls", "state_leans", "election_results"), destination)
+    inputs = Inputs(spark, data_dir).tables("polls", "state_leans", "election_results")
+    held_out = fitting.train_outcome_model(*inputs, destination)
     assert_same_rows(held_out.select("geography", *FEATURES, "actual_gap"), defined(data_dir, "outcome_examples"))
 
     states = held_out.toPandas()
@@ -156,7 +162,8 @@ def test_held_out_results_are_nearly_as_good_as_a_fit_on_all(request, spark, des
     wrong_calls = np.mean((states.forecast_margin > 0) != states.a_won)
     assert scores.brier_score < (wrong_calls if len(states) >= 200 else 0.2)
 
-    stored = predict_outcomes(held_out.select("geography", *FEATURES), spark.read.parquet(f"{destination}/outcome_model"))
+    model = spark.read.parquet(f"{destination}/outcome_model")
+    stored = predict_outcomes(held_out.select("geography", *FEATURES), model)
     assert_same_rows(stored.select("geography", "predicted_gap"), zip(states.geography, in_sample), tolerance=1e-7)
 
 
@@ -175,7 +182,8 @@ def test_imputed_sizes_beat_each_pollsters_own_mean(spark, medium_dir, destinati
     imputed = fitting.fill_sample_sizes(Inputs(spark, medium_dir).table("polls"), destination).toPandas()
     questions = defined(medium_dir, "question_margins").to_pandas().merge(imputed, how="outer", validate="1:1")
     assert (questions.predicted_size > 0).all()
-    assert questions.filled_size.equals(questions.sample_size.where(questions.sample_size > 0, questions.predicted_size))
+    sizes = questions.sample_size
+    assert questions.filled_size.equals(sizes.where(sizes > 0, questions.predicted_size))
 
     known = questions.dropna(subset="known_size")
     log_size = np.log(known.known_size)

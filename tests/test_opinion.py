@@ -54,14 +54,11 @@ def test_planted_pollster_and_screen_effects_are_taken_out(spark):
     tilts, screens = {1: 4.0, 2: -4.0}, {"lv": 0.0, "rv": 3.0}
     kinds = [(pollster, screen) for pollster in tilts for screen in screens]
     # Each day of one week is polled in one way only, so an effect left in would show as a difference between days.
-    rows = [
-        row
-        for number in range(800)
-        for pollster, screen in [kinds[number % 4]]
-        for row in question(
-            number, "X", 8 + number % 4, 47 + tilts[pollster] + screens[screen], 45.0, pollster_id=pollster, population=screen
-        )
-    ]
+    rows = []
+    for number in range(800):
+        pollster, screen = kinds[number % 4]
+        share = 47 + tilts[pollster] + screens[screen]
+        rows += question(number, "X", 8 + number % 4, share, 45.0, pollster_id=pollster, population=screen)
     days = poll_observations(question_margins(prepare_polls(frame(spark, "polls", rows)), details=OPINION_DETAILS))
     assert_same_rows(days.select("day", "margin"), [(july(day), 2.0) for day in range(8, 12)], tolerance=0.15)
 

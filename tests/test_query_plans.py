@@ -41,18 +41,27 @@ def test_the_daily_average_reads_six_columns_once_and_aggregates_before_each_shu
 def test_a_grid_is_shuffled_no_more_than_one_run_and_spelled_out_last(spark, small_dir, plan_of):
     inputs = Inputs(spark, small_dir)
     campaign, leans = inputs.campaign(), inputs.leans()
-    one, many = (plan_of(Ensemble.fit(campaign, leans, grid).runs()) for grid in (DEFAULT_PARAMETERS.as_grid(), FULL_GRID))
+    one = plan_of(Ensemble.fit(campaign, leans, DEFAULT_PARAMETERS.as_grid()).runs())
+    many = plan_of(Ensemble.fit(campaign, leans, FULL_GRID).runs())
     assert many.count("Exchange") == one.count("Exchange")
     assert many.index("posexplode(weights") < many.index("Exchange")
     assert many.count("BroadcastExchange") == 1
 
 
 def test_downloads_are_filtered_in_the_scan(spark, small_dir, plan_of):
-    assert re.search(r"PushedFilters: \[In\(fetch_id", plan_of(all_queries()["scan_polls"](spark, small_dir), "formatted"))
+    assert "PushedFilters: [In(fetch_id" in plan_of(all_queries()["scan_polls"](spark, small_dir), "formatted")
 
 
 @pytest.mark.parametrize(
-    "name", ["forecast_envelope", "national_split", "electoral_votes_by_run", "event_impact", "poll_residuals", "pollster_influence"]
+    "name",
+    [
+        "forecast_envelope",
+        "national_split",
+        "electoral_votes_by_run",
+        "event_impact",
+        "poll_residuals",
+        "pollster_influence",
+    ],
 )
 def test_no_rows_are_paired_up_or_sent_through_python(spark, small_dir, plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow", plan_of(all_queries()[name](spark, small_dir)))
@@ -64,7 +73,8 @@ def test_a_hot_key_is_split_when_a_lookup_is_too_large_to_broadcast(spark, plan_
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         "spark.sql.shuffle.partitions": "30",
     }
-    rows = spark.range(0, 30_000, numPartitions=4).selectExpr("IF(id % 3 = 0, 0, id) AS key", "sha2(string(id), 256) AS text")
+    numbers = spark.range(0, 30_000, numPartitions=4)
+    rows = numbers.selectExpr("IF(id % 3 = 0, 0, id) AS key", "sha2(string(id), 256) AS text")
     with session_settings(spark, tiny_limits):
         joined = lookup_join(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 30_000

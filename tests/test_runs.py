@@ -35,7 +35,8 @@ def test_a_sweep_discards_geographies_that_are_no_longer_polled(spark, destinati
 
 def test_each_geography_lies_in_one_stretch_of_one_file(spark, destination):
     sweep(spark, destination)
-    files = [rows_of(pq.read_table(path, columns=["state", "run_date"])) for path in Path(destination).glob("runs/*.parquet")]
+    paths = Path(destination).glob("runs/*.parquet")
+    files = [rows_of(pq.read_table(path, columns=["state", "run_date"])) for path in paths]
     assert all(rows == sorted(rows) for rows in files)
     assert sorted(state for rows in files for state in {state for state, _ in rows}) == ["National", *STATES]
 
@@ -101,8 +102,9 @@ def test_any_state_name_survives_as_a_file_name(spark, tmp_path):
     plain = ["National", "national", "l'anse cd-1", "st. oak"]
     odd = ["", " ", "%", "%41", "a+b", "../up", "_x", ".x", "a:b", "*", "élan 調", "x.txt"]
     path = tmp_path / "two words"
-    write_run_folder(runs_of(spark, *plain, *odd, *plain), str(path))
-    assert_same_rows(read_run_folder(spark, str(path)).drop("count_alpha", "avg_alpha", "mix"), runs_of(spark, *plain, *odd, *plain))
+    runs = runs_of(spark, *plain, *odd, *plain)
+    write_run_folder(runs, str(path))
+    assert_same_rows(read_run_folder(spark, str(path)).select(*runs.columns), runs)
     for state in plain:
         lines = (path / f"{state}.txt").read_text().splitlines()
         assert lines == ["run_date,a_avg,b_avg,parameters"] + ["2024-07-02,0.3333333333333333,,0.4-0.5-2.5"] * 2

@@ -50,7 +50,8 @@ class Inbox:
 
 def test_landing(spark, tmp_path, destination, awkward_dir):
     fetches = read_table(spark, awkward_dir, "feed_fetches")
-    Inbox(spark, tmp_path, "feed_files", lambda files: feeds.land_files(files, fetches, destination)).deliver_awkward_table()
+    inbox = Inbox(spark, tmp_path, "feed_files", lambda files: feeds.land_files(files, fetches, destination))
+    inbox.deliver_awkward_table()
     assert_same_rows(feeds.landing_status(fetches, destination), defined(awkward_dir, "stream_feed_landing"))
     quarantined = feeds.landed_records(spark, destination).where("verdict = 'quarantined'")
     assert quarantined.count() == quarantined.dropna(subset=["file_id", "rejected_record"]).count() > 0
