@@ -1,5 +1,5 @@
 """Poll aggregation and regional election forecasting on Apache Spark."""
 
-from pollweave.settings import DEFAULT_PARAMETERS, DEFAULT_RACE, FULL_GRID, Grid, Parameters, Race, Weighting
+from pollweave.settings import FULL_GRID, Grid, Parameters, Race, ReportStyle, Weighting
 
-__all__ = ["DEFAULT_PARAMETERS", "DEFAULT_RACE", "FULL_GRID", "Grid", "Parameters", "Race", "Weighting"]
+__all__ = ["FULL_GRID", "Grid", "Parameters", "Race", "ReportStyle", "Weighting"]

@@ -13,12 +13,21 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from pollweave.operators.leans import LEAN_ALPHA, TARGET_YEAR
-from pollweave.operators.trend import SMOOTHING_DAYS
 from pollweave.plans import cleaning, fitting, ingest, model, reporting, revisions
 from pollweave.plans.daily_update import daily_update
 from pollweave.queries.catalog import all_queries
 from pollweave.session import build_session
-from pollweave.settings import DEFAULT_PARAMETERS, DEFAULT_RACE, FULL_GRID, Grid, Parameters, Race, Weighting
+from pollweave.settings import (
+    DEFAULT_PARAMETERS,
+    DEFAULT_RACE,
+    DEFAULT_STYLE,
+    FULL_GRID,
+    Grid,
+    Parameters,
+    Race,
+    ReportStyle,
+    Weighting,
+)
 from pollweave.sources import run_folder
 from pollweave.sources.published import DEFAULT_BUCKETS, PublishedTable
 from pollweave.sources.tables import read_path
@@ -44,7 +53,11 @@ _DOWNLOADS = _path("--feed-fetches", "the download log") | _path("--feed-files",
 _RUNS = _path("--runs", "stored runs: Parquet, or a folder of <state>.txt files") | {
     "--run-header": {"nargs": 4, "default": run_folder.HEADER, "metavar": "NAME", "help": "header of the text files"}
 }
-_DAYS: Options = {"--days": {"type": int, "default": SMOOTHING_DAYS, "help": "days in the trailing average"}}
+_DAYS: Options = {"--days": {"type": int, "default": DEFAULT_STYLE.days, "help": "days in the trailing average"}}
+_STYLE: Options = _DAYS | {
+    "--thresholds": {"type": float, "nargs": 3, "metavar": "POINTS", "default": DEFAULT_STYLE.thresholds},
+    "--label-prefixes": {"nargs": 2, "metavar": "TEXT", "default": DEFAULT_STYLE.label_prefixes},
+}
 _WEIGHTING: Options = {"--weighting": {"choices": [kind.value for kind in Weighting], "default": Weighting.PLAIN.value}}
 _RACE: Options = {
     "--candidates": {"nargs": 2, "metavar": "NAME", "default": [DEFAULT_RACE.candidate_a, DEFAULT_RACE.candidate_b]},
@@ -80,7 +93,7 @@ class _Call:
     def runs(self) -> DataFrame:
         if run_folder.holds_run_files(self.spark, self.args.runs):
             return run_folder.read_run_folder(self.spark, self.args.runs, self.args.run_header)
-        return self.spark.read.parquet(self.args.runs)
+        return read_path(self.spark, self.args.runs, "archived_runs")
 
     @property
     def race(self) -> Race:
@@ -98,6 +111,10 @@ class _Call:
     def weighting(self) -> Weighting:
         return Weighting(self.args.weighting)
 
+    @property
+    def style(self) -> ReportStyle:
+        return ReportStyle(self.args.days, tuple(self.args.thresholds), tuple(self.args.label_prefixes))
+
 
 Command = Callable[[_Call], None]
 _COMMANDS: dict[str, tuple[Command, Options]] = {}
@@ -219,17 +236,17 @@ def _trend(call: _Call) -> None:
     reporting.publish_trend(call.runs(), call.args.to, call.args.days)
 
 
-@_command("scoreboard", _RUNS | _ALLOCATIONS | _DESTINATION | _DAYS)
+@_command("scoreboard", _RUNS | _ALLOCATIONS | _DESTINATION | _STYLE)
 def _scoreboard(call: _Call) -> None:
     """Publish the scoreboard of stored runs."""
-    reporting.publish_scoreboard(call.runs(), *call.tables("allocations"), call.args.to, call.args.days)
+    reporting.publish_scoreboard(call.runs(), *call.tables("allocations"), call.args.to, call.style)
 
 
-@_command("daily-update", _POLLS | _LEANS | _ALLOCATIONS | _DESTINATION | _RACE | _GRID | _WEIGHTING | _DAYS)
+@_command("daily-update", _POLLS | _LEANS | _ALLOCATIONS | _DESTINATION | _RACE | _GRID | _WEIGHTING | _STYLE)
 def _daily_update(call: _Call) -> None:
     """Clean the polls, run the model and publish the scoreboard."""
     paths = (call.args.polls, call.args.state_leans, call.args.allocations)
-    daily_update(call.spark, *paths, call.args.to, call.race, call.grid, call.weighting, call.args.days)
+    daily_update(call.spark, *paths, call.args.to, call.race, call.grid, call.weighting, call.style)
 
 
 @_command("follow", _POLLS | _LEANS | _DESTINATION | _RACE | _PARAMETERS | {"--every": {"help": "such as '5 minutes'"}})

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The absolute margins, in points, below which a race is a toss-up, leans to one side, or is likely for it.
-RATING_THRESHOLDS = (3.0, 10.0, 20.0)
+from pollweave.settings import DEFAULT_STYLE
+
 UNRATED = "unrated"
 
 
-def rating(margin: Column, thresholds: tuple[float, float, float] = RATING_THRESHOLDS) -> Column:
+def rating(margin: Column, thresholds: tuple[float, float, float] = DEFAULT_STYLE.thresholds) -> Column:
     """One of seven classes, from ``safe A`` through ``toss-up`` to ``safe B``; null for a null margin."""
     toss_up, lean, likely = thresholds
     size = F.abs(margin)
@@ -30,7 +30,7 @@ def fixed_point(value: Column, decimals: int) -> Column:
     return F.call_function("format_number", value, F.lit("0." + "0" * decimals))
 
 
-def margin_label(margin: Column, prefixes: tuple[str, str] = ("A", "B")) -> Column:
+def margin_label(margin: Column, prefixes: tuple[str, str] = DEFAULT_STYLE.label_prefixes) -> Column:
     """``A+1.5``, ``B+12.0``, or ``EVEN`` when the margin rounds to zero."""
     points = fixed_point(F.abs(margin), 1)
     side = F.when(margin > 0, f"{prefixes[0]}+").otherwise(f"{prefixes[1]}+")

@@ -6,21 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollweave.execution import checkpoint
-from pollweave.functions.ratings import RATING_THRESHOLDS, margin_label, rating
+from pollweave.functions.ratings import margin_label, rating
 from pollweave.operators.ordering import with_position
 from pollweave.operators.trend import latest_shares
+from pollweave.settings import DEFAULT_STYLE, ReportStyle
 
 # The map lays states out in rows of seven, starting from row seven at the top.
 MAP_COLUMNS = 7
 MAP_TOP_ROW = 7
 
 
-def scoreboard(
-    trend: DataFrame,
-    allocations: DataFrame,
-    thresholds: tuple[float, float, float] = RATING_THRESHOLDS,
-    label_prefixes: tuple[str, str] = ("A", "B"),
-) -> DataFrame:
+def scoreboard(trend: DataFrame, allocations: DataFrame, style: ReportStyle = DEFAULT_STYLE) -> DataFrame:
     """Rate and rank each geography that is in both the trend and the allocation lookup.
 
     ``position`` counts from 0 by absolute margin. States without a margin come last and have no rating or label.
@@ -32,8 +28,8 @@ def scoreboard(
     described = ranked.withColumns(
         {
             "position": F.col("position") - 1,
-            "rating": rating(margin, thresholds),
-            "label": margin_label(margin, label_prefixes),
+            "rating": rating(margin, style.thresholds),
+            "label": margin_label(margin, style.label_prefixes),
         }
     )
     return described.selectExpr(

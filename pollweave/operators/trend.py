@@ -9,11 +9,9 @@ from pollweave.functions.names import run_geography
 from pollweave.functions.numbers import finite
 from pollweave.functions.ratings import leader, share_caption
 from pollweave.operators.timeseries import rolling_mean
-from pollweave.settings import DEFAULT_RACE, Race
+from pollweave.settings import DEFAULT_RACE, DEFAULT_STYLE, Race
 from pollweave.sources import schemas
 
-SMOOTHING_DAYS = 5
-
 
 def run_envelope(runs: DataFrame) -> DataFrame:
     """The mean, minimum and maximum of both shares over each geography's runs, by day. Also works on a stream."""
@@ -30,12 +28,12 @@ def run_envelope(runs: DataFrame) -> DataFrame:
     return shares.groupBy("geography", "day").agg(*map(F.expr, summaries))
 
 
-def smooth_envelope(envelope: DataFrame, days: int = SMOOTHING_DAYS) -> DataFrame:
+def smooth_envelope(envelope: DataFrame, days: int = DEFAULT_STYLE.days) -> DataFrame:
     """Add ``a_smooth`` and ``b_smooth``, the trailing means of the daily means. The ranges are not smoothed."""
     return envelope.withColumns({f"{side}_smooth": rolling_mean(["geography"], f"{side}_mean", days) for side in "ab"})
 
 
-def trend_summary(runs: DataFrame, days: int = SMOOTHING_DAYS) -> DataFrame:
+def trend_summary(runs: DataFrame, days: int = DEFAULT_STYLE.days) -> DataFrame:
     """The daily envelope of stored runs, with its trailing means."""
     return smooth_envelope(run_envelope(runs), days)
 

@@ -17,9 +17,9 @@ from pollweave.operators.ensemble import Ensemble
 from pollweave.operators.lookups import allocation_lookup, lean_lookup
 from pollweave.operators.polls import clean_polls
 from pollweave.operators.scoreboard import scoreboard
-from pollweave.operators.trend import SMOOTHING_DAYS, smooth_envelope
+from pollweave.operators.trend import smooth_envelope
 from pollweave.plans.model import report_gaps
-from pollweave.settings import DEFAULT_RACE, FULL_GRID, Grid, Race, Weighting
+from pollweave.settings import DEFAULT_RACE, DEFAULT_STYLE, FULL_GRID, Grid, Race, ReportStyle, Weighting
 from pollweave.sources import schemas
 from pollweave.sources.published import PublishedTable
 from pollweave.sources.tables import read_path, report
@@ -36,7 +36,7 @@ def daily_update(
     race: Race = DEFAULT_RACE,
     grid: Grid = FULL_GRID,
     weighting: Weighting = Weighting.PLAIN,
-    days: int = SMOOTHING_DAYS,
+    style: ReportStyle = DEFAULT_STYLE,
 ) -> DataFrame:
     """Publish ``stages/clean_polls``, ``stages/trend`` and ``scoreboard`` in that order, and return the last.
 
@@ -53,7 +53,7 @@ def daily_update(
         leans = lean_lookup(read_path(spark, leans_path, "state_leans"))
         campaign = Campaign.from_polls(cleaned, race, weighting)
         report_gaps(campaign, leans, destination)
-        return smooth_envelope(Ensemble.fit(campaign, leans, grid).envelope(), days)
+        return smooth_envelope(Ensemble.fit(campaign, leans, grid).envelope(), style.days)
 
     def rank(trend: DataFrame) -> DataFrame:
         allocations = allocation_lookup(read_path(spark, allocations_path, "allocations"))
@@ -61,15 +61,15 @@ def daily_update(
         polled = trend.select("geography").union(unmodelled).where(~is_national()).distinct()
         unallocated = polled.join(allocations, "geography", "left_anti")
         report(unallocated, f"{destination}/missing_allocations", "polled geographies without an allocation")
-        return scoreboard(trend, allocations)
+        return scoreboard(trend, allocations, style)
 
     digests = (partial(_file_digest, spark, path) for path in (polls_path, leans_path, allocations_path))
     poll_files, lean_files, allocation_files = concurrently(spark, *digests)
-    model_inputs = (poll_files, lean_files, race, grid, Weighting(weighting), days)
+    model_inputs = (poll_files, lean_files, race, grid, Weighting(weighting), style.days)
 
     cleaned = _stage(spark, f"{destination}/stages/clean_polls", poll_files, clean)
     trend = _stage(spark, f"{destination}/stages/trend", model_inputs, partial(model, cleaned))
-    return _stage(spark, f"{destination}/scoreboard", (model_inputs, allocation_files), partial(rank, trend))
+    return _stage(spark, f"{destination}/scoreboard", (model_inputs, allocation_files, style), partial(rank, trend))
 
 
 def last_update(spark: SparkSession, destination: str) -> datetime | None:

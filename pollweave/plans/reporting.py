@@ -7,22 +7,23 @@ from pyspark.sql import DataFrame
 from pollweave.execution import checkpoint
 from pollweave.operators.lookups import allocation_lookup
 from pollweave.operators.scoreboard import scoreboard
-from pollweave.operators.trend import SMOOTHING_DAYS, trend_summary
+from pollweave.operators.trend import trend_summary
 from pollweave.operators.validation import sweep_completeness
+from pollweave.settings import DEFAULT_STYLE, ReportStyle
 from pollweave.sources.published import PublishedTable
 from pollweave.sources.tables import report, write_table
 
 
-def publish_trend(runs: DataFrame, destination: str, days: int = SMOOTHING_DAYS) -> DataFrame:
+def publish_trend(runs: DataFrame, destination: str, days: int = DEFAULT_STYLE.days) -> DataFrame:
     """Replace ``trend``. Smoothing leaves each geography's days together and in order, which is how they are stored."""
     return write_table(trend_summary(runs, days), f"{destination}/trend")
 
 
 def publish_scoreboard(
-    runs: DataFrame, allocations: DataFrame, destination: str, days: int = SMOOTHING_DAYS
+    runs: DataFrame, allocations: DataFrame, destination: str, style: ReportStyle = DEFAULT_STYLE
 ) -> DataFrame:
     """Replace ``scoreboard`` in one step, so that its readers never find it missing."""
-    board = scoreboard(trend_summary(runs, days), allocation_lookup(allocations))
+    board = scoreboard(trend_summary(runs, style.days), allocation_lookup(allocations), style)
     return PublishedTable(runs.sparkSession, f"{destination}/scoreboard").replace(board)
 
 

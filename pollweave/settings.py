@@ -1,4 +1,4 @@
-"""What is being forecast, and with which model parameters."""
+"""What is being forecast, with which model parameters, and how it is reported."""
 
 from __future__ import annotations
 
@@ -83,7 +83,21 @@ class Grid:
         ]
 
 
+@dataclass(frozen=True)
+class ReportStyle:
+    """How a scoreboard presents the runs.
+
+    Shares are averaged over the last ``days``. Below the three ``thresholds`` of absolute margin a race is a toss-up,
+    leans, or is likely. ``label_prefixes`` stand for the two candidates in labels such as ``A+1.5``.
+    """
+
+    days: int = 5
+    thresholds: tuple[float, float, float] = (3.0, 10.0, 20.0)
+    label_prefixes: tuple[str, str] = ("A", "B")
+
+
 DEFAULT_RACE = Race()
+DEFAULT_STYLE = ReportStyle()
 DEFAULT_PARAMETERS = Parameters()
 
 # The published ensemble of 11 x 18 x 11 = 2,178 parameter sets.

@@ -112,6 +112,8 @@ def require_columns(table: DataFrame, names: Iterable[str], what: str) -> None:
 
 def conform(table: DataFrame, schema: Schema, what: str) -> DataFrame:
     """Exactly the declared columns of ``table``, after checking their names and types."""
+    if table.dtypes == list(schema.items()):
+        return table
     require_columns(table, schema, what)
     found = dict(table.dtypes)
     wrong = [

@@ -22,10 +22,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The input table ``name`` from CSV, if ``path`` ends in ``.csv``, or else from Parquet."""
-    if path.rstrip("/").endswith(".csv"):
-        return read_csv(spark, path, schemas.TABLES[name])
-    return spark.read.parquet(path)
+    """The input table ``name`` from CSV, if ``path`` ends in ``.csv``, or else from Parquet.
+
+    It comes with exactly its declared schema. Polls are the exception: jobs carry along whatever further columns a
+    feed has, and each checks for those it needs.
+    """
+    declared = schemas.TABLES[name]
+    table = read_csv(spark, path, declared) if path.rstrip("/").endswith(".csv") else spark.read.parquet(path)
+    return table if name in ("polls", "poll_revisions") else schemas.conform(table, declared, name)
 
 
 def overwrite(rows: DataFrame, path: str, folder_per: str | None = None) -> None:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pollweave.operators.trend import SMOOTHING_DAYS, run_envelope, smooth_envelope
+from pollweave.operators.trend import run_envelope, smooth_envelope
+from pollweave.settings import DEFAULT_STYLE
 from pollweave.sources.published import DEFAULT_BUCKETS, PublishedTable
 from pollweave.streaming.runner import apply_batches
 
@@ -17,7 +18,7 @@ def trend_table(spark: SparkSession, destination: str, buckets: int = DEFAULT_BU
 def summarise_continuously(
     runs: DataFrame,
     destination: str,
-    days: int = SMOOTHING_DAYS,
+    days: int = DEFAULT_STYLE.days,
     buckets: int = DEFAULT_BUCKETS,
     every: str | None = None,
 ) -> StreamingQuery:

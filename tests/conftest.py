@@ -12,11 +12,12 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
+    # The tables are tiny, so large memory pages and the optimising compiler would never pay for themselves.
     settings = {
         "spark.sql.shuffle.partitions": "3",
-        "spark.driver.memory": "2g",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.artifact.isolation.enabled": "false",
-        # The tables are tiny, so time goes to planning, where the optimising compiler never pays for itself.
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[3]", settings)

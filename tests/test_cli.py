@@ -12,6 +12,7 @@ from pollweave.sources.published import PublishedTable
 from tests.support import assert_same_rows, defined
 
 GRID = "--count-alphas 0.4 --avg-alphas 0.5 0.8 --mixes 2.5"
+STYLE = "--days 3 --thresholds 1 2 4 --label-prefixes D R"
 
 
 @pytest.fixture
@@ -27,15 +28,15 @@ def test_step_by_step_through_text_files_equals_the_daily_update(spark, run, tmp
     run(f"clean --to {steps}", "polls")
     run(f"sweep --polls {steps}/clean_polls --to {steps} {GRID}", "state_leans")
     run(f"export-runs --runs {steps}/runs --to {steps}/text")
-    run(f"scoreboard --runs {steps}/text --to {steps}", "allocations")
-    run(f"daily-update --to {whole} {GRID}", "polls", "state_leans", "allocations")
+    run(f"scoreboard --runs {steps}/text --to {steps} {STYLE}", "allocations")
+    run(f"daily-update --to {whole} {GRID} {STYLE}", "polls", "state_leans", "allocations")
     assert_same_rows(*(PublishedTable(spark, f"{folder}/scoreboard").read() for folder in (steps, whole)))
 
     run(f"trend --runs {steps}/runs --to {steps} --days 3")
     run(f"check-runs --runs {steps}/runs --to {steps}")
     run(f"show {whole}/scoreboard")
     printed = capsys.readouterr().out
-    assert "complete" in printed and "oakmoor" in printed
+    assert "complete" in printed and "oakmoor" in printed and "D+" in printed
 
 
 @pytest.mark.parametrize(

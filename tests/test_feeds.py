@@ -58,12 +58,9 @@ def test_a_stray_quote_spoils_no_other_record(spark):
 
 
 def test_hand_kept_csv_sheets_are_read_by_header_name(spark, tmp_path):
-    (tmp_path / "leans.csv").write_bytes(b"state, year ,ewma_lean\r\nOAKMOOR,2020,n/a\r\n")
-    assert read_path(spark, str(tmp_path / "leans.csv"), "state_leans").first().asDict() == {
-        "state": "OAKMOOR",
-        "election_year": 2020,
-        "ewma_lean": None,
-    }
+    sheet = b"state, year ,ewma_lean,state_lean_factor_gop,state_lean_factor_dem\r\nOAKMOOR,2020,n/a,0.9,1.1\r\n"
+    (tmp_path / "leans.csv").write_bytes(sheet)
+    assert rows_of(read_path(spark, str(tmp_path / "leans.csv"), "state_leans")) == [(2020, "OAKMOOR", None, 1.1, 0.9)]
     (tmp_path / "votes.csv").write_text('EC,StateName,StateAbbv\n3,"Oak, moor",OM\n')
     votes = read_path(spark, str(tmp_path / "votes.csv"), "allocations")
     assert votes.first().asDict() == {"ec": 3, "state_name": "Oak, moor", "state_abbv": "OM"}
