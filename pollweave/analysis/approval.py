@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollweave.execution import task_count
 from pollweave.functions.dates import parse_date
 from pollweave.functions.names import poll_geography
 from pollweave.operators.feeds import current_records
@@ -36,7 +35,6 @@ def approval_trend(
         place_in_campaign(clean_polls(records), cutoff)
         .groupBy(*keys, F.col("mid_date").alias("day"))
         .agg(F.count("*").alias("records"), *(F.avg(name).alias(name) for name in shares))
-        .repartition(task_count(files.sparkSession), *keys)
     )
     return daily_trend(daily, keys, shares, avg_alpha).selectExpr(
         *keys, "day", "coalesce(records, 0) AS records", *shares, "approve - disapprove AS net"

@@ -37,7 +37,9 @@ def votes_by_run(ensemble: Ensemble, allocations: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode(sequence(0, {len(ensemble.grid) - 1})) AS run")
     )
     # A task that sees few days has few totals to keep, so it sends on very little.
-    by_day = called.where("call = 'contested'").repartitionByRange(task_count(called.sparkSession), "day", "geography")
+    undecided = called.where("call = 'contested'")
+    tasks = task_count(called.sparkSession, undecided.count() * len(ensemble.grid))
+    by_day = undecided.repartitionByRange(tasks, "day", "geography")
     contested = replace(ensemble, terms=by_day).runs("ec")
     all_votes = allocations.agg(F.expr("coalesce(sum(ec), 0)")).scalar()
     return (

@@ -80,8 +80,10 @@ def pollster_influence(
     campaign = Campaign(everyone.selectExpr("geography", "day AS mid_date", *means, "all_a_count AS poll_count"))
 
     keys = ["pollster_id"]
-    named = own.where("pollster_id IS NOT NULL").drop("geography").repartition(task_count(own.sparkSession), *keys)
-    every_day = timeseries.align_to_calendar(named, keys, (campaign.first_day, campaign.last_day))
+    named = own.where("pollster_id IS NOT NULL").drop("geography")
+    tasks = task_count(own.sparkSession, named.agg(F.approx_count_distinct("pollster_id")).first()[0] * campaign.days)
+    calendar = (campaign.first_day, campaign.last_day)
+    every_day = timeseries.align_to_calendar(named.repartition(tasks, *keys), keys, calendar)
     without = [
         f"try_divide(all_{side}_sum - coalesce({side}_sum, 0), all_{side}_count - coalesce({side}_count, 0)) AS {side}"
         for side in "ab"

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollweave.execution import task_count
 from pollweave.operators import timeseries
 from pollweave.settings import DEFAULT_PARAMETERS
 
@@ -19,10 +18,8 @@ def bootstrap_trend_error(margins: DataFrame, alpha: float = DEFAULT_PARAMETERS.
     the polled day behind and the one ahead, and the variance ``settled`` by all earlier ones.
     """
     keys = ["geography"]
-    daily = (
-        margins.groupBy(*keys, F.col("mid_date").alias("day"))
-        .agg(F.expr("struct(avg(margin) AS mean, var_pop(margin) / count(*) AS variance) AS polls"))
-        .repartition(task_count(margins.sparkSession), *keys)
+    daily = margins.groupBy(*keys, F.col("mid_date").alias("day")).agg(
+        F.expr("struct(avg(margin) AS mean, var_pop(margin) / count(*) AS variance) AS polls")
     )
     before, after = timeseries.nearest_known(keys, "polls")
     days = (

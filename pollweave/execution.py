@@ -59,15 +59,12 @@ def broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
     return F.broadcast(rows) if size_in_bytes <= MAX_BROADCAST_BYTES else rows.hint("merge")
 
 
-def task_count(spark: SparkSession, output_rows: int | None = None) -> int:
-    """How many tasks to give a step that multiplies its rows.
+def task_count(spark: SparkSession, output_rows: int) -> int:
+    """How many tasks to give a step that multiplies its rows: whole waves of the available cores.
 
-    Adaptive execution sizes tasks by their input, so it would leave such a step on very few of them. When the
-    output size is unknown, the session's number of shuffle partitions stands in for it.
+    Adaptive execution sizes tasks by their input, so it would leave such a step on very few of them.
     """
     cores = spark.sparkContext.defaultParallelism
-    if output_rows is None:
-        return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return cores * max(1, math.ceil(output_rows / ROWS_PER_TASK / cores))
 
 

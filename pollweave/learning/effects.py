@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollweave.execution import checkpoint, send_code_with_tasks
-from pollweave.operators.joins import lookup_join, stage
+from pollweave.operators.joins import lookup_join
+from pollweave.sources.files import scratch_folder
+from pollweave.sources.tables import write_table
 
 # Up to this many members the equations, a matrix of at most 32 MB, are solved directly.
 MAX_DIRECT_MEMBERS = 2048
@@ -118,7 +120,7 @@ def _within_cells(links: DataFrame) -> DataFrame:
 def _solve_iteratively(links: DataFrame, ridge: float, max_iterations: int) -> EffectFit:
     """Conjugate gradients with a diagonal preconditioner. Every vector is a column of a table of members."""
     residual, diagonal, direction = F.col("residual"), F.col("diagonal"), F.col("direction")
-    state = stage(
+    state = checkpoint(
         _within_cells(links)
         .groupBy("member")
         .agg(
@@ -128,6 +130,7 @@ def _solve_iteratively(links: DataFrame, ridge: float, max_iterations: int) -> E
         )
         .selectExpr("*", "0D AS effect", "0D AS direction")
     )
+    folder = scratch_folder(links.sparkSession, "iterations")
     previous_energy = float("inf")
     for iteration in range(max_iterations + 1):
         energy, worst = state.selectExpr("sum(residual * residual / diagonal)", "max(abs(residual))").first()
@@ -142,7 +145,8 @@ def _solve_iteratively(links: DataFrame, ridge: float, max_iterations: int) -> E
             .groupBy("member")
             .agg((F.sum("excess") + ridge * F.max(direction)).alias("change"))
         )
-        state = stage(state.join(changes, "member"))
+        # A checkpoint would inherit Spark's size estimate, which every iteration's joins square.
+        state = write_table(state.join(changes, "member"), f"{folder}/{iteration}")
         step = energy / state.selectExpr("sum(direction * change)").first()[0]
         state = state.withColumns(
             {"effect": F.col("effect") + step * direction, "residual": residual - step * F.col("change")}

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollweave.execution import task_count
 from pollweave.functions.names import is_national
 from pollweave.operators.campaign import Campaign
 from pollweave.operators.ordering import flag_best
@@ -15,10 +14,9 @@ from pollweave.operators.timeseries import ewma_bank
 def fit_lean_alpha(history: DataFrame) -> DataFrame:
     """For each alpha from 1% to 100%, the error of predicting every lean by the smoothed leans before it."""
     alphas = [percent / 100 for percent in range(1, 101)]
-    by_state = history.repartition(task_count(history.sparkSession), "geography").withColumn("smoothed", F.col("lean"))
     in_order = Window.partitionBy("geography").orderBy("election_year")
     scores = (
-        ewma_bank(by_state, ["geography"], {"smoothed": alphas}, "election_year")
+        ewma_bank(history.withColumn("smoothed", F.col("lean")), ["geography"], {"smoothed": alphas}, "election_year")
         .select("lean", F.lag("smoothed").over(in_order).alias("predictions"))
         .selectExpr("lean", "posexplode(predictions) AS (index, prediction)")
         .groupBy(F.expr("index + 1 AS alpha_pct"))

@@ -22,6 +22,8 @@ NEIGHBOURS = 5
 BOX_SIZE = 512
 _SAMPLES_PER_BOX = 32
 _MAX_DEPTH = 17
+# Roughly how many matches a search yields before the best are picked. It only sizes tasks.
+_MATCHES_PER_PROFILE = 50
 _DISTANCES_AT_ONCE = 1_000_000
 
 
@@ -106,7 +108,8 @@ def _search(candidates: DataFrame, boxes: _Boxes, count: int) -> DataFrame:
         )
 
     send_code_with_tasks()
-    tasks = min(task_count(candidates.sparkSession), 2**boxes.depth)
+    box_count = 2**boxes.depth
+    tasks = min(task_count(candidates.sparkSession, box_count * BOX_SIZE * _MATCHES_PER_PROFILE), box_count)
     placed = candidates.mapInPandas(place, "geography string, profile array<double>, twin int, box bigint")
     by_box = placed.repartition(tasks, "box").groupBy("box")
     visits = by_box.applyInPandas(reach, "profile array<double>, visited bigint").repartition(tasks, "visited")

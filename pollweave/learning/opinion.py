@@ -144,7 +144,8 @@ def fit_opinion(
     first_day, last_day = observations.selectExpr("min(day)", "max(day)").first()
     paths = _Paths((last_day - first_day).days + 1 if first_day else 1, priors)
     start = F.lit(first_day).cast("date")
-    states = checkpoint(_by_state(observations, leans, blocs, start).repartition(task_count(spark), "geography"))
+    gathered = checkpoint(_by_state(observations, leans, blocs, start))
+    states = gathered.repartition(task_count(spark, gathered.count() * paths.days), "geography")
 
     send_code_with_tasks()
     beliefs = _group_beliefs(states, paths)

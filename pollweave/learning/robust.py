@@ -7,9 +7,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollweave.execution import checkpoint, task_count
+from pollweave.execution import checkpoint
 from pollweave.functions.dates import week_start
-from pollweave.operators.joins import stage
+from pollweave.operators.joins import lookup_join
 
 # Margins within about this many points of the estimate count as in a mean; those beyond, as in a median.
 SCALE = 3.0
@@ -41,8 +41,8 @@ def robust_weekly_margin(margins: DataFrame, scale: float = SCALE, max_values: i
     if widest is None:
         brackets = _bisect_in_row(tally, scale)
     else:
-        crowded = stage(crowded)
-        ordinary = _bisect_in_row(tally.join(crowded, _WEEK, "left_anti"), scale)
+        crowded = checkpoint(crowded)
+        ordinary = _bisect_in_row(lookup_join(tally, crowded, _WEEK, "left_anti"), scale)
         brackets = ordinary.unionByName(_narrow_by_aggregation(tally, crowded, widest, scale))
     return brackets.selectExpr(
         *_WEEK, "questions", "mean_margin", "IF(questions <= 2, mean_margin, (low + high) / 2) AS robust_margin"
@@ -58,8 +58,7 @@ def _bisect_in_row(tally: DataFrame, scale: float) -> DataFrame:
     halvings = f"sequence(2, 2 + int(log2(1 + (high - low) / {_PRECISION})))"
     root = f"aggregate({halvings}, (low + high) / 2, (middle, i) -> middle - sign({slope}) * (high - low) / pow(2, i))"
     return (
-        tally.repartition(task_count(tally.sparkSession), *_WEEK)
-        .groupBy(*_WEEK)
+        tally.groupBy(*_WEEK)
         .agg(F.expr("collect_list(struct(margin, double(n) AS n)) AS points"), *map(F.expr, _SUMMARY))
         .selectExpr("*", f"{root} AS root")
         .selectExpr(*_WEEK, "questions", "mean_margin", "root AS low", "root AS high")
@@ -67,10 +66,10 @@ def _bisect_in_row(tally: DataFrame, scale: float) -> DataFrame:
 
 
 def _narrow_by_aggregation(tally: DataFrame, brackets: DataFrame, widest: float, scale: float) -> DataFrame:
-    tally = checkpoint(tally.join(brackets, _WEEK, "left_semi").repartition(task_count(tally.sparkSession)))
+    tally = checkpoint(lookup_join(tally, brackets, _WEEK, "left_semi").hint("rebalance"))
     for _ in range(math.ceil(math.log(1 + widest / _PRECISION, _PROBES + 1))):
-        brackets = stage(
-            tally.join(brackets, _WEEK, "left")
+        brackets = checkpoint(
+            lookup_join(tally, brackets, _WEEK)
             .selectExpr("*", f"explode(sequence(1, {_PROBES})) AS i")
             .selectExpr("*", f"low + (high - low) * i / {_PROBES + 1} AS probe")
             .groupBy(*brackets.columns, "probe")

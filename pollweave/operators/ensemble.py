@@ -211,7 +211,7 @@ def national_split(campaign: Campaign, leans: DataFrame, avg_alpha: float = DEFA
     """The national trend times each state's lean factors: the only estimate for a state that nobody polled."""
     polled = campaign.geographies().withColumn("polled", F.lit(True))
     known = leans.select(*FACTORS).join(polled, "geography", "left")
-    states = known.repartition(task_count(campaign.spark), "geography")
+    states = known.repartition(task_count(campaign.spark, leans.count() * campaign.days), "geography")
     return campaign.join_by_day(campaign.for_each_day(states), campaign.national_trend(avg_alpha), 3).selectExpr(
         "geography",
         "day",

@@ -5,20 +5,41 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pollweave.sources.files import scratch_folder
-from pollweave.sources.tables import write_table
+from pollweave.execution import checkpoint
 
-
-def stage(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back. Unlike a checkpoint, this tells Spark their true size."""
-    return write_table(rows, f"{scratch_folder(rows.sparkSession, 'staged')}/rows")
+# Lookups are a few short columns wide, so this many rows make some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+ROWS_PER_SALT = 100_000
+_HOT_KEYS = 1000
+_SAMPLED_SHARE = 0.01
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a derived table with one row per key, without sending a hot key to a single task.
+    """An inner, left, semi or anti join to a narrow table, which never sends all rows of a hot key to one task.
 
-    Once staged, the lookup is broadcast if its measured size is under Spark's threshold. A larger one is shuffled
-    like any table, so adaptive execution can split hot keys, which it cannot do next to an aggregation.
+    The lookup is counted, and broadcast if it is small. Otherwise the commonest keys are salted. Adaptive execution
+    alone would not do: it goes by compressed size, and a flood of equal rows compresses to almost nothing.
     """
-    return rows.join(stage(lookup), list(keys), how)
+    keys = list(keys)
+    lookup = checkpoint(lookup)
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), keys, how)
+
+    hot = F.broadcast(checkpoint(_hot_keys(rows, keys)))
+    # The salt is the number of the input partition, which tells equal rows apart and is the same when a task is
+    # repeated. Rows with a null key match nothing, so they can be spread freely.
+    unmatchable = " OR ".join(f"{key} IS NULL" for key in keys)
+    salt = f"IF({unmatchable}, spark_partition_id(), spark_partition_id() % coalesce(_salts, 1))"
+    every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1))"
+    salted = rows.join(hot, keys, "left").selectExpr(*rows.columns, f"{salt} AS _salt")
+    repeated = lookup.join(hot, keys, "left").selectExpr(*lookup.columns, f"{every_salt} AS _salt")
+    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The commonest keys of a sample, each with the number of ``_salts`` it needs. They affect speed, not results."""
+    seen = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0).groupBy(*keys).count()
+    needs = seen.selectExpr(*keys, f"int(ceil(count / {_SAMPLED_SHARE * ROWS_PER_SALT})) AS _salts")
+    return needs.where("_salts > 1").orderBy(F.desc("_salts")).limit(_HOT_KEYS)

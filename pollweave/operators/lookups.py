@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pollweave.functions.names import state_key
 from pollweave.functions.numbers import finite
 from pollweave.functions.weights import lean_factors
+from pollweave.operators.joins import lookup_join
 from pollweave.sources import schemas
 
 _FACTOR_TOLERANCE = 1e-6
@@ -66,5 +67,5 @@ def lookup_problems(screened: DataFrame) -> DataFrame:
     """The screened rows that a lookup's keeper should review, with the ``problem``: unusable, or one of several."""
     usable = screened.where("usable")
     ambiguous = usable.groupBy("geography").count().where("count > 1")
-    several = usable.join(ambiguous, "geography", "left_semi").withColumn("problem", F.lit("several_rows"))
+    several = lookup_join(usable, ambiguous, ["geography"], "left_semi").withColumn("problem", F.lit("several_rows"))
     return screened.where("NOT usable").withColumn("problem", F.lit("unusable")).unionByName(several).drop("usable")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollweave.operators.joins import stage
+from pollweave.execution import checkpoint
+from pollweave.operators.joins import lookup_join
 from pollweave.sources.schemas import REVISION_STAMP
 
 ANSWER = ["question_id", "answer"]
@@ -22,10 +23,10 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 
 def overlay(polls: DataFrame, standing: DataFrame) -> DataFrame:
     """Let one revision per answer replace all of that answer's rows, or remove them if it is a withdrawal."""
-    untouched = polls.join(standing, ANSWER, "left_anti")
+    untouched = lookup_join(polls, standing.select(*ANSWER), ANSWER, "left_anti")
     return standing.where("NOT withdrawn").select(*polls.columns).unionByName(untouched)
 
 
 def apply_revisions(polls: DataFrame, revisions: DataFrame) -> DataFrame:
     """The polls as they stand after each answer's last revision."""
-    return overlay(polls, stage(latest_revisions(revisions.select(*REVISION_STAMP, *polls.columns))))
+    return overlay(polls, checkpoint(latest_revisions(revisions.select(*REVISION_STAMP, *polls.columns))))

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pollweave.execution import concurrently
-from pollweave.operators.joins import lookup_join, stage
+from pollweave.execution import checkpoint, concurrently
+from pollweave.operators.joins import lookup_join
 from pollweave.operators.polls import FORECAST_INPUT, prepare_polls
 from pollweave.operators.questions import head_to_head
 from pollweave.operators.revisions import overlay
@@ -23,7 +23,7 @@ def _settle(revisions: DataFrame, path: str, buckets: int) -> DataFrame:
     """Record a batch, and return the revisions that now stand for the questions it names."""
     ledger = RevisionLedger(revisions.sparkSession, path, buckets)
     ledger.record(revisions)
-    return stage(ledger.concerning(revisions))
+    return checkpoint(ledger.concerning(revisions))
 
 
 def merge_revisions(

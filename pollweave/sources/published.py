@@ -101,6 +101,12 @@ class PublishedTable:
             self.parts_of(keys), lambda stored: rows.unionByName(stored.join(keys, keys.columns, "left_anti"))
         )
 
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], note: Note | None = None) -> DataFrame:
+        """Replace the parts that ``rows`` belong in by ``combine`` of their present rows and these together."""
+        if not self.exists():
+            return self.replace(combine(rows), note)
+        return self.rewrite(self.parts_of(rows), lambda stored: combine(stored.unionByName(rows)), note)
+
     def _read(self, commit: Mapping[str, Any], parts: Collection[str] | None = None) -> DataFrame:
         schema = StructType.fromJson(commit["schema"])
         folders = [

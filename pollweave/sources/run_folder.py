@@ -14,7 +14,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollweave.execution import send_code_with_tasks, task_count
+from pollweave.execution import send_code_with_tasks
 from pollweave.functions.names import parse_parameters
 from pollweave.functions.numbers import finite
 from pollweave.sources import schemas
@@ -47,7 +47,7 @@ def write_run_folder(runs: DataFrame, path: str, header: Sequence[str] = HEADER)
     lines = schemas.conform(runs, schemas.RUNS, "runs").select("state", "run_date", "parameters", line.alias("line"))
 
     send_code_with_tasks()
-    in_order = lines.repartition(task_count(spark), "state").sortWithinPartitions("state", "parameters", "run_date")
+    in_order = lines.repartition("state").sortWithinPartitions("state", "parameters", "run_date")
     write_files = partial(_write_files, folder_uri=folder.uri(), header=",".join(header))
     in_order.select("state", "line").mapInArrow(write_files, "state string").write.format("noop").mode("append").save()
 

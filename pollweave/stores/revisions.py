@@ -27,17 +27,10 @@ class RevisionLedger:
         unidentified = revisions.where(f"NOT ({NAMES_AN_ANSWER})").distinct()
         concurrently(
             revisions.sparkSession,
-            lambda: self._merge(revisions.where(NAMES_AN_ANSWER)),
+            lambda: self._latest.merge(revisions.where(NAMES_AN_ANSWER), latest_revisions),
             lambda: self._quarantine.upsert(unidentified, unidentified.select("revision_id")),
         )
 
-    def _merge(self, revisions: DataFrame) -> None:
-        if self._latest.exists():
-            parts = self._latest.parts_of(revisions)
-            self._latest.rewrite(parts, lambda stored: latest_revisions(stored.unionByName(revisions)))
-        else:
-            self._latest.replace(latest_revisions(revisions))
-
     def read(self) -> DataFrame:
         return self._latest.read()
 

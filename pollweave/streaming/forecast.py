@@ -32,7 +32,7 @@ def average_continuously(
     race = store.race
     tallies = tally_questions(prepare_polls(polls.where("question_id IS NOT NULL"), race.cutoff), race)
 
-    def update(changed: DataFrame) -> None:
+    def update(changed: DataFrame, _batch_id: int) -> None:
         averages = store.update(changed.select(*QUESTION), answer_rows(changed.where(IS_HEAD_TO_HEAD), race))
         if then:
             then(averages)

@@ -46,33 +46,43 @@ def count_arrivals(polls: DataFrame, destination: str, every: str | None = None)
     """Keep ``arrivals`` current: new answers per geography and publication day, and how many were late or undated.
 
     A redelivered row counts once however much later it comes. It is recognised by a SHA-256 digest, so the stream
-    remembers 32 bytes per row instead of its notes and links.
+    need not remember notes and links.
     """
     # JSON would cut timestamps to milliseconds, and tell a negative zero from zero.
     exact = {"created_at": "string(created_at)", "pct": "pct + 0", "sample_size": "sample_size + 0"}
     content = ", ".join(f"{exact.get(name, name)} AS {name}" for name in schemas.POLLS)
-    counts = (
+    publication_day = ["geography", "published_on"]
+    counted = {
+        "answers": "true",
+        "late_answers": f"datediff(published_on, end_date) > {LATE_AFTER_DAYS}",
+        "undated_answers": "end_date IS NULL",
+    }
+    # An aggregation combines copies before the shuffle, where dropDuplicates would send them all to one task.
+    sightings = (
         polls.where("created_at IS NOT NULL")
         .select(
             F.expr(f"unhex(sha2(to_json(struct({content})), 256)) AS digest"),
             poll_geography("state").alias("geography"),
             F.expr("date(created_at) AS published_on"),
             parse_date("end_date").alias("end_date"),
+            F.current_timestamp().alias("batch_time"),
         )
-        .dropDuplicates(["digest"])
-        .groupBy("geography", "published_on")
-        .agg(
-            F.expr("count(*) AS answers"),
-            F.expr(f"count_if(datediff(published_on, end_date) > {LATE_AFTER_DAYS}) AS late_answers"),
-            F.expr("count_if(end_date IS NULL) AS undated_answers"),
-        )
+        .groupBy("digest", *publication_day, "end_date")
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
     )
     table = arrivals_table(polls.sparkSession, destination)
-    return apply_batches(
-        counts, table.path, every, lambda changed: table.upsert(changed, changed.select("geography", "published_on"))
-    )
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*publication_day).agg(*(F.sum(name).alias(name) for name in counted))
+
+    def count_new(seen: DataFrame, batch_id: int) -> None:
+        if batch_id != table.note().get("batch_id"):
+            marks = [f"IF({condition}, 1L, 0L) AS {name}" for name, condition in counted.items()]
+            table.merge(seen.where("is_new").selectExpr(*publication_day, *marks), add_up, {"batch_id": batch_id})
+
+    return apply_batches(sightings, table.path, every, count_new)
 
 
 def follow_revisions(revisions: DataFrame, ledger: RevisionLedger, every: str | None = None) -> StreamingQuery:
     """Record each batch of revisions. The ledger remembers every answer's last one, so the stream needs no state."""
-    return apply_batches(revisions, ledger.path, every, ledger.record)
+    return apply_batches(revisions, ledger.path, every, lambda batch, _batch_id: ledger.record(batch))

@@ -28,16 +28,16 @@ def writer(stream: DataFrame, folder: str, every: str | None) -> DataStreamWrite
 
 
 def apply_batches(
-    stream: DataFrame, folder: str, every: str | None, apply: Callable[[DataFrame], object]
+    stream: DataFrame, folder: str, every: str | None, apply: Callable[[DataFrame, int], object]
 ) -> StreamingQuery:
-    """Call ``apply`` with the new or changed rows of each batch. A batch may come again after a stop."""
+    """Call ``apply`` with each batch's new or changed rows and its number. A batch may come again after a stop."""
     spark = stream.sparkSession
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         # Written once, a batch can be read many times without touching the stream's state again. It is read back in
         # the application's session, because the stream's own has adaptive execution turned off.
         path = f"{folder}_progress/current_batch"
         overwrite(batch, path)
-        apply(spark.read.schema(batch.schema).parquet(path))
+        apply(spark.read.schema(batch.schema).parquet(path), batch_id)
 
     return writer(stream, folder, every).outputMode("update").foreachBatch(handle).start()

@@ -25,7 +25,7 @@ def summarise_continuously(
     """Keep ``live_trend`` current. A late run moves the means of later days too, so its geography is smoothed again."""
     table = trend_table(runs.sparkSession, destination, buckets)
 
-    def update(changed: DataFrame) -> None:
+    def update(changed: DataFrame, _batch_id: int) -> None:
         geographies = changed.select("geography").distinct()
         envelope = changed
         if table.exists():

@@ -7,7 +7,6 @@ import re
 import pytest
 
 from pollweave.operators.ensemble import Ensemble
-from pollweave.operators.joins import lookup_join
 from pollweave.queries.catalog import all_queries
 from pollweave.queries.inputs import Inputs
 from pollweave.settings import DEFAULT_PARAMETERS, FULL_GRID
@@ -65,17 +64,3 @@ def test_downloads_are_filtered_in_the_scan(spark, small_dir, plan_of):
 )
 def test_no_rows_are_paired_up_or_sent_through_python(spark, small_dir, plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow", plan_of(all_queries()[name](spark, small_dir)))
-
-
-def test_a_hot_key_is_split_when_a_lookup_is_too_large_to_broadcast(spark, plan_of):
-    tiny_limits = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.shuffle.partitions": "30",
-    }
-    numbers = spark.range(0, 30_000, numPartitions=4)
-    rows = numbers.selectExpr("IF(id % 3 = 0, 0, id) AS key", "sha2(string(id), 256) AS text")
-    with session_settings(spark, tiny_limits):
-        joined = lookup_join(rows, rows.groupBy("key").count(), ["key"])
-        assert len(joined.collect()) == 30_000
-        assert "skew=true" in plan_of(joined)

@@ -3,20 +3,36 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pollweave.sources.files import Folder
+from pollweave.sources.published import PublishedTable
 from pollweave.sources.tables import read_table
 from pollweave.stores.averages import DailyAverageStore
 from pollweave.stores.revisions import RevisionLedger
 from pollweave.streaming import feeds, forecast, polls, trend
 from pollweave.streaming.runner import read_stream
 from tests.awkward import awkward_tables
-from tests.support import A, B, answer, arrow_table, assert_same_rows, defined, frame, july, lean, question, stopping_at
+from tests.support import (
+    A,
+    B,
+    Stop,
+    answer,
+    arrow_table,
+    assert_same_rows,
+    defined,
+    frame,
+    july,
+    lean,
+    question,
+    stopping_at,
+)
 
 
 class Inbox:
@@ -71,6 +87,22 @@ def test_arrivals(spark, tmp_path, destination, awkward_dir):
     assert_same_rows(polls.arrivals_table(spark, destination).read(), defined(awkward_dir, "stream_poll_arrivals"))
 
 
+def test_a_batch_that_was_stored_but_not_acknowledged_is_not_counted_again(spark, tmp_path, destination):
+    inbox = Inbox(spark, tmp_path, "polls", lambda rows: polls.count_arrivals(rows, destination))
+    rows = question(1, "X", 5, 45.0, 44.0, created_at=datetime(2024, 7, 20))
+    inbox.deliver(rows[:1])
+    merge = PublishedTable.merge
+
+    def merge_then_crash(*arguments):
+        merge(*arguments)
+        raise Stop
+
+    with patch.object(PublishedTable, "merge", merge_then_crash), pytest.raises(StreamingQueryException):
+        inbox.deliver(rows)
+    inbox.deliver(rows * 2)
+    assert_same_rows(polls.arrivals_table(spark, destination).read(), [("x", july(20), 2, 2, 0)])
+
+
 def test_revisions(spark, tmp_path, destination, awkward_dir):
     ledger = RevisionLedger(spark, destination)
     inbox = Inbox(spark, tmp_path, "poll_revisions", lambda rows: polls.follow_revisions(rows, ledger))
