@@ -21,7 +21,8 @@ log = logging.getLogger(__name__)
 
 BLOCS = 6
 SAMPLE_SIZE = 3000
-_RESTARTS = 40
+# Few points have more poor optima and are cheap to try again, so they get the most restarts.
+_FEWEST_RESTARTS, _MOST_RESTARTS = 30, 400
 _MAX_ITERATIONS = 100
 # Refining stops once no more than this share of states would change bloc.
 _RESTLESS_SHARE = 0.005
@@ -103,7 +104,8 @@ def _best_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.nda
                 break
         return centres
 
-    return min((attempt() for _ in range(_RESTARTS)), key=lambda centres: weights @ costs(centres).min(axis=1))
+    restarts = np.clip(10 * SAMPLE_SIZE // len(points), _FEWEST_RESTARTS, _MOST_RESTARTS)
+    return min((attempt() for _ in range(restarts)), key=lambda centres: weights @ costs(centres).min(axis=1))
 
 
 def _refine(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
