@@ -12,25 +12,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollweave.execution import checkpoint
+from pollweave.operators.timeseries import scan
 
 
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> DataFrame:
-    """Add, under each name in ``amounts``, the sum of that non-null amount through the current row of its group.
+    """Add, under each name in ``amounts``, the sum of that whole number through the current row of its group.
 
-    ``keys`` must not be null, and ``order`` must leave no ties within a group. Checkpoint rows that are ordered by a
-    floating-point aggregate first: recomputed after the loss of an executor, it could fall in another range.
+    Keys and amounts must not be null, and ``order`` must leave no ties within a group. Checkpoint rows that are ordered
+    by a floating-point aggregate first: recomputed after the loss of an executor, it could fall in another range.
     """
     # Range boundaries come from sampling, so they are frozen before two branches come to rely on them.
     ranged = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
     piece = ["_range", *keys]
 
     subtotals = ranged.groupBy(*piece).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = [F.sum(name).over(earlier_ranges).alias(f"_carried_{name}") for name in amounts]
     # Only the first group in a range can have begun in an earlier one, so at most one row per range is broadcast.
-    carry = F.broadcast(subtotals.select(*piece, *carried).dropna())
+    carry = F.broadcast(_carried_over(subtotals, keys, list(amounts)))
 
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = [
@@ -39,6 +38,18 @@ def running_totals(
     return ranged.join(carry, piece, "left").select(*rows.columns, *totals)
 
 
+def _carried_over(subtotals: DataFrame, keys: Sequence[str], names: list[str]) -> DataFrame:
+    """What each piece of a group inherits from the group's pieces in earlier ranges, if anything."""
+
+    def add(totals: Column, piece: Column) -> Column:
+        return F.struct(*((totals[name] + piece[name]).alias(name) for name in names))
+
+    zeros = F.expr(f"struct({', '.join(f'0L AS {name}' for name in names)})")
+    accumulated = scan(subtotals, keys, "_range", zeros, add)
+    later_pieces = accumulated.where(" OR ".join(f"state.{name} <> {name}" for name in names))
+    return later_pieces.selectExpr("_range", *keys, *(f"state.{name} - {name} AS _carried_{name}" for name in names))
+
+
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add ``position``, numbering each group's rows from 1."""
     return running_totals(rows, keys, order, {"position": F.lit(1)})

@@ -80,7 +80,8 @@ def rolling_mean(keys: Sequence[str], name: str, length: int) -> Column:
 def _gather(series: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """One row per series, with its other columns in order in the array ``_points``."""
     fields = ", ".join([order, *(name for name in series.columns if name not in (*keys, order))])
-    return series.groupBy(*keys).agg(F.expr(f"sort_array(collect_list(struct({fields}))) AS _points"))
+    gathered = series.groupBy(*keys).agg(F.expr(f"sort_array(collect_list(struct({fields}))) AS _points"))
+    return gathered if keys else gathered.where("size(_points) > 0")
 
 
 def fold(series: DataFrame, keys: Sequence[str], order: str, initial: Column, step: Step) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from datetime import datetime, timezone
 from itertools import count
@@ -23,6 +24,10 @@ _WHOLE = ""
 Note = Mapping[str, Any]
 
 
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:012d}.json"
+
+
 class PublishedTable:
     """A table with one writer, updated by writing beside the current copy and then switching to it.
 
@@ -53,11 +58,11 @@ class PublishedTable:
 
     def last_commit(self) -> dict[str, Any] | None:
         """The table's ``version``, ``committed_at`` time, ``parts`` and writer's ``note``; None before any write."""
-        commits = [name for name in self._folder.entries("_commits") if name.endswith(".json")]
-        return json.loads(self._folder.read_text(f"_commits/{commits[-1]}")) if commits else None
+        version = self._version()
+        return json.loads(self._folder.read_text(_commit_file(version))) if version else None
 
     def exists(self) -> bool:
-        return self.last_commit() is not None
+        return self._folder.exists(_commit_file(1))
 
     def note(self) -> Note:
         """What the last writer recorded about its rows, such as the input they came from."""
@@ -107,6 +112,15 @@ class PublishedTable:
             return self.replace(combine(rows), note)
         return self.rewrite(self.parts_of(rows), lambda stored: combine(stored.unionByName(rows)), note)
 
+    def _version(self) -> int:
+        """The number of commits, found by bisection, since a stream leaves far too many to list for every batch."""
+
+        def unused(version: int) -> bool:
+            return not self._folder.exists(_commit_file(version))
+
+        beyond = next(2**power for power in count() if unused(2**power))
+        return bisect_left(range(1, beyond), True, key=unused)
+
     def _read(self, commit: Mapping[str, Any], parts: Collection[str] | None = None) -> DataFrame:
         schema = StructType.fromJson(commit["schema"])
         folders = [
@@ -130,7 +144,7 @@ class PublishedTable:
             "note": dict(note or {}),
             "schema": rows.schema.jsonValue(),
         }
-        self._folder.create_text(f"_commits/{commit['version']:012d}.json", json.dumps(commit))
+        self._folder.create_text(_commit_file(commit["version"]), json.dumps(commit))
         return self._read(commit)
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:

@@ -27,9 +27,10 @@ def test_a_failed_write_leaves_the_old_rows(spark, destination):
 def test_replacing_keeps_two_copies_at_most_and_can_read_its_own_rows(spark, destination):
     table = PublishedTable(spark, destination)
     table.replace(numbers(spark, 0))
-    for _ in range(3):
+    for version in range(2, 10):
         table.replace(table.read().withColumn("value", F.col("value") + 1))
-    assert_same_rows(table.read(), [(0, 3)])
+        assert table.last_commit()["version"] == version
+    assert_same_rows(table.read(), [(0, 8)])
     assert Folder(spark, destination).entries() == ["_commits", "copy-0", "copy-1"]
 
 
