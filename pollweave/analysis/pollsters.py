@@ -16,6 +16,7 @@ from pollweave.operators.questions import matchups
 from pollweave.settings import DEFAULT_PARAMETERS, DEFAULT_RACE, Race
 
 PEER_DAYS = 7
+_SUMS = {"a_sum": "sum(a)", "a_count": "count(a)", "b_sum": "sum(b)", "b_count": "count(b)"}
 
 
 def poll_residuals(margins: DataFrame, peer_days: int = PEER_DAYS) -> DataFrame:
@@ -64,37 +65,18 @@ def pollster_influence(
 
     The polls are summed once. A day's average without a pollster is then the day's total less that pollster's.
     """
-    sums = ["a_sum", "a_count", "b_sum", "b_count"]
-    both_rows = "stack(2, a_mid_date, a_pct, NULL, 1, b_mid_date, NULL, b_pct, 0) AS (day, a, b, asked)"
-    own = checkpoint(
-        matchups(prepared.where(is_national()), race, ["pollster_id"])
-        .selectExpr("geography", "a_pollster_id AS pollster_id", both_rows)
-        .groupBy("geography", "pollster_id", "day")
-        .agg(
-            F.sum("asked").alias("questions"),
-            *(F.expr(f"{total}({side}) AS {side}_{total}") for side in "ab" for total in ("sum", "count")),
-        )
-    )
-    everyone = own.groupBy("geography", "day").agg(*(F.expr(f"sum({name}) AS all_{name}") for name in sums))
+    own = checkpoint(_national_sums(prepared, race))
+    everyone = own.groupBy("geography", "day").agg(*(F.sum(name).alias(f"all_{name}") for name in _SUMS))
     means = [f"try_divide(all_{side}_sum, all_{side}_count) AS {side}" for side in "ab"]
     campaign = Campaign(everyone.selectExpr("geography", "day AS mid_date", *means, "all_a_count AS poll_count"))
 
-    keys = ["pollster_id"]
-    named = own.where("pollster_id IS NOT NULL").drop("geography")
-    tasks = task_count(own.sparkSession, named.agg(F.approx_count_distinct("pollster_id")).first()[0] * campaign.days)
-    calendar = (campaign.first_day, campaign.last_day)
-    every_day = timeseries.align_to_calendar(named.repartition(tasks, *keys), keys, calendar)
-    without = [
-        f"try_divide(all_{side}_sum - coalesce({side}_sum, 0), all_{side}_count - coalesce({side}_count, 0)) AS {side}"
-        for side in "ab"
-    ]
-    beside_totals = campaign.join_by_day(every_day, everyone, len(sums), "left")
-    reduced = beside_totals.selectExpr(*keys, "day", "questions", *without)
-    trends = timeseries.ewma(timeseries.interpolate_linear(reduced, keys, ["a", "b"]), keys, ["a", "b"], avg_alpha)
+    without_each = _averages_without_each(own, everyone, campaign)
+    filled = timeseries.interpolate_linear(without_each, ["pollster_id"], ["a", "b"])
+    trends = timeseries.ewma(filled, ["pollster_id"], ["a", "b"], avg_alpha)
     return (
-        campaign.join_by_day(trends, campaign.national_trend(avg_alpha).select("day", "margin"), 1)
+        campaign.join_by_day(trends, campaign.national_trend(avg_alpha).select("day", "margin"), numbers_per_day=1)
         .selectExpr("*", "(a - b) - margin AS shift")
-        .groupBy(*keys)
+        .groupBy("pollster_id")
         .agg(
             F.expr("sum(questions) AS questions"),
             F.expr("max_by(shift, day) AS last_shift"),
@@ -102,3 +84,29 @@ def pollster_influence(
             F.expr("max(abs(shift)) AS max_abs_shift"),
         )
     )
+
+
+def _national_sums(prepared: DataFrame, race: Race) -> DataFrame:
+    """The sum and count of each candidate's national shares by day, under the pollster of the question's A row."""
+    both_rows = "stack(2, a_mid_date, a_pct, NULL, 1, b_mid_date, NULL, b_pct, 0) AS (day, a, b, asked)"
+    return (
+        matchups(prepared.where(is_national()), race, ["pollster_id"])
+        .selectExpr("geography", "a_pollster_id AS pollster_id", both_rows)
+        .groupBy("geography", "pollster_id", "day")
+        .agg(F.sum("asked").alias("questions"), *(F.expr(total).alias(name) for name, total in _SUMS.items()))
+    )
+
+
+def _averages_without_each(own: DataFrame, everyone: DataFrame, campaign: Campaign) -> DataFrame:
+    """For every pollster and calendar day, the mean shares of all other questions; null if there are none."""
+    named = own.where("pollster_id IS NOT NULL").drop("geography")
+    pollsters = named.agg(F.approx_count_distinct("pollster_id")).first()[0]
+    spread = named.repartition(task_count(campaign.spark, pollsters * campaign.days), "pollster_id")
+    every_day = timeseries.align_to_calendar(spread, ["pollster_id"], (campaign.first_day, campaign.last_day))
+    others = [f"all_{name} - coalesce({name}, 0) AS {name}" for name in _SUMS]
+    return (
+        campaign.join_by_day(every_day, everyone, numbers_per_day=len(_SUMS), how="left")
+        .selectExpr("pollster_id", "day", "questions", *others)
+        .withColumns({side: F.try_divide(f"{side}_sum", f"{side}_count") for side in "ab"})
+        .drop(*_SUMS)
+    )

@@ -146,10 +146,10 @@ def _feed_history(call: _Call) -> None:
     ingest.update_feed_history(*call.tables("feed_fetches", "feed_files"), call.args.to)
 
 
-@_command("clean", _POLLS | _DESTINATION)
+@_command("clean", _POLLS | _DESTINATION | {"--csv": {"action": "store_true", "help": "instead of Parquet"}})
 def _clean(call: _Call) -> None:
     """Store the polls with real dates."""
-    cleaning.store_clean_polls(*call.tables("polls"), call.args.to)
+    cleaning.store_clean_polls(*call.tables("polls"), call.args.to, call.args.csv)
 
 
 @_command("validate", _POLLS | _LEANS | _DESTINATION)

@@ -33,6 +33,7 @@ def _national_if(key: Column, *spellings: str) -> Column:
 
 
 def is_national() -> Column:
+    """Whether a row's ``geography`` is the nation."""
     return F.expr(f"geography = '{NATIONAL}'")
 
 

@@ -33,7 +33,7 @@ def poll_implied_factors(campaign: Campaign, leans: DataFrame) -> DataFrame:
         for side, name in (("a", "dem_factor"), ("b", "gop_factor"))
     ]
     implied = (
-        campaign.join_by_day(campaign.daily.where(~is_national()), national, 2, "left")
+        campaign.join_by_day(campaign.daily.where(~is_national()), national, numbers_per_day=2, how="left")
         .groupBy("geography")
         .agg(F.expr("count(a * national_a) AS days"), *map(F.expr, factors))
         .selectExpr("*", "50 * (dem_factor - gop_factor) AS implied_lean")

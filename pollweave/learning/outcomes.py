@@ -45,6 +45,7 @@ class OutcomeFit:
     model: DataFrame
 
     def scores(self) -> DataFrame:
+        """One row with the held-out errors of the predicted gaps and win probabilities."""
         return self.held_out.selectExpr(
             "count(predicted_gap) AS geographies",
             "sqrt(avg(pow(predicted_gap - actual_gap, 2))) AS rmse",

@@ -46,10 +46,12 @@ class Campaign:
 
     @property
     def first_day(self) -> Column:
+        """The start of the calendar of a row's scenario; null if that has no national poll."""
         return self._calendar_date("first_day")
 
     @property
     def last_day(self) -> Column:
+        """The end of the same calendar."""
         return self._calendar_date("last_day")
 
     def _calendar_date(self, end: str) -> Column:
@@ -76,7 +78,8 @@ class Campaign:
 
     def calendar(self) -> DataFrame:
         """Every calendar day with its number of national questions, state questions and states polled."""
-        polling = self.daily.withColumn("national", is_national()).groupBy(*self.scope, "day").agg(
+        marked = self.daily.withColumn("national", is_national())
+        polling = marked.groupBy(*self.scope, "day").agg(
             F.expr("sum(poll_count) FILTER (WHERE national) AS national_questions"),
             F.expr("sum(poll_count) FILTER (WHERE NOT national) AS state_questions"),
             F.expr("count_if(NOT national AND poll_count > 0) AS states_polled"),
@@ -84,13 +87,17 @@ class Campaign:
         days = self.for_each_day(self.daily.where(is_national()).select(*self.keys).distinct()).drop("geography")
         return days.join(polling, [*self.scope, "day"], "left").fillna(0)
 
+    def by_geography(self, rows: DataFrame, fan_out: int) -> DataFrame:
+        """Deal geographies out to enough tasks for making ``fan_out`` rows of each of their calendar days."""
+        return rows.repartition(task_count(self.spark, self._series_rows * fan_out), "geography")
+
     def filled(self, fan_out: int = 1) -> DataFrame:
         """One row per geography and calendar day, with shares interpolated and counts zero-filled.
 
         Interpolation looks ahead, so a new poll changes the days since the one before it. ``fan_out`` is how many
         rows the caller will make of each, and decides how many tasks share the work.
         """
-        spread = self.daily.repartition(task_count(self.spark, self._series_rows * fan_out), "geography")
+        spread = self.by_geography(self.daily, fan_out)
         dense = timeseries.align_to_calendar(spread, self.keys, (self.first_day, self.last_day))
         counted = timeseries.zero_fill_after_first(dense, self.keys, "poll_count")
         return timeseries.interpolate_linear(counted, self.keys, ["a", "b"])

@@ -52,18 +52,19 @@ class Ensemble:
     def fit(cls, campaign: Campaign, leans: DataFrame, grid: Grid, use: Use = Use.SUMMARY) -> Ensemble:
         """Model every polled geography that has a row in ``leans``, and the nation."""
         require_columns(leans, FACTORS, "leans")
-        filled = campaign.filled(fan_out=len(grid) if use is Use.EVERY_RUN else len(grid.avg_alphas))
+        fan_out = len(grid) if use is Use.EVERY_RUN else len(grid.avg_alphas)
         alphas = {"a": grid.avg_alphas, "b": grid.avg_alphas, "poll_count": grid.count_alphas}
-        smoothed = ewma_bank(filled, campaign.keys, alphas, last_only=use is Use.LAST_DAY)
+        smoothed = ewma_bank(campaign.filled(fan_out), campaign.keys, alphas, last_only=use is Use.LAST_DAY)
         national = smoothed.where(is_national()).selectExpr(
             *campaign.scope, "day", "a AS national_a", "b AS national_b"
         )
 
+        # Dealt out like the series, leans that are too many to broadcast are joined without moving those again.
+        factors = campaign.by_geography(leans.select(*FACTORS), fan_out)
         # The nation goes through the same formula as a state with no lean and no weight on its own polls.
         nation = f"geography = '{NATIONAL}'"
-        with_factors = smoothed.join(leans.select(*FACTORS), "geography", "left")
-        leaning = with_factors.where(f"{nation} OR dem_factor IS NOT NULL")
-        terms = campaign.join_by_day(leaning, national, 2 * len(grid.avg_alphas)).selectExpr(
+        leaning = smoothed.join(factors, "geography", "left").where(f"{nation} OR dem_factor IS NOT NULL")
+        terms = campaign.join_by_day(leaning, national, numbers_per_day=2 * len(grid.avg_alphas)).selectExpr(
             *campaign.keys,
             "day",
             "a AS own_a",
@@ -88,6 +89,7 @@ class Ensemble:
         ``keep`` names further columns of ``terms`` to carry along.
         """
         weight = F.col("weight")
+        # With a plain posexplode, Spark would compute the weights a second time to test them for emptiness.
         return (
             self.terms.withColumn("weights", _weights(self.grid.mixes))
             .selectExpr("*", "posexplode_outer(weights) AS (weight_no, weight)")
@@ -115,7 +117,8 @@ class Ensemble:
         weight, and the extremes from the least and greatest weight.
         """
         mean_weight = array_sum(_weights([fmean(self.grid.mixes)])) / len(self.grid.count_alphas)
-        per_alpha = self._with_weight_range().withColumn("mean_weight", mean_weight).selectExpr(
+        weighted = self._with_weight_range().withColumn("mean_weight", mean_weight)
+        per_alpha = weighted.selectExpr(
             *self.campaign.keys,
             "day",
             "mean_weight",
@@ -188,6 +191,7 @@ def _margin_at(position: int) -> str:
 
 def run_label(grid: Grid) -> Column:
     """The ``parameters`` label of a row's ``run`` number."""
+    # Spark folds this into a constant array, far faster than thousands of literals can be sent to it one by one.
     labels = " ".join(parameters.label for parameters in grid.parameter_sets())
     return F.split(F.lit(labels), " ")[F.col("run")]
 
@@ -212,7 +216,8 @@ def national_split(campaign: Campaign, leans: DataFrame, avg_alpha: float = DEFA
     polled = campaign.geographies().withColumn("polled", F.lit(True))
     known = leans.select(*FACTORS).join(polled, "geography", "left")
     states = known.repartition(task_count(campaign.spark, leans.count() * campaign.days), "geography")
-    return campaign.join_by_day(campaign.for_each_day(states), campaign.national_trend(avg_alpha), 3).selectExpr(
+    national = campaign.national_trend(avg_alpha)
+    return campaign.join_by_day(campaign.for_each_day(states), national, numbers_per_day=3).selectExpr(
         "geography",
         "day",
         "a * dem_factor AS a_split",

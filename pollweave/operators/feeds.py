@@ -35,6 +35,7 @@ def current_copies(fetches: DataFrame, feeds: Sequence[str] | None = None) -> Da
 
 
 def list_current_copies(fetches: DataFrame, feeds: Sequence[str] | None = None) -> list[Row]:
+    """:func:`current_copies` as a list, for jobs that handle feed by feed."""
     return collect_bounded(current_copies(fetches, feeds), "feeds")
 
 

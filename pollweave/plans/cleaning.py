@@ -8,12 +8,15 @@ from pollweave.operators import lookups
 from pollweave.operators.polls import clean_polls
 from pollweave.operators.validation import check_polls, count_failures
 from pollweave.sources import schemas
+from pollweave.sources.csv_files import write_csv
 from pollweave.sources.tables import report, write_table
 
 
-def store_clean_polls(polls: DataFrame, destination: str) -> DataFrame:
-    """Replace ``clean_polls`` with the cleaned rows, all columns kept."""
+def store_clean_polls(polls: DataFrame, destination: str, as_csv: bool = False) -> DataFrame:
+    """Replace ``clean_polls``, or ``clean_polls.csv``, with the cleaned rows, all columns kept."""
     schemas.require_columns(polls, schemas.MODEL_POLLS, "polls")
+    if as_csv:
+        return write_csv(clean_polls(polls), f"{destination}/clean_polls.csv")
     return write_table(clean_polls(polls), f"{destination}/clean_polls")
 
 

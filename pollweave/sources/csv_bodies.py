@@ -72,4 +72,5 @@ def typed_records(records: DataFrame, schema: Schema, *keep: str) -> DataFrame:
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
+    """The raw text of the records that do not fit their header, and where each came from."""
     return records.where("NOT accepted").select("fetch_id", "file_id", "record_no", "record")

@@ -10,6 +10,7 @@ from pollweave.sources.schemas import Schema
 
 # Quotes are escaped by doubling, and spaces around text are part of the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_TO_THE_MICROSECOND = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 # Other spellings of header names in hand-kept lean and electoral vote sheets.
 HEADER_ALIASES = {"year": "election_year", "StateName": "state_name", "StateAbbv": "state_abbv", "EC": "ec"}
@@ -43,5 +44,5 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, multiline: bool = T
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Replace the CSV table at ``path``, a folder whose files each have a header, and return it as stored."""
-    rows.write.options(**_DIALECT, quoteAll=True).mode("overwrite").csv(path)
+    rows.write.options(**_DIALECT, quoteAll=True, timestampNTZFormat=_TO_THE_MICROSECOND).mode("overwrite").csv(path)
     return rows.sparkSession.read.options(**_DIALECT, multiLine=True, lineSep="\n").schema(rows.schema).csv(path)

@@ -69,6 +69,7 @@ class PublishedTable:
         return (self.last_commit() or {}).get("note", {})
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The table as of its last commit, or some of its parts."""
         commit = self.last_commit()
         if commit is None:
             raise FileNotFoundError(f"nothing has been published at {self.path}")

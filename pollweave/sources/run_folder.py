@@ -54,7 +54,7 @@ def write_run_folder(runs: DataFrame, path: str, header: Sequence[str] = HEADER)
 
 def _write_files(batches: Iterator[pa.RecordBatch], folder_uri: str, header: str) -> Iterator[pa.RecordBatch]:
     """A file gets its name only once it is complete, so a lost or repeated task leaves no partial one."""
-    file_system, folder = fs.FileSystem.from_uri(quote(folder_uri, safe="/:@"))
+    file_system, folder = fs.FileSystem.from_uri(quote(folder_uri, safe="/:@").replace("s3a://", "s3://"))
     for state, pieces in groupby(_text_by_state(batches), key=lambda piece: piece[0]):
         draft = f"{folder}/.{uuid.uuid4().hex}.draft"
         with file_system.open_output_stream(draft) as file:

@@ -62,9 +62,11 @@ class FeedCopy:
         self._table.replace(rows, {"download": download})
 
     def records(self) -> DataFrame:
+        """The accepted records, with the feed's own columns."""
         return self._table.read(["records"]).drop(*_BOOKKEEPING)
 
     def quarantine(self) -> DataFrame:
+        """The raw text of the rejected records, and where each came from."""
         rejected = self._table.read(["quarantine"])
         return rejected.selectExpr("_file_id AS file_id", "_record_no AS record_no", "_rejected_record AS record")
 

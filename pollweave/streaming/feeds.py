@@ -37,6 +37,7 @@ def land_files(files: DataFrame, fetches: DataFrame, destination: str, every: st
 
 
 def landed_records(spark: SparkSession, destination: str) -> DataFrame:
+    """What :func:`land_files` has committed so far."""
     return spark.read.schema(_LANDED).parquet(f"{destination}/landed")
 
 

@@ -41,6 +41,7 @@ def average_continuously(
 
 
 def forecast_table(spark: SparkSession, destination: str) -> PublishedTable:
+    """The table that :func:`forecast_continuously` publishes."""
     return PublishedTable(spark, f"{destination}/forecast")
 
 

@@ -33,12 +33,14 @@ def prepare_continuously(
 
 
 def prepared_polls(spark: SparkSession, destination: str) -> DataFrame:
+    """What :func:`prepare_continuously` has committed so far."""
     types = {"geography": "string", "mid_date": "date", **schemas.CLEAN_MODEL_POLLS}
     declared = schemas.ddl({name: types[name] for name in PREPARED_COLUMNS})
     return spark.read.schema(declared).parquet(f"{destination}/prepared_polls")
 
 
 def arrivals_table(spark: SparkSession, destination: str) -> PublishedTable:
+    """The table that :func:`count_arrivals` maintains, divided by month."""
     return PublishedTable(spark, f"{destination}/arrivals", month_number("published_on"))
 
 

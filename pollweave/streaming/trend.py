@@ -12,6 +12,7 @@ from pollweave.streaming.runner import apply_batches
 
 
 def trend_table(spark: SparkSession, destination: str, buckets: int = DEFAULT_BUCKETS) -> PublishedTable:
+    """The table that :func:`summarise_continuously` maintains."""
     return PublishedTable.bucketed(spark, f"{destination}/live_trend", "geography", buckets)
 
 

@@ -40,10 +40,11 @@ def test_the_daily_average_reads_six_columns_once_and_aggregates_before_each_shu
 def test_a_grid_is_shuffled_no_more_than_one_run_and_spelled_out_last(spark, small_dir, plan_of):
     inputs = Inputs(spark, small_dir)
     campaign, leans = inputs.campaign(), inputs.leans()
-    one = plan_of(Ensemble.fit(campaign, leans, DEFAULT_PARAMETERS.as_grid()).runs())
-    many = plan_of(Ensemble.fit(campaign, leans, FULL_GRID).runs())
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        one = plan_of(Ensemble.fit(campaign, leans, DEFAULT_PARAMETERS.as_grid()).runs())
+        many = plan_of(Ensemble.fit(campaign, leans, FULL_GRID).runs())
     assert many.count("Exchange") == one.count("Exchange")
-    assert many.index("posexplode(weights") < many.index("Exchange")
+    assert many.index("posexplode(weights") < many.index("collect_list") < many.index("Exchange")
     assert many.count("BroadcastExchange") == 1
 
 
