@@ -12,7 +12,7 @@ from pollweave.operators.timeseries import ewma
 from pollweave.settings import DEFAULT_RACE, Race
 from pollweave.sources import schemas
 
-# The published lean table smooths the elections from 1976 to 2020 with this strength.
+# The default smoothing strength of a lean table, and the first and last election that go into it.
 LEAN_ALPHA = 0.77
 FIRST_YEAR = 1976
 TARGET_YEAR = 2020

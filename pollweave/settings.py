@@ -100,7 +100,7 @@ DEFAULT_RACE = Race()
 DEFAULT_STYLE = ReportStyle()
 DEFAULT_PARAMETERS = Parameters()
 
-# The published ensemble of 11 x 18 x 11 = 2,178 parameter sets.
+# The standard ensemble of 11 x 18 x 11 = 2,178 parameter sets.
 FULL_GRID = Grid(
     count_alphas=(0.35, 0.36, 0.37, 0.38, 0.39, 0.4, 0.41, 0.42, 0.43, 0.44, 0.45),
     avg_alphas=(0.5, 0.52, 0.54, 0.56, 0.58, 0.6, 0.62, 0.64, 0.66, 0.68, 0.7, 0.72, 0.74, 0.76, 0.78, 0.8, 0.82, 0.84),

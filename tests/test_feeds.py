@@ -1,4 +1,7 @@
-"""Parsing downloads, landing them, and following the poll feed over time."""
+"""Parsing downloads, landing them, and following the poll feed over time.
+
+The error pages and corrupt CSV in these tests are made up.
+"""
 
 from __future__ import annotations
 

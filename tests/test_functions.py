@@ -1,4 +1,4 @@
-"""Column functions and settings."""
+"""Column functions and settings. The corrupt dates and numbers are made up for these tests."""
 
 from __future__ import annotations
 
