@@ -24,7 +24,7 @@ _SAMPLES_PER_BOX = 32
 _MAX_DEPTH = 17
 # Roughly how many matches a search yields before the best are picked. It only sizes tasks.
 _MATCHES_PER_PROFILE = 50
-_DISTANCES_AT_ONCE = 1_000_000
+_DISTANCES_AT_ONCE = 16_000
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ class _Boxes:
 
     @classmethod
     def halving(cls, sample: np.ndarray, depth: int) -> _Boxes:
-        axis, threshold = np.zeros(2**depth, dtype=int), np.full(2**depth, np.finfo(float).max)
+        axis, threshold = np.zeros(2**depth, dtype=int), np.full(2**depth, np.inf)
         pending = [(1, sample)]
         while pending:
             cut, points = pending.pop()
@@ -50,24 +50,43 @@ class _Boxes:
                 pending += [(2 * cut, points[~above]), (2 * cut + 1, points[above])]
         return cls(depth, axis, threshold)
 
+    def home(self, points: np.ndarray) -> np.ndarray:
+        """The box that each point lies in."""
+        node = np.ones(len(points), dtype=int)
+        for _ in range(self.depth):
+            node = 2 * node + (points[np.arange(len(points)), self.axis[node]] > self.threshold[node])
+        return node
+
     def within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Point numbers and the boxes that may hold something within the radius of that point, in point order."""
+        """Point numbers, each with a box that comes within that point's radius."""
         point, node = np.arange(len(points)), np.ones(len(points), dtype=int)
+        gaps = np.zeros(points.shape)
         for _ in range(self.depth):
             offset = points[point, self.axis[node]] - self.threshold[node]
-            reached, side = np.nonzero(np.column_stack([offset <= radius[point], offset > -radius[point]]))
-            point, node = point[reached], 2 * node[reached] + side
+            gaps_across = gaps.copy()
+            gaps_across[np.arange(len(point)), self.axis[node]] = offset
+            # The slack keeps rounding from hiding a neighbour that lies exactly on the radius.
+            crosses = np.linalg.norm(gaps_across, axis=1) <= radius[point] * (1 + 1e-12)
+            point = np.concatenate([point, point[crosses]])
+            node = np.concatenate([2 * node + (offset > 0), (2 * node + (offset <= 0))[crosses]])
+            gaps = np.concatenate([gaps, gaps_across[crosses]])
         return point, node
 
 
-def _nearest(points: np.ndarray, candidates: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each point, the numbers of its nearest candidates and their distances. Ties go to the earlier candidate."""
-    found, distances = [], []
-    for block in np.array_split(points, math.ceil(len(points) * len(candidates) / _DISTANCES_AT_ONCE)):
-        distance = np.linalg.norm(block[:, None, :] - candidates, axis=2)
-        found.append(np.argsort(distance, axis=1, kind="stable")[:, :count].copy())
-        distances.append(np.take_along_axis(distance, found[-1], axis=1))
-    return np.vstack(found), np.vstack(distances)
+def _matches(searchers: pd.DataFrame, residents: pd.DataFrame, count: int) -> pd.DataFrame:
+    """Each searcher's ``count`` nearest residents within its ``radius``, closest first and ties in name order."""
+    points, candidates = np.stack(searchers["profile"]), np.stack(residents["profile"])
+    radius, names = searchers["radius"].to_numpy(), residents["geography"].to_numpy()
+    last = min(count, len(candidates)) - 1
+    found = []
+    for block in np.array_split(np.arange(len(points)), math.ceil(len(points) * len(candidates) / _DISTANCES_AT_ONCE)):
+        distances = np.sqrt(sum((own[:, None] - other) ** 2 for own, other in zip(points[block].T, candidates.T)))
+        limit = np.minimum(np.partition(distances, last)[:, last], radius[block])
+        row, column = np.nonzero(distances <= limit[:, None])
+        found.append((block[row], distances[row, column], names[column]))
+    columns = ["searcher", "distance", "neighbour"]
+    matches = pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*found)))))
+    return matches.sort_values(columns).groupby("searcher").head(count)
 
 
 def _cut_space(points: DataFrame, box_size: int) -> _Boxes:
@@ -84,36 +103,28 @@ def _search(candidates: DataFrame, boxes: _Boxes, count: int) -> DataFrame:
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(box=boxes.within(np.stack(batch["profile"]), np.zeros(len(batch)))[1])
+            yield batch.assign(box=boxes.home(np.stack(batch["profile"])))
 
     def reach(home: pd.DataFrame) -> pd.DataFrame:
-        searchers = home.loc[home["twin"] == 1, "profile"].to_numpy()
-        points = np.stack(searchers)
-        _, distances = _nearest(points, np.stack(home["profile"]), count)
-        radius = distances[:, -1] * (1 + 1e-12) if len(home) >= count else np.full(len(points), np.inf)
-        point, box = boxes.within(points, radius)
-        return pd.DataFrame({"profile": searchers[point], "visited": box})
+        searchers = home.loc[home["twin"] == 1, ["profile"]].assign(radius=np.inf)
+        if len(home) >= count:
+            searchers["radius"] = _matches(searchers, home, count).groupby("searcher")["distance"].max().to_numpy()
+        searcher, box = boxes.within(np.stack(searchers["profile"]), searchers["radius"].to_numpy())
+        return searchers.iloc[searcher].assign(visited=box)
 
     def look_up(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
         if residents.empty:
             return pd.DataFrame()
-        residents = residents.sort_values("geography")
-        found, distances = _nearest(np.stack(visitors["profile"]), np.stack(residents["profile"]), count)
-        return pd.DataFrame(
-            {
-                "profile": visitors["profile"].to_numpy().repeat(found.shape[1]),
-                "neighbour": residents["geography"].to_numpy()[found.ravel()],
-                "distance": distances.ravel(),
-            }
-        )
+        matches = _matches(visitors, residents, count)
+        return matches.assign(profile=visitors["profile"].to_numpy()[matches["searcher"]]).drop(columns="searcher")
 
     send_code_with_tasks()
     box_count = 2**boxes.depth
     tasks = min(task_count(candidates.sparkSession, box_count * BOX_SIZE * _MATCHES_PER_PROFILE), box_count)
     placed = candidates.mapInPandas(place, "geography string, profile array<double>, twin int, box bigint")
     by_box = placed.repartition(tasks, "box").groupBy("box")
-    visits = by_box.applyInPandas(reach, "profile array<double>, visited bigint").repartition(tasks, "visited")
-    meetings = visits.groupBy("visited").cogroup(by_box)
+    visits = by_box.applyInPandas(reach, "profile array<double>, radius double, visited bigint")
+    meetings = visits.repartition(tasks, "visited").groupBy("visited").cogroup(by_box)
     return meetings.applyInPandas(look_up, "profile array<double>, neighbour string, distance double")
 
 
