@@ -31,8 +31,12 @@ from pollweave.settings import (
 from pollweave.sources import run_folder
 from pollweave.sources.published import DEFAULT_BUCKETS, PublishedTable
 from pollweave.sources.tables import read_path
+from pollweave.stores.revisions import RevisionLedger
+from pollweave.streaming.feeds import land_files, landing_status
 from pollweave.streaming.forecast import forecast_continuously
-from pollweave.streaming.runner import read_stream
+from pollweave.streaming.polls import count_arrivals, follow_revisions, prepare_continuously
+from pollweave.streaming.runner import await_all, read_stream
+from pollweave.streaming.trend import summarise_continuously
 
 Options = dict[str, dict[str, Any]]
 
@@ -58,6 +62,7 @@ _STYLE: Options = _DAYS | {
     "--thresholds": {"type": float, "nargs": 3, "metavar": "POINTS", "default": DEFAULT_STYLE.thresholds},
     "--label-prefixes": {"nargs": 2, "metavar": "TEXT", "default": DEFAULT_STYLE.label_prefixes},
 }
+_EVERY: Options = {"--every": {"help": "how often to look for new Parquet files, as '5 minutes'; default: just once"}}
 _WEIGHTING: Options = {"--weighting": {"choices": [kind.value for kind in Weighting], "default": Weighting.PLAIN.value}}
 _RACE: Options = {
     "--candidates": {"nargs": 2, "metavar": "NAME", "default": [DEFAULT_RACE.candidate_a, DEFAULT_RACE.candidate_b]},
@@ -90,6 +95,9 @@ class _Call:
     def tables(self, *names: str) -> list[DataFrame]:
         return [read_path(self.spark, getattr(self.args, name), name) for name in names]
 
+    def stream(self, name: str) -> DataFrame:
+        return read_stream(self.spark, getattr(self.args, name), name)
+
     def runs(self) -> DataFrame:
         if run_folder.holds_run_files(self.spark, self.args.runs):
             return run_folder.read_run_folder(self.spark, self.args.runs, self.args.run_header)
@@ -249,11 +257,41 @@ def _daily_update(call: _Call) -> None:
     daily_update(call.spark, *paths, call.args.to, call.race, call.grid, call.weighting, call.style)
 
 
-@_command("follow", _POLLS | _LEANS | _DESTINATION | _RACE | _PARAMETERS | {"--every": {"help": "such as '5 minutes'"}})
-def _follow(call: _Call) -> None:
-    """Republish the forecast as Parquet files of polls arrive. Without --every, catch up and stop."""
-    polls, (leans,) = read_stream(call.spark, call.args.polls, "polls"), call.tables("state_leans")
-    forecast_continuously(polls, leans, call.args.to, call.race, call.parameters, call.args.every).awaitTermination()
+@_command("follow-feeds", _DOWNLOADS | _DESTINATION)
+def _follow_feeds(call: _Call) -> None:
+    """Land the feed files that have arrived since the last call."""
+    (fetches,) = call.tables("feed_fetches")
+    land_files(call.stream("feed_files"), fetches, call.args.to).awaitTermination()
+    landing_status(fetches, call.args.to).where("is_current").show(truncate=False)
+
+
+@_command("follow-polls", _POLLS | _DESTINATION | _RACE | _EVERY)
+def _follow_polls(call: _Call) -> None:
+    """Prepare polls as they arrive, and count them by publication day."""
+    polls = call.stream("polls")
+    preparing = prepare_continuously(polls, call.args.to, call.race.cutoff, call.args.every)
+    await_all([*preparing, count_arrivals(polls, call.args.to, call.args.every)])
+
+
+@_command("follow-revisions", _REVISIONS | _DESTINATION | _EVERY)
+def _follow_revisions(call: _Call) -> None:
+    """Keep each answer's last revision as revisions arrive."""
+    ledger = RevisionLedger(call.spark, f"{call.args.to}/live_ledger", call.args.buckets)
+    follow_revisions(call.stream("poll_revisions"), ledger, call.args.every).awaitTermination()
+
+
+@_command("follow-forecast", _POLLS | _LEANS | _DESTINATION | _RACE | _PARAMETERS | _EVERY)
+def _follow_forecast(call: _Call) -> None:
+    """Update the daily averages and republish the forecast as polls arrive."""
+    inputs = call.stream("polls"), *call.tables("state_leans")
+    forecast_continuously(*inputs, call.args.to, call.race, call.parameters, call.args.every).awaitTermination()
+
+
+@_command("follow-runs", _path("--archived-runs", "a folder of Parquet runs") | _DESTINATION | _DAYS | _EVERY)
+def _follow_runs(call: _Call) -> None:
+    """Keep the chart data current as runs arrive."""
+    runs = call.stream("archived_runs")
+    summarise_continuously(runs, call.args.to, call.args.days, every=call.args.every).awaitTermination()
 
 
 @_command("house-effects", _POLLS | _DESTINATION | _RACE)
@@ -283,8 +321,10 @@ def _opinion(call: _Call) -> None:
 
 @_command("show", {"table": {"help": "its folder"}, "--rows": {"type": int, "default": 60}})
 def _show(call: _Call) -> None:
-    """Print a published table, such as a scoreboard."""
-    PublishedTable(call.spark, call.args.table).read().show(call.args.rows, truncate=False)
+    """Print a published table, such as a scoreboard, and when it was last updated."""
+    table = PublishedTable(call.spark, call.args.table)
+    table.read().show(call.args.rows, truncate=False)
+    print(f"last updated {table.last_commit()['committed_at']}")
 
 
 @_command("queries", {})

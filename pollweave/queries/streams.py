@@ -11,6 +11,7 @@ from pollweave.sources.schemas import REVISION_STAMP
 from pollweave.stores.averages import DailyAverageStore
 from pollweave.stores.revisions import RevisionLedger
 from pollweave.streaming import feeds, forecast, polls, trend
+from pollweave.streaming.runner import await_all
 
 
 def stream_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,8 +25,7 @@ def stream_feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_prepare_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's input table, appended to as answers arrive."""
     destination = scratch_folder(spark, "prepared")
-    for query in polls.prepare_continuously(Inputs(spark, data_dir).stream("polls"), destination):
-        query.awaitTermination()
+    await_all(polls.prepare_continuously(Inputs(spark, data_dir).stream("polls"), destination))
     return polls.prepared_polls(spark, destination)
 
 

@@ -20,6 +20,7 @@ def land_files(files: DataFrame, fetches: DataFrame, destination: str, every: st
     """Append the records of successful downloads to ``landed``, exactly once, by verdict, feed and fetch.
 
     The verdict is ``accepted`` or ``quarantined``; a file without records leaves one ``empty`` row as its receipt.
+    The log is read as it stood at the start, so log a download before its files are delivered to the stream.
     """
     successful = fetch_log(fetches).where(SUCCEEDED).select("fetch_id", "feed")
     records = split_records(files.join(successful, "fetch_id"), keep_empty_files=True).selectExpr(

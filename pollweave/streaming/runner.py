@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -41,3 +41,14 @@ def apply_batches(
         apply(spark.read.schema(batch.schema).parquet(path), batch_id)
 
     return writer(stream, folder, every).outputMode("update").foreachBatch(handle).start()
+
+
+def await_all(streams: Sequence[StreamingQuery]) -> None:
+    """Wait for streams that belong together. As soon as one fails, stop the others and raise its error."""
+    try:
+        running = streams
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
+    finally:
+        for stream in streams:
+            stream.stop()

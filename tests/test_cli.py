@@ -52,7 +52,11 @@ def test_step_by_step_through_text_files_equals_the_daily_update(spark, run, tmp
         ("forecast --cutoff 2024-07-05 --mix 3 --weighting sample-size", ["polls", "state_leans"], "runs"),
         ("append --name monday", ["polls", "state_leans"], "run_store/addition=monday"),
         (f"envelope {GRID}", ["polls", "election_results"], "envelope"),
-        ("follow", ["polls", "state_leans"], "forecast"),
+        ("follow-feeds", ["feed_fetches", "feed_files"], "landed"),
+        ("follow-polls", ["polls"], "arrivals"),
+        ("follow-revisions", ["poll_revisions"], "live_ledger"),
+        ("follow-forecast", ["polls", "state_leans"], "forecast"),
+        ("follow-runs", ["archived_runs"], "live_trend"),
         ("house-effects", ["polls"], "house_effects"),
         (f"tune {GRID}", ["polls", "state_leans", "election_results"], "chosen_parameters"),
         ("train-outcomes", ["polls", "state_leans", "election_results"], "outcome_model"),

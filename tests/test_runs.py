@@ -80,7 +80,8 @@ def test_an_append_is_stored_once_however_it_is_retried(spark, destination):
 
 def test_one_state_is_found_whether_it_has_its_own_folder_or_shares_one(spark, destination):
     store = RunStore(spark, destination)
-    store.append("few", runs_of(spark, "7", ""))
+    store.append("few", runs_of(spark, "7"))
+    store.append("oddly named", runs_of(spark, "", "調" * 300))
     store.append("many", runs_of(spark, "", *map(str, range(500))))
     assert Path(destination, "addition=few", "states=7").is_dir()
     assert len(list(Path(destination, "addition=many").glob("states=*"))) < MAX_STATE_FOLDERS

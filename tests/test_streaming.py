@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from datetime import datetime
 from pathlib import Path
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +17,7 @@ from pollweave.sources.tables import read_table
 from pollweave.stores.averages import DailyAverageStore
 from pollweave.stores.revisions import RevisionLedger
 from pollweave.streaming import feeds, forecast, polls, trend
-from pollweave.streaming.runner import read_stream
+from pollweave.streaming.runner import await_all, read_stream
 from tests.awkward import awkward_tables
 from tests.support import (
     A,
@@ -49,8 +49,7 @@ class Inbox:
             number = len(list(self._folder.iterdir()))
             pq.write_table(arrow_table(self._table, rows), self._folder / f"{number}.parquet")
         started = self._start()
-        for query in started if isinstance(started, list) else [started]:
-            query.awaitTermination()
+        await_all(started if isinstance(started, list) else [started])
 
     def deliver_awkward_table(self, crash_after_commits: int | None = None) -> None:
         rows = awkward_tables()[self._table]
@@ -138,3 +137,27 @@ def test_the_forecast_is_empty_until_a_national_poll_arrives(spark, tmp_path, de
     for state, rows in [("X", 0), (None, 2)]:
         inbox.deliver(question(1, state, 5, 45.0, 44.0))
         assert forecast.forecast_table(spark, destination).read().count() == rows
+
+
+def test_a_stream_with_an_interval_picks_up_files_while_it_runs(spark, tmp_path, destination):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    store = DailyAverageStore(spark, destination)
+    stream = forecast.average_continuously(read_stream(spark, str(inbox), "polls"), store, every="100 milliseconds")
+    try:
+        for name in (A, B):
+            pq.write_table(arrow_table("polls", [answer(1, "X", 5, name, 45.0)]), tmp_path / "draft")
+            (tmp_path / "draft").rename(inbox / f"{name}.parquet")
+            stream.processAllAvailable()
+        assert_same_rows(store.read(), [("x", july(5), 45.0, 45.0, 1)])
+    finally:
+        stream.stop()
+
+
+def test_one_failed_stream_stops_its_companions():
+    healthy, broken = Mock(), Mock()
+    healthy.awaitTermination.return_value = False
+    broken.awaitTermination.side_effect = [False, Stop]
+    with pytest.raises(Stop):
+        await_all([healthy, broken])
+    healthy.stop.assert_called_once()
