@@ -7,8 +7,9 @@ import math
 import sys
 import tempfile
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
@@ -68,6 +69,20 @@ def task_count(spark: SparkSession, output_rows: int) -> int:
     return cores * max(1, math.ceil(output_rows / ROWS_PER_TASK / cores))
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the enclosed code. Other threads of the session see them too."""
+    previous = {key: spark.conf.get(key) for key in settings}
+    changed = {key: value for key, value in settings.items() if value != previous[key]}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key in changed:
+            spark.conf.set(key, previous[key])
+
+
 def send_code_with_tasks() -> None:
     """Let the few steps that run NumPy or Arrow code in tasks work on executors that lack this package."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,12 +91,15 @@ class AnswerHistory:
         return self._table.read()
 
     def catch_up(self, files: DataFrame, snapshots: list[int]) -> DataFrame:
-        """Load those of ``snapshots``, oldest first, that are new. One that turns up out of order forces a rebuild."""
-        loaded = self._table.note().get("snapshots")
-        note = {"snapshots": snapshots}
-        if loaded is not None and set(snapshots) <= set(loaded):
+        """Load those of ``snapshots``, oldest first, that are new. Those loaded earlier may have left the list.
+
+        One that turns up before a loaded one forces a rebuild, from the snapshots in the list.
+        """
+        loaded = self._table.note().get("snapshots", [])
+        new = [fetch_id for fetch_id in snapshots if fetch_id not in loaded]
+        if loaded and not new:
             return self.read()
-        if not loaded or snapshots[: len(loaded)] != loaded:
-            return self._table.replace(answer_history(files, snapshots), note)
-        since_last = snapshots[len(loaded) - 1 :]
-        return self._table.rewrite(["open"], lambda still_open: answer_history(files, since_last, still_open), note)
+        if not loaded or snapshots[-len(new) :] != new:
+            return self._table.replace(answer_history(files, snapshots), {"snapshots": snapshots})
+        extend = partial(answer_history, files, [loaded[-1], *new])
+        return self._table.rewrite(["open"], extend, {"snapshots": loaded + new})

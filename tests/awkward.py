@@ -115,7 +115,7 @@ def _runs(rng: random.Random) -> list[tuple]:
     rows += [(" OAKMOOR", july(5), share, share, label) for share, label in zip(odd_shares, odd_labels)]
     rows += [("fernvale", july(14), None, NAN, labels[0]), ("national ", None, 1.0, 2.0, labels[0])]
     rows += [(state, july(day), 45.0, 45.0, labels[0]) for state in ("tie b", "tie a") for day in range(2, 9)]
-    return rows + rows[:12]
+    return rows + rows[:12] + [("void", None, None, None, None)]
 
 
 def _results(rng: random.Random) -> list[tuple]:

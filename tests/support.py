@@ -160,15 +160,3 @@ def stopping_at(owner: object, function: str, after: int = 0, seen_as: type[Exce
 
     with patch.object(owner, function, stop_or_continue), pytest.raises(seen_as):
         yield
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    previous = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            spark.conf.set(key, value)

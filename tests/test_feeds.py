@@ -112,13 +112,15 @@ def test_the_old_poll_feed_is_cleaned_again_when_no_download_succeeded(spark, de
     assert (record["cycle"], record["end_date"], record["State_"]) == ("2024", "2024-07-04", "x")
 
 
-@pytest.mark.parametrize("arrivals", [[[9], [3, 4], [5], [6]], [[9, 5], [3, 4, 6]]], ids=["in order", "out of order"])
-def test_a_history_built_step_by_step_equals_one_built_at_once(spark, awkward_dir, destination, arrivals):
+@pytest.mark.parametrize(
+    "logs",
+    [[[9], [9, 3, 4], [4, 5], [6]], [[9, 5], [9, 3, 4, 5, 6]]],
+    ids=["in order, with old entries expiring", "out of order"],
+)
+def test_a_history_built_step_by_step_equals_one_built_at_once(spark, awkward_dir, destination, logs):
     fetches, files = (read_table(spark, awkward_dir, name) for name in ("feed_fetches", "feed_files"))
-    seen = []
-    for fetch_ids in arrivals:
-        seen += fetch_ids
-        history = ingest.update_feed_history(fetches.where(fetches.fetch_id.isin(seen)), files, destination)
+    for fetch_ids in logs:
+        history = ingest.update_feed_history(fetches.where(fetches.fetch_id.isin(fetch_ids)), files, destination)
     assert_same_rows(history, defined(awkward_dir, "poll_feed_history"))
     before = data_files(history)
     assert data_files(ingest.update_feed_history(fetches, files, destination)) == before

@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from pollweave.execution import session_settings
 from pollweave.operators import joins
 from pollweave.queries.catalog import all_queries
-from tests.support import assert_same_rows, assert_same_table, defined, session_settings
+from tests.support import assert_same_rows, assert_same_table, defined
 
 
 @pytest.fixture(autouse=True)

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pollweave.execution import session_settings
 from pollweave.operators.ordering import exact_median, flag_best, running_totals
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows
 
 
 @pytest.fixture(autouse=True)

@@ -6,11 +6,11 @@ import re
 
 import pytest
 
+from pollweave.execution import session_settings
 from pollweave.operators.ensemble import Ensemble
 from pollweave.queries.catalog import all_queries
 from pollweave.queries.inputs import Inputs
 from pollweave.settings import DEFAULT_PARAMETERS, FULL_GRID
-from tests.support import session_settings
 
 
 @pytest.fixture(autouse=True)

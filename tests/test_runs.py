@@ -11,7 +11,8 @@ from pollweave.plans import model
 from pollweave.plans.reporting import plan_restart
 from pollweave.settings import Grid
 from pollweave.sources.run_folder import read_run_folder, write_run_folder
-from pollweave.stores.runs import MAX_STATE_FOLDERS, RunStore, as_model_runs, read_runs, replace_runs
+from pollweave.sources.state_folders import MAX_STATE_FOLDERS
+from pollweave.stores.runs import RunStore, as_model_runs, read_runs, replace_runs
 from tests.support import SPARK_FAILURE, assert_same_rows, data_files, failing, frame, july, lean, question, rows_of
 
 GRID = Grid((0.4,), (0.5, 0.6), (1.5, 2.5))
@@ -33,19 +34,20 @@ def test_a_sweep_discards_geographies_that_are_no_longer_polled(spark, destinati
     assert_same_rows(sweep(spark, destination, ["x"]).groupBy("state").count(), [("National", 12), ("x", 12)])
 
 
-def test_each_geography_lies_in_one_stretch_of_one_file(spark, destination):
+def test_each_geography_of_a_sweep_has_its_own_folder_and_file(spark, destination):
     sweep(spark, destination)
-    paths = Path(destination).glob("runs/*.parquet")
-    files = [rows_of(pq.read_table(path, columns=["state", "run_date"])) for path in paths]
-    assert all(rows == sorted(rows) for rows in files)
-    assert sorted(state for rows in files for state in {state for state, _ in rows}) == ["National", *STATES]
+    for state in ["National", *STATES]:
+        (path,) = Path(destination, "runs", f"states={state}").glob("*.parquet")
+        stored = pq.ParquetFile(path).read()
+        assert rows_of(stored.select(["state", "run_date"])) == [(state, july(day)) for day in sorted([2, 3, 4] * 4)]
+        assert_same_rows(read_runs(spark, f"{destination}/runs", state), stored)
 
 
 def test_a_sweep_survives_a_failed_write(spark, destination, monkeypatch):
     attempts = []
 
-    def flaky(runs, path):
-        attempts.append(replace_runs(runs, path))
+    def flaky(*arguments):
+        attempts.append(replace_runs(*arguments))
         if len(attempts) == 1:
             raise OSError("the storage went away")
         return attempts[-1]
@@ -56,8 +58,9 @@ def test_a_sweep_survives_a_failed_write(spark, destination, monkeypatch):
 
 
 def test_a_stopped_sweep_is_not_mistaken_for_a_finished_one(spark, destination):
+    runs = as_model_runs(runs_of(spark, "x"))
     with pytest.raises(SPARK_FAILURE):
-        replace_runs(failing(as_model_runs(runs_of(spark, "x"))), f"{destination}/runs")
+        replace_runs(failing(runs), runs.select("geography"), f"{destination}/runs")
     with pytest.raises(FileNotFoundError):
         read_runs(spark, f"{destination}/runs")
     assert sweep(spark, destination).count() == 4 * 3 * len(GRID)
