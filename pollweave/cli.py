@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from pollweave.operators.leans import LEAN_ALPHA, TARGET_YEAR
-from pollweave.plans import cleaning, fitting, ingest, model, reporting, revisions
+from pollweave.plans import cleaning, fitting, ingest, model, reporting, restart, revisions
 from pollweave.plans.daily_update import daily_update
 from pollweave.queries.catalog import all_queries
 from pollweave.session import build_session
@@ -235,7 +235,14 @@ def _export_runs(call: _Call) -> None:
 @_command("check-runs", _RUNS | _DESTINATION)
 def _check_runs(call: _Call) -> None:
     """List the runs of a stopped sweep that must be redone."""
-    reporting.plan_restart(call.runs(), call.args.to).groupBy("status").count().show()
+    restart.plan_restart(call.runs(), call.args.to).groupBy("status").count().show()
+
+
+@_command("resume", _RUNS | _POLLS | _LEANS | _DESTINATION | _RACE | _GRID | _WEIGHTING)
+def _resume(call: _Call) -> None:
+    """Redo only the unfinished runs of a stopped sweep."""
+    inputs = call.runs(), *call.tables("polls", "state_leans")
+    restart.resume_sweep(*inputs, call.args.to, call.race, call.grid, call.weighting)
 
 
 @_command("trend", _RUNS | _DESTINATION | _DAYS)

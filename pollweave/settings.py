@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import astuple, dataclass
 from datetime import date
 from enum import Enum
 from itertools import product
@@ -72,6 +73,11 @@ class Grid:
         if not all(0 <= mix <= 4 for mix in self.mixes):
             raise ValueError("mix must lie between 0 and 4")
 
+    @classmethod
+    def covering(cls, parameter_sets: Iterable[Parameters]) -> Grid:
+        """The smallest grid that holds all the given sets."""
+        return cls(*(tuple(sorted(set(axis))) for axis in zip(*map(astuple, parameter_sets))))
+
     def __len__(self) -> int:
         return len(self.count_alphas) * len(self.avg_alphas) * len(self.mixes)
 

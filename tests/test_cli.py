@@ -9,6 +9,7 @@ import pytest
 from pollweave.cli import main
 from pollweave.queries.catalog import all_queries
 from pollweave.sources.published import PublishedTable
+from pollweave.stores.runs import read_runs
 from tests.support import assert_same_rows, defined
 
 GRID = "--count-alphas 0.4 --avg-alphas 0.5 0.8 --mixes 2.5"
@@ -34,6 +35,8 @@ def test_step_by_step_through_text_files_equals_the_daily_update(spark, run, tmp
 
     run(f"trend --runs {steps}/runs --to {steps} --days 3")
     run(f"check-runs --runs {steps}/runs --to {steps}")
+    run(f"resume --runs {steps}/text --to {steps} {GRID}", "polls", "state_leans")
+    assert_same_rows(spark.read.parquet(f"{steps}/resumed_runs"), read_runs(spark, f"{steps}/runs"))
     run(f"show {whole}/scoreboard")
     printed = capsys.readouterr().out
     assert "complete" in printed and "oakmoor" in printed and "D+" in printed

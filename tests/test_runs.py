@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from pollweave.plans import model
-from pollweave.plans.reporting import plan_restart
+from pollweave.plans.restart import plan_restart, resume_sweep
 from pollweave.settings import Grid
 from pollweave.sources.run_folder import read_run_folder, write_run_folder
 from pollweave.sources.state_folders import MAX_STATE_FOLDERS
@@ -19,10 +20,13 @@ GRID = Grid((0.4,), (0.5, 0.6), (1.5, 2.5))
 STATES = ["x", "y", "z"]
 
 
+def model_inputs(spark, states=STATES):
+    polls = [row for state in [None, *states] for day in (2, 4) for row in question(day, state, day, 41.0 + day, 44.0)]
+    return frame(spark, "polls", polls), frame(spark, "state_leans", [lean(state, 1.0) for state in STATES])
+
+
 def sweep(spark, destination, states=STATES):
-    polls = [row for state in [None, *states] for day in (2, 4) for row in question(day, state, day, 45.0, 44.0)]
-    leans = frame(spark, "state_leans", [lean(state, 1.0) for state in STATES])
-    return model.run_sweep(frame(spark, "polls", polls), leans, destination, grid=GRID)
+    return model.run_sweep(*model_inputs(spark, states), destination, grid=GRID)
 
 
 def runs_of(spark, *states):
@@ -102,6 +106,19 @@ def test_the_restart_list_holds_every_incomplete_run(spark, destination):
     )
 
 
+def test_resuming_restores_damaged_runs_and_leaves_sound_ones_alone(spark, destination):
+    # The sound runs of one state are marked, to show that they are not made again.
+    marked = F.expr("IF(state = 'National', -1, a_avg)")
+    whole = sweep(spark, destination).withColumn("a_avg", marked)
+    lost = "state = 'x' AND parameters = '0.4-0.5-1.5' OR state = 'y' AND run_date = '2024-07-04'"
+    stump = frame(spark, "archived_runs", [("y", july(4), 45.0, None, None)])
+    damaged = whole.where(f"NOT ({lost})").union(whole.where("state = 'z'")).union(stump).union(runs_of(spark, "gone"))
+
+    resumed = resume_sweep(damaged, *model_inputs(spark), destination, grid=GRID)
+    assert_same_rows(resumed, whole.union(runs_of(spark, "gone")))
+    assert rows_of(spark.read.parquet(f"{destination}/still_unfinished").select("state")) == [("gone",)] * len(GRID)
+
+
 def test_any_state_name_survives_as_a_file_name(spark, tmp_path):
     plain = ["National", "national", "l'anse cd-1", "st. oak"]
     odd = ["", " ", "%", "%41", "a+b", "../up", "_x", ".x", "a:b", "*", "élan 調", "x.txt"]
