@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 import math
-import sys
 import tempfile
 import time
 from collections.abc import Callable, Iterator, Mapping
@@ -13,7 +12,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,11 +82,6 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(key, previous[key])
 
 
-def send_code_with_tasks() -> None:
-    """Let the few steps that run NumPy or Arrow code in tasks work on executors that lack this package."""
-    cloudpickle.register_pickle_by_value(sys.modules[__package__])
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side. All of them finish before the first failure is raised."""
     with ThreadPoolExecutor(max_workers=8) as pool:

@@ -19,8 +19,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollweave.execution import checkpoint, send_code_with_tasks
+from pollweave.execution import checkpoint
 from pollweave.operators.joins import lookup_join
+from pollweave.shipping import send_code_with_tasks
 from pollweave.sources.files import scratch_folder
 from pollweave.sources.tables import write_table
 
@@ -79,7 +80,7 @@ def _solve_directly(links: DataFrame, members: pa.Table, ridge: float) -> Effect
         .where("size(links) > 1")
         .select("links")
     )
-    send_code_with_tasks()
+    send_code_with_tasks(links.sparkSession)
     equations = (
         cells.mapInArrow(partial(_equations, size=size), "slot int, equation array<double>")
         .groupBy("slot")

@@ -15,8 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollweave.execution import checkpoint, send_code_with_tasks, task_count
+from pollweave.execution import checkpoint, task_count
 from pollweave.operators.joins import lookup_join
+from pollweave.shipping import send_code_with_tasks
 
 NEIGHBOURS = 5
 BOX_SIZE = 512
@@ -118,7 +119,7 @@ def _search(candidates: DataFrame, boxes: _Boxes, count: int) -> DataFrame:
         matches = _matches(visitors, residents, count)
         return matches.assign(profile=visitors["profile"].to_numpy()[matches["searcher"]]).drop(columns="searcher")
 
-    send_code_with_tasks()
+    send_code_with_tasks(candidates.sparkSession)
     box_count = 2**boxes.depth
     tasks = min(task_count(candidates.sparkSession, box_count * BOX_SIZE * _MATCHES_PER_PROFILE), box_count)
     placed = candidates.mapInPandas(place, "geography string, profile array<double>, twin int, box bigint")

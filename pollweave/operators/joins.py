@@ -1,45 +1,86 @@
-"""Joining poll-sized tables, in which one key may hold much of the data, to lookups of unknown size."""
+"""Joining large tables, in which one key may hold much of the data, to lookups of unknown size."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pollweave.execution import checkpoint
+from pollweave.execution import MAX_BROADCAST_BYTES, checkpoint
 
-# Lookups are a few short columns wide, so this many rows make some tens of megabytes.
-MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_SALT = 100_000
 _HOT_KEYS = 1000
 _SAMPLED_SHARE = 0.01
+_HASH_TABLE_BYTES_PER_ROW = 24
+
+
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has, in any case."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """An inner, left, semi or anti join to a narrow table, which never sends all rows of a hot key to one task.
+    """An inner, left, semi or anti join to a smaller table, which never sends all rows of a hot key to one task.
 
-    The lookup is counted, and broadcast if it is small. Otherwise the commonest keys are salted. Adaptive execution
-    alone would not do: it goes by compressed size, and a flood of equal rows compresses to almost nothing.
+    The lookup is measured in bytes, and broadcast if it is small. Otherwise the commonest keys are salted. Adaptive
+    execution alone would not do: it goes by compressed size, and a flood of equal rows compresses to almost nothing.
     """
     keys = list(keys)
-    lookup = checkpoint(lookup)
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    if not _is_computed(lookup):
+        lookup = checkpoint(lookup)
+    if size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), keys, how)
 
-    hot = F.broadcast(checkpoint(_hot_keys(rows, keys)))
+    salt, salts = unused_name("salt", rows, lookup), unused_name("salts", rows, lookup)
+    hot = F.broadcast(checkpoint(_hot_keys(rows, keys, salts)))
+    ways = F.coalesce(salts, F.lit(1))
     # The salt is the number of the input partition, which tells equal rows apart and is the same when a task is
     # repeated. Rows with a null key match nothing, so they can be spread freely.
-    unmatchable = " OR ".join(f"{key} IS NULL" for key in keys)
-    salt = f"IF({unmatchable}, spark_partition_id(), spark_partition_id() % coalesce(_salts, 1))"
-    every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1))"
-    salted = rows.join(hot, keys, "left").selectExpr(*rows.columns, f"{salt} AS _salt")
-    repeated = lookup.join(hot, keys, "left").selectExpr(*lookup.columns, f"{every_salt} AS _salt")
-    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The commonest keys of a sample, each with the number of ``_salts`` it needs. They affect speed, not results."""
-    seen = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0).groupBy(*keys).count()
-    needs = seen.selectExpr(*keys, f"int(ceil(count / {_SAMPLED_SHARE * ROWS_PER_SALT})) AS _salts")
-    return needs.where("_salts > 1").orderBy(F.desc("_salts")).limit(_HOT_KEYS)
+    unmatchable = reduce(or_, (F.col(key).isNull() for key in keys))
+    own_salt = F.when(unmatchable, F.spark_partition_id()).otherwise(F.spark_partition_id() % ways)
+    salted = rows.join(hot, keys, "left").withColumn(salt, own_salt).drop(salts)
+    repeated = lookup.join(hot, keys, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1))).drop(salts)
+    return salted.join(repeated.hint("merge"), [*keys, salt], how).drop(salt)
+
+
+def size_in_bytes(rows: DataFrame) -> int:
+    """The memory that the rows take in a broadcast hash table, text and arrays included."""
+    row_bytes = _bytes(F.struct("*"), rows.schema) + _HASH_TABLE_BYTES_PER_ROW
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def _bytes(value: Column, kind: T.DataType) -> Column:
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, T.StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind.fields), slot)
+    if isinstance(kind, T.MapType):
+        keys, values = T.ArrayType(kind.keyType), T.ArrayType(kind.valueType)
+        return _bytes(F.map_keys(value), keys) + _bytes(F.map_values(value), values)
+    if isinstance(kind, T.ArrayType):
+        return F.coalesce(F.aggregate(value, slot, lambda total, item: total + _bytes(item, kind.elementType)), slot)
+    return slot
+
+
+def _is_computed(rows: DataFrame) -> bool:
+    """Whether the table only selects from a checkpoint or from literal rows, so that reading it again is cheap."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter") and plan.deterministic():
+        plan = plan.child()
+    return plan.nodeName() == "LocalRelation" or (plan.nodeName() == "LogicalRDD" and plan.rdd().isCheckpointed())
+
+
+def _hot_keys(rows: DataFrame, keys: list[str], salts: str) -> DataFrame:
+    """The commonest keys of a sample, each with the number of salts it needs. They affect speed, not results."""
+    seen = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0).groupBy(*keys)
+    needs = seen.agg(F.ceil(F.count("*") / (_SAMPLED_SHARE * ROWS_PER_SALT)).cast("int").alias(salts))
+    return needs.where(F.col(salts) > 1).orderBy(F.desc(salts)).limit(_HOT_KEYS)

@@ -58,11 +58,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a small new file, which appears complete or not at all."""
         draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._file_system.rename(draft, self._path(name)):

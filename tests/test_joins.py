@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, assert_same_table, defined
 
 @pytest.fixture(autouse=True)
 def every_lookup_is_large(monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
 
 
