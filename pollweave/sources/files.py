@@ -2,25 +2,39 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from pollweave.execution import shared_folder
 
 # Stands for the empty name. Escaping never yields a lone percent sign.
 EMPTY_NAME = "%"
+# What no file name can hold or Hadoop's paths reject, the escape sign itself, and beginnings that Spark does not list.
+_UNLISTABLE = re.compile(r"[\x00-\x1f\x7f/:%]|^[._]")
+
+
+def file_name(name: str) -> str:
+    """``name`` as the name of a file that Spark finds by listing its folder, with as little escaped as possible."""
+    return _UNLISTABLE.sub(lambda found: f"%{ord(found[0]):02X}", name) or EMPTY_NAME
 
 
 def safe_name(name: str) -> str:
-    """``name`` as one file name that Spark will list, escaping unsafe characters and a leading ``.`` or ``_``."""
+    """``name`` in plain ASCII, fit also for paths that Spark takes for patterns or reads in any locale."""
     escaped = quote(name, safe=" '")
     if escaped.startswith((".", "_")):
         return f"%{ord(escaped[0]):02X}{escaped[1:]}"
     return escaped or EMPTY_NAME
 
 
+def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path behind a full URI, for Python code in tasks."""
+    return fs.FileSystem.from_uri(quote(uri, safe="/:@").replace("s3a://", "s3://"))
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
 
@@ -38,9 +52,13 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._root)
 
-    def exists(self, name: str) -> bool:
+    def exists(self, name: str = ".") -> bool:
         return self._file_system.exists(self._path(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or below a subfolder."""
+        return self._file_system.getContentSummary(self._path(name)).getLength()
+
     def has_match(self, pattern: str) -> bool:
         return bool(self._file_system.globStatus(self._path(pattern)))
 

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from pollweave.functions.names import parse_parameters
 from pollweave.functions.numbers import finite
 from pollweave.shipping import send_code_with_tasks
 from pollweave.sources import schemas
-from pollweave.sources.files import EMPTY_NAME, Folder, safe_name
+from pollweave.sources.files import EMPTY_NAME, Folder, file_name, safe_name, task_file_system
 
 SUFFIX = ".txt"
 _FILE_SCHEMA = {name: data_type for name, data_type in schemas.RUNS.items() if name != "state"}
@@ -48,20 +46,24 @@ def write_run_folder(runs: DataFrame, path: str, header: Sequence[str] = HEADER)
 
     send_code_with_tasks(spark)
     in_order = lines.repartition("state").sortWithinPartitions("state", "parameters", "run_date")
-    write_files = partial(_write_files, folder_uri=folder.uri(), header=",".join(header))
+    # A JVM in a locale other than UTF-8 would silently overlook files with other than ASCII names.
+    name = file_name if spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8" else safe_name
+    write_files = partial(_write_files, folder_uri=folder.uri(), header=",".join(header), name=name)
     in_order.select("state", "line").mapInArrow(write_files, "state string").write.format("noop").mode("append").save()
 
 
-def _write_files(batches: Iterator[pa.RecordBatch], folder_uri: str, header: str) -> Iterator[pa.RecordBatch]:
+def _write_files(
+    batches: Iterator[pa.RecordBatch], folder_uri: str, header: str, name: Callable[[str], str]
+) -> Iterator[pa.RecordBatch]:
     """A file gets its name only once it is complete, so a lost or repeated task leaves no partial one."""
-    file_system, folder = fs.FileSystem.from_uri(quote(folder_uri, safe="/:@").replace("s3a://", "s3://"))
+    file_system, folder = task_file_system(folder_uri)
     for state, pieces in groupby(_text_by_state(batches), key=lambda piece: piece[0]):
         draft = f"{folder}/.{uuid.uuid4().hex}.draft"
         with file_system.open_output_stream(draft) as file:
             file.write(f"{header}\n".encode())
             for _, text in pieces:
                 file.write(text.encode())
-        file_system.move(draft, f"{folder}/{safe_name(state)}{SUFFIX}")
+        file_system.move(draft, f"{folder}/{name(state)}{SUFFIX}")
         yield pa.record_batch({"state": [state]})
 
 
@@ -94,10 +96,10 @@ def read_run_folder(spark: SparkSession, path: str, header: Sequence[str] = HEAD
     return runs.withColumns({name: finite(F.col(name)) for name in ("a_avg", "b_avg")} | parse_parameters("parameters"))
 
 
-def _state_of(file_name: Column) -> Column:
+def _state_of(listed: Column) -> Column:
     def unescape(text: Column) -> Column:
         return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
     # Spark reports the name as part of a URI, so it is escaped once more than it is on disk.
-    stem = unescape(F.left(file_name, F.length(file_name) - len(SUFFIX)))
+    stem = unescape(F.left(listed, F.length(listed) - len(SUFFIX)))
     return F.when(stem == EMPTY_NAME, "").otherwise(unescape(stem))
