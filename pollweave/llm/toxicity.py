@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,9 +24,11 @@ from pollweave.operators.joins import lookup_join
 THRESHOLD = 0.3
 STEM_LENGTHS = range(4, 9)
 _SCORES = pa.struct({"score": pa.float64(), "n_clauses": pa.int32(), "worst_clause": pa.string()})
-_MIN_PRECISION = 0.9
-# A built-in weight counts as much as this many labelled documents.
-_PRIOR_DOCUMENTS = 2
+_MIN_PRECISION = 0.75
+# A weight that is assumed beforehand counts as much as this many labelled documents.
+_PRIOR_DOCUMENTS = 1.5
+_SIGNATURES = 3
+_MIN_FORMS = 5
 
 
 def with_toxicity(documents: DataFrame, grammar: Grammar | None = None, threshold: float = THRESHOLD) -> DataFrame:
@@ -54,33 +59,27 @@ def _score(grammar: Grammar, texts: pa.Array) -> pa.StructArray:
 
 
 class _Evidence(NamedTuple):
-    """The toxic examples that hold a term, as a set of bits, and the number of clean ones."""
+    """The toxic and the clean examples that hold a term, as sets of bits, and how many toxic ones are no near copies."""
 
     toxic: int
     clean: int
+    independent: int
 
 
 def fit_grammar(
-    documents: DataFrame, labels: DataFrame, examples_per_class: int = 8000, candidate_terms: int = 3000
+    documents: DataFrame, labels: DataFrame, examples_per_class: int = 8000, candidate_terms: int = 4000
 ) -> Grammar:
     """Reweigh the built-in insults and learn further words and stems from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     The fit uses at most ``examples_per_class`` toxic and as many clean documents, picked by a hash of their ids, and
     chooses among the ``candidate_terms`` most telling terms. Copies of a text are one example; of contradictory labels
-    1 wins; other labels are ignored. Without toxic examples only the weights change.
+    1 wins; other labels are ignored. Without examples of both classes only the weights change.
     """
     grammar = Grammar()
     examples = _examples(documents, labels, examples_per_class)
     toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     evidence = _gather_evidence(examples, grammar, candidate_terms)
-
-    def weight(term: str) -> float:
-        hits, misses = (evidence[term].toxic.bit_count(), evidence[term].clean) if term in evidence else (0, 0)
-        return (hits + _PRIOR_DOCUMENTS * grammar.insults.get(term, 0.5)) / (hits + misses + _PRIOR_DOCUMENTS)
-
-    trusted = [term for term in grammar.insults if term in evidence and weight(term) > 0.5]
-    terms = [*grammar.insults, *_cover(evidence, trusted, toxic, clean)]
-    return replace(grammar, insults={term: weight(term) for term in terms})
+    return replace(grammar, insults=_lexicon(grammar.insults, evidence, toxic, clean))
 
 
 def _examples(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
@@ -91,59 +90,101 @@ def _examples(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFr
     chosen = one_per_id(lookup_join(texts, toxic.union(clean), ["doc_id"], "inner"))
     # Examples multiply into thousands of terms each, so they are spread over all cores whatever their size.
     spread = chosen.repartition(task_count(documents.sparkSession, 4000 * per_class), "text")
-    return checkpoint(spread.groupBy("text").agg(F.max("toxic").alias("toxic")))
-
-
-def _terms(text: Column) -> Column:
-    """The distinct words of a text, and the stems that they extend."""
+    word_pairs = F.regexp_extract_all("text", F.lit(r"(?<!\S)(?=(\S++\s++\S++))\S++"))
 
-    def with_stems(words: Column) -> Column:
-        listed = F.concat(F.lit(" "), F.array_join(words, " "))
-        stems = (F.regexp_extract_all(listed, F.lit(rf" (\S{{{length}}})\S")) for length in STEM_LENGTHS)
-        return F.concat(words, F.transform(F.array_distinct(F.concat(*stems)), lambda stem: F.concat(stem, F.lit("+"))))
+    def min_hash(seed: int) -> Column:
+        return F.coalesce(F.array_min(F.transform(word_pairs, lambda pair: F.hash(pair, F.lit(seed)))), F.hash("text"))
 
-    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0))
-    return F.transform(F.array(words), with_stems)[0]
+    # Near copies mostly agree in their least hash of a word pair.
+    example = F.struct(F.xxhash64("text").alias("id"), "toxic", F.array(*map(min_hash, range(_SIGNATURES))).alias("kin"))
+    return checkpoint(spread.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("example", example))
 
 
 def _gather_evidence(examples: DataFrame, grammar: Grammar, candidate_terms: int) -> dict[str, _Evidence]:
-    """The built-in insults that occur, and the commonest terms that are nearly confined to toxic examples."""
-    occurrences = examples.withColumn("example", F.xxhash64("text")).select(
-        "example", "toxic", F.explode(_terms(F.col("text"))).alias("term")
-    )
-    counts = occurrences.groupBy("term").agg(F.count_if("toxic").alias("hits"), F.expr("count_if(NOT toxic) AS clean"))
+    """The built-in insults that occur, the commonest mostly toxic words and stems, and the words under those stems."""
+    distinct_words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
+    occurrences = examples.select("example", "toxic", F.explode(distinct_words).alias("word"))
+    vocabulary = occurrences.groupBy("word").agg(F.count_if("toxic").alias("hits"), F.count("*").alias("holders"))
+    vocabulary = checkpoint(vocabulary.where(~F.col("word").isin(*by_word(FUNCTION_WORDS), *grammar.harms)))
+
+    stems = (F.expr(f"IF(length(word) > {length}, left(word, {length}) || '+', NULL)") for length in STEM_LENGTHS)
+    terms = vocabulary.withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
+    counts = terms.groupBy("term").agg(F.sum("hits").alias("hits"), F.sum("holders").alias("holders"))
     built_in = F.col("term").isin(*grammar.insults)
-    telling = (F.col("hits") >= 3) & (F.col("hits") >= _MIN_PRECISION * (F.col("hits") + F.col("clean")))
-    free = ~F.col("term").isin(*by_word(FUNCTION_WORDS), *grammar.harms)
-    ranked = counts.where(built_in | (telling & free)).orderBy(built_in.desc(), F.desc("hits"), "term")
-    held = lookup_join(occurrences.where("toxic"), ranked.limit(candidate_terms), ["term"], "inner")
-    listed = held.groupBy("term", "clean").agg(F.collect_list("example").alias("examples")).toArrow()
-
-    bits: dict[int, int] = {}
+    telling = counts.where(built_in | F.expr(f"hits >= 3 AND hits >= {_MIN_PRECISION} * holders"))
+    candidates = telling.orderBy(built_in.desc(), F.desc("hits"), "term").limit(candidate_terms)
+    wanted = lookup_join(terms, candidates.select("term"), ["term"], "left_semi").select("word", "term")
+    held = lookup_join(occurrences, wanted, ["word"], "inner").groupBy("example")
+    listed = held.agg(F.array_union(F.collect_set("word"), F.collect_set("term")).alias("terms")).toArrow()
+
+    holders = defaultdict(lambda: {True: 0, False: 0})
+    kin = defaultdict(list)
+    for number, (example, own_terms) in enumerate(zip(listed["example"].to_pylist(), listed["terms"])):
+        for term in own_terms.as_py():
+            holders[term][example["toxic"]] |= 1 << number
+            kin[term] += [example["kin"]] * example["toxic"]
     return {
-        term.as_py(): _Evidence(sum(1 << bits.setdefault(one, len(bits)) for one in holders.as_py()), clean.as_py())
-        for term, clean, holders in zip(*listed.columns)
+        term: _Evidence(own[True], own[False], min((len(set(hashes)) for hashes in zip(*kin[term])), default=0))
+        for term, own in holders.items()
     }
 
 
-def _cover(evidence: dict[str, _Evidence], trusted: list[str], toxic: int, clean: int) -> list[str]:
-    """Greedily choose terms that explain the toxic examples which earlier terms do not.
+def _lexicon(built_in: Mapping[str, float], evidence: dict[str, _Evidence], toxic: int, clean: int) -> dict[str, float]:
+    """Each term's weight is the chance that a text is toxic if that term is its only one."""
 
-    Words that merely accompany an insult explain nothing new and stay out. The search ends when the best term would
-    have turned up by chance among the terms of so many examples.
-    """
-    explained, chosen = 0, []
-    for term in trusted:
-        explained |= evidence[term].toxic
+    def precision(term: str, among: int, prior: float) -> float:
+        hits, misses = (evidence[term].toxic & among).bit_count(), (evidence[term].clean & among).bit_count()
+        return (hits + _PRIOR_DOCUMENTS * prior) / (hits + misses + _PRIOR_DOCUMENTS)
+
+    overall = {term: precision(term, -1, built_in.get(term, 0.5)) for term in evidence}
+    terms = [term for term in built_in if term in evidence]
+    if toxic and clean:
+        # About so many terms are tried, and one is believed only if chance would not explain the best of them.
+        needed = math.log(30 * (toxic + clean))
+        terms += sorted(_telling_words(evidence, toxic / (toxic + clean), needed) - built_in.keys())
+        terms += _cover(evidence, [term for term in terms if overall[term] > 0.5], toxic, clean, needed)
+
+    once = twice = 0
+    for holders in (evidence[term].toxic | evidence[term].clean for term in terms):
+        once, twice = once | holders, twice | once & holders
+    return {**built_in, **{term: precision(term, ~twice, overall[term]) for term in terms}}
+
+
+def _surprise(hits: int, misses: int, toxic_share: float) -> float:
+    """The log-likelihood ratio against a term being no commoner in toxic examples than in clean ones."""
+    if hits <= toxic_share * (hits + misses):
+        return 0.0
+    share = hits / (hits + misses)
+    return hits * math.log(share / toxic_share) + (misses and misses * math.log((1 - share) / (1 - toxic_share)))
+
+
+def _telling_words(evidence: dict[str, _Evidence], toxic_share: float, needed: float) -> set[str]:
+    """Mostly toxic words that are surprising on their own, or together with several other forms of their stem."""
+    families = defaultdict(list)
+    for word in (term for term in evidence if not term.endswith("+")):
+        for term in (word, *(f"{word[:length]}+" for length in STEM_LENGTHS if length < len(word))):
+            families[term].append(word)
+
+    found = set()
+    for term in families.keys() & evidence.keys():
+        counts = {word: (evidence[word].independent, evidence[word].clean.bit_count()) for word in families[term]}
+        forms = {word for word, (hits, misses) in counts.items() if hits >= _MIN_PRECISION * (hits + misses)}
+        backed = evidence[term].independent >= 3 and (term in forms or len(forms) >= _MIN_FORMS)
+        if backed and _surprise(*map(sum, zip(*counts.values())), toxic_share) >= needed:
+            found |= forms
+    return found
+
+
+def _cover(evidence: dict[str, _Evidence], trusted: list[str], toxic: int, clean: int, needed: float) -> list[str]:
+    """Greedily choose stems and rarer words that explain the toxic examples which the trusted terms do not."""
+    explained, chosen = reduce(or_, (evidence[term].toxic for term in trusted), 0), []
 
     def merit(term: str) -> tuple:
-        holders, misses = evidence[term]
-        return (holders & ~explained).bit_count() - 2 * misses, holders.bit_count(), len(term), term
+        holders, misses, independent = evidence[term]
+        new, left = min((holders & ~explained).bit_count(), independent), toxic - explained.bit_count()
+        return _surprise(new, misses.bit_count(), left / (left + clean)), holders.bit_count(), len(term), term
 
-    while evidence and (left := toxic - explained.bit_count()):
-        best = max(evidence, key=merit)
-        if merit(best)[0] * math.log((left + clean) / left) < math.log(100 * (toxic + clean)):
-            break
+    while evidence and merit(best := max(evidence, key=merit))[0] >= needed:
         chosen.append(best)
         explained |= evidence[best].toxic
     return chosen
