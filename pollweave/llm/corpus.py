@@ -35,7 +35,7 @@ def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
         return rows
     rivals = lookup_join(rows, repeated, [key], "left_semi")
     winners = rivals.groupBy(key).agg(F.max(F.struct("*")).alias("winner")).select("winner.*")
-    return lookup_join(rows, repeated, [key], "left_anti").select(*columns_of(rows)).union(winners)
+    return lookup_join(rows, repeated, [key], "left_anti").unionByName(winners).select(*columns_of(rows))
 
 
 def identified_texts(documents: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -93,7 +93,8 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity)
     worded = lookup_join(candidates, map_texts(items, _item_words, "item_id long, words binary"), ["item_id"], "inner")
     tasks = worded.groupBy("row_key").agg(F.collect_list(F.struct("item_id", "words", "diagonals")).alias("items"))
     schema = ", ".join(f"{name} {kind}" for name, kind in _KEYED_LEAK.items())
-    return map_texts(lookup_join(texts, tasks, ["row_key"], "inner"), partial(_align_batch, sensitivity), schema)
+    passages = lookup_join(texts, tasks, ["row_key"], "inner")
+    return map_texts(passages, partial(_align_batch, sensitivity), schema).distinct()
 
 
 def _ngrams(size: int, bitmap: np.ndarray | None, batch: pa.RecordBatch) -> pa.RecordBatch:

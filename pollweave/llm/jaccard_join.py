@@ -125,7 +125,8 @@ def _with_cells(crowded: DataFrame, percent: int) -> DataFrame:
     def locate(block: pa.Table, drawn_pivots: pa.Table) -> pa.Table:
         drawn_pivots = drawn_pivots.sort_by("cell")
         sets = voronoi.Sets.from_bytes(drawn_pivots["pivot"].to_pylist() + block["shingles"].to_pylist())
-        inside = voronoi.windowed_regions(sets, range(len(drawn_pivots)), percent)[len(drawn_pivots) :]
+        distances = [sets.distances_to(pivot)[len(drawn_pivots) :] for pivot in range(len(drawn_pivots))]
+        inside = voronoi.windowed_regions(distances, percent)
         return block.append_column("cells", pa.ListArray.from_arrays(offsets_of(inside.sum(1)), inside.nonzero()[1]))
 
     paired = crowded.groupBy("region", "block").cogroup(checkpoint(pivots).groupBy("of_region", "for_block"))

@@ -58,7 +58,8 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = 20_000, excha
     Ties go by ``doc_id`` and ``piece``. Other columns travel along, so leave out the ids and use :func:`assemble`.
     """
     send_code_with_tasks(pieces.sparkSession)
-    moving = checkpoint(pieces.withColumns(dict.fromkeys(PLACEMENT, F.lit(None).cast("long"))))
+    carried = pieces.drop(*PLACEMENT).select("doc_id", "piece", "length", F.struct("*").alias("row"))
+    moving = checkpoint(carried.withColumns(dict.fromkeys(PLACEMENT, F.lit(None).cast("long"))))
     count, unit, sequences_before, settled = moving.count(), F.xxhash64("doc_id", "piece"), math.inf, []
     unfilled = (F.col("gap") > 0) & (F.col("filled") < capacity)
     opens = F.col("offset") == 0
@@ -75,7 +76,7 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = 20_000, excha
         # What stays behind is a proven partition, or full sequences, which cannot be fewer.
         settled.append(packed.where(~unfilled).withColumn("gap", F.lit(0).cast("long")))
         moving, unit, sequences_before = packed.where(unfilled), F.xxhash64("sequence_id"), open_sequences
-    return reduce(DataFrame.unionByName, settled, packed)
+    return reduce(DataFrame.unionByName, settled, packed).select("row.*", *PLACEMENT)
 
 
 def assemble(pieces: DataFrame, placements: DataFrame) -> DataFrame:

@@ -5,16 +5,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 from itertools import chain
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollweave.shipping import send_code_with_tasks
-from pollweave.sources.files import Folder
+from pollweave.sources.files import Folder, task_file_system
 
 Encoder = Callable[[Iterator[pa.RecordBatch]], Iterator[bytes]]
 Decoder = Callable[[pa.NativeFile, str], Iterator[pa.RecordBatch]]
@@ -36,7 +34,7 @@ def write_shards(rows: DataFrame, path: str, suffix: str, encode: Encoder) -> in
         chunks = encode(batches)
         if (first := next(chunks, None)) is None:
             return
-        file_system, root = _locate(uri)
+        file_system, root = task_file_system(uri)
         draft = f"{root}/.{uuid.uuid4().hex}.draft"
         with file_system.open_output_stream(draft, buffer_size=1 << 20) as file:
             written = sum(file.write(chunk) for chunk in chain([first], chunks))
@@ -52,14 +50,10 @@ def read_shards(spark: SparkSession, path: str, pattern: str, decode: Decoder, s
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            file_system, file = _locate(uri)
+            file_system, file = task_file_system(uri)
             with file_system.open_input_stream(file) as stream:
                 yield from decode(stream, file.rpartition("/")[2])
 
     send_code_with_tasks(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
     return files.select("path").mapInArrow(read, schema)
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(uri, safe="/:@").replace("s3a://", "s3://"))

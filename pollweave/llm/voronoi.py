@@ -10,7 +10,7 @@ import numpy as np
 from pollweave.llm.arrays import offsets_of, ranges
 
 PIVOTS = 8
-LEAF_SETS = 32
+LEAF_SETS = 12
 # A split must leave at most this share of a region's pairs to compare, which also bounds the depth of the recursion.
 MAX_PAIRS_LEFT = 0.75
 _MATRIX_CELLS = 4_000_000
@@ -62,21 +62,28 @@ class Sets:
         return common
 
 
-def windowed_regions(sets: Sets, pivots: Sequence[int], percent: int) -> np.ndarray:
-    """Whether each set belongs to each pivot's region: that of its nearest pivot, and those within its window.
+def windowed_regions(distances: Sequence[np.ndarray], percent: int) -> np.ndarray:
+    """From each pivot's distances, the regions of each set: that of its nearest pivot, and those within its window.
 
     Of two sets at distance r or less, take the one that is closer to its nearest pivot. By the triangle inequality the
     other is at most r farther from that pivot than from its own, so a window of width r brings the two together.
     """
-    distances = np.stack([sets.distances_to(pivot) for pivot in pivots], axis=1)
-    return distances <= distances.min(axis=1, keepdims=True) + (1 - percent / 100) + 1e-9
+    table = np.stack(distances, axis=1)
+    return table <= table.min(axis=1, keepdims=True) + (1 - percent / 100) + 1e-9
+
+
+def _spread_pivots(sets: Sets) -> list[np.ndarray]:
+    """The distances to pivots of which each is the set farthest from those before it."""
+    distances = [sets.distances_to(0)]
+    while len(distances) < PIVOTS:
+        distances.append(sets.distances_to(int(np.min(distances, axis=0).argmax())))
+    return distances
 
 
 def similar_pairs(sets: Sets, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Each pair ``first < second`` of sets with a similarity of at least ``percent``, once."""
     if len(sets) > LEAF_SETS:
-        pivots = np.random.default_rng(len(sets)).choice(len(sets), PIVOTS, replace=False)
-        inside = windowed_regions(sets, pivots, percent)
+        inside = windowed_regions(_spread_pivots(sets), percent)
         if np.square(inside.sum(axis=0)).sum() <= MAX_PAIRS_LEFT * len(sets) ** 2:
             return _join_regions(sets, inside, percent)
     common, sizes = sets.intersections(), sets.sizes
