@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import atexit
 import logging
 import math
+import re
+import shutil
 import tempfile
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -24,19 +27,28 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_COLLECTED_ROWS = 100_000
 MAX_RETRIES = 10
 ROWS_PER_TASK = 4_000_000
+# How Spark and the storage clients report lost machines and broken connections.
+_PASSING_TROUBLE = re.compile(
+    r"ExecutorLostFailure|FetchFailed|TaskResultLost|BlockMissingException|TimeoutException|Connection reset"
+    r"|java\.net\.(?:Connect|Socket|NoRouteToHost|UnknownHost)Exception|Service Unavailable|Slow ?Down"
+)
+_LASTING_TROUBLE = (FileNotFoundError, FileExistsError, PermissionError, IsADirectoryError, NotADirectoryError)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    A local session without that setting gets a temporary folder; a cluster without it is an error.
+    A local session without that setting gets a temporary folder, until Python exits; a cluster without it is an error.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="pollweave-"))
+        if folder is None:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="pollweave-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -54,6 +66,14 @@ def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS)
     return found
 
 
+def collect_table(rows: DataFrame, what: str, limit: int) -> pa.Table:
+    """:func:`collect_bounded` as an Arrow table, for the numbers of a model."""
+    found = rows.limit(limit + 1).toArrow()
+    if found.num_rows > limit:
+        raise ValueError(f"expected at most {limit} {what}")
+    return found
+
+
 def broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
     """Broadcast a join side whose known size allows it; a larger one is joined by shuffle."""
     return F.broadcast(rows) if size_in_bytes <= MAX_BROADCAST_BYTES else rows.hint("merge")
@@ -68,20 +88,6 @@ def task_count(spark: SparkSession, output_rows: int) -> int:
     return cores * max(1, math.ceil(output_rows / ROWS_PER_TASK / cores))
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change SQL settings for the enclosed code. Other threads of the session see them too."""
-    previous = {key: spark.conf.get(key) for key in settings}
-    changed = {key: value for key, value in settings.items() if value != previous[key]}
-    try:
-        for key, value in changed.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key in changed:
-            spark.conf.set(key, previous[key])
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side. All of them finish before the first failure is raised."""
     with ThreadPoolExecutor(max_workers=8) as pool:
@@ -90,16 +96,22 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
 
 def with_retries(action: Callable[[], T], retries: int = MAX_RETRIES, pause_seconds: float = 1.0) -> T:
-    """Repeat an idempotent action after a failed Spark job or storage call, at most ``retries`` times.
+    """Repeat an idempotent action after losing machines or connections, at most ``retries`` times.
 
-    Mistakes in a query or its data are raised as other exception types and are not retried.
+    Any other failure, such as a corrupt input or a missing permission, would only recur and is raised at once.
     """
     for retry in range(1, retries + 1):
         try:
             return action()
         except (Py4JJavaError, OSError) as error:
-            if "SPARK_JOB_CANCELLED" in str(error):
+            if not _may_pass(error):
                 raise
             log.warning("retry %d of %d after: %s", retry, retries, error)
             time.sleep(pause_seconds * retry)
     return action()
+
+
+def _may_pass(error: Py4JJavaError | OSError) -> bool:
+    if isinstance(error, OSError):
+        return not isinstance(error, _LASTING_TROUBLE)
+    return bool(_PASSING_TROUBLE.search(str(error)))

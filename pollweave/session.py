@@ -18,6 +18,10 @@ _SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One model run generates more classes than the default 100, so a stream would compile them anew in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise a task sorts all its rows so as to write one state's file at a time, which takes longer than writing.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # Otherwise listing a table takes a task for every state's folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Recording the Python call site of every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

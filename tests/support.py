@@ -133,6 +133,22 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     assert_same_rows(found, expected)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the enclosed code."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def data_files(table: DataFrame) -> set[tuple[Path, int]]:
     """The files behind a stored table, with the times they were written."""
     paths = [Path(unquote(urlparse(uri).path)) for uri in table.inputFiles()]

@@ -7,6 +7,7 @@ from unittest.mock import Mock
 import pytest
 
 from pollweave import execution
+from tests.support import SPARK_FAILURE
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -25,6 +26,8 @@ def test_too_many_rows_are_refused_not_truncated(spark):
     assert len(execution.collect_bounded(spark.range(3), "numbers", limit=3)) == 3
     with pytest.raises(ValueError, match="at most 3 numbers"):
         execution.collect_bounded(spark.range(4), "numbers", limit=3)
+    with pytest.raises(ValueError, match="at most 3 numbers"):
+        execution.collect_table(spark.range(4), "numbers", limit=3)
 
 
 def test_retries_end_at_success_or_at_their_limit():
@@ -42,6 +45,23 @@ def test_a_mistake_is_not_retried():
     assert mistaken.call_count == 1
 
 
+def test_a_corrupt_input_fails_at_once(spark, tmp_path):
+    # The file is corrupt on purpose.
+    (tmp_path / "broken.parquet").write_text("not a Parquet file")
+    read = Mock(side_effect=spark.read.schema("n int").parquet(str(tmp_path)).collect)
+    with pytest.raises(SPARK_FAILURE):
+        execution.with_retries(read, pause_seconds=0)
+    assert read.call_count == 1
+
+
+def test_a_broken_connection_is_retried(spark):
+    def disconnect():
+        spark._jvm.scala.util.Failure(spark._jvm.java.net.SocketException("made up for the test")).get()
+
+    steps = iter([disconnect, lambda: "done"])
+    assert execution.with_retries(lambda: next(steps)(), pause_seconds=0) == "done"
+
+
 def test_one_failure_does_not_hold_up_concurrent_work(spark):
     other = Mock()
     with pytest.raises(KeyError):

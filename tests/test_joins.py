@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
-from pollweave.execution import session_settings
 from pollweave.operators import joins
 from pollweave.queries.catalog import all_queries
-from tests.support import assert_same_rows, assert_same_table, defined
+from tests.support import assert_same_rows, assert_same_table, defined, session_settings
 
 
 @pytest.fixture(autouse=True)
@@ -40,6 +41,21 @@ def test_hot_and_null_keys_are_shared_between_tasks(spark, skewed, lookup):
         assert per_task.agg(F.max("count")).first()[0] < 9000 / 8
 
 
+def test_text_and_arrays_count_towards_a_lookups_size(spark):
+    nested = "array(named_struct('text', repeat('é', 500), 'numbers', sequence(1L, 100L))) AS nested"
+    assert 2 * 1800 < joins.size_in_bytes(spark.range(2).selectExpr("id", nested, "string(NULL) AS absent")) < 2 * 2000
+
+
+def test_a_lookup_is_checkpointed_only_if_it_has_not_been(skewed, lookup, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10**6)
+    stored = joins.checkpoint(lookup)
+    with patch.object(joins, "checkpoint", wraps=joins.checkpoint) as saved:
+        joins.lookup_join(skewed, stored.where("value < 0").select("key"), ["key"])
+        assert saved.call_count == 0
+        joins.lookup_join(skewed, stored.distinct(), ["key"])
+        assert saved.call_count == 1
+
+
 @pytest.mark.parametrize("name", ["validate_polls", "merge_poll_revisions", "poll_residuals", "similar_geographies"])
 def test_queries_give_the_same_rows_without_broadcasting(spark, awkward_dir, name):
     assert_same_table(all_queries()[name](spark, awkward_dir), defined(awkward_dir, name))
