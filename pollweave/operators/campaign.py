@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ class Campaign:
         )
         self._calendars = [row for row in collect_bounded(extents, "scenarios", limit=10_000) if row.first_day]
         self.days = sum(map(_length, self._calendars))
-        self._series_rows = sum(_length(calendar) * calendar.geographies for calendar in self._calendars)
+        self.series_rows = sum(_length(calendar) * calendar.geographies for calendar in self._calendars)
 
     @classmethod
     def from_polls(
@@ -67,6 +69,12 @@ class Campaign:
         """The geographies with at least one head-to-head question, on whatever date."""
         return self.daily.select("geography").distinct()
 
+    def narrowed(self, states: Column, share: float) -> Campaign:
+        """The same campaign with just the nation and the states that meet a condition, about ``share`` of them."""
+        part = copy(self)
+        part.daily, part.series_rows = self.daily.where(states | is_national()), round(self.series_rows * share)
+        return part
+
     def for_each_day(self, rows: DataFrame) -> DataFrame:
         """Repeat ``rows`` for every ``day`` of the calendar."""
         return rows.withColumn("day", F.explode(F.sequence(self.first_day, self.last_day)))
@@ -89,7 +97,7 @@ class Campaign:
 
     def by_geography(self, rows: DataFrame, fan_out: int) -> DataFrame:
         """Deal geographies out to enough tasks for making ``fan_out`` rows of each of their calendar days."""
-        return rows.repartition(task_count(self.spark, self._series_rows * fan_out), "geography")
+        return rows.repartition(task_count(self.spark, self.series_rows * fan_out), "geography")
 
     def filled(self, fan_out: int = 1) -> DataFrame:
         """One row per geography and calendar day, with shares interpolated and counts zero-filled.

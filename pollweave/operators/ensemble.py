@@ -106,9 +106,9 @@ class Ensemble:
             )
         )
 
-    def labelled_runs(self) -> DataFrame:
+    def labelled_runs(self, *keep: str) -> DataFrame:
         """:meth:`runs`, with the ``parameters`` label in place of the run number."""
-        return self.runs().withColumn("parameters", run_label(self.grid)).drop("run")
+        return self.runs(*keep).withColumn("parameters", run_label(self.grid)).drop("run")
 
     def envelope(self) -> DataFrame:
         """The exact daily mean, minimum and maximum of both shares over all runs, without spelling them out.

@@ -2,32 +2,24 @@
 
 from __future__ import annotations
 
-import json
-from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
-from datetime import datetime, timezone
-from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pollweave.execution import collect_bounded
+from pollweave.sources import commits
+from pollweave.sources.commits import Commit
 from pollweave.sources.files import Folder
 from pollweave.sources.tables import overwrite
 
-DEFAULT_BUCKETS = 8
 # The name of the only part of an undivided table.
 _WHOLE = ""
 
 Note = Mapping[str, Any]
 
 
-def _commit_file(version: int) -> str:
-    return f"_commits/{version:012d}.json"
-
-
 class PublishedTable:
     """A table with one writer, updated by writing beside the current copy and then switching to it.
 
@@ -45,24 +37,14 @@ class PublishedTable:
         self.path = path
         self._part = part
         self._rebalance = rebalance
-        self._buckets: int | None = None
         self._folder = Folder(spark, path)
 
-    @classmethod
-    def bucketed(cls, spark: SparkSession, path: str, column: str, buckets: int = DEFAULT_BUCKETS) -> PublishedTable:
-        """A table divided by a hash of ``column``. One that exists keeps the number of buckets it was made with."""
-        table = cls(spark, path)
-        table._buckets = (table.last_commit() or {}).get("buckets", buckets)
-        table._part = F.pmod(F.xxhash64(column), F.lit(table._buckets))
-        return table
-
-    def last_commit(self) -> dict[str, Any] | None:
+    def last_commit(self) -> Commit | None:
         """The table's ``version``, ``committed_at`` time, ``parts`` and writer's ``note``; None before any write."""
-        version = self._version()
-        return json.loads(self._folder.read_text(_commit_file(version))) if version else None
+        return commits.last_commit(self._folder)
 
     def exists(self) -> bool:
-        return self._folder.exists(_commit_file(1))
+        return self.last_commit() is not None
 
     def note(self) -> Note:
         """What the last writer recorded about its rows, such as the input they came from."""
@@ -75,13 +57,6 @@ class PublishedTable:
             raise FileNotFoundError(f"nothing has been published at {self.path}")
         return self._read(commit, parts)
 
-    def parts_of(self, rows: DataFrame) -> set[str]:
-        """The parts in which ``rows`` belong."""
-        if self._part is None:
-            return {_WHOLE}
-        found = collect_bounded(rows.select(self._part.cast("string")).distinct(), "table parts")
-        return {row[0] for row in found}
-
     def replace(self, rows: DataFrame, note: Note | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return it as stored."""
         return self._publish(rows, self.last_commit(), {}, note)
@@ -96,33 +71,18 @@ class PublishedTable:
         untouched = {part: copy for part, copy in commit["parts"].items() if part not in parts}
         return self._publish(change(self._read(commit, parts)), commit, untouched, note or commit["note"])
 
-    def upsert(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        """Swap the stored rows that match ``keys`` for ``rows``; a key without a new row is deleted.
-
-        ``keys`` must cover all of ``rows``, and hold the columns that decide a row's part.
-        """
-        if not self.exists():
-            return self.replace(rows)
-        return self.rewrite(
-            self.parts_of(keys), lambda stored: rows.unionByName(stored.join(keys, keys.columns, "left_anti"))
-        )
-
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], note: Note | None = None) -> DataFrame:
         """Replace the parts that ``rows`` belong in by ``combine`` of their present rows and these together."""
         if not self.exists():
             return self.replace(combine(rows), note)
-        return self.rewrite(self.parts_of(rows), lambda stored: combine(stored.unionByName(rows)), note)
-
-    def _version(self) -> int:
-        """The number of commits, found by bisection, since a stream leaves far too many to list for every batch."""
+        return self.rewrite(self._parts_of(rows), lambda stored: combine(stored.unionByName(rows)), note)
 
-        def unused(version: int) -> bool:
-            return not self._folder.exists(_commit_file(version))
-
-        beyond = next(2**power for power in count() if unused(2**power))
-        return bisect_left(range(1, beyond), True, key=unused)
+    def _parts_of(self, rows: DataFrame) -> set[str]:
+        if self._part is None:
+            return {_WHOLE}
+        return {row[0] for row in collect_bounded(rows.select(self._part.cast("string")).distinct(), "table parts")}
 
-    def _read(self, commit: Mapping[str, Any], parts: Collection[str] | None = None) -> DataFrame:
+    def _read(self, commit: Commit, parts: Collection[str] | None = None) -> DataFrame:
         schema = StructType.fromJson(commit["schema"])
         folders = [
             f"{self.path}/copy-{copy}" + (f"/_part={part}" if part != _WHOLE else "")
@@ -132,21 +92,12 @@ class PublishedTable:
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _publish(
-        self, rows: DataFrame, previous: Mapping[str, Any] | None, kept: Mapping[str, int], note: Note | None
+        self, rows: DataFrame, previous: Commit | None, kept: Mapping[str, int], note: Note | None
     ) -> DataFrame:
-        in_use = set(previous["parts"].values()) if previous else set()
-        copy = next(number for number in count() if number not in in_use)
-        written = self._write(rows, f"copy-{copy}")
-        commit = {
-            "version": previous["version"] + 1 if previous else 1,
-            "committed_at": datetime.now(timezone.utc).isoformat(),
-            "parts": {**kept, **dict.fromkeys(written, copy)},
-            "buckets": self._buckets,
-            "note": dict(note or {}),
-            "schema": rows.schema.jsonValue(),
-        }
-        self._folder.create_text(_commit_file(commit["version"]), json.dumps(commit))
-        return self._read(commit)
+        copy = commits.first_unused(previous["parts"].values() if previous else ())
+        parts = {**kept, **dict.fromkeys(self._write(rows, f"copy-{copy}"), copy)}
+        content = {"parts": parts, "note": dict(note or {}), "schema": rows.schema.jsonValue()}
+        return self._read(commits.commit(self._folder, previous, content))
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         """Write a copy and return the parts it holds."""

@@ -34,22 +34,16 @@ def test_replacing_keeps_two_copies_at_most_and_can_read_its_own_rows(spark, des
     assert Folder(spark, destination).entries() == ["_commits", "copy-0", "copy-1"]
 
 
-def test_an_upsert_rewrites_only_its_parts(spark, destination):
+def test_a_merge_rewrites_only_its_parts(spark, destination):
     table = PublishedTable(spark, destination, F.col("tens"))
     table.replace(numbers(spark, 1, 2, 11, 21))
     untouched = data_files(table.read(["2"]))
-    table.upsert(numbers(spark, 3, 31), keys=numbers(spark, 1, 3, 11, 31))
+    table.merge(numbers(spark, 3, 11, 31), lambda rows: rows.where("value NOT IN (1, 11)"))
     assert_same_rows(table.read(), numbers(spark, 2, 3, 21, 31))
     assert data_files(table.read(["2"])) == untouched
     assert sorted(table.last_commit()["parts"]) == ["0", "2", "3"]
 
 
-def test_a_table_keeps_the_buckets_it_was_made_with(spark, destination):
-    PublishedTable.bucketed(spark, destination, "value", 2).replace(numbers(spark, *range(20)))
-    reopened = PublishedTable.bucketed(spark, destination, "value", 7)
-    assert reopened.upsert(numbers(spark), keys=numbers(spark, 4, 5, 6)).count() == 17
-
-
 def test_an_unpublished_table_cannot_be_read(spark, destination):
     with pytest.raises(FileNotFoundError):
         PublishedTable(spark, destination).read()
