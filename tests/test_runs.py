@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,9 +13,9 @@ from pollweave.plans import model
 from pollweave.plans.restart import plan_restart, resume_sweep
 from pollweave.settings import Grid
 from pollweave.sources.run_folder import read_run_folder, write_run_folder
-from pollweave.sources.state_folders import MAX_STATE_FOLDERS
-from pollweave.stores.runs import RunStore, as_model_runs, read_runs, replace_runs
-from tests.support import SPARK_FAILURE, assert_same_rows, data_files, failing, frame, july, lean, question, rows_of
+from pollweave.stores import runs as stored_runs
+from pollweave.stores.runs import RunStore, read_runs, replace_runs
+from tests.support import SPARK_FAILURE, assert_same_rows, data_files, frame, july, lean, question, rows_of, stopping_at
 
 GRID = Grid((0.4,), (0.5, 0.6), (1.5, 2.5))
 STATES = ["x", "y", "z"]
@@ -25,8 +26,8 @@ def model_inputs(spark, states=STATES):
     return frame(spark, "polls", polls), frame(spark, "state_leans", [lean(state, 1.0) for state in STATES])
 
 
-def sweep(spark, destination, states=STATES):
-    return model.run_sweep(*model_inputs(spark, states), destination, grid=GRID)
+def sweep(spark, destination, states=STATES, **options):
+    return model.run_sweep(*model_inputs(spark, states), destination, grid=GRID, **options)
 
 
 def runs_of(spark, *states):
@@ -41,7 +42,7 @@ def test_a_sweep_discards_geographies_that_are_no_longer_polled(spark, destinati
 def test_each_geography_of_a_sweep_has_its_own_folder_and_file(spark, destination):
     sweep(spark, destination)
     for state in ["National", *STATES]:
-        (path,) = Path(destination, "runs", f"states={state}").glob("*.parquet")
+        (path,) = Path(destination, "runs").rglob(f"states={state}/*.parquet")
         stored = pq.ParquetFile(path).read()
         assert rows_of(stored.select(["state", "run_date"])) == [(state, july(day)) for day in sorted([2, 3, 4] * 4)]
         assert_same_rows(read_runs(spark, f"{destination}/runs", state), stored)
@@ -61,15 +62,31 @@ def test_a_sweep_survives_a_failed_write(spark, destination, monkeypatch):
     assert len(attempts) == 2
 
 
-def test_a_stopped_sweep_is_not_mistaken_for_a_finished_one(spark, destination):
-    runs = as_model_runs(runs_of(spark, "x"))
-    with pytest.raises(SPARK_FAILURE):
-        replace_runs(failing(runs), runs.select("geography"), f"{destination}/runs")
+def test_a_stopped_sweep_is_not_mistaken_for_a_finished_one_nor_continued_from_other_polls(spark, destination):
+    with stopping_at(stored_runs.commits, "commit"):
+        sweep(spark, destination, ["x"])
     with pytest.raises(FileNotFoundError):
         read_runs(spark, f"{destination}/runs")
     assert sweep(spark, destination).count() == 4 * 3 * len(GRID)
 
 
+def test_the_old_sweep_outlasts_a_stop_and_the_restart_skips_finished_slices(spark, destination, tmp_path):
+    old = rows_of(sweep(spark, destination, ["x"]))
+    with stopping_at(stored_runs, "write_by_state", after=2):
+        sweep(spark, destination, rows_per_slice=16)
+    assert_same_rows(read_runs(spark, f"{destination}/runs"), old)
+    with patch.object(stored_runs, "write_by_state", wraps=stored_runs.write_by_state) as write:
+        restarted = sweep(spark, destination, rows_per_slice=16)
+    assert write.call_count == 1
+    assert_same_rows(restarted, sweep(spark, str(tmp_path / "at once")))
+
+
+def test_a_forecast_leaves_a_stored_sweep_alone(spark, destination):
+    before = data_files(sweep(spark, destination))
+    assert model.run_forecast(*model_inputs(spark), destination).count() == 4 * 3
+    assert data_files(read_runs(spark, f"{destination}/runs")) == before
+
+
 def test_an_append_is_stored_once_however_it_is_retried(spark, destination):
     store = RunStore(spark, destination)
     store.append("old", runs_of(spark, "x", "x"))
@@ -85,15 +102,14 @@ def test_an_append_is_stored_once_however_it_is_retried(spark, destination):
     assert existing <= data_files(store.read())
 
 
-def test_one_state_is_found_whether_it_has_its_own_folder_or_shares_one(spark, destination):
-    store = RunStore(spark, destination)
-    store.append("few", runs_of(spark, "7"))
-    store.append("oddly named", runs_of(spark, "", "調" * 300))
-    store.append("many", runs_of(spark, "", *map(str, range(500))))
-    assert Path(destination, "addition=few", "states=7").is_dir()
-    assert len(list(Path(destination, "addition=many").glob("states=*"))) < MAX_STATE_FOLDERS
-    for state in ("7", ""):
-        assert_same_rows(store.read(state), runs_of(spark, state, state))
+@pytest.mark.parametrize("count", [3, 500])
+def test_every_state_has_its_own_folder_and_an_odd_name_affects_no_other(spark, destination, count):
+    store, plain, odd = RunStore(spark, destination), list(map(str, range(count))), ["", "québec", "quèbec", "調" * 300]
+    store.append("all", runs_of(spark, *plain, *odd))
+    folders = {folder.name.removeprefix("states=") for folder in Path(destination, "addition=all").glob("states=*")}
+    assert len(folders) == count + len(odd) and folders > set(plain)
+    for state in ("2", *odd[: 4 if count == 3 else 0]):
+        assert_same_rows(store.read(state), runs_of(spark, state))
 
 
 def test_the_restart_list_holds_every_incomplete_run(spark, destination):
@@ -119,9 +135,31 @@ def test_resuming_restores_damaged_runs_and_leaves_sound_ones_alone(spark, desti
     assert rows_of(spark.read.parquet(f"{destination}/still_unfinished").select("state")) == [("gone",)] * len(GRID)
 
 
+def test_resuming_from_a_shorter_calendar_loses_no_stored_day(spark, destination):
+    days = {"National": [1, 2, 3, 4, 5], "x": [1, 1, 2, 5, 5], "y": [2]}
+    archive = [(state, july(day), 1.0, 2.0, "0.4-0.5-1.5") for state, stored in days.items() for day in stored]
+    stump = ("y", july(3), 1.0, None, None)
+    inputs = frame(spark, "archived_runs", [*archive, stump]), *model_inputs(spark)
+    resumed = resume_sweep(*inputs, destination, grid=Grid((0.4,), (0.5,), (1.5,))).where("state <> 'National'")
+
+    origin = "CASE WHEN a_avg = 1 THEN 'kept' WHEN a_avg > 1 THEN 'made' END"
+    expected = [("x", 1, "kept"), ("x", 5, "kept"), ("y", 1, None)]
+    expected += [(state, day, "made") for state in "xy" for day in (2, 3, 4)]
+    assert_same_rows(resumed.selectExpr("state", "day(run_date)", origin), expected)
+    assert rows_of(spark.read.parquet(f"{destination}/still_unfinished").select("state", "status")) == [("y", "short")]
+    assert_same_rows(spark.read.parquet(f"{destination}/unplaced_rows"), [stump])
+
+
+def test_resuming_makes_the_parameter_sets_that_a_sweep_never_reached(spark, destination):
+    whole = sweep(spark, destination)
+    resumed = resume_sweep(whole.where("parameters = '0.4-0.5-1.5'"), *model_inputs(spark), destination, grid=GRID)
+    assert_same_rows(resumed, whole)
+    assert spark.read.parquet(f"{destination}/still_unfinished").count() == 0
+
+
 def test_any_state_name_survives_as_a_file_name(spark, tmp_path):
-    plain = ["National", "national", "l'anse cd-1", "st. oak"]
-    odd = ["", " ", "%", "%41", "a+b", "../up", "_x", ".x", "a:b", "*", "élan 調", "x.txt"]
+    plain = ["National", "national", "l'anse cd-1", "st. oak", "québec", "washington, d.c.", "maine (cd-1)", "я" * 53]
+    odd = ["", " ", "%", "%41", "a+b", "../up", "_x", ".x", "a:b", "*", "élan 調", "x.txt", "a\\b", "[a]?#"]
     path = tmp_path / "two words"
     runs = runs_of(spark, *plain, *odd, *plain)
     write_run_folder(runs, str(path))
