@@ -1,58 +1,60 @@
 """Keeping stored polls and their daily averages current as revisions come in.
 
 Both jobs record a batch in a ledger first and then apply what the ledger says. Repeating a batch, also after a stop
-in between, therefore ends in the same table.
+in between, therefore ends in the same table. Only the first call reads ``polls``; later ones cost as the batch does.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from pollweave.execution import checkpoint, concurrently
-from pollweave.operators.joins import lookup_join
 from pollweave.operators.polls import FORECAST_INPUT, prepare_polls
 from pollweave.operators.questions import head_to_head
-from pollweave.operators.revisions import overlay
+from pollweave.operators.revisions import ANSWER, overlay
 from pollweave.settings import DEFAULT_RACE, Race
-from pollweave.sources.published import DEFAULT_BUCKETS, PublishedTable
+from pollweave.sources.layered import Change, LayeredTables
+from pollweave.sources.schemas import require_columns
 from pollweave.stores.averages import DailyAverageStore
 from pollweave.stores.revisions import RevisionLedger
 
 
-def _settle(revisions: DataFrame, path: str, buckets: int) -> DataFrame:
+def _settle(revisions: DataFrame, path: str) -> DataFrame:
     """Record a batch, and return the revisions that now stand for the questions it names."""
-    ledger = RevisionLedger(revisions.sparkSession, path, buckets)
+    ledger = RevisionLedger(revisions.sparkSession, path)
     ledger.record(revisions)
     return checkpoint(ledger.concerning(revisions))
 
 
-def merge_revisions(
-    polls: DataFrame, revisions: DataFrame, destination: str, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
-    """Insert, update and delete answers in the stored table ``polls``, which the first call loads.
+def _stored_polls(polls: DataFrame, path: str) -> LayeredTables:
+    stored = LayeredTables(polls.sparkSession, path, polls=ANSWER)
+    if not stored.exists():
+        stored.replace(polls=polls)
+    return stored
 
-    The table lies in ``buckets`` parts by question, and only those that the batch touches are rewritten.
-    """
-    spark = polls.sparkSession
-    table = PublishedTable.bucketed(spark, f"{destination}/polls", "question_id", buckets)
-
-    def load() -> None:
-        if not table.exists():
-            table.replace(polls)
 
-    standing, _ = concurrently(spark, lambda: _settle(revisions, f"{destination}/polls_ledger", buckets), load)
-    return table.rewrite(table.parts_of(standing), lambda stored: overlay(stored, standing))
+def merge_revisions(polls: DataFrame, revisions: DataFrame, destination: str) -> DataFrame:
+    """Insert, update and delete answers in the stored table ``polls``, which the first call loads."""
+    standing, stored = concurrently(
+        polls.sparkSession,
+        partial(_settle, revisions, f"{destination}/polls_ledger"),
+        partial(_stored_polls, polls, f"{destination}/polls"),
+    )
+    stored.update(polls=Change(standing, standing.where("NOT withdrawn").select(*polls.columns)))
+    return stored.read()
 
 
 def refresh_daily_average(
-    polls: DataFrame, revisions: DataFrame, destination: str, race: Race = DEFAULT_RACE, buckets: int = DEFAULT_BUCKETS
+    polls: DataFrame, revisions: DataFrame, destination: str, race: Race = DEFAULT_RACE
 ) -> DataFrame:
     """Bring ``daily_average`` up to date with a batch of revisions, judging only the questions they name again.
 
-    ``polls`` is the unrevised table, the same in every call. The first call stores its averages.
+    The first call stores the averages of the unrevised ``polls``, and the columns that questions are judged by.
     """
-    spark = polls.sparkSession
-    averages = DailyAverageStore(spark, f"{destination}/daily_average", race)
+    require_columns(polls, FORECAST_INPUT, "polls")
+    averages = DailyAverageStore(polls.sparkSession, f"{destination}/daily_average", race)
 
     def answers_of(rows: DataFrame) -> DataFrame:
         return head_to_head(prepare_polls(rows, race.cutoff), race)
@@ -61,7 +63,12 @@ def refresh_daily_average(
         if not averages.exists():
             averages.load(answers_of(polls))
 
-    standing, _ = concurrently(spark, lambda: _settle(revisions, f"{averages.path}/ledger", buckets), load)
-    questions = standing.select("question_id").distinct()
-    as_published = lookup_join(polls.select(*FORECAST_INPUT), questions, ["question_id"], "left_semi")
-    return averages.update(questions, answers_of(overlay(as_published, standing)))
+    standing, as_published, _ = concurrently(
+        polls.sparkSession,
+        partial(_settle, revisions, f"{averages.path}/ledger"),
+        partial(_stored_polls, polls.select(*FORECAST_INPUT), f"{averages.path}/as_published"),
+        load,
+    )
+    questions = standing.select("question_id")
+    averages.update(questions, answers_of(overlay(as_published.read(matching=questions), standing)))
+    return averages.read()

@@ -1,56 +1,74 @@
-"""Stored daily averages that are recomputed only for the days a change touches."""
+"""Stored daily averages that a change adjusts only on the days it touches."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pollweave.execution import checkpoint
-from pollweave.functions.dates import month_number
-from pollweave.operators.averages import daily_average
 from pollweave.settings import DEFAULT_RACE, Race
-from pollweave.sources.published import PublishedTable
+from pollweave.sources.layered import Change, LayeredTables
 
 _DAY = ["geography", "mid_date"]
+# Shares are summed as decimals, so taking one out again leaves no trace. Those too large for that are summed apart.
+_ORDINARY = "abs(pct) < 1e6"
+_EXACT = "decimal(38, 18)"
+_TOTALS = {
+    "rows": "sign",
+    "known": "IF(pct IS NULL, 0, sign)",
+    "sum": f"CAST(IF({_ORDINARY}, sign * pct, 0) AS {_EXACT})",
+    "huge": f"IF(NOT {_ORDINARY}, sign, 0)",
+    "huge_sum": f"IF(NOT {_ORDINARY}, sign * pct, 0)",
+}
 
 
 class DailyAverageStore:
-    """The daily averages and the head-to-head answers behind them, both divided by month.
+    """The sums and counts of every geography and day, and the head-to-head answers that they are made of.
 
-    Keeping the answers shows which days a changed question used to count on, and lets those days be averaged afresh
-    rather than adjusted, so rounding errors never build up.
+    A changed question's old answers are looked up and subtracted, and its new ones added. Both tables change in one
+    step, so repeating an update changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, race: Race = DEFAULT_RACE):
         self.path = path
         self.race = race
-        month = month_number("mid_date")
-        self._answers = PublishedTable(spark, f"{path}/answers", month)
-        self._averages = PublishedTable(spark, f"{path}/averages", month)
+        self._tables = LayeredTables(spark, path, totals=_DAY, answers=["question_id", "geography"])
 
     def exists(self) -> bool:
-        return self._averages.exists()
+        return self._tables.exists()
 
     def read(self) -> DataFrame:
-        return self._averages.read()
+        means = (f"try_divide(double({side}_sum) + {side}_huge_sum, {side}_known) AS {side}" for side in "ab")
+        return self._tables.read("totals").selectExpr(*_DAY, *means, "IF(a_rows > 0, a_known, NULL) AS poll_count")
 
-    def load(self, answers: DataFrame) -> DataFrame:
+    def load(self, answers: DataFrame) -> None:
         """Start afresh from all head-to-head answers."""
-        return self._averages.replace(daily_average(self._answers.replace(answers), self.race))
+        answers = checkpoint(answers)
+        self._tables.replace(totals=_added_up(self._contributions(answers, 1)), answers=answers)
 
-    def update(self, questions: DataFrame, answers: DataFrame) -> DataFrame:
+    def update(self, questions: DataFrame, answers: DataFrame) -> None:
         """Take in changed questions, given by their key columns, and the head-to-head answers they now have, if any."""
         if not self.exists():
-            return self.load(answers)
-        answers = checkpoint(answers)
-        outdated = self._answers.read().join(questions, questions.columns, "left_semi")
-        days = checkpoint(outdated.select(*_DAY).union(answers.select(*_DAY)).distinct())
-        months = self._answers.parts_of(days)
-
-        def current(stored: DataFrame) -> DataFrame:
-            return answers.unionByName(stored.join(questions, questions.columns, "left_anti"))
-
-        averages = daily_average(current(self._answers.read(months)), self.race).join(days, _DAY, "left_semi")
-        # The answers are switched last: until then, repeating this update finds the same days again.
-        updated = self._averages.upsert(averages, days)
-        self._answers.rewrite(months, current)
-        return updated
+            self.load(answers)
+            return
+        answers, outdated = checkpoint(answers), checkpoint(self._tables.read("answers", matching=questions))
+        changes = self._contributions(answers, 1).union(self._contributions(outdated, -1))
+        totals = _added_up(self._tables.read("totals", matching=changes.select(*_DAY)).unionByName(changes))
+        self._tables.update(
+            totals=Change(changes, totals.where("a_rows + b_rows > 0")),
+            answers=Change(answers.unionByName(outdated), answers),
+        )
+
+    def _contributions(self, answers: DataFrame, sign: int) -> DataFrame:
+        is_a = F.col("answer") == self.race.candidate_a
+        terms = [
+            F.when(own, F.expr(term)).otherwise(0).alias(f"{side}_{name}")
+            for side, own in (("a", is_a), ("b", ~is_a))
+            for name, term in _TOTALS.items()
+        ]
+        return answers.withColumn("sign", F.lit(sign).cast("long")).select(*_DAY, *terms)
+
+
+def _added_up(parts: DataFrame) -> DataFrame:
+    totals = parts.groupBy(*_DAY).agg(*(F.sum(name).alias(name) for name in parts.columns if name not in _DAY))
+    return totals.withColumns({f"{side}_huge_sum": F.expr(f"IF({side}_huge = 0, 0, {side}_huge_sum)") for side in "ab"})

@@ -4,40 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pollweave.execution import concurrently
 from pollweave.operators.revisions import ANSWER, NAMES_AN_ANSWER, latest_revisions
-from pollweave.sources.published import DEFAULT_BUCKETS, PublishedTable
+from pollweave.sources.layered import Change, LayeredTables
 from pollweave.sources.schemas import REVISION_STAMP, require_columns
 
 
 class RevisionLedger:
-    """One row per revised answer, in ``buckets`` parts by question, of which a batch rewrites only those it names.
+    """One row per revised answer. A batch reads and writes only the answers that it names.
 
     Withdrawals stay in the ledger. That is what lets revisions arrive twice, late, or in any order of batches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._latest = PublishedTable.bucketed(spark, f"{path}/latest", "question_id", buckets)
-        self._quarantine = PublishedTable(spark, f"{path}/quarantine")
+        self._tables = LayeredTables(spark, path, latest=ANSWER, quarantine=["revision_id"])
 
     def record(self, revisions: DataFrame) -> None:
         """Take in a batch, and set aside the revisions that name no answer."""
         require_columns(revisions, [*REVISION_STAMP, *ANSWER], "poll_revisions")
-        unidentified = revisions.where(f"NOT ({NAMES_AN_ANSWER})").distinct()
-        concurrently(
-            revisions.sparkSession,
-            lambda: self._latest.merge(revisions.where(NAMES_AN_ANSWER), latest_revisions),
-            lambda: self._quarantine.upsert(unidentified, unidentified.select("revision_id")),
-        )
+        rivals = named = revisions.where(NAMES_AN_ANSWER)
+        if self._tables.exists():
+            rivals = named.unionByName(self._tables.read("latest", matching=named.select(*ANSWER)))
+        unnamed = revisions.where(f"NOT ({NAMES_AN_ANSWER})").distinct()
+        self._tables.update(latest=Change(named, latest_revisions(rivals)), quarantine=Change(unnamed, unnamed))
 
     def read(self) -> DataFrame:
-        return self._latest.read()
+        return self._tables.read("latest")
 
     def concerning(self, revisions: DataFrame) -> DataFrame:
         """The ledger's rows for every question that a batch of revisions names."""
-        questions = revisions.where(NAMES_AN_ANSWER).select("question_id").distinct()
-        return self._latest.read(self._latest.parts_of(questions)).join(questions, "question_id", "left_semi")
+        return self._tables.read("latest", matching=revisions.where(NAMES_AN_ANSWER).select("question_id"))
 
     def quarantine(self) -> DataFrame:
-        return self._quarantine.read()
+        return self._tables.read("quarantine")

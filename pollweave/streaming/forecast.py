@@ -33,9 +33,9 @@ def average_continuously(
     tallies = tally_questions(prepare_polls(polls.where("question_id IS NOT NULL"), race.cutoff), race)
 
     def update(changed: DataFrame, _batch_id: int) -> None:
-        averages = store.update(changed.select(*QUESTION), answer_rows(changed.where(IS_HEAD_TO_HEAD), race))
+        store.update(changed.select(*QUESTION), answer_rows(changed.where(IS_HEAD_TO_HEAD), race))
         if then:
-            then(averages)
+            then(store.read())
 
     return apply_batches(tallies, store.path, every, update)
 

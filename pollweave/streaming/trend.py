@@ -7,32 +7,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pollweave.operators.trend import run_envelope, smooth_envelope
 from pollweave.settings import DEFAULT_STYLE
-from pollweave.sources.published import DEFAULT_BUCKETS, PublishedTable
+from pollweave.sources.layered import Change, LayeredTables
 from pollweave.streaming.runner import apply_batches
 
 
-def trend_table(spark: SparkSession, destination: str, buckets: int = DEFAULT_BUCKETS) -> PublishedTable:
+def trend_table(spark: SparkSession, destination: str) -> LayeredTables:
     """The table that :func:`summarise_continuously` maintains."""
-    return PublishedTable.bucketed(spark, f"{destination}/live_trend", "geography", buckets)
+    return LayeredTables(spark, f"{destination}/live_trend", trend=["geography"])
 
 
 def summarise_continuously(
-    runs: DataFrame,
-    destination: str,
-    days: int = DEFAULT_STYLE.days,
-    buckets: int = DEFAULT_BUCKETS,
-    every: str | None = None,
+    runs: DataFrame, destination: str, days: int = DEFAULT_STYLE.days, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``live_trend`` current. A late run moves the means of later days too, so its geography is smoothed again."""
-    table = trend_table(runs.sparkSession, destination, buckets)
+    table = trend_table(runs.sparkSession, destination)
 
     def update(changed: DataFrame, _batch_id: int) -> None:
-        geographies = changed.select("geography").distinct()
         envelope = changed
         if table.exists():
-            stored = table.read(table.parts_of(geographies)).join(geographies, "geography", "left_semi")
+            stored = table.read(matching=changed.select("geography"))
             unchanged = stored.join(changed, ["geography", "day"], "left_anti")
             envelope = changed.unionByName(unchanged.select(*changed.columns))
-        table.upsert(smooth_envelope(envelope, days), geographies)
+        table.update(trend=Change(changed, smooth_envelope(envelope, days)))
 
     return apply_batches(run_envelope(runs), table.path, every, update)

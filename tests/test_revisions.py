@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from pollweave.plans.revisions import merge_revisions, refresh_daily_average
 from pollweave.sources.files import Folder
-from pollweave.sources.published import PublishedTable
+from pollweave.sources.layered import LayeredTables
 from pollweave.sources.tables import read_table
 from pollweave.stores.revisions import RevisionLedger
-from tests.support import A, answer, assert_same_rows, data_files, defined, frame, july, question, revision, stopping_at
+from tests.support import A, answer, assert_same_rows, defined, failing, frame, july, question, revision, stopping_at
 
 BATCHES = ["hour(revised_at) = 2", "hour(revised_at) = 0", "hour(revised_at) <= 1"]
 POLLS = question(1, "X", 5, 40.0, 50.0) + question(2, "X", 6, 41.0, 51.0) + question(3, "X", 70, 42.0, 52.0)
@@ -49,21 +52,33 @@ def test_revisions_that_name_no_answer_are_quarantined_once(spark, destination):
 
 def test_a_stop_while_merging_leaves_the_old_polls_until_the_batch_is_repeated(spark, destination):
     polls, batch = frame(spark, "polls", POLLS), frame(spark, "poll_revisions", REVISIONS)
-    with stopping_at(Folder, "create_text", after=3):
+    with stopping_at(Folder, "create_text", after=2):
         merge_revisions(polls, batch, destination)
-    assert_same_rows(PublishedTable(spark, f"{destination}/polls").read(), polls)
+    assert_same_rows(LayeredTables(spark, f"{destination}/polls").read(), polls)
     assert_same_rows(merge_revisions(polls, batch, destination), frame(spark, "polls", POLLS[2:] + REVISIONS))
 
 
-def test_a_refresh_leaves_unaffected_months_alone(spark, destination):
-    polls = frame(spark, "polls", POLLS)
-    before = data_files(refresh_daily_average(polls, frame(spark, "poll_revisions", []), destination))
-    after = refresh_daily_average(polls, frame(spark, "poll_revisions", REVISIONS), destination)
-    assert_same_rows(after, REVISED_AVERAGES)
-    assert [path.parent.name for path, _ in before & data_files(after)] == ["_part=202409"]
+@pytest.mark.parametrize("job", [merge_revisions, refresh_daily_average])
+def test_forty_scattered_revisions_write_little_and_leave_every_stored_file_alone(spark, large_dir, destination, job):
+    def stored_files() -> set[tuple]:
+        return {(file, file.stat().st_mtime_ns, file.stat().st_size) for file in Path(destination).rglob("*.parquet")}
+
+    polls, revisions = (read_table(spark, large_dir, table) for table in ("polls", "poll_revisions"))
+    job(polls, revisions.limit(0), destination)
+    before = stored_files()
+    job(failing(polls), revisions.orderBy(F.xxhash64("revision_id")).limit(40), destination)
+    after = stored_files()
+    assert before < after
+    assert sum(size for *_, size in after - before) < 0.02 * sum(size for *_, size in before)
+
+
+def test_a_withdrawn_absurd_share_leaves_no_trace_in_the_average(spark, destination):
+    polls = frame(spark, "polls", question(1, "X", 5, 40.1, 50.0) + question(2, "X", 5, 1e200, 999_999.9))
+    batch = frame(spark, "poll_revisions", [revision(1, 0, answer(2, "X", 5, A, None), withdrawn=True)])
+    assert refresh_daily_average(polls, batch, destination).collect() == [("x", july(5), 40.1, 50.0, 1)]
 
 
-@pytest.mark.parametrize("finished_commits", [1, 4, 5])
+@pytest.mark.parametrize("finished_commits", [1, 2, 3])
 def test_a_refresh_can_be_repeated_after_a_stop(spark, destination, finished_commits):
     inputs = frame(spark, "polls", POLLS), frame(spark, "poll_revisions", REVISIONS)
     with stopping_at(Folder, "create_text", after=finished_commits):

@@ -105,7 +105,7 @@ def test_a_batch_that_was_stored_but_not_acknowledged_is_not_counted_again(spark
 def test_revisions(spark, tmp_path, destination, awkward_dir):
     ledger = RevisionLedger(spark, destination)
     inbox = Inbox(spark, tmp_path, "poll_revisions", lambda rows: polls.follow_revisions(rows, ledger))
-    inbox.deliver_awkward_table(crash_after_commits=1)
+    inbox.deliver_awkward_table(crash_after_commits=0)
     assert_same_rows(ledger.read(), defined(awkward_dir, "winning_revisions"))
 
 
@@ -115,7 +115,7 @@ def test_trend(spark, tmp_path, destination, awkward_dir):
     assert_same_rows(trend.trend_table(spark, destination).read(), defined(awkward_dir, "trend_summary"))
 
 
-@pytest.mark.parametrize("crash_after_commits", [1, 2])
+@pytest.mark.parametrize("crash_after_commits", [0, 1])
 def test_forecast(spark, tmp_path, destination, awkward_dir, crash_after_commits):
     leans = read_table(spark, awkward_dir, "state_leans")
     inbox = Inbox(spark, tmp_path, "polls", lambda rows: forecast.forecast_continuously(rows, leans, destination))
