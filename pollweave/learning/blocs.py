@@ -1,29 +1,28 @@
 """Blocs of states whose leans have moved together, by k-means.
 
-One run of k-means often ends in a poor local optimum, and each run over the whole table is dear. So many runs are
-tried on an importance-weighted sample of fixed size, and only the best is refined on all rows. The sample is drawn by
-hash, so the result does not depend on how the table is partitioned.
+One run of k-means often ends in a poor local optimum, so many are made side by side: every pass over the rows draws
+one more k-means++ centre for each of them, or takes each one step further. The best is then refined until it rests.
+Draws go by hashes of the profiles, so the result does not depend on how the table is partitioned.
 """
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollweave.execution import checkpoint, collect_bounded
+from pollweave.execution import checkpoint, collect_bounded, collect_table
 from pollweave.functions.numbers import doubles
-
-log = logging.getLogger(__name__)
+from pollweave.shipping import send_code_with_tasks
 
 BLOCS = 6
-SAMPLE_SIZE = 3000
-# Few points have more poor optima and are cheap to try again, so they get the most restarts.
-_FEWEST_RESTARTS, _MOST_RESTARTS = 30, 400
-_MAX_ITERATIONS = 100
+RESTARTS = 256
+_SHARED_STEPS = 5
+_ROWS_AT_ONCE = 512
 # Refining stops once no more than this share of states would change bloc.
 _RESTLESS_SHARE = 0.005
 
@@ -36,10 +35,10 @@ class Blocs:
     centres: DataFrame
 
 
-def find_blocs(profiles: DataFrame, count: int = BLOCS, sample_size: int = SAMPLE_SIZE) -> Blocs:
+def find_blocs(profiles: DataFrame, count: int = BLOCS, restarts: int = RESTARTS) -> Blocs:
     """Group rows by their ``profile`` array into ``count`` clusters, or one per distinct profile if there are fewer."""
     profiles = checkpoint(profiles)
-    start = _starting_centres(profiles, count, sample_size)
+    start = _starting_centres(profiles, count, restarts)
     centres, cluster, distance = [], "int(NULL)", "double(NULL)"
     if start is not None:
         assigned_by, centres = _refine(profiles, start)
@@ -61,59 +60,74 @@ def _nearest(centres: np.ndarray) -> str:
     return f"array_min(array({options}))"
 
 
-def _starting_centres(profiles: DataFrame, count: int, sample_size: int) -> np.ndarray | None:
-    """The best centres for a sample. A second sample, rich in what they serve badly, catches small remote blocs."""
-    kinds = checkpoint(profiles.groupBy("profile").agg(F.count("*").alias("copies")))
-    centres = None
-    for _ in range(2):
-        costed = kinds.selectExpr("*", "1D AS cost" if centres is None else f"{_nearest(centres)}.cost AS cost")
-        distinct, rows, cost = costed.selectExpr("count(*)", "sum(copies)", "sum(copies * cost)").first()
-        if not cost:
-            break
-        importance = f"(1 / {distinct} + copies / {rows} + copies * cost / {cost!r}D) / 3"
-        drawn = (
-            costed.selectExpr("*", f"least(1, {sample_size} * {importance}) AS chance")
-            .where("xxhash64(profile) / pow(2, 64) + 0.5 <= chance")
-            .selectExpr("profile", "copies / chance AS weight")
-        )
-        points, weights = zip(*sorted(collect_bounded(drawn, "sampled profiles", limit=2 * sample_size + 100)))
-        centres = _best_centres(np.array(points), np.array(weights), min(count, len(points)))
-        if len(points) == distinct:
-            break
-    return centres
-
-
-def _best_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """The best outcome of several runs of weighted k-means, each from its own k-means++ start."""
-    random = np.random.default_rng(0)
-
-    def costs(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres) ** 2).sum(axis=2)
-
-    def attempt() -> np.ndarray:
-        centres, pull = points[:0], weights
-        for _ in range(count):
-            centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
-            pull = weights * costs(centres).min(axis=1)
-        for _ in range(_MAX_ITERATIONS):
-            belongs = (costs(centres).argmin(axis=1) == np.arange(count)[:, None]) * weights
-            if not belongs.any(axis=1).all():
-                break
-            previous, centres = centres, belongs @ points / belongs.sum(axis=1, keepdims=True)
-            if np.array_equal(previous, centres):
-                break
-        return centres
-
-    restarts = np.clip(10 * SAMPLE_SIZE // len(points), _FEWEST_RESTARTS, _MOST_RESTARTS)
-    return min((attempt() for _ in range(restarts)), key=lambda centres: weights @ costs(centres).min(axis=1))
+def _starting_centres(profiles: DataFrame, count: int, restarts: int) -> np.ndarray | None:
+    """The centres of the run with the least cost, the first such on a tie."""
+    kinds = profiles.groupBy("profile").agg(F.count("*").alias("copies"))
+    kinds = checkpoint(kinds.withColumn("seed", F.shiftrightunsigned(F.xxhash64("profile"), 1)))
+    distinct, axes = kinds.agg(F.count("*"), F.max(F.size("profile"))).first()
+    if not distinct:
+        return None
+    send_code_with_tasks(profiles.sparkSession)
+    centres = np.empty((restarts, 0, axes))
+    for _ in range(min(count, distinct)):
+        centres = np.concatenate([centres, _draw_centres(kinds, centres)[:, None]], axis=1)
+    for _ in range(_SHARED_STEPS):
+        centres, costs = _step(kinds, centres)
+    return centres[np.argmax(costs <= costs.min() * (1 + 1e-9) + 1e-9)]
+
+
+def _with_costs(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> Iterator[tuple]:
+    """A few rows at a time, with their points and their squared distances by point, run and centre."""
+    for rows in (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE)):
+        points = rows["profile"].flatten().to_numpy().reshape(len(rows), -1)
+        yield rows, points, sum((axis[:, None, None] - centres[..., at]) ** 2 for at, axis in enumerate(points.T))
+
+
+def _draw_centres(kinds: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """One profile per run, drawn in proportion to its cost: the winner of a race of exponential waiting times."""
+    restarts, drawn, _ = centres.shape
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, points, costs in _with_costs(batches, centres):
+            pull = rows["copies"].to_numpy()[:, None] * (costs.min(axis=2) if drawn else 1)
+            waits = [np.random.default_rng([seed, drawn]).exponential(1, restarts) for seed in rows["seed"].tolist()]
+            speed = pull / waits
+            winners = list(points[speed.argmax(axis=0)])
+            yield pa.record_batch({"run": np.arange(restarts), "speed": speed.max(axis=0), "profile": winners})
+
+    leaders = kinds.mapInArrow(race, "run long, speed double, profile array<double>")
+    winners = collect_bounded(leaders.groupBy("run").agg(F.max_by("profile", "speed")), "centres", restarts)
+    return np.array([profile for _, profile in sorted(winners)])
+
+
+def _step(kinds: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One of Lloyd's iterations for every run: the new centres, and the cost of the clusters around them."""
+    shape = (*centres.shape[:2], centres.shape[2] + 2)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for rows, points, costs in _with_costs(batches, centres):
+            nearest = costs.argmin(axis=2)[..., None] == np.arange(shape[1])
+            weights = nearest * rows["copies"].to_numpy()[:, None, None]
+            sums += np.dstack([weights.sum(0), (weights * costs).sum(0), np.tensordot(weights, points, (0, 0))])
+        yield pa.record_batch({"entry": np.flatnonzero(sums), "part": sums[sums != 0]})
+
+    summed = kinds.mapInArrow(add_up, "entry long, part double").groupBy("entry").sum("part")
+    entries, values = (column.to_numpy() for column in collect_table(summed, "sums", int(np.prod(shape))).columns)
+    sizes, costs, totals = np.split(np.bincount(entries, values, np.prod(shape)).reshape(shape), [1, 2], axis=2)
+    means = np.where(sizes > 0, totals / np.maximum(sizes, 1), centres)
+    return means, costs.sum(axis=(1, 2)) - (sizes * (means - centres) ** 2).sum(axis=(1, 2))
 
 
 def _refine(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's iterations on all rows. Returns the centres that define the clusters, and those clusters' means."""
+    """Lloyd's iterations until they rest, as they must: each lowers the cost.
+
+    Returns the centres that define the clusters, and those clusters' means.
+    """
     mean = f"array({', '.join(f'avg(profile[{axis}])' for axis in range(centres.shape[1]))}) AS mean"
     summaries = [mean, "count(*) AS size", "count_if(moved) AS moved", "max(struct(near.cost, profile)) AS farthest"]
     previous = None
-    for _ in range(_MAX_ITERATIONS):
+    while True:
         moved = "true" if previous is None else f"near.cluster <> {_nearest(previous)}.cluster"
         assigned = profiles.selectExpr("profile", f"{_nearest(centres)} AS near").selectExpr("*", f"{moved} AS moved")
         clusters = collect_bounded(assigned.groupBy("near.cluster").agg(*map(F.expr, summaries)), "clusters")
@@ -126,5 +140,3 @@ def _refine(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.nd
         if complete and np.allclose(means, centres, rtol=0, atol=1e-12):
             return centres, means
         previous, centres = centres, means
-    log.warning("blocs were still changing after %d iterations", _MAX_ITERATIONS)
-    return previous, centres

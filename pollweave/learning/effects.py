@@ -3,154 +3,130 @@
 The fit minimises ``sum((value - level[cell] - effect[member]) ** 2) + ridge * sum(effect ** 2)``. At the minimum a
 level is its cell's mean of ``value - effect``, so the levels drop out and leave one linear equation per member. All
 that these need is the count and total of each cell and member: the ``links``.
+
+The equations are solved by conjugate gradients. Their matrix is never formed: each step sends one number per member
+to the tasks and sums their products in one pass over the links.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollweave.execution import checkpoint
+from pollweave.execution import checkpoint, collect_table
 from pollweave.operators.joins import lookup_join
 from pollweave.shipping import send_code_with_tasks
-from pollweave.sources.files import scratch_folder
-from pollweave.sources.tables import write_table
 
-# Up to this many members the equations, a matrix of at most 32 MB, are solved directly.
-MAX_DIRECT_MEMBERS = 2048
-TOLERANCE = 1e-7
+# The application holds the model, one number per member; a fit with more members is refused.
+MAX_MEMBERS = 4_000_000
+TOLERANCE = 1e-8
+# Residuals cannot be computed more exactly than this, relative to the largest target.
+_RELATIVE_TOLERANCE = 1e-14
+
+
+class NotConverged(RuntimeError):
+    """The effects of a fit were needed, but it stopped short of its tolerance."""
 
 
 @dataclass(frozen=True)
 class EffectFit:
-    """``effects`` has each member's number of ``questions`` and its ``effect``, exact to within ``error_bound``."""
+    """``estimates`` has each member's number of ``questions`` and its ``effect``, exact to within ``error_bound``."""
 
-    effects: DataFrame
+    estimates: DataFrame
     iterations: int
     error_bound: float
+    converged: bool
+
+    @property
+    def effects(self) -> DataFrame:
+        """The estimates, provided that the fit converged."""
+        if not self.converged:
+            raise NotConverged(f"effects may be off by {self.error_bound:.2g} after {self.iterations} iterations")
+        return self.estimates
+
+
+class _Links(NamedTuple):
+    """The links of some whole cells, in a task."""
+
+    cell: np.ndarray
+    slot: np.ndarray
+    n: np.ndarray
+    total: np.ndarray
 
     @property
-    def converged(self) -> bool:
-        return self.error_bound <= TOLERANCE
+    def share(self) -> np.ndarray:
+        return self.n / np.bincount(self.cell, self.n)[self.cell]
+
+    def excess(self, totals: np.ndarray) -> np.ndarray:
+        """How far each link's total lies above what its cell's mean would give."""
+        return totals - self.share * np.bincount(self.cell, totals)[self.cell]
 
 
 def fit_effects(
-    rows: DataFrame,
-    value: str,
-    cell: Sequence[str],
-    member: str,
-    ridge: float,
-    max_direct_members: int = MAX_DIRECT_MEMBERS,
-    max_iterations: int = 200,
+    rows: DataFrame, value: str, cell: Sequence[str], member: str, ridge: float, max_iterations: int = 2000
 ) -> EffectFit:
-    """Fit one effect per non-null ``member``: directly if there are few, else by distributed conjugate gradients."""
+    """Fit one effect per non-null ``member``."""
     if ridge <= 0:
         raise ValueError("the ridge penalty must be positive")
+    spark = rows.sparkSession
+    send_code_with_tasks(spark)
     links = checkpoint(
         rows.where(f"{member} IS NOT NULL")
-        .groupBy(F.struct(*cell).alias("cell"), F.col(member).alias("member"))
+        .groupBy(F.struct(*cell).alias("cell"), member)
         .agg(F.count("*").alias("n"), F.sum(value).alias("total"))
     )
-    members = links.groupBy("member").agg(F.sum("n").alias("questions"))
-    first_members = members.orderBy("member").limit(max_direct_members + 1).toArrow()
-    if first_members.num_rows <= max_direct_members:
-        fit = _solve_directly(links, first_members, ridge)
-    else:
-        fit = _solve_iteratively(links, ridge, max_iterations)
-    return EffectFit(fit.effects.withColumnRenamed("member", member), fit.iterations, fit.error_bound)
-
-
-def _solve_directly(links: DataFrame, members: pa.Table, ridge: float) -> EffectFit:
-    spark, size = links.sparkSession, members.num_rows
-    slots = spark.createDataFrame(members.append_column("slot", pa.array(range(size), pa.int32())))
+    members = links.groupBy(member).agg(F.sum("n").alias("questions"))
+    members = collect_table(members, f"values of {member}", MAX_MEMBERS).sort_by(member)
+    size = members.num_rows
+    slots = spark.createDataFrame(pa.table({member: members[member], "slot": np.arange(size)}))
     # A cell has at most one link per member, and says nothing about effects unless it has two.
-    cells = (
-        links.join(F.broadcast(slots), "member")
-        .groupBy("cell")
-        .agg(F.expr("collect_list(struct(slot, n, total)) AS links"))
-        .where("size(links) > 1")
-        .select("links")
-    )
-    send_code_with_tasks(links.sparkSession)
-    equations = (
-        cells.mapInArrow(partial(_equations, size=size), "slot int, equation array<double>")
-        .groupBy("slot")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector("equation"))).alias("equation"))
-        .toArrow()
-    )
-    system = np.zeros((size, size + 1))
-    system[equations["slot"].to_numpy()] = pc.list_flatten(equations["equation"]).to_numpy().reshape(-1, size + 1)
-    matrix, target = system[:, :size] + ridge * np.eye(size), system[:, size]
-    effects = np.linalg.solve(matrix, target)
-    error_bound = float(np.abs(matrix @ effects - target).max(initial=0)) / ridge
-    return EffectFit(spark.createDataFrame(members.append_column("effect", pa.array(effects))), 1, error_bound)
-
-
-def _equations(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """One task's share of each member's equation: a coefficient for every member, followed by the target."""
-    system = np.zeros((size, size + 1))
-    for batch in batches:
-        links_per_cell = batch["links"].value_lengths().to_numpy()
-        cell = np.repeat(np.arange(batch.num_rows), links_per_cell)
-        slot, n, total = (field.to_numpy() for field in batch["links"].flatten().flatten())
-        share = n / np.bincount(cell, n)[cell]
-        system[:, size] += np.bincount(slot, total - share * np.bincount(cell, total)[cell], size)
-        system[np.diag_indices(size)] += np.bincount(slot, n, size)
-        for links in np.split(np.arange(len(slot)), np.cumsum(links_per_cell)[:-1]):
-            system[slot[links, None], slot[links]] -= share[links, None] * n[links]
-    (seen,) = np.nonzero(system.any(axis=1))
-    if len(seen):
-        yield pa.record_batch({"slot": seen.astype("int32"), "equation": list(system[seen])})
-
-
-def _within_cells(links: DataFrame) -> DataFrame:
-    """Add ``excess``: how far a link's total lies above what its cell's mean would give."""
-    cells = links.groupBy("cell").agg(F.expr("sum(n) AS cell_n"), F.expr("sum(total) / sum(n) AS level"))
-    return lookup_join(links, cells, ["cell"]).selectExpr("*", "total - n * level AS excess")
-
-
-def _solve_iteratively(links: DataFrame, ridge: float, max_iterations: int) -> EffectFit:
-    """Conjugate gradients with a diagonal preconditioner. Every vector is a column of a table of members."""
-    residual, diagonal, direction = F.col("residual"), F.col("diagonal"), F.col("direction")
-    state = checkpoint(
-        _within_cells(links)
-        .groupBy("member")
-        .agg(
-            F.sum("n").alias("questions"),
-            (F.expr("sum(n - n / cell_n * n)") + ridge).alias("diagonal"),
-            F.sum("excess").alias("residual"),
-        )
-        .selectExpr("*", "0D AS effect", "0D AS direction")
-    )
-    folder = scratch_folder(links.sparkSession, "iterations")
-    previous_energy = float("inf")
-    for iteration in range(max_iterations + 1):
-        energy, worst = state.selectExpr("sum(residual * residual / diagonal)", "max(abs(residual))").first()
-        # Each equation's diagonal exceeds the rest of its row by the ridge, which bounds the error by the residual.
-        error_bound = worst / ridge
-        if error_bound <= TOLERANCE or iteration == max_iterations:
-            break
-        state = state.withColumn("direction", residual / diagonal + energy / previous_energy * direction)
-        moved = lookup_join(links.drop("total"), state.select("member", "direction"), ["member"])
-        changes = (
-            _within_cells(moved.selectExpr("*", "n * direction AS total"))
-            .groupBy("member")
-            .agg((F.sum("excess") + ridge * F.max(direction)).alias("change"))
-        )
-        # A checkpoint would inherit Spark's size estimate, which every iteration's joins square.
-        state = write_table(state.join(changes, "member"), f"{folder}/{iteration}")
-        step = energy / state.selectExpr("sum(direction * change)").first()[0]
-        state = state.withColumns(
-            {"effect": F.col("effect") + step * direction, "residual": residual - step * F.col("change")}
-        ).drop("change")
-        previous_energy = energy
-    return EffectFit(state.select("member", "questions", "effect"), iteration, error_bound)
+    gathered = lookup_join(links, slots, [member], "inner").groupBy("cell")
+    gathered = gathered.agg(F.expr("collect_list(struct(slot, n, total)) AS links"))
+    cells = checkpoint(gathered.where("size(links) > 1").select("links"))
+
+    def multiply(vector: np.ndarray) -> np.ndarray:
+        return ridge * vector + _sum_by_member(cells, size, lambda own: own.excess(own.n * vector[own.slot]))
+
+    target = _sum_by_member(cells, size, lambda own: own.excess(own.total))
+    diagonal = ridge + _sum_by_member(cells, size, lambda own: own.n * (1 - own.share))
+    # Each equation's diagonal exceeds the rest of its row by the ridge, which bounds the error by the residual.
+    scale = max(float(np.abs(target).max(initial=0)), 1.0)
+    tolerance = max(TOLERANCE * ridge / scale, _RELATIVE_TOLERANCE)
+    solution, iterations, residual = _conjugate_gradients(multiply, target / scale, diagonal, tolerance, max_iterations)
+    estimates = spark.createDataFrame(members.append_column("effect", pa.array(solution * scale)))
+    return EffectFit(estimates, iterations, residual * scale / ridge, residual <= tolerance)
+
+
+def _sum_by_member(cells: DataFrame, size: int, term: Callable[[_Links], np.ndarray]) -> np.ndarray:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(size)
+        for batch in batches:
+            cell = np.repeat(np.arange(batch.num_rows), batch["links"].value_lengths().to_numpy())
+            links = _Links(cell, *(field.to_numpy() for field in batch["links"].flatten().flatten()))
+            sums += np.bincount(links.slot, term(links), size)
+        yield pa.record_batch({"slot": np.flatnonzero(sums), "part": sums[sums != 0]})
+
+    slots, sums = cells.mapInArrow(add_up, "slot long, part double").groupBy("slot").sum("part").toArrow().columns
+    return np.bincount(slots.to_numpy(), sums.to_numpy(), size).astype(float)
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray, tolerance: float, steps: int
+) -> tuple[np.ndarray, int, float]:
+    """The solution, the steps taken and the largest residual, with ``diagonal`` as the preconditioner."""
+    solution, direction, residual = np.zeros_like(target), np.zeros_like(target), target
+    taken, previous_energy = 0, np.inf
+    while (worst := float(np.abs(residual).max(initial=0))) > tolerance and taken < steps:
+        energy = residual @ (residual / diagonal)
+        direction = residual / diagonal + energy / previous_energy * direction
+        change = multiply(direction)
+        length = energy / (direction @ change)
+        solution, residual = solution + length * direction, residual - length * change
+        taken, previous_energy = taken + 1, energy
+    return solution, taken, worst

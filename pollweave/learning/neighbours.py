@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollweave.execution import checkpoint, task_count
+from pollweave.execution import checkpoint, collect_table, task_count
 from pollweave.operators.joins import lookup_join
 from pollweave.shipping import send_code_with_tasks
 
@@ -23,6 +23,8 @@ NEIGHBOURS = 5
 BOX_SIZE = 512
 _SAMPLES_PER_BOX = 32
 _MAX_DEPTH = 17
+# The sample only places the cuts between boxes, so its size affects speed and no result.
+MAX_SAMPLED_PROFILES = 1_000_000
 # Roughly how many matches a search yields before the best are picked. It only sizes tasks.
 _MATCHES_PER_PROFILE = 50
 _DISTANCES_AT_ONCE = 16_000
@@ -95,7 +97,8 @@ def _cut_space(points: DataFrame, box_size: int) -> _Boxes:
     depth = min(math.ceil(math.log2(max(count / box_size, 1))), _MAX_DEPTH)
     if depth == 0:
         return _Boxes.halving(np.empty(0), depth)
-    sample = points.sample(min(_SAMPLES_PER_BOX * 2**depth / count, 1.0), seed=0).toArrow()
+    wanted = min(_SAMPLES_PER_BOX * 2**depth, MAX_SAMPLED_PROFILES // 2)
+    sample = collect_table(points.sample(min(wanted / count, 1.0), seed=0), "sampled profiles", MAX_SAMPLED_PROFILES)
     return _Boxes.halving(np.stack(sample["profile"].to_numpy()), depth)
 
 

@@ -11,7 +11,6 @@ bloc. The second takes the posterior of those few paths back to each state.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollweave.execution import checkpoint, collect_bounded, task_count
+from pollweave.execution import checkpoint, collect_table, task_count
 from pollweave.functions.dates import week_start
 from pollweave.functions.names import NATIONAL
 from pollweave.learning.effects import fit_effects
@@ -30,11 +29,15 @@ from pollweave.shipping import send_code_with_tasks
 
 OPINION_DETAILS = ("poll_id", "pollster_id", "population", "sample_size")
 _DAYS_PER_KNOT = 7
-_MAX_KNOTS = 60
+# States are solved together, as many as have this number of entries in their matrices.
+_ENTRIES_AT_ONCE = 1_000_000
+# Enough for the evidence about eight groups over twenty years; a longer campaign is refused, not coarsened.
+_MAX_BLOC_ENTRIES = 10_000_000
 _SCREEN_RIDGE = 1.0
 # Groups beside the blocs: the nation's own polls, and states with too short a history to be in a bloc.
 _NATION, _NO_BLOC = -2, -1
 _NORMAL_95TH_PERCENTILE = 1.6449
+_POLLED = ("offsets", "margins", "precisions")
 
 Belief = tuple[np.ndarray, np.ndarray]
 
@@ -96,40 +99,60 @@ def _without_effect(questions: DataFrame, effects: DataFrame, member: str) -> Da
 
 
 class _Paths:
-    """Gaussian algebra on paths, each given by its values at the knots.
+    """Gaussian algebra on paths, each given by its values at the knots. It works on single paths and on stacks.
 
     Evidence about a path is a precision matrix with the precision-weighted mean as an extra last column. A belief is
-    a mean and a covariance.
+    a mean, as a column, and a covariance.
     """
 
     def __init__(self, days: int, priors: OpinionPriors):
         self.days = days
         self.priors = priors
-        self.knots = np.linspace(0, days - 1, min(math.ceil((days - 1) / _DAYS_PER_KNOT) + 1, _MAX_KNOTS))
-        self.basis = np.column_stack([np.interp(np.arange(days), self.knots, unit) for unit in np.eye(len(self.knots))])
+        self.knots = np.arange(0, days + _DAYS_PER_KNOT, _DAYS_PER_KNOT)
 
-    def own_walk(self, state) -> Walk:
-        if state.group == _NATION:
-            return Walk(0.0, 0.0)
-        return self.priors.state if state.has_lean else self.priors.state_without_lean
+    def stacks(self, batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, Walk, pd.DataFrame]]:
+        """States that share their group and their own kind of walk."""
+        size = max(1, _ENTRIES_AT_ONCE // len(self.knots) ** 2)
+        for batch in batches:
+            for (group, has_lean), states in batch.groupby(["group", "has_lean"]):
+                walk = self.priors.state if has_lean else self.priors.state_without_lean
+                for first in range(0, len(states), size):
+                    yield group, Walk(0.0, 0.0) if group == _NATION else walk, states[first : first + size]
 
     def group_walk(self, group: int) -> Walk:
         return Walk(0.0, 0.0) if group == _NATION else self.priors.bloc
 
-    def poll_evidence(self, state) -> np.ndarray:
-        basis = self.basis[state.offsets]
-        return (basis.T * state.precisions) @ np.column_stack([basis, state.margins - state.lean])
+    @staticmethod
+    def _between_knots(days: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The knots before and after each day, with their weights."""
+        before, past = np.divmod(days, _DAYS_PER_KNOT)
+        return [(before, 1 - past / _DAYS_PER_KNOT), (before + 1, past / _DAYS_PER_KNOT)]
+
+    def poll_evidence(self, states: pd.DataFrame) -> np.ndarray:
+        state = np.repeat(np.arange(len(states)), states.offsets.map(len))
+        offsets, margins, precisions = (np.concatenate(states[name].tolist()) for name in _POLLED)
+        surprises, around = margins - states.lean.to_numpy()[state], self._between_knots(offsets)
+        evidence = np.zeros((len(states), len(self.knots), len(self.knots) + 1))
+        for knot, weight in around:
+            for column, value in (*around, (-1, surprises)):
+                np.add.at(evidence, (state, knot, column), precisions * weight * value)
+        return evidence
 
     def to_parent(self, evidence: np.ndarray, walk: Walk) -> np.ndarray:
         """What evidence about a path says about the path it departs from by ``walk``."""
-        return np.linalg.solve(np.eye(len(self.knots)) + evidence[:, :-1] @ walk.covariance(self.knots), evidence)
+        return np.linalg.solve(np.eye(len(self.knots)) + evidence[..., :-1] @ walk.covariance(self.knots), evidence)
 
     def to_child(self, parent: Belief, evidence: np.ndarray, walk: Walk) -> Belief:
         """The final belief about a path, from that about its parent and the evidence below it."""
-        drift = walk.covariance(self.knots)
-        inherited = np.linalg.inv(np.eye(len(self.knots)) + drift @ evidence[:, :-1])
-        mean, covariance = parent
-        return inherited @ (mean + drift @ evidence[:, -1]), inherited @ drift + inherited @ covariance @ inherited.T
+        drift, (mean, covariance) = walk.covariance(self.knots), parent
+        kept = np.linalg.inv(np.eye(len(self.knots)) + drift @ evidence[..., :-1])
+        return kept @ (mean + drift @ evidence[..., -1:]), kept @ drift + kept @ covariance @ kept.swapaxes(-1, -2)
+
+    def daily(self, beliefs: Belief) -> tuple[np.ndarray, np.ndarray]:
+        """The mean and standard deviation of a stack of paths on every day."""
+        (mean, covariance), around = beliefs, self._between_knots(np.arange(self.days))
+        variance = sum(left * right * covariance[:, row, column] for row, left in around for column, right in around)
+        return sum(share * mean[:, knot, 0] for knot, share in around), np.sqrt(variance)
 
 
 def fit_opinion(
@@ -151,16 +174,12 @@ def fit_opinion(
     send_code_with_tasks(spark)
     beliefs = _group_beliefs(states, paths)
 
-    def estimate(state) -> tuple:
-        mean, covariance = paths.to_child(beliefs[state.group], paths.poll_evidence(state), paths.own_walk(state))
-        variance = ((paths.basis @ covariance) * paths.basis).sum(axis=1)
-        polls = np.bincount(state.offsets, state.polls, paths.days).astype("int64")
-        return state.geography, state.group, polls, state.lean + paths.basis @ mean, np.sqrt(variance)
-
     def estimate_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["geography", "group", "polls", "margin", "std_error"]
-        for batch in batches:
-            yield pd.DataFrame(map(estimate, batch.itertuples()), columns=columns)
+        for group, walk, stack in paths.stacks(batches):
+            departures, errors = paths.daily(paths.to_child(beliefs[group], paths.poll_evidence(stack), walk))
+            polls = [np.bincount(*seen, paths.days).astype("int64") for seen in zip(stack.offsets, stack.polls)]
+            margins = departures + stack.lean.to_numpy()[:, None]
+            yield stack[["geography", "group"]].assign(polls=polls, margin=list(margins), std_error=list(errors))
 
     schema = "geography string, group int, polls array<bigint>, margin array<double>, std_error array<double>"
     return (
@@ -200,23 +219,19 @@ def _by_state(observations: DataFrame, leans: DataFrame, blocs: DataFrame, start
 def _group_beliefs(states: DataFrame, paths: _Paths) -> dict[int, Belief]:
     """The posterior of each group's path, the nation's walk included, given all polls."""
 
-    def about_group(state) -> np.ndarray:
-        return paths.to_parent(paths.poll_evidence(state), paths.own_walk(state))
-
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for group, members in batch.groupby("group"):
-                total = sum(map(about_group, members.itertuples()))
-                yield pd.DataFrame({"group": group, "entry": np.arange(total.size), "value": total.ravel()})
+        for group, walk, stack in paths.stacks(batches):
+            total = paths.to_parent(paths.poll_evidence(stack), walk).sum(axis=0)
+            yield pd.DataFrame({"group": group, "entry": np.arange(total.size), "value": total.ravel()})
 
     size = len(paths.knots)
-    sums = states.mapInPandas(summarise, "group int, entry int, value double").groupBy("group", "entry").sum("value")
-    evidence: dict[int, np.ndarray] = {}
-    for group, entry, value in collect_bounded(sums, "entries of bloc evidence"):
-        evidence.setdefault(group, np.zeros((size, size + 1))).flat[entry] = value
+    parts = states.mapInPandas(summarise, "group int, entry int, value double")
+    sums = collect_table(parts.groupBy("group", "entry").agg(F.sum("value").alias("value")), "sums", _MAX_BLOC_ENTRIES)
+    by_group = sums.sort_by("entry").to_pandas().groupby("group")
+    evidence = {group: rows.value.to_numpy().reshape(size, size + 1) for group, rows in by_group}
 
     about_nation = np.zeros((size, size + 1))
     for group, found in evidence.items():
         about_nation += paths.to_parent(found, paths.group_walk(group))
-    nation = paths.to_child((np.zeros(size), np.zeros((size, size))), about_nation, paths.priors.nation)
+    nation = paths.to_child((np.zeros((size, 1)), np.zeros((size, size))), about_nation, paths.priors.nation)
     return {group: paths.to_child(nation, found, paths.group_walk(group)) for group, found in evidence.items()}

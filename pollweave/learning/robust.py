@@ -50,24 +50,25 @@ def robust_weekly_margin(margins: DataFrame, scale: float = SCALE, max_values: i
 
 
 def _slope(at: str, margin: str, n: str, scale: float) -> str:
-    return f"{n} * ({at} - {margin}) / sqrt({scale * scale!r}D + ({at} - {margin}) * ({at} - {margin}))"
+    return f"{n} * (({at} - {margin}) / hypot({scale!r}D, {at} - {margin}))"
 
 
 def _bisect_in_row(tally: DataFrame, scale: float) -> DataFrame:
-    slope = f"aggregate(points, 0D, (slope, point) -> slope + {_slope('middle', 'point.margin', 'point.n', scale)})"
-    halvings = f"sequence(2, 2 + int(log2(1 + (high - low) / {_PRECISION})))"
-    root = f"aggregate({halvings}, (low + high) / 2, (middle, i) -> middle - sign({slope}) * (high - low) / pow(2, i))"
+    middle = "(ends[0] / 2 + ends[1] / 2)"
+    slope = f"aggregate(points, 0D, (slope, point) -> slope + {_slope(middle, 'point.margin', 'point.n', scale)})"
+    halvings = f"sequence(0, int(log2(high / 2 - low / 2 + {_PRECISION}) - log2({_PRECISION})) + 1)"
+    halve = f"(ends, i) -> IF({slope} < 0, array({middle}, ends[1]), array(ends[0], {middle}))"
     return (
         tally.groupBy(*_WEEK)
         .agg(F.expr("collect_list(struct(margin, double(n) AS n)) AS points"), *map(F.expr, _SUMMARY))
-        .selectExpr("*", f"{root} AS root")
-        .selectExpr(*_WEEK, "questions", "mean_margin", "root AS low", "root AS high")
+        .selectExpr("*", f"aggregate({halvings}, array(low, high), {halve}) AS ends")
+        .selectExpr(*_WEEK, "questions", "mean_margin", "ends[0] AS low", "ends[1] AS high")
     )
 
 
 def _narrow_by_aggregation(tally: DataFrame, brackets: DataFrame, widest: float, scale: float) -> DataFrame:
     tally = checkpoint(lookup_join(tally, brackets, _WEEK, "left_semi").hint("rebalance"))
-    for _ in range(math.ceil(math.log(1 + widest / _PRECISION, _PROBES + 1))):
+    for _ in range(math.ceil((math.log(widest) - math.log(_PRECISION)) / math.log(_PROBES + 1))):
         brackets = checkpoint(
             lookup_join(tally, brackets, _WEEK)
             .selectExpr("*", f"explode(sequence(1, {_PROBES})) AS i")

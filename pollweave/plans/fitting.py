@@ -22,7 +22,7 @@ from pollweave.operators.lookups import lean_lookup
 from pollweave.operators.polls import prepare_polls
 from pollweave.operators.questions import question_margins
 from pollweave.settings import DEFAULT_RACE, FULL_GRID, Grid, Race
-from pollweave.sources.tables import write_table
+from pollweave.sources.tables import report, write_table
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ def _record(summary: DataFrame, path: str) -> None:
 
 
 def estimate_house_effects(polls: DataFrame, destination: str, race: Race = DEFAULT_RACE) -> DataFrame:
-    """Replace ``house_effects``, and say in ``house_effects_fit`` whether the fit converged."""
+    """Say in ``house_effects_fit`` whether the fit converged, and if so replace ``house_effects``; if not, fail."""
     fit = fit_house_effects(question_margins(prepare_polls(polls, race.cutoff), race, ["pollster_id"]))
     diagnosis = polls.sparkSession.sql(
         "SELECT :converged AS converged, :iterations AS iterations, :error_bound AS error_bound",
@@ -105,11 +105,14 @@ def model_opinion(
     """Replace ``opinion`` with the joint estimate of every geography's daily margin.
 
     Only elections before the one being forecast are used: to find the blocs, and to give a state that the lean table
-    lacks its most recent lean.
+    lacks its most recent lean. Questions dated after election day count as mistyped and go to ``after_election``.
     """
 
     def observe() -> DataFrame:
-        return poll_observations(question_margins(prepare_polls(polls, race.cutoff), race, OPINION_DETAILS), priors)
+        margins = checkpoint(question_margins(prepare_polls(polls, race.cutoff), race, OPINION_DETAILS))
+        too_late = F.col("mid_date") > race.election_day
+        report(margins.where(too_late), f"{destination}/after_election", "questions dated after the election")
+        return poll_observations(margins.where(~too_late), priors)
 
     def look_back() -> tuple[DataFrame, DataFrame]:
         history = checkpoint(lean_history(results, race, last_year=race.election_day.year - 1))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pollweave.learning.blocs import find_blocs
-from pollweave.learning.effects import fit_effects
+from pollweave.learning.effects import NotConverged, fit_effects
 from pollweave.learning.neighbours import nearest_geographies
 from pollweave.learning.outcomes import FEATURES, fit_outcomes, predict_outcomes
 from pollweave.learning.robust import robust_weekly_margin
@@ -54,13 +54,16 @@ def test_house_effects_equal_the_dense_regression(request, spark, tables, destin
     assert spark.read.parquet(f"{destination}/house_effects_fit").first().converged
 
 
-def test_the_solver_for_many_pollsters_agrees_and_knows_when_it_stopped_early(spark, awkward_dir):
+def test_a_fit_that_stopped_early_cannot_be_used(spark, awkward_dir):
     margins = Inputs(spark, awkward_dir).margins("pollster_id").withColumn("week", F.trunc("mid_date", "week"))
     problem = (margins, "margin", ["geography", "week"], "pollster_id", 10.0)
-    fit = fit_effects(*problem, max_direct_members=2)
+    fit = fit_effects(*problem)
     assert fit.converged and fit.iterations > 1
     assert_same_rows(fit.effects, dense_house_effects(weekly_margins(awkward_dir)), tolerance=1e-7)
-    assert not fit_effects(*problem, max_direct_members=2, max_iterations=1).converged
+    stopped = fit_effects(*problem, max_iterations=1)
+    assert not stopped.converged
+    with pytest.raises(NotConverged):
+        stopped.effects.count()
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
@@ -92,8 +95,9 @@ def test_the_robust_margin_is_where_the_slope_changes_sign(request, spark, table
     assert not weeks
 
 
-def test_a_mistyped_share_hardly_moves_the_robust_margin(spark):
-    rows = [("x", july(2), margin) for margin in (2.0, 3.0, 4.0, 3.0, 405.0)]
+@pytest.mark.parametrize("mistyped", [405.0, 1e200])
+def test_a_mistyped_share_hardly_moves_the_robust_margin(spark, mistyped):
+    rows = [("x", july(2), margin) for margin in (2.0, 3.0, 4.0, 3.0, mistyped)]
     week = robust_weekly_margin(spark.createDataFrame(rows, "geography string, mid_date date, margin double")).first()
     assert week.mean_margin > 80 and 3 < week.robust_margin < 4
 
@@ -115,18 +119,31 @@ def test_neighbours_are_exact(spark, shape):
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("sample_size", [3000, 150])
-def test_planted_blocs_are_found_whatever_the_partitioning(spark, sample_size):
+def test_planted_blocs_are_found_whatever_the_partitioning(spark):
     rng = np.random.default_rng(0)
     planted = np.repeat(np.arange(6), [900, 300, 200, 90, 8, 2])
     points = 60 * np.eye(6)[planted] + rng.normal(size=(len(planted), 6))
     profiles = profile_table(spark, points)
-    members = find_blocs(profiles, sample_size=sample_size).members.toPandas().sort_values("geography")
+    members = find_blocs(profiles).members.toPandas().sort_values("geography")
     assert len(set(zip(members.cluster, planted))) == members.cluster.nunique() == 6
-    repartitioned = find_blocs(profiles.repartition(7), sample_size=sample_size).members
+    repartitioned = find_blocs(profiles.repartition(7)).members
     assert_same_rows(repartitioned, members.itertuples(index=False, name=None))
 
 
+def test_blocs_cost_little_more_than_the_best_of_all_groupings(spark):
+    points = np.random.default_rng(1).normal(size=(11, 6))
+    subsets = (points[[bool(chosen >> bit & 1) for bit in range(len(points))]] for chosen in range(1, 2 ** len(points)))
+    cost = [0.0, *(len(subset) * subset.var(axis=0).sum() for subset in subsets)]
+    least = cost
+    for _ in range(5):
+        least = [
+            min(cost[part] + least[whole ^ part] for part in range(whole + 1) if part & whole == part)
+            for whole in range(len(cost))
+        ]
+    (found,) = find_blocs(profile_table(spark, points)).members.agg(F.expr("sum(distance * distance)")).first()
+    assert least[-1] - 1e-9 <= found <= 1.25 * least[-1]
+
+
 def test_few_distinct_profiles_each_make_a_bloc(spark):
     members = find_blocs(profile_table(spark, np.array([[0.1, 1.0]] * 3 + [[1.0, 0.0]]))).members
     blocs = members.groupBy("cluster").agg(F.count("*"), F.max("distance"))

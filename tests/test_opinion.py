@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from pollweave.execution import checkpoint
 from pollweave.learning.opinion import DEFAULT_PRIORS, OPINION_DETAILS, fit_opinion, poll_observations
 from pollweave.operators.polls import prepare_polls
 from pollweave.operators.questions import question_margins
@@ -74,3 +75,40 @@ def test_held_out_polls_are_predicted_better_than_by_their_states_mean(spark, me
     compared = held_out.merge(means).merge(opinion)
     assert len(compared) > 3000
     assert ((compared.margin - compared.polled) ** 2).mean() < ((compared["mean"] - compared.polled) ** 2).mean()
+
+
+def test_intervals_cover_held_out_polls(spark, medium_dir):
+    inputs = Inputs(spark, medium_dir)
+    days = checkpoint(poll_observations(inputs.margins(*OPINION_DETAILS)))
+    hidden = F.xxhash64("geography", "day") % 4 == 0
+    no_blocs = spark.createDataFrame([], "geography string, cluster int")
+    opinion = fit_opinion(days.where(~hidden), inputs.leans(), no_blocs)
+    compared = days.where(hidden).withColumnRenamed("margin", "polled").join(opinion, ["geography", "day"])
+    inside = "abs(polled - margin) <= 1.6449 * sqrt(std_error * std_error + 1 / precision)"
+    count, coverage = compared.selectExpr("count(*)", f"avg(int({inside}))").first()
+    assert count > 200 and 0.8 <= coverage <= 0.98
+
+
+def test_a_long_campaign_keeps_its_weekly_resolution(spark):
+    def fit(days: list[int]):
+        seen = [("National", july(day), float(day % 14), 1.0, 1) for day in days]
+        observations = spark.createDataFrame(
+            seen, "geography string, day date, margin double, precision double, polls long"
+        )
+        lookups = (
+            spark.createDataFrame([], f"geography string, {column}") for column in ("ewma_lean double", "cluster int")
+        )
+        return fit_opinion(observations, *lookups).where(F.col("day") <= july(27)).select("day", "margin", "std_error")
+
+    assert_same_rows(fit([*range(28), 2100]), fit(list(range(28))), tolerance=0.02)
+
+
+def test_a_poll_with_a_mistyped_year_is_set_aside(spark, tmp_path):
+    polls = question(1, None, 5, 47.0, 45.0) + question(2, "X", 20, 50.0, 40.0)
+    mistyped = question(3, "X", 5, 10.0, 80.0, start_date="8/1/42", end_date="8/1/42")
+    lookups = frame(spark, "state_leans", []), frame(spark, "election_results", [])
+    assert_same_rows(
+        model_opinion(frame(spark, "polls", polls + mistyped), *lookups, f"{tmp_path}/with"),
+        model_opinion(frame(spark, "polls", polls), *lookups, f"{tmp_path}/without"),
+    )
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/with/after_election").select("question_id"), [(3,)])
