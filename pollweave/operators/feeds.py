@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -50,13 +51,16 @@ def files_of(files: DataFrame, fetch_ids: Sequence[int]) -> DataFrame:
     return schemas.conform(files, schemas.FEED_FILES, "feed_files").where(F.col("fetch_id").isin(list(fetch_ids)))
 
 
+def files_by_feed(files: DataFrame, downloads: Sequence[Row]) -> DataFrame:
+    """:func:`files_of` some rows of the log, each with its ``feed``. No body is moved; also works on a stream."""
+    feeds = json.dumps({download.fetch_id: download.feed for download in downloads})
+    feed = F.from_json(F.lit(feeds), "map<string, string>")[F.col("fetch_id").cast("string")]
+    return files_of(files, [download.fetch_id for download in downloads]).withColumn("feed", feed)
+
+
 def current_records(fetches: DataFrame, files: DataFrame, feeds: Sequence[str], schema: schemas.Schema) -> DataFrame:
     """The accepted records of the feeds' current copies, as the declared columns after the name of their ``feed``."""
-    copies = [copy for copy in list_current_copies(fetches, feeds) if copy.fetch_id is not None]
-    feed = F.expr("string(NULL)")
-    for copy in copies:
-        feed = F.when(F.col("fetch_id") == copy.fetch_id, copy.feed).otherwise(feed)
-    current = files_of(files, [copy.fetch_id for copy in copies]).withColumn("feed", feed)
+    current = files_by_feed(files, [copy for copy in list_current_copies(fetches, feeds) if copy.fetch_id is not None])
     return typed_records(split_records(current), schema, "feed")
 
 

@@ -37,6 +37,7 @@ def daily_update(
     grid: Grid = FULL_GRID,
     weighting: Weighting = Weighting.PLAIN,
     style: ReportStyle = DEFAULT_STYLE,
+    multiline_csv: bool = True,
 ) -> DataFrame:
     """Publish ``stages/clean_polls``, ``stages/trend`` and ``scoreboard`` in that order, and return the last.
 
@@ -45,7 +46,7 @@ def daily_update(
     """
 
     def clean() -> DataFrame:
-        polls = read_path(spark, polls_path, "polls")
+        polls = read_path(spark, polls_path, "polls", multiline_csv)
         schemas.require_columns(polls, schemas.MODEL_POLLS, "polls")
         return clean_polls(polls)
 

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pollweave.execution import concurrently
 from pollweave.operators.feeds import POLL_FEED, current_copies, files_of, list_current_copies, snapshots
 from pollweave.operators.polls import clean_polls
 from pollweave.sources import schemas
-from pollweave.sources.csv_bodies import rejected_records, split_records, typed_records
+from pollweave.sources.csv_bodies import read_bodies, rejected_records, split_records, typed_records
 from pollweave.sources.csv_files import apply_types, write_csv
+from pollweave.sources.files import Folder
 from pollweave.sources.tables import report
 from pollweave.stores.feeds import AnswerHistory, FeedCopy, distinct_names
 
@@ -26,7 +27,7 @@ def _land(files: DataFrame, destination: str, current: Row) -> FeedCopy:
     if current.stale:
         log.warning("the last download of %s failed; its last good one is %s", current.feed, current.fetch_id)
     if current.fetch_id is not None:
-        copy.replace(files_of(files, [current.fetch_id]), current.fetch_id, current.fetched_at)
+        copy.land(files_of(files, [current.fetch_id]), current.fetch_id, current.fetched_at)
     return copy
 
 
@@ -50,17 +51,52 @@ def ingest_feeds(
     return status.join(totals, "fetch_id", "left").select(*status.columns, *counted).fillna(0, counted)
 
 
-def refresh_poll_feed(fetches: DataFrame, files: DataFrame, destination: str, feed: str = POLL_FEED) -> DataFrame:
-    """Land the poll feed, then rewrite ``clean_polls.csv`` from the stored copy, new or old, with all its columns."""
-    spark = files.sparkSession
-    for current in list_current_copies(fetches, [feed]):
-        _land(files, destination, current)
+def ingest_csv_files(spark: SparkSession, paths: Mapping[str, str], destination: str) -> list[str]:
+    """Store the CSV file, or folder of them, that ``paths`` gives for each feed under ``feeds/<name>``.
+
+    A feed whose path does not exist keeps its old copy and holds up no other. Those feeds are returned.
+    """
+
+    def load(feed: str) -> None:
+        FeedCopy(spark, f"{destination}/feeds", feed).replace(read_bodies(spark, paths[feed]))
+
+    missing = [feed for feed, path in paths.items() if not Folder(spark, path).exists()]
+    for feed in missing:
+        log.warning("%s does not exist, so %s keeps its old copy", paths[feed], feed)
+    concurrently(spark, *(partial(load, feed) for feed in paths if feed not in missing))
+    return missing
+
+
+def profile_feeds(spark: SparkSession, destination: str, feeds: Sequence[str]) -> DataFrame:
+    """For each column of the stored feeds: its ``records``, how many are ``filled``, and with how much and what."""
+    cells = spark.createDataFrame([], "column_name string, occurrence int, value string, record boolean, feed string")
+    for feed in feeds:
+        if (copy := FeedCopy(spark, f"{destination}/feeds", feed)).exists():
+            cells = cells.union(copy.cells().withColumn("feed", F.lit(feed)))
+    column = ["feed", "column_name", "occurrence"]
+    values = cells.groupBy(*column, "value").agg(F.count_if("record").alias("n"))
+    return values.groupBy(*column).agg(
+        F.expr("sum(n) AS records"),
+        F.expr("sum(IF(value IS NULL, 0, n)) AS filled"),
+        F.expr("sum(n * zeroifnull(length(value))) AS characters"),
+        F.expr("count(value) AS distinct_values"),
+    )
+
+
+def stored_polls(spark: SparkSession, destination: str, feed: str = POLL_FEED) -> DataFrame:
+    """The stored copy of the poll feed as the model's input: typed, with the columns it lacks as nulls."""
     copy = FeedCopy(spark, f"{destination}/feeds", feed)
     text = copy.records() if copy.exists() else spark.range(0).select()
-
     absent = {name: F.expr("string(NULL)") for name in schemas.MODEL_POLLS if name not in text.columns}
     complete = text.toDF(*distinct_names(text.columns, reserved=absent)).withColumns(absent)
-    return write_csv(clean_polls(apply_types(complete, schemas.MODEL_POLLS)), f"{destination}/clean_polls.csv")
+    return apply_types(complete, schemas.MODEL_POLLS)
+
+
+def refresh_poll_feed(fetches: DataFrame, files: DataFrame, destination: str, feed: str = POLL_FEED) -> DataFrame:
+    """Land the poll feed, then rewrite ``clean_polls.csv`` from the stored copy, new or old, with all its columns."""
+    for current in list_current_copies(fetches, [feed]):
+        _land(files, destination, current)
+    return write_csv(clean_polls(stored_polls(files.sparkSession, destination, feed)), f"{destination}/clean_polls.csv")
 
 
 def scan_poll_downloads(fetches: DataFrame, files: DataFrame, destination: str, feed: str = POLL_FEED) -> DataFrame:

@@ -6,7 +6,7 @@ has its own header, so records are cut with regular expressions instead: a map-o
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollweave.sources.csv_files import apply_types
@@ -59,10 +59,30 @@ def split_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame
     )
 
 
-def field_named(name: str) -> Column:
-    """A record's text under the first header called ``name``; null if that is empty or absent."""
-    position = F.array_position("header", name).cast("int")
-    return F.nullif(F.get("fields", position - 1), F.lit(""))
+def header_columns(files: DataFrame) -> DataFrame:
+    """Each ``name`` in any header, once per ``occurrence`` within one header, and the first ``place`` it has."""
+    headers = files.select(header_names("body").alias("names")).distinct()
+    named = headers.selectExpr("names", "posexplode(names) AS (place, name)")
+    occurrence = F.expr("size(filter(slice(names, 1, place + 1), other -> other = name)) AS occurrence")
+    return named.groupBy("name", occurrence).agg(F.min("place").alias("place"))
+
+
+def field_named(name: str, occurrence: int = 1) -> Column:
+    """A record's text under the first, or a later, header called ``name``; null if that is empty or absent."""
+    if occurrence == 1:
+        field = F.get("fields", F.array_position("header", name).cast("int") - 1)
+    else:
+        field = F.get(F.filter("fields", lambda _, place: F.get("header", place) == name), occurrence - 1)
+    return F.nullif(field, F.lit(""))
+
+
+def read_bodies(spark: SparkSession, path: str) -> DataFrame:
+    """The ``body`` of a UTF-8 file, or of each in a folder, with the file's path as its ``file_id``.
+
+    A file becomes one row, so this suits feeds that come in many files. Read one huge file with ``read_csv``.
+    """
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("path AS file_id", "make_valid_utf8(string(content)) AS body")
 
 
 def typed_records(records: DataFrame, schema: Schema, *keep: str) -> DataFrame:

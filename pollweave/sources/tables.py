@@ -21,14 +21,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_path(spark, table_path(data_dir, name), name)
 
 
-def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_path(spark: SparkSession, path: str, name: str, multiline: bool = True) -> DataFrame:
     """The input table ``name`` from CSV, if ``path`` ends in ``.csv``, or else from Parquet.
 
     It comes with exactly its declared schema. Polls are the exception: jobs carry along whatever further columns a
-    feed has, and each checks for those it needs.
+    feed has, and each checks for those it needs. Turn ``multiline`` off if no CSV field holds a line break; a large
+    file is then split between tasks.
     """
     declared = schemas.TABLES[name]
-    table = read_csv(spark, path, declared) if path.rstrip("/").endswith(".csv") else spark.read.parquet(path)
+    is_csv = path.rstrip("/").endswith(".csv")
+    table = read_csv(spark, path, declared, multiline) if is_csv else spark.read.parquet(path)
     return table if name in ("polls", "poll_revisions") else schemas.conform(table, declared, name)
 
 

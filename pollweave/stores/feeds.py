@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import partial
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pollweave.execution import collect_bounded
 from pollweave.operators.feeds import answer_history
-from pollweave.sources.csv_bodies import field_named, header_names, split_records
+from pollweave.sources.csv_bodies import field_named, header_columns, split_records
 from pollweave.sources.files import safe_name
 from pollweave.sources.published import PublishedTable
 
@@ -19,15 +20,14 @@ _BOOKKEEPING = ("_file_id", "_record_no", "_rejected_record")
 
 
 def distinct_names(names: Sequence[str], reserved: Iterable[str]) -> list[str]:
-    """Column names that Spark can tell apart although it ignores case. Lower-case names are the last to be altered."""
+    """Column names that Spark can tell apart although it ignores case. Repeats and capitals are altered first."""
     taken = {"", *reserved}
-    chosen = {}
-    for name in sorted(names, key=lambda name: name != name.lower()):
-        chosen[name] = name
-        while chosen[name].lower() in taken:
-            chosen[name] += "_"
-        taken.add(chosen[name].lower())
-    return [chosen[name] for name in names]
+    chosen = list(names)
+    for at in sorted(range(len(names)), key=lambda at: (names[at] in names[:at], names[at] != names[at].lower())):
+        while chosen[at].lower() in taken:
+            chosen[at] += "_"
+        taken.add(chosen[at].lower())
+    return chosen
 
 
 class FeedCopy:
@@ -43,24 +43,38 @@ class FeedCopy:
     def exists(self) -> bool:
         return self._table.exists()
 
-    def replace(self, files: DataFrame, fetch_id: int, fetched_at: datetime) -> None:
-        """Make the files of one download the whole copy. Its columns are those found in any of their headers.
-
-        A download older than the stored one is ignored.
-        """
+    def land(self, files: DataFrame, fetch_id: int, fetched_at: datetime) -> None:
+        """Make the files of one download the whole copy, unless the stored one is newer."""
         download = [fetched_at.isoformat(timespec="microseconds"), fetch_id]
-        if self._table.note().get("download", download) > download:
-            return
-        headers = files.select(F.posexplode(header_names("body"))).groupBy("col").agg(F.min("pos").alias("pos"))
-        names = [name for _, name in sorted(collect_bounded(headers.select("pos", "col"), "columns", limit=10_000))]
-        columns = [field_named(name).alias(stored) for name, stored in zip(names, distinct_names(names, _BOOKKEEPING))]
+        if (self._table.note().get("download") or download) <= download:
+            self.replace(files, download)
+
+    def replace(self, files: DataFrame, download: list | None = None) -> None:
+        """Make the files the whole copy. Its columns are those found in any of their headers, repeated names too."""
+        found = collect_bounded(header_columns(files).select("place", "name", "occurrence"), "columns", limit=10_000)
+        columns = [(name, occurrence) for _, name, occurrence in sorted(found)]
+        stored_names = distinct_names([name for name, _ in columns], _BOOKKEEPING)
         rows = split_records(files).select(
-            *columns,
+            *(field_named(*column).alias(stored) for column, stored in zip(columns, stored_names)),
             F.expr("file_id AS _file_id"),
             F.expr("record_no AS _record_no"),
             F.expr("IF(accepted, NULL, record) AS _rejected_record"),
         )
-        self._table.replace(rows, {"download": download})
+        self._table.replace(rows, {"download": download, "columns": columns})
+
+    def cells(self) -> DataFrame:
+        """Each stored ``value`` under its header's ``column_name`` and ``occurrence``, as a ``record``.
+
+        Every column has one more row, which is no record, so that those of an empty copy show too.
+        """
+        columns, records = self._table.note()["columns"], self.records()
+        numbered = records.toDF(*map(str, range(len(columns))))
+        values = numbered.select(F.array(*numbered.columns).cast("array<string>"), F.lit(True)).toDF("values", "record")
+        blank = records.sparkSession.range(1).selectExpr(f"array_repeat(string(NULL), {len(columns)})", "false")
+        listed = json.dumps([{"column_name": name, "occurrence": occurrence} for name, occurrence in columns])
+        column = F.from_json(F.lit(listed), "array<struct<column_name: string, occurrence: int>>")[F.col("place")]
+        cells = values.union(blank).selectExpr("record", "posexplode(values) AS (place, value)")
+        return cells.withColumn("column", column).select("column.*", "value", "record")
 
     def records(self) -> DataFrame:
         """The accepted records, with the feed's own columns."""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pollweave.operators.feeds import SUCCEEDED, current_copies, fetch_log
+from pollweave.execution import collect_bounded
+from pollweave.operators.feeds import SUCCEEDED, current_copies, fetch_log, files_by_feed
 from pollweave.sources.csv_bodies import split_records
 from pollweave.streaming.runner import writer
 
@@ -22,8 +23,8 @@ def land_files(files: DataFrame, fetches: DataFrame, destination: str, every: st
     The verdict is ``accepted`` or ``quarantined``; a file without records leaves one ``empty`` row as its receipt.
     The log is read as it stood at the start, so log a download before its files are delivered to the stream.
     """
-    successful = fetch_log(fetches).where(SUCCEEDED).select("fetch_id", "feed")
-    records = split_records(files.join(successful, "fetch_id"), keep_empty_files=True).selectExpr(
+    successful = collect_bounded(fetch_log(fetches).where(SUCCEEDED).select("fetch_id", "feed"), "downloads")
+    records = split_records(files_by_feed(files, successful), keep_empty_files=True).selectExpr(
         "file_id",
         "record_no",
         "header",

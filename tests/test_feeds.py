@@ -20,7 +20,7 @@ from pollweave.sources.files import Folder
 from pollweave.sources.tables import read_path, read_table
 from pollweave.stores.feeds import FeedCopy
 from tests.awkward import csv_body
-from tests.support import assert_same_rows, data_files, defined, frame, july, rows_of, stopping_at
+from tests.support import assert_same_rows, data_files, defined, frame, july, rows_of, session_settings, stopping_at
 
 FIELDS = st.text(' ,"\n\ra\\#é調', max_size=6)
 
@@ -83,6 +83,37 @@ def test_a_good_download_replaces_the_copy_and_a_failed_one_keeps_it(spark, dest
     assert rows_of(replaced.quarantine()) == [(104, 2, "too,many,fields")]
 
 
+def test_equally_named_columns_are_all_kept(spark, destination):
+    delivery = ("race_polls", 200, "pct,notes,notes,pct\n1,first,second,2")
+    cleaned = ingest.refresh_poll_feed(*downloads(spark, delivery), destination)
+    stored = FeedCopy(spark, f"{destination}/feeds", "race_polls").records()
+    assert stored.first().asDict() == {"pct": "1", "notes": "first", "notes_": "second", "pct_": "2"}
+    assert rows_of(cleaned.select(*stored.columns)) == [(1.0, "first", "second", "2")]
+
+
+def test_csv_files_replace_their_feed_and_a_missing_path_keeps_the_old_copy(spark, tmp_path, destination):
+    (tmp_path / "old.csv").write_text("n\nold")
+    (tmp_path / "new.csv").write_text("n,n\nné,\ntoo,many,fields", encoding="utf-8")
+    old, new, gone = (str(tmp_path / f"{name}.csv") for name in ("old", "new", "gone"))
+    ingest.ingest_csv_files(spark, {"kept": old, "replaced": old}, destination)
+    assert ingest.ingest_csv_files(spark, {"kept": gone, "replaced": new, "never": gone}, destination) == [
+        "kept", "never"
+    ]
+
+    expected = [("kept", "n", 1, 1, 1, 3, 1), ("replaced", "n", 1, 1, 1, 2, 1), ("replaced", "n", 2, 1, 0, 0, 0)]
+    assert_same_rows(ingest.profile_feeds(spark, destination, ["kept", "replaced", "never"]), expected)
+    assert rows_of(FeedCopy(spark, f"{destination}/feeds", "replaced").quarantine()) == [
+        (f"file:{new}", 2, "too,many,fields")
+    ]
+
+
+def test_a_csv_file_without_line_breaks_in_its_fields_is_split_between_tasks(spark, tmp_path):
+    (tmp_path / "polls.csv").write_text("pct,answer\n" + "1,x\n" * 1000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        polls = read_path(spark, str(tmp_path / "polls.csv"), "polls", multiline=False)
+        assert polls.rdd.getNumPartitions() > 3 and polls.groupBy().sum("pct").first()[0] == 1000
+
+
 def test_only_the_named_feeds_are_landed(spark, destination):
     ingest.ingest_feeds(*downloads(spark, ("wanted", 200, "n\n1"), ("other", 200, "n\n1")), destination, ["wanted"])
     assert Folder(spark, destination).entries("feeds") == ["wanted"]

@@ -6,11 +6,12 @@ import re
 
 import pytest
 
-from pollweave.execution import session_settings
 from pollweave.operators.ensemble import Ensemble
+from pollweave.operators.feeds import files_by_feed
 from pollweave.queries.catalog import all_queries
 from pollweave.queries.inputs import Inputs
 from pollweave.settings import DEFAULT_PARAMETERS, FULL_GRID
+from tests.support import session_settings
 
 
 @pytest.fixture(autouse=True)
@@ -52,6 +53,11 @@ def test_downloads_are_filtered_in_the_scan(spark, small_dir, plan_of):
     assert "PushedFilters: [In(fetch_id" in plan_of(all_queries()["scan_polls"](spark, small_dir), "formatted")
 
 
+def test_files_learn_their_feed_without_being_moved(spark, small_dir, plan_of):
+    fetches, files = Inputs(spark, small_dir).tables("feed_fetches", "feed_files")
+    assert "Exchange" not in plan_of(files_by_feed(files, fetches.collect()))
+
+
 @pytest.mark.parametrize(
     "name",
     [
