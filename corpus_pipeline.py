@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollweave.llm import queries
-from pollweave.llm.boilerplate import drop_boilerplate_lines
+from pollweave.llm.boilerplate import strip_boilerplate
 from pollweave.llm.decontamination import drop_contaminated
 from pollweave.llm.jaccard_join import drop_near_duplicates
 from pollweave.llm.toxicity import drop_toxic
@@ -23,8 +23,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source's boilerplate lines out of its texts and update ``n_chars``. A text may end up empty."""
-    cleaned = drop_boilerplate_lines(docs, counts=False)
+    """Take each source's boilerplate lines out of its texts and update ``n_chars``. Emptied documents go."""
+    cleaned = strip_boilerplate(docs)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

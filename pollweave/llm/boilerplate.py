@@ -13,13 +13,13 @@ _PADDING = " \t\v\f\r"
 
 
 def drop_boilerplate_lines(
-    documents: DataFrame, host: str = "source", max_ratio: float = 0.02, min_pages: int = 3, counts: bool = True
+    documents: DataFrame, host: str = "source", max_ratio: float = 0.02, min_pages: int = 3
 ) -> DataFrame:
     """Remove from ``text`` each line that more than ``max_ratio`` of the pages of its ``host`` contain.
 
     A line must also be on ``min_pages`` pages, or small hosts would lose everything. Lines end at line feeds and are
     compared without the white space around them; blank lines always stay, and so does a line exactly at the ratio.
-    ``counts`` adds, or replaces, ``n_lines`` and ``n_lines_dropped``. ``try_parse_url`` gives the host of a URL.
+    Adds, or replaces, ``n_lines`` and ``n_lines_dropped``. ``try_parse_url`` gives the host of a URL.
 
     Every row is a page and is returned, repeated or not. A line counts once per page. Pages with a null host form one
     host. A null text stays null and has no lines, like an empty one, but counts as a page.
@@ -42,13 +42,20 @@ def drop_boilerplate_lines(
 
     # Passing the lines through a one-element array splits the text once instead of once per kept line.
     shortened = F.transform(F.array(lines), without_dropped)[0]
-    text = F.when(F.col(dropped).isNull(), F.col("text")).otherwise(shortened)
-    tallies = {
+    changes = {
+        "text": F.when(F.col(dropped).isNull(), F.col("text")).otherwise(shortened),
         "n_lines": F.when(F.col("text") != "", F.size(lines)).otherwise(0).cast("long"),
         "n_lines_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"),
     }
     marked = lookup_join(keyed, positions, [page]).select(*columns_of(documents), dropped)
-    return marked.withColumns({"text": text} | (tallies if counts else {})).drop(dropped)
+    return marked.withColumns(changes).drop(dropped)
+
+
+def strip_boilerplate(documents: DataFrame, host: str = "source") -> DataFrame:
+    """:func:`drop_boilerplate_lines` without added columns, and without the pages that held nothing else."""
+    cleaned = drop_boilerplate_lines(documents.select(host, "text", F.struct("*").alias("row")), host)
+    left = cleaned.where((F.col("n_lines_dropped") == 0) | F.col("text").rlike(r"\S"))
+    return left.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
 
 
 def _frequent_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollweave.execution import checkpoint, task_count
+from pollweave.llm.corpus import stored
 from pollweave.operators.joins import lookup_join
 
 
@@ -31,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = raised.selectExpr("node", "coalesce(least, parent) AS parent")
         joined = lookup_join(large, large.groupBy("node").agg(F.min("parent").alias("least")).coalesce(tasks), ["node"])
         small = joined.selectExpr("IF(parent = least, node, parent) AS node", "least AS parent")
-        edges = checkpoint(small.distinct().coalesce(tasks))
+        edges = stored(small.distinct().coalesce(tasks))
 
 
 def local_components(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -12,6 +12,8 @@ from pollweave.execution import checkpoint
 from pollweave.llm.words import byte_slices
 from pollweave.operators.joins import lookup_join, unused_name
 from pollweave.shipping import send_code_with_tasks
+from pollweave.sources.files import scratch_folder
+from pollweave.sources.tables import write_table
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -24,6 +26,14 @@ def columns_of(rows: DataFrame) -> list[Column]:
     return [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns]
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows as a table in the shared folder, for loops.
+
+    A checkpoint would inherit Spark's size estimate, whose digits the joins of every pass multiply.
+    """
+    return write_table(rows, scratch_folder(rows.sparkSession, "pass"))
+
+
 def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     """Leave out rows without ``key``; of rows that share one keep the greatest, comparing columns from the left.
 

@@ -75,11 +75,14 @@ def with_contamination(
     return marked.withColumns({"contaminated": F.col("n_items").isNotNull(), **zeros})
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()
+) -> DataFrame:
     """The rows without a leak, with all their columns unchanged."""
     key = unused_name("key", documents)
     leaking = _leaks(documents, benchmark, sensitivity).select(F.col("row_key").alias(key))
-    return lookup_join(documents.withColumn(key, _row_key()), leaking, [key], "left_anti").select(*columns_of(documents))
+    clean = lookup_join(documents.withColumn(key, _row_key()), leaking, [key], "left_anti")
+    return clean.select(*columns_of(documents))
 
 
 def _row_key() -> Column:
@@ -117,10 +120,12 @@ def _seeds(items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     """Each item's seeds with their first ``offset`` in it, and how many it has."""
     ngrams = map_texts(items, partial(_ngrams, sensitivity.seed_words, None), "item_id long, seed long, position long")
     seeds = checkpoint(ngrams.groupBy("item_id", "seed").agg(F.min("position").alias("offset")))
-    templates = seeds.groupBy("seed").agg(F.count("*").alias("items")).where(F.col("items") > sensitivity.template_items)
+    spread = seeds.groupBy("seed").agg(F.count("*").alias("items"))
+    templates = spread.where(F.col("items") > sensitivity.template_items)
     rarest = "zeroifnull(items) = min(zeroifnull(items)) OVER (PARTITION BY item_id)"
     kept = lookup_join(seeds, templates, ["seed"]).withColumn("rarest", F.expr(rarest)).where("rarest")
-    return checkpoint(kept.selectExpr("item_id", "seed", "offset", "count(*) OVER (PARTITION BY item_id) AS item_seeds"))
+    item_seeds = "count(*) OVER (PARTITION BY item_id) AS item_seeds"
+    return checkpoint(kept.selectExpr("item_id", "seed", "offset", item_seeds))
 
 
 def _bitmap(seeds: DataFrame, bits: int) -> np.ndarray:

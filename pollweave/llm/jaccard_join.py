@@ -24,7 +24,7 @@ from pollweave.execution import checkpoint
 from pollweave.llm import voronoi
 from pollweave.llm.arrays import offsets_of
 from pollweave.llm.components import connected_components, local_components
-from pollweave.llm.corpus import columns_of, identified_texts, one_per_id
+from pollweave.llm.corpus import columns_of, identified_texts, one_per_id, stored
 from pollweave.llm.shingles import neighbourhoods, set_profiles, with_shingles
 from pollweave.operators.joins import lookup_join
 
@@ -94,9 +94,8 @@ def _enter(members: DataFrame, regions: Column) -> DataFrame:
 
 
 def _split_until_small(members: DataFrame, percent: int, capacity: int) -> DataFrame:
-    finished = []
+    members, finished = checkpoint(members), []
     while True:
-        members = checkpoint(members)
         loads = members.groupBy("region").agg(F.sum("units").alias("load"))
         heavy = checkpoint(loads.where(F.col("load") > capacity))
         if heavy.count() == 0:
@@ -104,8 +103,9 @@ def _split_until_small(members: DataFrame, percent: int, capacity: int) -> DataF
         finished.append(lookup_join(members, heavy, ["region"], "left_anti"))
 
         halves = heavy.withColumn("blocks", F.ceil(2 * F.col("load") / capacity))
-        crowded = lookup_join(members, halves, ["region"], "inner")
-        located = checkpoint(_with_cells(crowded.withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)")), percent))
+        block = F.pmod(F.xxhash64("doc_id"), "blocks")
+        crowded = lookup_join(members, halves, ["region"], "inner").withColumn("block", block)
+        located = stored(_with_cells(crowded, percent))
         shares = located.select("region", F.expr("units / load AS share"), F.explode("cells").alias("cell"))
         cells = shares.groupBy("region", "cell").agg(F.sum("share").alias("share"))
         outlook = cells.groupBy("region").agg(F.expr(f"sum(share * share) <= {voronoi.MAX_PAIRS_LEFT} AS splits"))

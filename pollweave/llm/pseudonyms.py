@@ -11,7 +11,7 @@ import hashlib
 import math
 import re
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 from string import ascii_lowercase, digits
 
@@ -132,7 +132,7 @@ def _date(text: str, permute: Permutation) -> str | None:
         return None
     if not FIRST_DAY <= day <= LAST_DAY:
         return None
-    day = date.fromordinal(FIRST_DAY.toordinal() + permute("date", (day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1))
+    day = FIRST_DAY + timedelta(permute("date", (day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1))
     fields, width = {"y": day.year, "m": day.month, "d": day.day}, min(map(len, parts))
     return separator.join(f"{fields[name]:0{width}}" for name in order)
 

@@ -154,7 +154,8 @@ def learn_decision_list(
 def _examples(statistics: DataFrame, labels: DataFrame) -> DataFrame:
     """The number ``n`` of labelled documents by rounded features, label and use (growing or pruning)."""
     known = labels.where("int(quality) IN (0, 1)").groupBy("doc_id").agg(F.expr("min(int(quality)) = 1 AS good"))
-    labelled = lookup_join(statistics.where("NOT base_failed").select("doc_id", *STATISTICS), known, ["doc_id"], "inner")
+    passing = statistics.where("NOT base_failed").select("doc_id", *STATISTICS)
+    labelled = lookup_join(passing, known, ["doc_id"], "inner")
     features = [_two_digits(F.expr(formula)).alias(name) for name, formula in FEATURES.items()]
     growing = F.expr("pmod(xxhash64(doc_id), 3) > 0 AS growing")
     examples = checkpoint(labelled.groupBy(*features, "good", growing).agg(F.count("*").alias("n")))
@@ -212,7 +213,8 @@ def _grow(examples: DataFrame, target: bool, max_conditions: int) -> list[tuple[
 
 def _splits(examples: DataFrame, target: bool) -> Iterator[tuple[float, Condition, _Coverage]]:
     """Every condition that separates the examples, with its gain and coverage."""
-    cells = [(F.col("growing") == use) & (F.col("good") == (target == right)) for use in (True, False) for right in (1, 0)]
+    growing, right = F.col("growing"), F.col("good") == target
+    cells = [growing & right, growing & ~right, ~growing & right, ~growing & ~right]
     values = examples.select("good", "growing", "n", F.posexplode(F.array(*FEATURES)).alias("feature", "value"))
     histogram = values.groupBy("feature", "value").agg(*(F.sum(F.col("n") * cell.cast("int")) for cell in cells))
     for feature, rows in groupby(sorted(collect_bounded(histogram, "histogram bins")), key=lambda row: row[0]):

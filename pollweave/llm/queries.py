@@ -133,8 +133,9 @@ SELECT
     page_id,
     strlen(payload) AS payload_bytes,
     array_to_string([
-        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + (('0x' || substr(digest, i // 8 * 10 + 1, 10))::BIGINT >> 35 - i % 8 * 5) % 32]
-        FOR i IN range(32)
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+            1 + (('0x' || substr(digest, i // 8 * 10 + 1, 10))::BIGINT >> 35 - i % 8 * 5) % 32
+        ] FOR i IN range(32)
     ], '') AS payload_digest,
     CASE WHEN page_id = original THEN 'response' ELSE 'revisit' END AS record_type,
     nullif(original, page_id) AS refers_to

@@ -85,7 +85,8 @@ def neighbourhoods(texts: DataFrame, sizes: DataFrame, size: int, percent: int)
     total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
     deal = partial(_deal, size, max(_MIN_BUCKETS, math.ceil(total / SHINGLES_PER_BUCKET)), common)
     dealt = map_texts(texts, deal, "bucket long, tags binary, owner_steps binary").groupBy("bucket")
-    shared = dealt.applyInArrow(lambda rows: _shared(rows, common), "doc_id long, holders long, pivot long, shingles long")
+    schema = "doc_id long, holders long, pivot long, shingles long"
+    shared = dealt.applyInArrow(lambda bucket: _shared(bucket, common), schema)
 
     classes = shared.groupBy("doc_id", "holders", "pivot").agg(F.sum("shingles").alias("shingles"))
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("pivot"))

@@ -138,8 +138,8 @@ class CountingTransducer:
 
     def _is_encoding(self, before: str, token: str) -> bool:
         """Whether merging by score, leftmost first, turns the characters of both into these tokens."""
-        parts = list(before + token)
-        while merges := [(self._scores[a + b], -at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in self._scores]:
+        parts, scores = list(before + token), self._scores
+        while merges := [(scores[a + b], -at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in scores]:
             at = -max(merges)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts[-1] == token

@@ -59,7 +59,7 @@ def _score(grammar: Grammar, texts: pa.Array) -> pa.StructArray:
 
 
 class _Evidence(NamedTuple):
-    """The toxic and the clean examples that hold a term, as sets of bits, and how many toxic ones are no near copies."""
+    """The toxic and clean examples with a term, as sets of bits, and how many toxic ones are no near copies."""
 
     toxic: int
     clean: int
@@ -96,7 +96,8 @@ def _examples(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFr
         return F.coalesce(F.array_min(F.transform(word_pairs, lambda pair: F.hash(pair, F.lit(seed)))), F.hash("text"))
 
     # Near copies mostly agree in their least hash of a word pair.
-    example = F.struct(F.xxhash64("text").alias("id"), "toxic", F.array(*map(min_hash, range(_SIGNATURES))).alias("kin"))
+    kin = F.array(*map(min_hash, range(_SIGNATURES))).alias("kin")
+    example = F.struct(F.xxhash64("text").alias("id"), "toxic", kin)
     return checkpoint(spread.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("example", example))
 
 
