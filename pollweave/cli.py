@@ -12,6 +12,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pollweave.analysis.odds import OWN_ERROR, SHARED_ERROR
+from pollweave.operators.feeds import POLL_FEED
 from pollweave.operators.leans import LEAN_ALPHA, TARGET_YEAR
 from pollweave.plans import cleaning, fitting, ingest, model, reporting, restart, revisions
 from pollweave.plans.daily_update import daily_update
@@ -29,9 +31,13 @@ from pollweave.settings import (
     Weighting,
 )
 from pollweave.sources import run_folder
-from pollweave.sources.published import DEFAULT_BUCKETS, PublishedTable
+from pollweave.sources.commits import last_commit
+from pollweave.sources.files import Folder
+from pollweave.sources.layered import LayeredTables
+from pollweave.sources.published import PublishedTable
 from pollweave.sources.tables import read_path
 from pollweave.stores.revisions import RevisionLedger
+from pollweave.stores.runs import holds_sweep, read_runs
 from pollweave.streaming.feeds import land_files, landing_status
 from pollweave.streaming.forecast import forecast_continuously
 from pollweave.streaming.polls import count_arrivals, follow_revisions, prepare_continuously
@@ -46,10 +52,10 @@ def _path(flag: str, description: str, required: bool = True) -> Options:
 
 
 _DESTINATION = _path("--to", "the folder under which the job keeps its tables")
-_POLLS = _path("--polls", "raw or cleaned polls, as Parquet or .csv")
-_REVISIONS = _path("--poll-revisions", "a batch of revisions") | {
-    "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "parts of a new poll store"}
+_POLLS = _path("--polls", "raw or cleaned polls, as Parquet or .csv") | {
+    "--split-csv": {"action": "store_true", "help": "no CSV field holds a line break, so tasks can share a large file"}
 }
+_REVISIONS = _path("--poll-revisions", "a batch of revisions")
 _LEANS = _path("--state-leans", "the lean table")
 _RESULTS = _path("--election-results", "votes by election, state and party")
 _ALLOCATIONS = _path("--allocations", "electoral votes by state")
@@ -62,7 +68,8 @@ _STYLE: Options = _DAYS | {
     "--thresholds": {"type": float, "nargs": 3, "metavar": "POINTS", "default": DEFAULT_STYLE.thresholds},
     "--label-prefixes": {"nargs": 2, "metavar": "TEXT", "default": DEFAULT_STYLE.label_prefixes},
 }
-_EVERY: Options = {"--every": {"help": "how often to look for new Parquet files, as '5 minutes'; default: just once"}}
+_BATCH: Options = {"--files-per-batch": {"type": int, "help": "work off a backlog in batches of at most so many files"}}
+_EVERY: Options = _BATCH | {"--every": {"help": "how often to look for new files, as '5 minutes'; default: just once"}}
 _WEIGHTING: Options = {"--weighting": {"choices": [kind.value for kind in Weighting], "default": Weighting.PLAIN.value}}
 _RACE: Options = {
     "--candidates": {"nargs": 2, "metavar": "NAME", "default": [DEFAULT_RACE.candidate_a, DEFAULT_RACE.candidate_b]},
@@ -93,12 +100,15 @@ class _Call:
         return SparkSession.getActiveSession() or build_session(self.args.master)
 
     def tables(self, *names: str) -> list[DataFrame]:
-        return [read_path(self.spark, getattr(self.args, name), name) for name in names]
+        multiline = not getattr(self.args, "split_csv", False)
+        return [read_path(self.spark, getattr(self.args, name), name, multiline) for name in names]
 
     def stream(self, name: str) -> DataFrame:
-        return read_stream(self.spark, getattr(self.args, name), name)
+        return read_stream(self.spark, getattr(self.args, name), name, self.args.files_per_batch)
 
     def runs(self) -> DataFrame:
+        if holds_sweep(self.spark, self.args.runs):
+            return read_runs(self.spark, self.args.runs)
         if run_folder.holds_run_files(self.spark, self.args.runs):
             return run_folder.read_run_folder(self.spark, self.args.runs, self.args.run_header)
         return read_path(self.spark, self.args.runs, "archived_runs")
@@ -136,10 +146,30 @@ def _command(name: str, options: Options) -> Callable[[Command], Command]:
     return register
 
 
-@_command("ingest", _DOWNLOADS | _DESTINATION | {"--feeds": {"nargs": "+", "help": "default: all in the log"}})
+def _named_path(text: str) -> tuple[str, str]:
+    name, path = text.split("=", 1)
+    return name, path
+
+
+@_command(
+    "ingest",
+    {"--csv": {"nargs": "+", "type": _named_path, "metavar": "FEED=PATH", "help": "a CSV file or folder per feed"}}
+    | _path("--feed-fetches", "or the download log", required=False)
+    | _path("--feed-files", "and the downloaded files", required=False)
+    | {"--feeds": {"nargs": "+", "help": "default: all in the log"}}
+    | _DESTINATION,
+)
 def _ingest(call: _Call) -> None:
-    """Store the last good download of each feed."""
-    ingest.ingest_feeds(*call.tables("feed_fetches", "feed_files"), call.args.to, call.args.feeds).show(truncate=False)
+    """Store each feed, from CSV files or from its last good download; polls from files are also cleaned."""
+    args = call.args
+    if args.csv:
+        ingest.ingest_csv_files(call.spark, dict(args.csv), args.to)
+        if POLL_FEED in dict(args.csv):
+            cleaning.store_clean_polls(ingest.stored_polls(call.spark, args.to), args.to)
+    elif args.feed_fetches and args.feed_files:
+        ingest.ingest_feeds(*call.tables("feed_fetches", "feed_files"), args.to, args.feeds).show(truncate=False)
+    else:
+        raise SystemExit("ingest needs --csv, or both --feed-fetches and --feed-files")
 
 
 @_command("refresh-feed", _DOWNLOADS | _DESTINATION)
@@ -166,16 +196,22 @@ def _validate(call: _Call) -> None:
     cleaning.validate_polls(*call.tables("polls", "state_leans"), call.args.to).show(truncate=False)
 
 
+@_command("independent", _POLLS | _DESTINATION | _RACE)
+def _independent(call: _Call) -> None:
+    """Store the polls without further questions of the same poll and without overlapping waves."""
+    cleaning.store_independent_polls(*call.tables("polls"), call.args.to, call.race).groupBy("status").count().show()
+
+
 @_command("revise", _POLLS | _REVISIONS | _DESTINATION)
 def _revise(call: _Call) -> None:
     """Apply revisions to the stored polls."""
-    revisions.merge_revisions(*call.tables("polls", "poll_revisions"), call.args.to, call.args.buckets)
+    revisions.merge_revisions(*call.tables("polls", "poll_revisions"), call.args.to)
 
 
 @_command("refresh-averages", _POLLS | _REVISIONS | _DESTINATION | _RACE)
 def _refresh_averages(call: _Call) -> None:
     """Apply revisions to the stored daily averages."""
-    revisions.refresh_daily_average(*call.tables("polls", "poll_revisions"), call.args.to, call.race, call.args.buckets)
+    revisions.refresh_daily_average(*call.tables("polls", "poll_revisions"), call.args.to, call.race)
 
 
 @_command(
@@ -192,7 +228,7 @@ def _leans(call: _Call) -> None:
 
 @_command("forecast", _POLLS | _LEANS | _DESTINATION | _RACE | _PARAMETERS | _WEIGHTING)
 def _forecast(call: _Call) -> None:
-    """Replace the stored runs with the forecast of one parameter set."""
+    """Store the forecast of one parameter set."""
     model.run_forecast(*call.tables("polls", "state_leans"), call.args.to, call.race, call.parameters, call.weighting)
 
 
@@ -226,6 +262,25 @@ def _envelope(call: _Call) -> None:
     model.run_envelope(**inputs, destination=call.args.to, race=call.race, grid=call.grid, weighting=call.weighting)
 
 
+@_command(
+    "odds",
+    _POLLS
+    | _LEANS
+    | _ALLOCATIONS
+    | _DESTINATION
+    | _RACE
+    | _GRID
+    | {
+        "--shared-error": {"type": float, "default": SHARED_ERROR, "help": "standard deviation common to all states"},
+        "--own-error": {"type": float, "default": OWN_ERROR, "help": "standard deviation of each state's own error"},
+    },
+)
+def _odds(call: _Call) -> None:
+    """Store each candidate's daily chance of an electoral majority."""
+    inputs = call.tables("polls", "state_leans", "allocations")
+    model.estimate_odds(*inputs, call.args.to, call.race, call.grid, call.args.shared_error, call.args.own_error)
+
+
 @_command("export-runs", _RUNS | _path("--to", "a new folder for the text files"))
 def _export_runs(call: _Call) -> None:
     """Write stored runs as one text file per state."""
@@ -257,14 +312,21 @@ def _scoreboard(call: _Call) -> None:
     reporting.publish_scoreboard(call.runs(), *call.tables("allocations"), call.args.to, call.style)
 
 
+@_command("export-report", _RUNS | _ALLOCATIONS | _DESTINATION | _STYLE)
+def _export_report(call: _Call) -> None:
+    """Write the scoreboard and the chart data of stored runs as plain CSV files."""
+    reporting.export_report(call.runs(), *call.tables("allocations"), call.args.to, call.style)
+
+
 @_command("daily-update", _POLLS | _LEANS | _ALLOCATIONS | _DESTINATION | _RACE | _GRID | _WEIGHTING | _STYLE)
 def _daily_update(call: _Call) -> None:
     """Clean the polls, run the model and publish the scoreboard."""
     paths = (call.args.polls, call.args.state_leans, call.args.allocations)
-    daily_update(call.spark, *paths, call.args.to, call.race, call.grid, call.weighting, call.style)
+    settings = (call.race, call.grid, call.weighting, call.style)
+    daily_update(call.spark, *paths, call.args.to, *settings, multiline_csv=not call.args.split_csv)
 
 
-@_command("follow-feeds", _DOWNLOADS | _DESTINATION)
+@_command("follow-feeds", _DOWNLOADS | _DESTINATION | _BATCH)
 def _follow_feeds(call: _Call) -> None:
     """Land the feed files that have arrived since the last call."""
     (fetches,) = call.tables("feed_fetches")
@@ -283,7 +345,7 @@ def _follow_polls(call: _Call) -> None:
 @_command("follow-revisions", _REVISIONS | _DESTINATION | _EVERY)
 def _follow_revisions(call: _Call) -> None:
     """Keep each answer's last revision as revisions arrive."""
-    ledger = RevisionLedger(call.spark, f"{call.args.to}/live_ledger", call.args.buckets)
+    ledger = RevisionLedger(call.spark, f"{call.args.to}/live_ledger")
     follow_revisions(call.stream("poll_revisions"), ledger, call.args.every).awaitTermination()
 
 
@@ -329,9 +391,14 @@ def _opinion(call: _Call) -> None:
 @_command("show", {"table": {"help": "its folder"}, "--rows": {"type": int, "default": 60}})
 def _show(call: _Call) -> None:
     """Print a published table, such as a scoreboard, and when it was last updated."""
-    table = PublishedTable(call.spark, call.args.table)
-    table.read().show(call.args.rows, truncate=False)
-    print(f"last updated {table.last_commit()['committed_at']}")
+    spark, path = call.spark, call.args.table
+    commit = last_commit(Folder(spark, path)) or {}
+    if holds_sweep(spark, path):
+        rows = read_runs(spark, path)
+    else:
+        rows = (LayeredTables if "tables" in commit else PublishedTable)(spark, path).read()
+    rows.show(call.args.rows, truncate=False)
+    print(f"last updated {commit['committed_at']}")
 
 
 @_command("queries", {})

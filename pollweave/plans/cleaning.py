@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from pollweave.execution import checkpoint
 from pollweave.operators import lookups
-from pollweave.operators.polls import clean_polls
+from pollweave.operators.independence import INDEPENDENCE_DETAILS, judge_independence
+from pollweave.operators.joins import lookup_join
+from pollweave.operators.polls import clean_polls, prepare_polls
+from pollweave.operators.questions import QUESTION, question_margins
 from pollweave.operators.validation import check_polls, count_failures
+from pollweave.settings import DEFAULT_RACE, Race
 from pollweave.sources import schemas
 from pollweave.sources.csv_files import write_csv
 from pollweave.sources.tables import report, write_table
@@ -43,3 +48,12 @@ def load_allocations(allocations: DataFrame, destination: str) -> DataFrame:
     problems = lookups.lookup_problems(lookups.screen_allocations(allocations))
     report(problems, f"{destination}/allocation_problems", "allocation rows that are unusable or one of several")
     return lookups.allocation_lookup(allocations)
+
+
+def store_independent_polls(polls: DataFrame, destination: str, race: Race = DEFAULT_RACE) -> DataFrame:
+    """Judge every question, and store both rows of the kept ones as ``independent_polls``, which any job can read."""
+    prepared = prepare_polls(polls, race.cutoff)
+    judged = checkpoint(judge_independence(question_margins(prepared, race, INDEPENDENCE_DETAILS)))
+    kept = lookup_join(prepared, judged.where("status = 'kept'").select(*QUESTION), QUESTION, "left_semi")
+    write_table(kept.select(*polls.columns), f"{destination}/independent_polls")
+    return judged

@@ -88,6 +88,12 @@ def published_method_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.run_envelope(polls, destination, election_results=results, weighting=Weighting.SAMPLE_SIZE)
 
 
+def election_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candidate's daily chance of an electoral majority, and the likely range of A's electoral votes."""
+    tables = Inputs(spark, data_dir).tables("polls", "state_leans", "allocations")
+    return model.estimate_odds(*tables, scratch_folder(spark, "odds"))
+
+
 def append_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contents of a run store that holds the archive, after a new forecast is added and that step is retried."""
     archive, polls, state_leans = Inputs(spark, data_dir).tables("archived_runs", "polls", "state_leans")

@@ -70,6 +70,12 @@ def question_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select(*QUESTION, "position", "mid_date", *_POLL_DETAILS, "sample_size", "a", "b", "margin")
 
 
+def independent_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which head-to-head questions are independent samples, and which repeat a poll or overlap a newer wave."""
+    destination = scratch_folder(spark, "independent")
+    return cleaning.store_independent_polls(Inputs(spark, data_dir).table("polls"), destination)
+
+
 def daily_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain daily mean shares and the poll count per geography: the table that feeds the forecast."""
     return averages.average_polls(Inputs(spark, data_dir).table("polls"))

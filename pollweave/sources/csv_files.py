@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollweave.functions.numbers import parse_decimal, parse_integer
+from pollweave.shipping import send_code_with_tasks
+from pollweave.sources.files import task_file_system
 from pollweave.sources.schemas import Schema
 
 # Quotes are escaped by doubling, and spaces around text are part of the value.
@@ -42,7 +47,31 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, multiline: bool = T
     return apply_types(text.toDF(*(aliases.get(name, name) for name in names)), schema)
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the CSV table at ``path``, a folder whose files each have a header, and return it as stored."""
-    rows.write.options(**_DIALECT, quoteAll=True, timestampNTZFormat=_TO_THE_MICROSECOND).mode("overwrite").csv(path)
+def write_csv(rows: DataFrame, path: str, folder_per: str | None = None, file_name: str | None = None) -> DataFrame:
+    """Replace the CSV table at ``path``, a folder whose files each have a header, and return it as stored.
+
+    ``folder_per`` names a column that gives each of its values a subfolder. With a ``file_name``, the folder or each
+    subfolder holds one file of that name, which one task has to write.
+    """
+    if file_name:
+        rows = rows.repartition(folder_per) if folder_per else rows.repartition(1)
+        rows = rows.sortWithinPartitions(*filter(None, [folder_per]), *rows.columns)
+    writer = rows.write.options(**_DIALECT, quoteAll=True, timestampNTZFormat=_TO_THE_MICROSECOND).format("csv")
+    writer.save(path, mode="overwrite", partitionBy=folder_per, partitionOverwriteMode="static")
+    if file_name:
+        _name_files(rows.sparkSession, path, file_name)
     return rows.sparkSession.read.options(**_DIALECT, multiLine=True, lineSep="\n").schema(rows.schema).csv(path)
+
+
+def _name_files(spark: SparkSession, path: str, file_name: str) -> None:
+    """Spark's writer cannot name its files, so tasks rename those that it has just written."""
+
+    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_system, file in map(task_file_system, batch["path"].to_pylist()):
+                file_system.move(file, f"{file.rpartition('/')[0]}/{file_name}")
+            yield batch
+
+    send_code_with_tasks(spark)
+    written = spark.read.load(path, "binaryFile", pathGlobFilter="part-*.csv", recursiveFileLookup=True).select("path")
+    written.mapInArrow(rename, "path string").write.format("noop").mode("append").save()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from pathlib import Path
 
 import pytest
@@ -42,6 +43,24 @@ def test_step_by_step_through_text_files_equals_the_daily_update(spark, run, tmp
     assert "complete" in printed and "oakmoor" in printed and "D+" in printed
 
 
+def test_from_csv_files_to_the_exported_board(run, tmp_path):
+    shares = [("", "Alderwick", 48), ("", "Brannoch", 44), ("Oak", "Alderwick", 48), ("Oak", "Brannoch", 44)]
+    rows = [f"{day},{state},7/{day}/24,7/{day}/24,{name},{pct}" for day in (2, 8) for state, name, pct in shares]
+    sheets = {
+        "polls": ["question_id,state,start_date,end_date,answer,pct", *rows],
+        "leans": ["year,state,ewma_lean,state_lean_factor_dem,state_lean_factor_gop", "2020,OAK,0,1,1"],
+        "votes": ["StateName,StateAbbv,EC", "Oak,OK,7"],
+    }
+    for name, lines in sheets.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines))
+
+    run(f"ingest --csv race_polls={tmp_path}/polls.csv --to {tmp_path}")
+    run(f"sweep --polls {tmp_path}/clean_polls --state-leans {tmp_path}/leans.csv --to {tmp_path} {GRID}")
+    run(f"export-report --runs {tmp_path}/runs --allocations {tmp_path}/votes.csv --to {tmp_path}")
+    with (tmp_path / "export/scoreboard/scoreboard.csv").open(newline="") as file:
+        assert [(row["state_abbv"], row["ec"], row["label"]) for row in csv.DictReader(file)] == [("OK", "7", "A+4.0")]
+
+
 @pytest.mark.parametrize(
     ("command", "tables", "output"),
     [
@@ -49,15 +68,17 @@ def test_step_by_step_through_text_files_equals_the_daily_update(spark, run, tmp
         ("refresh-feed", ["feed_fetches", "feed_files"], "clean_polls.csv"),
         ("feed-history", ["feed_fetches", "feed_files"], "answer_history"),
         ("validate", ["polls", "state_leans"], "checked_polls"),
-        ("revise --buckets 2", ["polls", "poll_revisions"], "polls"),
+        ("revise", ["polls", "poll_revisions"], "polls"),
         ("refresh-averages", ["polls", "poll_revisions"], "daily_average"),
         ("leans --alpha 0.5 --year 2016", ["election_results"], "state_leans"),
-        ("forecast --cutoff 2024-07-05 --mix 3 --weighting sample-size", ["polls", "state_leans"], "runs"),
+        ("forecast --cutoff 2024-07-05 --mix 3 --weighting sample-size", ["polls", "state_leans"], "forecast_run"),
         ("append --name monday", ["polls", "state_leans"], "run_store/addition=monday"),
         (f"envelope {GRID}", ["polls", "election_results"], "envelope"),
+        (f"odds {GRID} --own-error 2", ["polls", "state_leans", "allocations"], "odds"),
+        ("independent", ["polls"], "independent_polls"),
         ("follow-feeds", ["feed_fetches", "feed_files"], "landed"),
         ("follow-polls", ["polls"], "arrivals"),
-        ("follow-revisions", ["poll_revisions"], "live_ledger"),
+        ("follow-revisions --files-per-batch 1", ["poll_revisions"], "live_ledger"),
         ("follow-forecast", ["polls", "state_leans"], "forecast"),
         ("follow-runs", ["archived_runs"], "live_trend"),
         ("house-effects", ["polls"], "house_effects"),
