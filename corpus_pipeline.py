@@ -5,6 +5,9 @@ Each stage takes a session, the documents that the stage before it kept, and the
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from pollweave.llm.boilerplate import strip_boilerplate
 from pollweave.llm.decontamination import drop_contaminated
 from pollweave.llm.jaccard_join import drop_near_duplicates
 from pollweave.llm.toxicity import drop_toxic
+from pollweave.session import build_session
 from pollweave.sources.files import scratch_folder
 from pollweave.sources.tables import write_table
 
@@ -60,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a text corpus.")
+    parser.add_argument("data", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet table for the placed pieces")
+    args = parser.parse_args(arguments)
+    run(SparkSession.getActiveSession() or build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -36,5 +36,6 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == left
 
 
-def test_an_empty_corpus(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, {})).count() == 0
+def test_an_empty_corpus_from_the_command_line(spark, tmp_path, destination):
+    corpus_pipeline.main([write_inputs(spark, tmp_path, {}), destination])
+    assert spark.read.parquet(destination).count() == 0
