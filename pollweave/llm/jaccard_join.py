@@ -50,10 +50,9 @@ def similarity_classes(
     texts = identified_texts(documents)
     profiles = _with_representatives(checkpoint(set_profiles(texts, shingle_words)))
     represents = F.col("doc_id") == F.col("representative")
-    distinct = lookup_join(texts, profiles.where(~represents).select("doc_id"), ["doc_id"], "left_anti")
-    sizes = profiles.where(represents).drop("representative")
+    copies, sizes = profiles.where(~represents).select("doc_id"), profiles.where(represents).drop("representative")
 
-    near = neighbourhoods(distinct, sizes, shingle_words, percent)
+    near = neighbourhoods(texts, copies, sizes, shingle_words, percent)
     units = F.ceil(F.col("n_shingles") / _SHINGLES_PER_UNIT).alias("units")
     placed = near.groupBy("doc_id", "copies", units).agg(F.sort_array(F.collect_list("pivot")).alias("regions"))
     candidates = with_shingles(lookup_join(texts, placed, ["doc_id"], "inner"), shingle_words)

@@ -75,16 +75,17 @@ def with_shingles(texts: DataFrame, size: int) -> DataFrame:
     return map_texts(texts, replace_text, f"{texts.drop('text').schema.toDDL()}, shingles binary")
 
 
-def neighbourhoods(texts: DataFrame, sizes: DataFrame, size: int, percent: int) -> DataFrame:
+def neighbourhoods(texts: DataFrame, copies: DataFrame, sizes: DataFrame, size: int, percent: int) -> DataFrame:
     """Rows of ``sizes`` (``doc_id``, ``n_shingles``, ...), once for each ``pivot`` in whose neighbourhood they lie.
 
-    Any two of the texts with a similarity of ``percent`` share a pivot. A document with too many shingles of its own
-    has none, which rules out most of a corpus here.
+    Any two texts with a similarity of ``percent`` share a pivot, unless their ids are listed in ``copies``. A document
+    with too many shingles of its own has none, which rules out most of a corpus here.
     """
-    common = _common_shingles(texts, size)
+    without_copies = partial(lookup_join, lookup=copies, keys=["doc_id"], how="left_anti")
+    common = _common_shingles(without_copies(texts.sample(_SAMPLED_SHARE, seed=0)), size)
     total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
     deal = partial(_deal, size, max(_MIN_BUCKETS, math.ceil(total / SHINGLES_PER_BUCKET)), common)
-    dealt = map_texts(texts, deal, "bucket long, tags binary, owner_steps binary").groupBy("bucket")
+    dealt = map_texts(without_copies(texts), deal, "bucket long, tags binary, owner_steps binary").groupBy("bucket")
     schema = "doc_id long, holders long, pivot long, shingles long"
     shared = dealt.applyInArrow(lambda bucket: _shared(bucket, common), schema)
 
@@ -105,13 +106,13 @@ class _CommonShingles(NamedTuple):
     beginnings: np.ndarray
 
 
-def _common_shingles(texts: DataFrame, size: int) -> _CommonShingles:
+def _common_shingles(sample: DataFrame, size: int) -> _CommonShingles:
     def listed(batch: pa.RecordBatch) -> pa.RecordBatch:
         hashes, offsets = shingle_sets(batch["text"], size)
         owners = np.repeat(batch["doc_id"].to_numpy(), np.diff(offsets))
         return pa.record_batch({"shingle": hashes.view(np.int64), "doc_id": owners})
 
-    sampled = map_texts(texts.sample(_SAMPLED_SHARE, seed=0), listed, "shingle long, doc_id long")
+    sampled = map_texts(sample, listed, "shingle long, doc_id long")
     counted = sampled.groupBy("shingle").agg(F.count("*").alias("seen"), F.min("doc_id"))
     commonest = counted.where(F.col("seen") >= _MIN_SAMPLED).orderBy(F.desc("seen"), "shingle").limit(_COMMON_SHINGLES)
     signed, seen, leaders = (column.to_numpy() for column in commonest.toArrow().columns)
