@@ -14,8 +14,9 @@ from pollweave.llm.arrays import IntMap, offsets_of, ranges
 from pollweave.llm.words import span_hashes, text_bytes
 
 ID_TYPE = np.dtype("<u4")
-MAX_CACHED_WORDS = 900_000
-MAX_CACHED_IDS = 8_000_000
+# Together about 130 MB per worker. A full cache starts afresh.
+MAX_CACHED_WORDS = 2_000_000
+MAX_CACHED_IDS = 16_000_000
 
 # Separates words within one call to the library. No word can hold it, since a new word begins at its space.
 _SEPARATOR = "\x7f \x7f"
