@@ -142,7 +142,7 @@ def _lexicon(built_in: Mapping[str, float], evidence: dict[str, _Evidence], toxi
     if toxic and clean:
         # About so many terms are tried, and one is believed only if chance would not explain the best of them.
         needed = math.log(30 * (toxic + clean))
-        terms += sorted(_telling_words(evidence, toxic / (toxic + clean), needed) - built_in.keys())
+        terms += sorted(_telling_terms(evidence, toxic / (toxic + clean), needed) - built_in.keys())
         terms += _cover(evidence, [term for term in terms if overall[term] > 0.5], toxic, clean, needed)
 
     once = twice = 0
@@ -159,21 +159,36 @@ def _surprise(hits: int, misses: int, toxic_share: float) -> float:
     return hits * math.log(share / toxic_share) + (misses and misses * math.log((1 - share) / (1 - toxic_share)))
 
 
-def _telling_words(evidence: dict[str, _Evidence], toxic_share: float, needed: float) -> set[str]:
-    """Mostly toxic words that are surprising on their own, or together with several other forms of their stem."""
+def _telling_terms(evidence: dict[str, _Evidence], toxic_share: float, needed: float) -> set[str]:
+    """Mostly toxic words that are surprising on their own, or together with several other forms of their stem.
+
+    A stem that no clean example has stands for its forms, and so covers unseen ones. A lone word that only ever
+    accompanies a commoner term is left out.
+    """
     families = defaultdict(list)
     for word in (term for term in evidence if not term.endswith("+")):
         for term in (word, *(f"{word[:length]}+" for length in STEM_LENGTHS if length < len(word))):
             families[term].append(word)
 
-    found = set()
-    for term in families.keys() & evidence.keys():
+    lone, related, stem_of = set(), set(), {}
+    for term in sorted(families.keys() & evidence.keys(), key=lambda term: (len(families[term]), len(term))):
         counts = {word: (evidence[word].independent, evidence[word].clean.bit_count()) for word in families[term]}
         forms = {word for word, (hits, misses) in counts.items() if hits >= _MIN_PRECISION * (hits + misses)}
-        backed = evidence[term].independent >= 3 and (term in forms or len(forms) >= _MIN_FORMS)
-        if backed and _surprise(*map(sum, zip(*counts.values())), toxic_share) >= needed:
-            found |= forms
-    return found
+        if evidence[term].independent < 3 or _surprise(*map(sum, zip(*counts.values())), toxic_share) < needed:
+            continue
+        if term in forms:
+            lone.add(term)
+        elif len(forms) >= _MIN_FORMS:
+            related |= forms
+            stem_of |= {} if evidence[term].clean else dict.fromkeys(forms, term)
+
+    found = {stem_of.get(word, word) for word in lone | related}
+    holders = {evidence[term].toxic for term in found}
+
+    def accompanies(own: int) -> bool:
+        return any(own != other and own & other == own for other in holders)
+
+    return found - {word for word in lone - related if accompanies(evidence[word].toxic)}
 
 
 def _cover(evidence: dict[str, _Evidence], trusted: list[str], toxic: int, clean: int, needed: float) -> list[str]:
