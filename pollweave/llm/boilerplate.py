@@ -13,7 +13,7 @@ _PADDING = " \t\v\f\r"
 
 
 def drop_boilerplate_lines(
-    documents: DataFrame, host: str = "source", max_ratio: float = 0.02, min_pages: int = 3
+    documents: DataFrame, host: str = "source", max_ratio: float = 0.02, min_pages: int = 3, copies_once: bool = False
 ) -> DataFrame:
     """Remove from ``text`` each line that more than ``max_ratio`` of the pages of its ``host`` contain.
 
@@ -22,7 +22,8 @@ def drop_boilerplate_lines(
     Adds, or replaces, ``n_lines`` and ``n_lines_dropped``. ``try_parse_url`` gives the host of a URL.
 
     Every row is a page and is returned, repeated or not. A line counts once per page. Pages with a null host form one
-    host. A null text stays null and has no lines, like an empty one, but counts as a page.
+    host. A null text stays null and has no lines, like an empty one, but counts as a page. With ``copies_once`` the
+    equal texts of a host count as one page, so that an article does not become boilerplate by being crawled often.
     """
     page, dropped = unused_name("page", documents), unused_name("dropped", documents)
     site = F.xxhash64(F.col(host), F.col(host).isNull())
@@ -31,7 +32,8 @@ def drop_boilerplate_lines(
     keyed = documents.withColumn(page, F.concat(site.cast("string").cast("binary"), F.unhex(F.md5(text_or_empty()))))
 
     hashes = F.transform(lines, lambda line: F.xxhash64(F.btrim(line, F.lit(_PADDING))))
-    pages = checkpoint(keyed.select(page, site.alias("site"), hashes.alias("lines")))
+    hashed = keyed.select(page, site.alias("site"), hashes.alias("lines"))
+    pages = checkpoint(hashed.distinct() if copies_once else hashed)
     occurrences = pages.select(page, "site", F.posexplode("lines").alias("position", "line"))
     doomed = lookup_join(occurrences, _frequent_lines(pages, max_ratio, min_pages), ["site", "line"], "left_semi")
     positions = doomed.groupBy(page).agg(F.collect_set("position").alias(dropped))
@@ -52,8 +54,11 @@ def drop_boilerplate_lines(
 
 
 def strip_boilerplate(documents: DataFrame, host: str = "source") -> DataFrame:
-    """:func:`drop_boilerplate_lines` without added columns, and without the pages that held nothing else."""
-    cleaned = drop_boilerplate_lines(documents.select(host, "text", F.struct("*").alias("row")), host)
+    """:func:`drop_boilerplate_lines` without added columns, and without the pages that held nothing else.
+
+    Copies of a page count once. Otherwise all of them could be emptied, where deduplication would have kept one.
+    """
+    cleaned = drop_boilerplate_lines(documents.select(host, "text", F.struct("*").alias("row")), host, copies_once=True)
     left = cleaned.where((F.col("n_lines_dropped") == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
 

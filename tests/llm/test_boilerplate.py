@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from pollweave.llm import queries
-from pollweave.llm.boilerplate import drop_boilerplate_lines
+from pollweave.llm.boilerplate import drop_boilerplate_lines, strip_boilerplate
 from tests.llm.support import ODD_TEXTS, table, with_clashes
 from tests.support import assert_same_rows, assert_same_table
 
@@ -33,6 +33,13 @@ def test_lines_go_by_their_share_of_their_own_host(spark, either_join):
     assert cleaned.columns == [*rows.columns, "n_lines"]
 
 
+def test_an_article_crawled_many_times_is_no_boilerplate(spark, either_join):
+    bodies = ["title\narticle"] * 5 + [f"story {number}" for number in range(10)]
+    rows = table(spark, [(doc_id, "a", f"menu\n{body}") for doc_id, body in enumerate(bodies)], PAGES)
+    assert_same_rows(strip_boilerplate(rows).select("doc_id", "text"), list(enumerate(bodies)))
+    assert drop_boilerplate_lines(rows).where("text = ''").count() == 5
+
+
 @pytest.mark.parametrize("rows", [ODD_PAGES, [], None], ids=["odd", "empty", "generated"])
 def test_the_query_equals_its_sql(spark, medium_dir, tmp_path, rows):
     pages = queries.read(spark, medium_dir, "documents") if rows is None else table(spark, rows, PAGES)
