@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 
 from pollweave.execution import MAX_BROADCAST_BYTES, checkpoint
 
+Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
+
 ROWS_PER_SALT = 100_000
 _HOT_KEYS = 1000
 _SAMPLED_SHARE = 0.01
@@ -27,18 +29,12 @@ def unused_name(stem: str, *tables: DataFrame) -> str:
     return name
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """An inner, left, semi or anti join to a smaller table, which never sends all rows of a hot key to one task.
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A shuffled join that spreads each of the commonest keys over several tasks.
 
-    The lookup is measured in bytes, and broadcast if it is small. Otherwise the commonest keys are salted. Adaptive
-    execution alone would not do: it goes by compressed size, and a flood of equal rows compresses to almost nothing.
+    Adaptive execution alone would not do: it goes by compressed size, and a flood of equal rows compresses to almost
+    nothing.
     """
-    keys = list(keys)
-    if not _is_computed(lookup):
-        lookup = checkpoint(lookup)
-    if size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), keys, how)
-
     salt, salts = unused_name("salt", rows, lookup), unused_name("salts", rows, lookup)
     hot = F.broadcast(checkpoint(_hot_keys(rows, keys, salts)))
     ways = F.coalesce(salts, F.lit(1))
@@ -51,6 +47,21 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted.join(repeated.hint("merge"), [*keys, salt], how).drop(salt)
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", if_large: Join = salted_join
+) -> DataFrame:
+    """An inner, left, semi or anti join to a smaller table, which never sends all rows of a hot key to one task.
+
+    The lookup is measured in bytes, and broadcast if it is small. Otherwise ``if_large`` joins it.
+    """
+    keys = list(keys)
+    if not _is_computed(lookup):
+        lookup = checkpoint(lookup)
+    if size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), keys, how)
+    return if_large(rows, lookup, keys, how)
+
+
 def size_in_bytes(rows: DataFrame) -> int:
     """The memory that the rows take in a broadcast hash table, text and arrays included."""
     row_bytes = _bytes(F.struct("*"), rows.schema) + _HASH_TABLE_BYTES_PER_ROW
