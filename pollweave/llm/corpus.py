@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollweave.execution import checkpoint
+from pollweave.llm.sieve import sparse_join
 from pollweave.llm.words import byte_slices
-from pollweave.operators.joins import lookup_join, unused_name
+from pollweave.operators.joins import unused_name
 from pollweave.shipping import send_code_with_tasks
 from pollweave.sources.files import scratch_folder
 from pollweave.sources.tables import write_table
@@ -43,9 +44,9 @@ def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     repeated = checkpoint(rows.groupBy(key).count().where("count > 1").select(key))
     if repeated.count() == 0:
         return rows
-    rivals = lookup_join(rows, repeated, [key], "left_semi")
+    rivals = sparse_join(rows, repeated, [key], "left_semi")
     winners = rivals.groupBy(key).agg(F.max(F.struct("*")).alias("winner")).select("winner.*")
-    return lookup_join(rows, repeated, [key], "left_anti").unionByName(winners).select(*columns_of(rows))
+    return sparse_join(rows, repeated, [key], "left_anti").unionByName(winners).select(*columns_of(rows))
 
 
 def identified_texts(documents: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pollweave.execution import checkpoint
 from pollweave.llm.arrays import binary_rows, ranges
 from pollweave.llm.corpus import columns_of, identified_texts, map_texts, text_or_empty
+from pollweave.llm.sieve import sparse_join
 from pollweave.llm.words import Words, lower_case, text_bytes
 from pollweave.operators.joins import lookup_join, unused_name
 
@@ -70,7 +71,7 @@ def with_contamination(
     key, preference = unused_name("key", documents), F.struct(-F.col("score"), "item_id")
     leaks = _leaks(documents, benchmark, sensitivity).groupBy(F.col("row_key").alias(key))
     best = leaks.agg(F.count("*").alias("n_items"), *(F.min_by(name, preference).alias(name) for name in LEAK))
-    marked = lookup_join(documents.withColumn(key, _row_key()).drop("n_items", *LEAK), best, [key]).drop(key)
+    marked = sparse_join(documents.withColumn(key, _row_key()).drop("n_items", *LEAK), best, [key]).drop(key)
     zeros = {"n_items": F.zeroifnull("n_items"), "score": F.zeroifnull("score")}
     return marked.withColumns({"contaminated": F.col("n_items").isNotNull(), **zeros})
 
@@ -81,7 +82,7 @@ def drop_contaminated(
     """The rows without a leak, with all their columns unchanged."""
     key = unused_name("key", documents)
     leaking = _leaks(documents, benchmark, sensitivity).select(F.col("row_key").alias(key))
-    clean = lookup_join(documents.withColumn(key, _row_key()), leaking, [key], "left_anti")
+    clean = sparse_join(documents.withColumn(key, _row_key()), leaking, [key], "left_anti")
     return clean.select(*columns_of(documents))
 
 
@@ -96,7 +97,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity)
     worded = lookup_join(candidates, map_texts(items, _item_words, "item_id long, words binary"), ["item_id"], "inner")
     tasks = worded.groupBy("row_key").agg(F.collect_list(F.struct("item_id", "words", "diagonals")).alias("items"))
     schema = ", ".join(f"{name} {kind}" for name, kind in _KEYED_LEAK.items())
-    passages = lookup_join(texts, tasks, ["row_key"], "inner")
+    passages = sparse_join(texts, tasks, ["row_key"], "inner")
     return map_texts(passages, partial(_align_batch, sensitivity), schema).distinct()
 
 

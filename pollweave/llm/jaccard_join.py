@@ -26,6 +26,7 @@ from pollweave.llm.arrays import offsets_of
 from pollweave.llm.components import connected_components, local_components
 from pollweave.llm.corpus import columns_of, identified_texts, one_per_id, stored
 from pollweave.llm.shingles import neighbourhoods, set_profiles, with_shingles
+from pollweave.llm.sieve import sparse_join
 from pollweave.operators.joins import lookup_join
 
 # A document takes one unit of a task's capacity for every so many shingles begun.
@@ -55,7 +56,7 @@ def similarity_classes(
     near = neighbourhoods(texts, copies, sizes, shingle_words, percent)
     units = F.ceil(F.col("n_shingles") / _SHINGLES_PER_UNIT).alias("units")
     placed = near.groupBy("doc_id", "copies", units).agg(F.sort_array(F.collect_list("pivot")).alias("regions"))
-    candidates = with_shingles(lookup_join(texts, placed, ["doc_id"], "inner"), shingle_words)
+    candidates = with_shingles(sparse_join(texts, placed, ["doc_id"], "inner"), shingle_words)
     members = _enter(candidates.withColumn("earlier", F.array().cast("array<long>")), F.col("regions"))
 
     regions = _split_until_small(members, percent, region_capacity).groupBy("region")
@@ -76,7 +77,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
     others = [column for name, column in zip(documents.columns, columns_of(documents)) if name != "text"]
     unique = one_per_id(documents.select("text", *others))
     redundant = similarity_classes(documents, shingle_words, percent).where("doc_id <> component_id")
-    return lookup_join(unique, redundant.select("doc_id"), ["doc_id"], "left_anti").select(*columns_of(documents))
+    return sparse_join(unique, redundant.select("doc_id"), ["doc_id"], "left_anti").select(*columns_of(documents))
 
 
 def _with_representatives(profiles: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pollweave.execution import checkpoint
 from pollweave.llm.arrays import binary_rows, offsets_of, run_offsets
 from pollweave.llm.corpus import map_texts
+from pollweave.llm.sieve import sparse_join
 from pollweave.llm.words import Words, window_hashes
 from pollweave.operators.joins import lookup_join
 
@@ -81,7 +82,7 @@ def neighbourhoods(texts: DataFrame, copies: DataFrame, sizes: DataFrame, size:
     Any two texts with a similarity of ``percent`` share a pivot, unless their ids are listed in ``copies``. A document
     with too many shingles of its own has none, which rules out most of a corpus here.
     """
-    without_copies = partial(lookup_join, lookup=copies, keys=["doc_id"], how="left_anti")
+    without_copies = partial(sparse_join, lookup=copies, keys=["doc_id"], how="left_anti")
     common = _common_shingles(without_copies(texts.sample(_SAMPLED_SHARE, seed=0)), size)
     total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
     deal = partial(_deal, size, max(_MIN_BUCKETS, math.ceil(total / SHINGLES_PER_BUCKET)), common)

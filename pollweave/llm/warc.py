@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pollweave.execution import checkpoint
 from pollweave.llm.corpus import one_per_id
 from pollweave.llm.shards import read_shards, write_shards
+from pollweave.llm.sieve import sparse_join
 from pollweave.operators.joins import lookup_join
 
 SUFFIX = ".warc.gz"
@@ -73,7 +74,7 @@ def write_archives(
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
     pages = one_per_id(pages.select(F.col("page_id").cast("long"), payload, F.col("url").cast("string")), "page_id")
-    marked = lookup_join(pages, find_revisits(pages, min_bytes), ["page_id"])
+    marked = sparse_join(pages, find_revisits(pages, min_bytes), ["page_id"])
     stamp = (date or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     encode = partial(_encode_records, crawl=uuid.uuid4(), date=stamp, level=compression_level)
     return write_shards(marked, path, SUFFIX, encode)
