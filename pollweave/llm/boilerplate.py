@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollweave.execution import checkpoint
@@ -25,32 +25,26 @@ def drop_boilerplate_lines(
     host. A null text stays null and has no lines, like an empty one, but counts as a page. With ``copies_once`` the
     equal texts of a host count as one page, so that an article does not become boilerplate by being crawled often.
     """
-    page, dropped = unused_name("page", documents), unused_name("dropped", documents)
-    site = F.xxhash64(F.col(host), F.col(host).isNull())
+    if max_ratio <= 0:
+        raise ValueError("max_ratio must be above 0")
+    site, frequent, kept = (unused_name(stem, documents) for stem in ("site", "frequent", "kept"))
+    keyed = documents.withColumn(site, F.xxhash64(F.col(host), F.col(host).isNull()))
     lines = F.split(text_or_empty(), "\n")
-    # Equal pages of a host lose the same lines, so their content can stand for an id.
-    keyed = documents.withColumn(page, F.concat(site.cast("string").cast("binary"), F.unhex(F.md5(text_or_empty()))))
-
-    hashes = F.transform(lines, lambda line: F.xxhash64(F.btrim(line, F.lit(_PADDING))))
-    hashed = keyed.select(page, site.alias("site"), hashes.alias("lines"))
-    pages = checkpoint(hashed.distinct() if copies_once else hashed)
-    occurrences = pages.select(page, "site", F.posexplode("lines").alias("position", "line"))
-    doomed = lookup_join(occurrences, _frequent_lines(pages, max_ratio, min_pages), ["site", "line"], "left_semi")
-    positions = doomed.groupBy(page).agg(F.collect_set("position").alias(dropped))
-
-    def without_dropped(own_lines):
-        kept = F.array_except(F.sequence(F.lit(0), F.size(own_lines) - 1), dropped)
-        return F.array_join(F.transform(kept, lambda position: own_lines[position]), "\n")
-
-    # Passing the lines through a one-element array splits the text once instead of once per kept line.
-    shortened = F.transform(F.array(lines), without_dropped)[0]
+    pages = keyed.select(F.col(site).alias("site"), F.transform(lines, _line_hash).alias("lines"))
+    boilerplate = _frequent_lines(checkpoint(pages.distinct()) if copies_once else pages, max_ratio, min_pages)
+    marked = lookup_join(keyed, boilerplate.toDF(site, frequent), [site])
+
+    hashed = F.transform(lines, lambda line: F.struct(line.alias("text"), _line_hash(line).alias("hash")))
+    others = F.filter(hashed, lambda line: ~_holds(F.col(frequent), line["hash"]))["text"]
+    # The generator keeps later filters from judging the lines a second time.
+    judged = F.explode_outer(F.when(F.col(frequent).isNotNull(), F.array(others))).alias(kept)
+    n_dropped = F.zeroifnull(F.size(lines) - F.array_size(kept)).cast("long")
     changes = {
-        "text": F.when(F.col(dropped).isNull(), F.col("text")).otherwise(shortened),
+        "text": F.when(n_dropped > 0, F.concat_ws("\n", kept)).otherwise(F.col("text")),
         "n_lines": F.when(F.col("text") != "", F.size(lines)).otherwise(0).cast("long"),
-        "n_lines_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"),
+        "n_lines_dropped": n_dropped,
     }
-    marked = lookup_join(keyed, positions, [page]).select(*columns_of(documents), dropped)
-    return marked.withColumns(changes).drop(dropped)
+    return marked.select(*columns_of(documents), judged).withColumns(changes).drop(kept)
 
 
 def strip_boilerplate(documents: DataFrame, host: str = "source") -> DataFrame:
@@ -63,10 +57,29 @@ def strip_boilerplate(documents: DataFrame, host: str = "source") -> DataFrame:
     return left.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
 
 
+def _line_hash(line: Column) -> Column:
+    return F.xxhash64(F.btrim(line, F.lit(_PADDING)))
+
+
 def _frequent_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """The hashes of ``site`` and ``line`` of all boilerplate. Both counts are summed up before they are shuffled."""
-    contained = pages.select("site", F.explode(F.array_distinct("lines")).alias("line"))
+    """Each ``site`` with the sorted hashes of its boilerplate. Both counts are summed up before they are shuffled.
+
+    However many pages a site has, its list is shorter than the lines of its average page divided by ``max_ratio``.
+    """
+    contained = pages.select("site", F.explode_outer(F.array_distinct("lines")).alias("line"))
     counts = contained.where("line <> xxhash64('')").groupBy("site", "line").agg(F.count("*").alias("pages"))
     totals = pages.groupBy("site").agg(F.count("*").alias("total")).where(F.col("total") >= min_pages)
     shares = lookup_join(counts.where(F.col("pages") >= min_pages), totals, ["site"], "inner")
-    return shares.where(F.col("pages") / F.col("total") > max_ratio).select("site", "line")
+    frequent = shares.where(F.col("pages") / F.col("total") > max_ratio)
+    return frequent.groupBy("site").agg(F.sort_array(F.collect_list("line")).alias("lines"))
+
+
+def _holds(ordered: Column, value: Column) -> Column:
+    """A binary search. With ``array_contains`` a long page of boilerplate would take quadratic time."""
+
+    def narrow(low: Column, bit: Column) -> Column:
+        probe = low + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ordered, probe) <= value, probe).otherwise(low)
+
+    bits = F.sequence(F.ceil(F.log2(F.size(ordered))).cast("int"), F.lit(0))
+    return ordered[F.aggregate(bits, F.lit(0), narrow)] == value

@@ -26,7 +26,7 @@ def test_lines_go_by_their_share_of_their_own_host(spark, either_join):
         (None, None, "footer\nx", "x", 1),
         (None, None, "footer\ny", "y", 1),
     ]
-    rows = with_clashes(table(spark, [page[:3] for page in pages], PAGES), "n_lines_dropped", "_dropped")
+    rows = with_clashes(table(spark, [page[:3] for page in pages], PAGES), "n_lines_dropped", "_site", "_kept")
     cleaned = drop_boilerplate_lines(rows, max_ratio=0.5, min_pages=2)
     expected = [(doc_id, text, dropped, "mine") for doc_id, _, _, text, dropped in pages]
     assert_same_rows(cleaned.select("doc_id", "text", "n_lines_dropped", "_page"), expected)
@@ -40,6 +40,13 @@ def test_an_article_crawled_many_times_is_no_boilerplate(spark, either_join):
     assert drop_boilerplate_lines(rows).where("text = ''").count() == 5
 
 
+def test_every_line_of_a_template_of_any_length_is_found(spark):
+    templates = {str(size): "\n".join(map(str, range(size))) for size in (1, 2, 3, 4, 5, 8, 9, 30_000)}
+    pages = [(n, host, f"\n{template}\nstory {n}") for host, template in templates.items() for n in range(3)]
+    cleaned = drop_boilerplate_lines(table(spark, pages, PAGES)).select("text", "n_lines_dropped")
+    assert_same_rows(cleaned, [(f"\nstory {n}", int(host)) for n, host, _ in pages])
+
+
 @pytest.mark.parametrize("rows", [ODD_PAGES, [], None], ids=["odd", "empty", "generated"])
 def test_the_query_equals_its_sql(spark, medium_dir, tmp_path, rows):
     pages = queries.read(spark, medium_dir, "documents") if rows is None else table(spark, rows, PAGES)
