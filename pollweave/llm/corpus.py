@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollweave.execution import checkpoint
+from pollweave.llm.memory import release_freed_memory
 from pollweave.llm.sieve import sparse_join
 from pollweave.llm.words import byte_slices
 from pollweave.operators.joins import unused_name
@@ -60,7 +61,9 @@ def with_text_columns(documents: DataFrame, compute: Callable[[pa.Array], pa.Str
 
     @F.arrow_udf(schema)
     def from_text(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in byte_slices(texts)])
+        columns = pa.concat_arrays([compute(texts[part]) for part in byte_slices(texts)])
+        release_freed_memory()
+        return columns
 
     result = unused_name("result", documents)
     computed = documents.withColumn(result, from_text(text_or_empty()))
@@ -76,5 +79,6 @@ def map_texts(texts: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBat
         for batch in batches:
             for part in byte_slices(batch["text"]):
                 yield compute(batch[part])
+        release_freed_memory()
 
     return texts.mapInArrow(over_texts, schema)

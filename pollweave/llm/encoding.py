@@ -32,10 +32,10 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 @lru_cache(maxsize=1)
-def load_encoder(path: str) -> TextEncoder:
+def load_encoder(path: str, cached_words: int | None = None) -> TextEncoder:
     """The worker's encoder for a vocabulary file, with the words it has met in earlier tasks."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return TextEncoder(path)
+    return TextEncoder(path, cached_words)
 
 
 class TextEncoder:
@@ -43,9 +43,11 @@ class TextEncoder:
 
     A word here runs from the white space before it to its last visible character. Most tokenizers never look across
     such a boundary, so the ids of a text are those of its words. One that does, as probe texts show, gets whole texts.
+    ``cached_words``, by default ``MAX_CACHED_WORDS``, trades memory for time and changes no result.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached_words: int | None = None):
+        self._cached_words = cached_words
         self._tokenizer = _plain_tokenizer(path)
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
         expected, _ = self._from_library(_PROBES)
@@ -69,7 +71,7 @@ class TextEncoder:
         self._entries, self._pool, self._pooled = IntMap(), np.empty(MAX_CACHED_IDS, ID_TYPE), 0
 
     def _from_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._entries) > MAX_CACHED_WORDS or self._pooled > MAX_CACHED_IDS:
+        if len(self._entries) > (self._cached_words or MAX_CACHED_WORDS) or self._pooled > MAX_CACHED_IDS:
             self._forget()
         data, offsets = text_bytes(texts)
         cuts = _word_boundaries(data, offsets)

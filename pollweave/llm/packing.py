@@ -29,15 +29,18 @@ _SEQUENCE_BITS, _PARTITION_BITS = 24, 30
 _STAIRCASES = range(1, 21)
 
 
-def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
+def cut_pieces(
+    documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int, cached_words: int | None = None
+) -> DataFrame:
     """Encode each ``text``, append ``end_id`` and cut the ids into pieces of ``capacity``, the first taking the rest.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` as little-endian uint32. A null or empty text is
     the end id alone. Rows without an id are left out, rows that share one are one document, other columns are ignored.
+    ``cached_words`` bounds the words whose ids a worker remembers.
     """
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, offsets = load_encoder(tokenizer_file).encode(batch["text"], end_id)
+        ids, offsets = load_encoder(tokenizer_file, cached_words).encode(batch["text"], end_id)
         later_pieces, first_last = np.divmod(np.diff(offsets) - 1, capacity)
         piece = ranges(0, later_pieces + 1)
         end = np.repeat(first_last + 1, later_pieces + 1) + piece * capacity

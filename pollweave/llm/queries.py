@@ -46,9 +46,10 @@ def trained_grammar(spark: SparkSession, documents: DataFrame, data_dir: str) ->
     return fit_grammar(documents, read(spark, data_dir, "labels").where(~held_out()))
 
 
-def packed_pieces(documents: DataFrame) -> DataFrame:
+def packed_pieces(documents: DataFrame, cached_words: int | None = None) -> DataFrame:
     """Where each piece of each document goes, with a checksum of its ids."""
-    pieces = packing.cut_pieces(documents, tokenizer_path("byte_bpe_50k.json"), end_id=0, capacity=SEQUENCE_TOKENS)
+    vocabulary = tokenizer_path("byte_bpe_50k.json")
+    pieces = packing.cut_pieces(documents, vocabulary, end_id=0, capacity=SEQUENCE_TOKENS, cached_words=cached_words)
     placed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "partition", "gap")
 
