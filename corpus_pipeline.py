@@ -20,6 +20,9 @@ from pollweave.session import build_session
 from pollweave.sources.files import scratch_folder
 from pollweave.sources.tables import write_table
 
+# Packing runs on executors that the earlier stages have grown, so its workers remember fewer words than on their own.
+CACHED_WORDS = 450_000
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the grammar, fitted to the training labels, rejects. Null texts stay."""
@@ -46,7 +49,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row per piece of each document, with its place in a training sequence. A null text is the end id alone."""
-    return queries.packed_pieces(docs)
+    return queries.packed_pieces(docs, CACHED_WORDS)
 
 
 STAGES = [
