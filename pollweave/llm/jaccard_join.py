@@ -4,7 +4,9 @@
 2. Every representative joins the regions of the pivots it can be close to (:mod:`pollweave.llm.shingles`).
 3. New pivots split a region into Voronoi regions, and triangle-inequality windows copy documents near a boundary to
    both sides (Jacox and Samet, 2008). Spark repeats this until regions fit a task, and the task carries on.
-4. A region so dense that the windows cover it is cut into tiles, which tasks compare exactly.
+4. A region so dense that the windows cover it gives up its core, the near copies that the triangle inequality puts in
+   one class. Only the rim around the core is compared with it, and all that lies outside is joined as a new region.
+5. A dense region without a core is cut into tiles, which tasks compare exactly.
 
 A document remembers the ``earlier`` regions it was also sent to, so a pair is counted only where it meets first. Tasks
 report a spanning forest and link counts, never pairs.
@@ -13,6 +15,7 @@ report a spanning forest and link counts, never pairs.
 from __future__ import annotations
 
 from functools import reduce
+from statistics import mode
 
 import numpy as np
 import pyarrow as pa
@@ -32,16 +35,24 @@ from pollweave.operators.joins import lookup_join
 # A document takes one unit of a task's capacity for every so many shingles begun.
 _SHINGLES_PER_UNIT = 1024
 _MEMBER = ("doc_id", "copies", "units", "shingles")
+# A core must hold this share of its region, which bounds the number of passes.
+_MIN_CORE_SHARE = 0.25
+_OUTSIDE_CORE = "xxhash64(region, 'outside')"
 
 
 def similarity_classes(
-    documents: DataFrame, shingle_words: int = 5, percent: int = 80, region_capacity: int = 1500
+    documents: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    region_capacity: int = 1500,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose shingle sets have ``100 * intersection >= percent * union``; a tie links.
 
     Returns per ``doc_id`` its ``n_shingles``, its ``n_links`` and its ``component_id``, the least id that links reach.
     Words lie between ASCII white space and have A to Z in lower case; shingles are compared by 64-bit hashes. A task
-    joins about ``region_capacity`` documents at most, or fewer long ones, which affects no result.
+    joins about ``region_capacity`` documents at most, or fewer long ones, which affects no result. Without
+    ``count_links`` there is no ``n_links``, and loose groups of near copies need far fewer comparisons.
 
     A text of under ``shingle_words`` words is one shingle. A null text, or one without words, links with nothing. Rows
     without an id are left out, rows that share one are one document, and other columns are ignored.
@@ -55,28 +66,32 @@ def similarity_classes(
 
     near = neighbourhoods(texts, copies, sizes, shingle_words, percent)
     units = F.ceil(F.col("n_shingles") / _SHINGLES_PER_UNIT).alias("units")
-    placed = near.groupBy("doc_id", "copies", units).agg(F.sort_array(F.collect_list("pivot")).alias("regions"))
+    # With the largest region first, a crowd meets in one place and can skip itself in all others.
+    largest_first = F.sort_array(F.collect_list(F.struct("neighbours", "pivot")), asc=False)["pivot"]
+    placed = near.groupBy("doc_id", "copies", units).agg(largest_first.alias("regions"))
     candidates = with_shingles(sparse_join(texts, placed, ["doc_id"], "inner"), shingle_words)
     members = _enter(candidates.withColumn("earlier", F.array().cast("array<long>")), F.col("regions"))
 
-    regions = _split_until_small(members, percent, region_capacity).groupBy("region")
+    small, cores = _split_until_small(members, percent, region_capacity, count_links)
+    regions = small.groupBy("region")
     links = regions.applyInArrow(lambda region: _join_region(region, percent), "node long, parent long, links long")
-    links = checkpoint(links)
+    links = checkpoint(reduce(DataFrame.unionByName, cores, links))
     components = connected_components(links.where("node <> parent"))
     linked = links.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node", "left")
-    return lookup_join(profiles, linked.withColumnRenamed("node", "representative"), ["representative"]).selectExpr(
+    classes = lookup_join(profiles, linked.withColumnRenamed("node", "representative"), ["representative"]).selectExpr(
         "doc_id",
         "n_shingles",
         "coalesce(component, representative) AS component_id",
         "copies - 1 + zeroifnull(links) AS n_links",
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row for each class, that of its least ``doc_id``, with all its columns unchanged."""
     others = [column for name, column in zip(documents.columns, columns_of(documents)) if name != "text"]
     unique = one_per_id(documents.select("text", *others))
-    redundant = similarity_classes(documents, shingle_words, percent).where("doc_id <> component_id")
+    redundant = similarity_classes(documents, shingle_words, percent, count_links=False).where("doc_id <> component_id")
     return sparse_join(unique, redundant.select("doc_id"), ["doc_id"], "left_anti").select(*columns_of(documents))
 
 
@@ -93,44 +108,91 @@ def _enter(members: DataFrame, regions: Column) -> DataFrame:
     return entered.selectExpr(*_MEMBER, "entered AS region", "concat(earlier, slice(regions, 1, before)) AS earlier")
 
 
-def _split_until_small(members: DataFrame, percent: int, capacity: int) -> DataFrame:
-    members, finished = checkpoint(members), []
+def _split_until_small(
+    members: DataFrame, percent: int, capacity: int, count_links: bool
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The members of regions that fit a task, and the links of the cores that were taken out on the way."""
+    members, finished, cores = checkpoint(members), [], []
     while True:
         loads = members.groupBy("region").agg(F.sum("units").alias("load"))
         heavy = checkpoint(loads.where(F.col("load") > capacity))
         if heavy.count() == 0:
-            return reduce(DataFrame.unionByName, finished, members)
+            return reduce(DataFrame.unionByName, finished, members), cores
         finished.append(lookup_join(members, heavy, ["region"], "left_anti"))
 
         halves = heavy.withColumn("blocks", F.ceil(2 * F.col("load") / capacity))
         block = F.pmod(F.xxhash64("doc_id"), "blocks")
         crowded = lookup_join(members, halves, ["region"], "inner").withColumn("block", block)
-        located = stored(_with_cells(crowded, percent))
+        located = stored(_with_cells(crowded, percent, count_links))
         shares = located.select("region", F.expr("units / load AS share"), F.explode("cells").alias("cell"))
         cells = shares.groupBy("region", "cell").agg(F.sum("share").alias("share"))
         outlook = cells.groupBy("region").agg(F.expr(f"sum(share * share) <= {voronoi.MAX_PAIRS_LEFT} AS splits"))
-        judged = lookup_join(located, outlook, ["region"], "inner")
-        finished.append(_tiles(judged.where("NOT splits")))
-        members = _enter(judged.where("splits"), F.expr("transform(cells, cell -> xxhash64(region, cell))"))
+        judged = lookup_join(located, outlook.join(_core_totals(located, capacity), "region"), ["region"], "inner")
 
+        cored = judged.where("NOT splits AND has_core")
+        finished += _tiles(judged.where("NOT splits AND NOT has_core")), _rim_tiles(cored)
+        newly_met = cored.where("in_core AND size(earlier) = 0")
+        cores.append(newly_met.selectExpr("doc_id AS node", "core_least AS parent", "core_copies - copies AS links"))
+        onward = f"IF(splits, transform(cells, cell -> xxhash64(region, cell)), array({_OUTSIDE_CORE}))"
+        members = _enter(judged.where("splits OR (has_core AND NOT in_core)"), F.expr(onward))
 
-def _with_cells(crowded: DataFrame, percent: int) -> DataFrame:
-    """Draw pivots from each region and add the ``cells`` of each member. A task gets one block of one region."""
+
+def _with_cells(crowded: DataFrame, percent: int, count_links: bool) -> DataFrame:
+    """Draw pivots from each region; add each member's ``cells`` and whether it is ``in_core`` or ``on_rim``.
+
+    A task gets one block of one region. Either no two members of a core have met before, or all of them have met in
+    one earlier region; then they are done with each other, however far apart they lie.
+    """
     draw = F.xxhash64("region", "doc_id")
     drawn = crowded.groupBy("region", "blocks", F.pmod(draw, F.lit(voronoi.PIVOTS)).alias("cell"))
-    pivots = drawn.agg(F.min_by("shingles", draw).alias("pivot")).selectExpr(
-        "region AS of_region", "explode(sequence(0, blocks - 1)) AS for_block", "cell", "pivot"
+    pivots = drawn.agg(F.min_by(F.struct("shingles", "earlier"), draw).alias("pivot")).selectExpr(
+        "region AS of_region", "explode(sequence(0, blocks - 1)) AS for_block", "cell", "pivot.*"
     )
 
     def locate(block: pa.Table, drawn_pivots: pa.Table) -> pa.Table:
-        drawn_pivots = drawn_pivots.sort_by("cell")
-        sets = voronoi.Sets.from_bytes(drawn_pivots["pivot"].to_pylist() + block["shingles"].to_pylist())
-        distances = [sets.distances_to(pivot)[len(drawn_pivots) :] for pivot in range(len(drawn_pivots))]
-        inside = voronoi.windowed_regions(distances, percent)
-        return block.append_column("cells", pa.ListArray.from_arrays(offsets_of(inside.sum(1)), inside.nonzero()[1]))
+        drawn_pivots, count = drawn_pivots.sort_by("cell"), len(drawn_pivots)
+        sets = voronoi.Sets.from_bytes(drawn_pivots["shingles"].to_pylist() + block["shingles"].to_pylist())
+        distances = [sets.distances_to(pivot) for pivot in range(count)]
+        inside = voronoi.windowed_regions(distances, percent)[count:]
+        cells = pa.ListArray.from_arrays(offsets_of(inside.sum(1)), inside.nonzero()[1])
+
+        origin = mode(_first_regions(drawn_pivots))
+        in_core, in_reach = np.array([first == origin for first in _first_regions(block)]), True
+        if origin is None:
+            close, in_reach = (marks[count:] for marks in voronoi.dense_core(sets, distances, percent, count_links))
+            in_core &= close
+        added = {"cells": cells, "in_core": in_core, "on_rim": in_reach & ~in_core}
+        return pa.table(dict(zip(block.column_names, block.columns)) | added)
 
     paired = crowded.groupBy("region", "block").cogroup(checkpoint(pivots).groupBy("of_region", "for_block"))
-    return paired.applyInArrow(locate, f"{crowded.schema.toDDL()}, cells array<long>")
+    return paired.applyInArrow(locate, f"{crowded.schema.toDDL()}, cells array<long>, in_core boolean, on_rim boolean")
+
+
+def _first_regions(members: pa.Table) -> list[int | None]:
+    return [earlier[0] if earlier else None for earlier in members["earlier"].to_pylist()]
+
+
+def _core_totals(located: DataFrame, capacity: int) -> DataFrame:
+    totals = (
+        f"sum(IF(in_core, units, 0)) >= {_MIN_CORE_SHARE} * sum(units) AS has_core",
+        f"ceil(2 * sum(IF(in_core, units, 0)) / {capacity}) AS core_blocks",
+        f"ceil(2 * sum(IF(on_rim, units, 0)) / {capacity}) AS rim_blocks",
+        "min(doc_id) FILTER (WHERE in_core) AS core_least",
+        "sum(copies) FILTER (WHERE in_core) AS core_copies",
+    )
+    return located.groupBy("region").agg(*map(F.expr, totals))
+
+
+def _rim_tiles(members: DataFrame) -> DataFrame:
+    """A region for each block of a core with each block of its rim. Pairs from one side are marked as met."""
+    facing = members.where("rim_blocks > 0 AND (in_core OR on_rim)").selectExpr(
+        "*",
+        "pmod(xxhash64(doc_id), IF(in_core, core_blocks, rim_blocks)) AS own",
+        "explode(sequence(0, IF(in_core, rim_blocks, core_blocks) - 1)) AS other",
+    )
+    tile = "xxhash64(region, IF(in_core, own, other), IF(in_core, other, own))"
+    side = f"IF(in_core, xxhash64(region, 'core'), {_OUTSIDE_CORE})"
+    return facing.selectExpr(*_MEMBER, f"{tile} AS region", f"array_append(earlier, {side}) AS earlier")
 
 
 def _tiles(members: DataFrame) -> DataFrame:

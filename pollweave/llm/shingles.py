@@ -80,7 +80,8 @@ def neighbourhoods(texts: DataFrame, copies: DataFrame, sizes: DataFrame, size:
     """Rows of ``sizes`` (``doc_id``, ``n_shingles``, ...), once for each ``pivot`` in whose neighbourhood they lie.
 
     Any two texts with a similarity of ``percent`` share a pivot, unless their ids are listed in ``copies``. A document
-    with too many shingles of its own has none, which rules out most of a corpus here.
+    with too many shingles of its own has none, which rules out most of a corpus here. ``neighbours`` is the number of
+    documents around the pivot.
     """
     without_copies = partial(sparse_join, lookup=copies, keys=["doc_id"], how="left_anti")
     common = _common_shingles(without_copies(texts.sample(_SAMPLED_SHARE, seed=0)), size)
@@ -95,7 +96,8 @@ def neighbourhoods(texts: DataFrame, copies: DataFrame, sizes: DataFrame, size:
     ranked = classes.withColumn("from_here_on", F.sum("shingles").over(commonest_first)).join(sizes, "doc_id")
     early = ranked.where(100 * F.col("from_here_on") >= percent * F.col("n_shingles"))
     near = checkpoint(early.select(*sizes.columns, "pivot").distinct())
-    return lookup_join(near, near.groupBy("pivot").count().where("count > 1").select("pivot"), ["pivot"], "left_semi")
+    populations = near.groupBy("pivot").agg(F.count("*").alias("neighbours"))
+    return lookup_join(near, populations.where("neighbours > 1"), ["pivot"], "inner")
 
 
 class _CommonShingles(NamedTuple):

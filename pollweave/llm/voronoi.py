@@ -8,12 +8,15 @@ from dataclasses import dataclass
 import numpy as np
 
 from pollweave.llm.arrays import offsets_of, ranges
+from pollweave.llm.components import local_components
 
 PIVOTS = 8
 LEAF_SETS = 12
 # A split must leave at most this share of a region's pairs to compare, which also bounds the depth of the recursion.
 MAX_PAIRS_LEFT = 0.75
 _MATRIX_CELLS = 4_000_000
+# Distances are rounded, so windows are this much wider and cores this much narrower than in theory.
+_SLACK = 1e-9
 
 
 @dataclass(frozen=True)
@@ -43,10 +46,18 @@ class Sets:
 
     def distances_to(self, pivot: int) -> np.ndarray:
         """The Jaccard distance of every set to one of them. None may be empty."""
-        in_pivot = np.zeros(len(self.elements), bool)
-        in_pivot[self.elements[self.offsets[pivot] : self.offsets[pivot + 1]]] = True
-        common = np.add.reduceat(in_pivot[self.elements], self.offsets[:-1], dtype=np.int64)
-        return 1 - common / (self.sizes + self.sizes[pivot] - common)
+        return self._distances(self.elements[self.offsets[pivot] : self.offsets[pivot + 1]])
+
+    def distances_to_consensus(self, chosen: np.ndarray) -> np.ndarray:
+        """The Jaccard distance of every set to the elements that most of the chosen ones have."""
+        votes = np.bincount(self.elements[ranges(self.offsets[chosen], self.sizes[chosen])])
+        return self._distances(np.flatnonzero(2 * votes > len(chosen)))
+
+    def _distances(self, centre: np.ndarray) -> np.ndarray:
+        in_centre = np.zeros(len(self.elements), bool)
+        in_centre[centre] = True
+        common = np.add.reduceat(in_centre[self.elements], self.offsets[:-1], dtype=np.int64)
+        return 1 - common / (self.sizes + len(centre) - common)
 
     def intersections(self) -> np.ndarray:
         """The number of common elements of any two different sets, from products of blocks of the incidence matrix."""
@@ -69,7 +80,26 @@ def windowed_regions(distances: Sequence[np.ndarray], percent: int) -> np.ndarra
     other is at most r farther from that pivot than from its own, so a window of width r brings the two together.
     """
     table = np.stack(distances, axis=1)
-    return table <= table.min(axis=1, keepdims=True) + (1 - percent / 100) + 1e-9
+    return table <= table.min(axis=1, keepdims=True) + (1 - percent / 100) + _SLACK
+
+
+def dense_core(
+    sets: Sets, distances: Sequence[np.ndarray], percent: int, all_linked: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which sets are known to form one class without comparing them, and which are near enough to link with those.
+
+    The first sets are the pivots, and ``distances`` theirs. The core is what lies within the link distance r of a
+    connected group of pivots. With ``all_linked`` it is what lies within r / 2 of that group's consensus, so that by
+    the triangle inequality any two of its sets link.
+    """
+    table, reach = np.stack(distances), 1 - percent / 100
+    groups = local_components(len(table), *np.nonzero(table[:, : len(table)] <= reach - _SLACK))
+    largest = np.flatnonzero(groups == np.bincount(groups).argmax())
+    if all_linked:
+        distance, radius = sets.distances_to_consensus(largest), reach / 2
+    else:
+        distance, radius = table[largest].min(axis=0), reach
+    return distance <= radius - _SLACK, distance <= radius + reach + _SLACK
 
 
 def _spread_pivots(sets: Sets) -> list[np.ndarray]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from itertools import combinations
 from unittest.mock import patch
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 
 from pollweave.llm import jaccard_join, queries, shingles, voronoi
-from pollweave.llm.components import connected_components
+from pollweave.llm.components import connected_components, local_components
 from pollweave.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, table, with_clashes
 from tests.support import assert_same_rows, rows_of
@@ -56,6 +57,48 @@ def test_crowded_regions_are_split_and_tiled_without_losing_or_doubling_links(sp
     assert_same_rows(found, brute_force(enumerate(texts), 5, 80))
 
 
+@pytest.mark.parametrize("count_links", [True, False])
+def test_cores_and_their_rims_lose_and_double_no_link(spark, count_links):
+    base = prose(0, 200)
+    texts = [edited(base, seed, 1) for seed in range(120)] + [edited(base, 200 + n, 2 + n % 7) for n in range(35)]
+    # Ever longer tails make a chain that leaves the core, crosses the rim and goes on outside.
+    texts += [f"{base} {prose(1, 9 * step)}" for step in range(1, 16)] + texts[:10]
+    random.Random(0).shuffle(texts)
+    found = similarity_classes(documents(spark, texts), 4, 85, region_capacity=20, count_links=count_links)
+    assert_same_rows(found, [row[: 3 + count_links] for row in brute_force(enumerate(texts), 4, 85)])
+
+
+@pytest.mark.parametrize(("words", "count_links"), [(300, True), (100, False)])
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch, words, count_links):
+    split, compared = jaccard_join._split_until_small, []
+
+    def counting(*arguments):
+        small, cores = split(*arguments)
+        compared.append(small.count())
+        return small, cores
+
+    monkeypatch.setattr(jaccard_join, "_split_until_small", counting)
+    texts = [edited(prose(0, words), seed, 1) for seed in range(2000)]
+    found = similarity_classes(documents(spark, texts), 5, 80, region_capacity=50, count_links=count_links)
+    assert_same_rows(found, [(doc_id, words - 4, 0, 1999)[: 3 + count_links] for doc_id in range(2000)])
+    # Tiles would copy every text eighty times.
+    assert compared[0] <= len(texts)
+
+
+@pytest.mark.parametrize("all_linked", [True, False])
+@pytest.mark.parametrize("seed", range(5))
+def test_a_core_is_one_class_and_nothing_out_of_reach_links_with_it(seed, all_linked):
+    rng = np.random.default_rng(seed)
+    members = [np.arange(start, start + rng.integers(58, 62)) for start in (*rng.geometric(0.2, 300), *range(60))]
+    sets = voronoi.Sets.of(np.concatenate(members), list(map(len, members)))
+    core, reach = voronoi.dense_core(sets, [sets.distances_to(pivot) for pivot in range(8)], 80, all_linked)
+    first, second = voronoi.similar_pairs(sets, 80)
+    assert 1 < core.sum() < reach.sum() < len(sets)
+    assert reach[second[core[first]]].all() and reach[first[core[second]]].all()
+    assert len(set(local_components(len(sets), first, second)[core])) == 1
+    assert not all_linked or (core[first] & core[second]).sum() == math.comb(core.sum(), 2)
+
+
 def test_a_tie_links_and_rows_that_share_an_id_are_one_document(spark):
     words = prose(0, 20, vocabulary=10**9).split()
     whole, tied, short = (" ".join(part) for part in (words, words[:17], words[4:]))
