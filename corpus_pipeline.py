@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences: filter abuse, boilerplate, near copies and test items, then pack.
 
-Each stage takes a session, the documents that the stage before it kept, and the folder of input tables.
+Each stage takes a session, the documents that the stage before it kept, and the folder of input tables. Every stage
+reads whole texts of any length and turns an empty table into an empty one. All but the last return the columns they
+were given, whatever their names; nulls in columns that a stage does not read pass through.
 """
 
 from __future__ import annotations
@@ -25,12 +27,19 @@ CACHED_WORDS = 450_000
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the grammar, fitted to the training labels, rejects. Null texts stay."""
+    """Drop the documents that the grammar, fitted to the training labels, rejects; a score at the threshold goes.
+
+    Each row is judged by its own text, even if its id is null or repeated. Null and empty texts stay.
+    """
     return drop_toxic(docs, queries.trained_grammar(spark, docs, sf_dir))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source's boilerplate lines out of its texts and update ``n_chars``. Emptied documents go."""
+    """Take each source's boilerplate lines out of its texts and update ``n_chars``. Emptied documents go.
+
+    Null and empty texts stay, and so does a line exactly at the ratio. Repeated rows count once and all stay. Null
+    sources are one source.
+    """
     cleaned = strip_boilerplate(docs)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -38,17 +47,26 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least ``doc_id`` of each group linked at 0.8 over five-word shingles. Texts without words all stay."""
+    """Keep the least ``doc_id`` of each group linked at 0.8 over five-word shingles. Texts without words all stay.
+
+    A similarity of exactly 0.8 links. Rows without an id go; of rows that share one, the greatest text stands.
+    """
     return drop_near_duplicates(docs, shingle_words=5, percent=80)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a copy of a benchmark item."""
+    """Drop the documents that hold a copy of a benchmark item; a score at the threshold goes.
+
+    Each row is judged by its own text, even if its id is null or repeated. Null and empty texts stay.
+    """
     return drop_contaminated(docs, queries.read(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of each document, with its place in a training sequence. A null text is the end id alone."""
+    """A row per piece of each document, with its place in a training sequence. A null text is the end id alone.
+
+    Rows without an id are left out and rows that share one are one document. Equally long pieces go by ``doc_id``.
+    """
     return queries.packed_pieces(docs, CACHED_WORDS)
 
 
