@@ -24,6 +24,8 @@ from pollweave.llm.corpus import with_text_columns
 from pollweave.operators.joins import unused_name
 
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
+MONTHS = "January February March April May June July August September October November December".split()
+_MONTH = "|".join(f"{name}|{name[:3]}" for name in MONTHS)
 _ROUNDS = 10
 
 
@@ -121,20 +123,43 @@ def _ip_address(text: str, permute: Permutation) -> str | None:
     return ".".join(map(str, permute("ip", int.from_bytes(bytes(octets), "big"), 1 << 32).to_bytes(4, "big")))
 
 
-def _date(text: str, permute: Permutation) -> str | None:
-    separator = text.lstrip(digits)[0]
-    parts, order = text.split(separator), {"-": "ymd", ".": "dmy", "/": "mdy"}[separator]
-    day_first = separator == "/" and int(parts[0]) > 12
-    fields = dict(zip("dmy" if day_first else order, map(int, parts)))
+def _other_day(permute: Permutation, year: int, month: int, day: int) -> date | None:
+    """Days after the 12th map among themselves, so a date that can be read in only one order stays such a date."""
+
+    def alike(number: int) -> bool:
+        return ((FIRST_DAY + timedelta(number)).day > 12) == (day > 12)
+
     try:
-        day = date(fields["y"], fields["m"], fields["d"])
+        number, days = (date(year, month, day) - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1
     except ValueError:
         return None
-    if not FIRST_DAY <= day <= LAST_DAY:
+    return FIRST_DAY + timedelta(permute("date", number, days, alike)) if 0 <= number < days else None
+
+
+def _date(text: str, permute: Permutation) -> str | None:
+    separator = text.lstrip(digits)[0]
+    parts = text.split(separator)
+    if len(parts[0]) == 4:
+        order = "year", "month", "day"
+    elif separator == "." or int(parts[0]) > 12:
+        order = "day", "month", "year"
+    else:
+        order = "month", "day", "year"
+    other, width = _other_day(permute, **dict(zip(order, map(int, parts)))), min(map(len, parts))
+    return other and separator.join(f"{getattr(other, name):0{width}}" for name in order)
+
+
+def _written_date(text: str, permute: Permutation) -> str | None:
+    name, (day, year) = re.search("[A-Za-z]+", text)[0], re.findall("[0-9]+", text)
+    month = next(number for number, full in enumerate(MONTHS, start=1) if full.startswith(name))
+    if (other := _other_day(permute, int(year), month, int(day))) is None:
         return None
-    day = FIRST_DAY + timedelta(permute("date", (day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1))
-    fields, width = {"y": day.year, "m": day.month, "d": day.day}, min(map(len, parts))
-    return separator.join(f"{fields[name]:0{width}}" for name in order)
+    renamed = {
+        name: MONTHS[other.month - 1][: None if name in MONTHS else 3],
+        day: str(other.day).zfill(2 if day.startswith("0") else 1),
+        year: str(other.year),
+    }
+    return re.sub(r"\w+", lambda part: renamed[part[0]], text)
 
 
 def _email(text: str, permute: Permutation) -> str:
@@ -155,9 +180,10 @@ def _email(text: str, permute: Permutation) -> str:
 FORMATS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
     "email": (r"[A-Za-z0-9][\w.%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     "iban": (r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)", _iban),
-    "card": (r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
+    "card": (r"[2-9]\d{3}(?:\d{12}|(?:[ -]\d{4}){3})|[2-6]\d{3}(?:\d{9,15}|[ -]\d{6}[ -]\d{4,5})", _card),
     "ip_address": (r"(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.\d)", _ip_address),
-    "date": (r"\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4}", _date),
+    "date": (r"\d{4}-\d\d-\d\d|\d{4}/\d\d?/\d\d?|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4}", _date),
+    "written_date": (rf"(?:\d\d? (?:{_MONTH})|(?:{_MONTH}) \d\d?),? \d{{4}}", _written_date),
     "social_security": (r"\d{3}-\d\d-\d{4}", _social_security),
     "phone": (r"\+1\d{10}|(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", _north_american_phone),
     "international_phone": (r"\+[2-9](?:[ .-]?\d){7,14}", _international_phone),
@@ -183,8 +209,8 @@ def pseudonymise(documents: DataFrame, key: bytes, inverse: bool = False) -> Dat
     """Replace the valid values of ``FORMATS`` in each whole ``text``; with ``inverse``, bring the originals back.
 
     Adds, or replaces, ``n_pseudonyms`` and their ``kinds``. Every row is kept, and a null or empty text stays as it is.
-    Values come back exactly; the leading zeros of dates and addresses may not, and dates with slashes come out with the
-    month first. Whoever has the key can undo the pseudonyms, so keep it away from the data.
+    Values come back exactly; leading zeros in dates and addresses and the shortening of a month's name may not. A date
+    such as 03/04/2020 is read month first. Whoever has the key can undo the pseudonyms, so keep it away from the data.
     """
     permute, rewritten = Permutation(key, inverse), unused_name("rewritten", documents)
     schema = f"{rewritten} string, n_pseudonyms int, kinds array<string>"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -17,6 +17,7 @@ FORWARD, BACKWARD = Permutation(KEY), Permutation(KEY, inverse=True)
 VALUES = {
     "4111 1111 1111 1111": "card",
     "378282246310005": "card",
+    "8100 0000 0000 0002": "card",
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82WEST12345698765432": "iban",
     "078-05-1120": "social_security",
@@ -25,6 +26,10 @@ VALUES = {
     "202.555.0143": "phone",
     "+44 20 7946 0958": "international_phone",
     "2024-02-29": "date",
+    "1984/03/25": "date",
+    "25/03/1984": "date",
+    "25 Mar 1984": "written_date",
+    "Mar 25, 1984": "written_date",
     "Jo.Doe+7@mail.example.org": "email",
     "192.0.2.17": "ip_address",
 }
@@ -55,7 +60,7 @@ def test_a_pseudonym_is_another_valid_value_of_the_same_shape(value, kind):
 
 
 def test_neighbouring_values_are_told_apart():
-    assert renamed(" ".join(VALUES).replace("0958 ", "0958, ")).replace(",", "") == " ".join(map(renamed, VALUES))
+    assert renamed(" ".join(VALUES).replace("0958 ", "0958; ")).replace(";", "") == " ".join(map(renamed, VALUES))
 
 
 def test_equal_values_stay_linked_across_spellings():
@@ -67,6 +72,17 @@ def test_equal_values_stay_linked_across_spellings():
     assert renamed("25.03.1984 03/25/1984 1984-03-25T10:00") == f"{day:%d.%m.%Y %m/%d/%Y} {day}T10:00"
 
 
+def test_a_date_keeps_its_order_of_fields_and_its_link_in_every_spelling():
+    for day in (date(1984, 1, 1) + timedelta(number) for number in range(366)):
+        other = date.fromisoformat(renamed(str(day)))
+        spellings = "{0:%Y/%m/%d}; {0:%m/%d/%Y}; {0:%B} {0.day}, {0.year}; {0.day} {0:%B %Y}"
+        spellings += "; {0:%d/%m/%Y}" if day.day > 12 else ""
+        assert renamed(spellings.format(day)) == spellings.format(other)
+        assert pseudonymise_text(spellings.format(other), BACKWARD)[0] == spellings.format(day)
+    impossible = "30 February 2020, March 3, 1850, Marching 3, 2020 or 25/13/1984"
+    assert renamed(impossible) == impossible
+
+
 @pytest.mark.parametrize(
     "text",
     "4111111111111112 2023-02-29 666-12-3456 256.1.1.1 1.2.3.4.5 DE88370400440532013000 x2024-02-29".split(),
