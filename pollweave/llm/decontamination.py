@@ -1,26 +1,31 @@
 """Finding test items in training documents, even edited or reworded ones.
 
-Word n-grams that few items and few documents have are seeds. They join passages of documents to items, and
-Smith-Waterman alignment of the words then scores each joined passage. Case and punctuation are ignored.
+The items' word n-grams are seeds. They join passages of documents to items, and Smith-Waterman alignment of the words
+then scores each joined passage, unless an exact bound shows that it is no copy. Case and punctuation are ignored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollweave.execution import checkpoint
-from pollweave.llm.arrays import binary_rows, ranges
+from pollweave.llm.arrays import binary_rows, ranges, run_offsets
 from pollweave.llm.corpus import columns_of, identified_texts, map_texts, text_or_empty
 from pollweave.llm.sieve import sparse_join
 from pollweave.llm.words import Words, lower_case, text_bytes
-from pollweave.operators.joins import lookup_join, unused_name
+from pollweave.operators import joins
+from pollweave.operators.joins import lookup_join, size_in_bytes, unused_name
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 LEAK = {"item_id": "long", "score": "double", "span_start": "long", "span_end": "long"}
@@ -32,8 +37,7 @@ class Sensitivity:
     """When a passage is aligned with an item, and when it then counts as a copy.
 
     A seed has ``seed_words`` words. One that more than ``template_items`` items share is a template phrase, used only
-    by items that have no rarer seed. One that at most ``rare_documents`` documents have is enough for an alignment;
-    of commoner ones it takes ``common_seeds``, or all of the item's, so that an item leaked many times is still found.
+    by items that have no rarer seed. One seed is enough for an alignment, however many documents have it.
 
     A score is the alignment's share of a verbatim copy of the item, or of ``passage_words`` words of a longer one.
     A copy needs ``min_score``, and as much as ``min_words`` verbatim words or the whole of a shorter item.
@@ -44,13 +48,26 @@ class Sensitivity:
 
     seed_words: int = 3
     template_items: int = 8
-    rare_documents: int = 10
-    common_seeds: int = 4
     min_score: float = 0.4
     min_words: int = 8
     passage_words: int = 64
     filter_bits: int = 24
 
+    def score(self, points: int, item_words: int) -> float:
+        return min(1.0, points / (MATCH * min(item_words, self.passage_words)))
+
+    def is_copy(self, points: int, item_words: int) -> bool:
+        return points >= MATCH * min(item_words, self.min_words) and self.score(points, item_words) >= self.min_score
+
+
+class _Index(NamedTuple):
+    """The items by id, and their seeds in ascending order, each beside its item and its offset in that item."""
+
+    items: dict[int, dict]
+    seeds: np.ndarray
+    item_ids: np.ndarray
+    offsets: np.ndarray
+
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
     """A row for each ``doc_id`` that holds a copy of an ``item_id``, with the ``score`` of its best alignment.
@@ -91,23 +108,40 @@ def _row_key() -> Column:
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """Most texts share some seed with some item, so a benchmark that is small enough goes to the texts."""
     texts = documents.select(_row_key().alias("row_key"), text_or_empty().alias("text"))
     items = checkpoint(identified_texts(benchmark, "item_id"))
-    candidates = _candidates(texts, _seeds(items, sensitivity), sensitivity)
-    worded = lookup_join(candidates, map_texts(items, _item_words, "item_id long, words binary"), ["item_id"], "inner")
-    tasks = worded.groupBy("row_key").agg(F.collect_list(F.struct("item_id", "words", "diagonals")).alias("items"))
+    seeds = _seeds(items, sensitivity)
+    worded = checkpoint(map_texts(items, _item_words, "item_id long, words binary"))
+    bitmap = _bitmap(seeds, sensitivity.filter_bits)
     schema = ", ".join(f"{name} {kind}" for name, kind in _KEYED_LEAK.items())
+    if size_in_bytes(seeds) + size_in_bytes(worded) <= joins.MAX_BROADCAST_BYTES:
+        index = documents.sparkSession.sparkContext.broadcast(_index(worded, seeds))
+        return map_texts(texts, partial(_search_batch, sensitivity, bitmap, index), schema).distinct()
+    pairs = lookup_join(_candidates(texts, seeds, bitmap, sensitivity), worded, ["item_id"], "inner")
+    tasks = pairs.groupBy("row_key").agg(F.collect_list(F.struct(*worded.columns, "diagonals")).alias("items"))
     passages = sparse_join(texts, tasks, ["row_key"], "inner")
     return map_texts(passages, partial(_align_batch, sensitivity), schema).distinct()
 
 
+def _index(worded: DataFrame, seeds: DataFrame) -> _Index:
+    columns = seeds.select("seed", "item_id", "offset").toArrow().sort_by("seed").columns
+    items = {item["item_id"]: item for item in worded.toArrow().to_pylist()}
+    return _Index(items, *(column.to_numpy() for column in columns))
+
+
+def _in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The places of the hashes whose bit is set."""
+    bits = hashes & (64 * len(bitmap) - 1)
+    return np.flatnonzero(bitmap.take(bits >> 6) >> (bits & 63) & 1)
+
+
 def _ngrams(size: int, bitmap: np.ndarray | None, batch: pa.RecordBatch) -> pa.RecordBatch:
     """The id, hash and word position of the n-grams of each text; with a bitmap, only of those whose bit is set."""
     hashes, counts = Words.without_punctuation(lower_case(batch["text"])).ngrams(size)
     columns = [np.repeat(batch[0].to_numpy(), counts), hashes.view(np.int64), ranges(0, counts)]
     if bitmap is not None:
-        bits = columns[1] & (64 * len(bitmap) - 1)
-        wanted = np.flatnonzero(bitmap.take(bits >> 6) >> (bits & 63) & 1)
+        wanted = _in_bitmap(bitmap, columns[1])
         columns = [column[wanted] for column in columns]
     return pa.record_batch(columns, [batch.schema.names[0], "seed", "position"])
 
@@ -138,19 +172,11 @@ def _bitmap(seeds: DataFrame, bits: int) -> np.ndarray:
     return bitmap
 
 
-def _candidates(texts: DataFrame, seeds: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    """Pairs of document and item worth aligning, with the ``diagonals``: the words at which the item would begin."""
-    scan = partial(_ngrams, sensitivity.seed_words, _bitmap(seeds, sensitivity.filter_bits))
-    hits = checkpoint(map_texts(texts, scan, "row_key long, seed long, position long"))
-    spread = hits.groupBy("seed").agg(F.count_distinct("row_key").alias("documents"))
-    common = spread.where(F.col("documents") > sensitivity.rare_documents)
-    joined = lookup_join(hits, lookup_join(seeds, common, ["seed"]), ["seed"], "inner")
-    several = F.size(F.collect_set("seed")) >= F.least(F.max("item_seeds"), F.lit(sensitivity.common_seeds))
-    pairs = joined.groupBy("row_key", "item_id").agg(
-        (F.bool_or(F.col("documents").isNull()) | several).alias("promising"),
-        F.sort_array(F.collect_set(F.col("position") - F.col("offset"))).alias("diagonals"),
-    )
-    return pairs.where("promising").drop("promising")
+def _candidates(texts: DataFrame, seeds: DataFrame, bitmap: np.ndarray, sensitivity: Sensitivity) -> DataFrame:
+    """Pairs of document and item that share a seed, with the ``diagonals``: the words at which the item would begin."""
+    hits = map_texts(texts, partial(_ngrams, sensitivity.seed_words, bitmap), "row_key long, seed long, position long")
+    pairs = lookup_join(checkpoint(hits), seeds, ["seed"], "inner").groupBy("row_key", "item_id")
+    return pairs.agg(F.sort_array(F.collect_set(F.col("position") - F.col("offset"))).alias("diagonals"))
 
 
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -179,30 +205,83 @@ def _passages(diagonals: list[int], item_words: int) -> Iterator[tuple[int, int]
     yield max(start, 0), end
 
 
+@lru_cache(maxsize=1024)
+def _places(item: bytes) -> dict[int, int]:
+    """Where each word stands in the item, as a set of bits."""
+    places = defaultdict(int)
+    for place, word in enumerate(np.frombuffer(item, np.uint64).tolist()):
+        places[word] |= 1 << place
+    return places
+
+
+def most_points(item: np.ndarray, passage: np.ndarray) -> int:
+    """No alignment of these word hashes scores more: their longest common subsequence, by bit vectors (Hyyrö, 2004)."""
+    unmatched = everywhere = (1 << len(item)) - 1
+    for places in filter(None, map(_places(item.tobytes()).get, passage.tolist())):
+        matched = unmatched & places
+        unmatched = (unmatched + matched) | (unmatched - matched)
+    return MATCH * (everywhere & ~unmatched).bit_count()
+
+
 def _best_copy(
-    words: np.ndarray, item: np.ndarray, diagonals: list[int], sensitivity: Sensitivity
+    words: np.ndarray, worded: dict, diagonals: list[int], sensitivity: Sensitivity
 ) -> tuple[float, int, int] | None:
-    """The score and word range of the item's best alignment, if it amounts to a copy."""
-    aligned = ((*smith_waterman(item, words[start:end]), start) for start, end in _passages(diagonals, len(item)))
-    points, item_end, length, start = max(aligned, key=lambda alignment: alignment[0])
-    score = min(1.0, points / (MATCH * min(len(item), sensitivity.passage_words)))
-    if score < sensitivity.min_score or points < MATCH * min(len(item), sensitivity.min_words):
+    """The score and word range of the item's best alignment that amounts to a copy."""
+    item, copies = np.frombuffer(worded["words"], np.uint64), []
+    for start, end in _passages(diagonals, len(item)):
+        passage = words[start:end]
+        if not sensitivity.is_copy(most_points(item, passage), len(item)):
+            continue
+        points, item_end, length = smith_waterman(item, passage)
+        if sensitivity.is_copy(points, len(item)):
+            copies.append((points, item_end, length, start))
+    if not copies:
         return None
+    points, item_end, length, start = max(copies, key=lambda alignment: alignment[0])
     _, _, covered = smith_waterman(item[:item_end][::-1], words[start : start + length][::-1])
-    return score, start + length - covered, start + length
+    return sensitivity.score(points, len(item)), start + length - covered, start + length
+
+
+def _search_batch(
+    sensitivity: Sensitivity, bitmap: np.ndarray, index: Broadcast[_Index], batch: pa.RecordBatch
+) -> pa.RecordBatch:
+    texts = lower_case(batch["text"])
+    words = Words.without_punctuation(texts)
+    pairs = _indexed_pairs(words, sensitivity.seed_words, bitmap, index.value)
+    return _align(batch["row_key"], texts, words, pairs, sensitivity)
+
+
+def _indexed_pairs(words: Words, size: int, bitmap: np.ndarray, index: _Index) -> Iterator[tuple[int, dict, list[int]]]:
+    """The row, item and diagonals of each pair that shares a seed."""
+    hashes, counts = words.ngrams(size)
+    hits = _in_bitmap(bitmap, hashes.view(np.int64))
+    rows, positions = np.repeat(np.arange(len(counts)), counts)[hits], ranges(0, counts)[hits].tolist()
+    firsts, ends = (np.searchsorted(index.seeds, hashes[hits].view(np.int64), side) for side in ("left", "right"))
+    for first, end in pairwise(run_offsets(rows).tolist()):
+        diagonals = defaultdict(set)
+        for hit in range(first, end):
+            holders = slice(firsts[hit], ends[hit])
+            for item_id, offset in zip(index.item_ids[holders].tolist(), index.offsets[holders].tolist()):
+                diagonals[item_id].add(positions[hit] - offset)
+        yield from ((int(rows[first]), index.items[item_id], sorted(own)) for item_id, own in diagonals.items())
 
 
 def _align_batch(sensitivity: Sensitivity, batch: pa.RecordBatch) -> pa.RecordBatch:
-    texts, leaks = lower_case(batch["text"]), []
-    words, (data, text_offsets) = Words.without_punctuation(texts), text_bytes(texts)
-    for row, (row_key, items) in enumerate(zip(batch["row_key"].to_pylist(), batch["items"].to_pylist())):
+    texts = lower_case(batch["text"])
+    pairs = ((row, item, item["diagonals"]) for row, items in enumerate(batch["items"]) for item in items.as_py())
+    return _align(batch["row_key"], texts, Words.without_punctuation(texts), pairs, sensitivity)
+
+
+def _align(
+    keys: pa.Array, texts: pa.Array, words: Words, pairs: Iterable[tuple], sensitivity: Sensitivity
+) -> pa.RecordBatch:
+    (data, text_offsets), leaks = text_bytes(texts), []
+    for row, item, diagonals in pairs:
         own = slice(words.offsets[row], words.offsets[row + 1])
-        for item in items:
-            item_words = np.frombuffer(item["words"], np.uint64)
-            if copy := _best_copy(words.hashes[own], item_words, item["diagonals"], sensitivity):
-                score, first, end = copy
-                edges = words.byte_starts[own][first], words.byte_ends[own][end - 1]
-                span = (len(data[text_offsets[row] : edge].tobytes().decode()) for edge in edges)
-                leaks.append(dict(zip(_KEYED_LEAK, (row_key, item["item_id"], score, *span))))
+        if copy := _best_copy(words.hashes[own], item, diagonals, sensitivity):
+            score, first, end = copy
+            edges = words.byte_starts[own][first], words.byte_ends[own][end - 1]
+            span = (len(data[text_offsets[row] : edge].tobytes().decode()) for edge in edges)
+            leaks.append(dict(zip(_KEYED_LEAK, (keys[row].as_py(), item["item_id"], score, *span))))
     schema = pa.schema({name: pa.float64() if kind == "double" else pa.int64() for name, kind in _KEYED_LEAK.items()})
     return pa.RecordBatch.from_pylist(leaks, schema)

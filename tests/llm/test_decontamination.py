@@ -5,10 +5,11 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pollweave.llm import queries
+from pollweave.llm import decontamination, queries
 from pollweave.llm.decontamination import Sensitivity, drop_contaminated, find_leaks, smith_waterman, with_contamination
 from tests.llm.support import ODD_TEXTS, by_id, documents, edited, prose, table, with_clashes
 from tests.support import assert_same_rows, rows_of
@@ -34,6 +35,22 @@ def test_alignment_equals_the_textbook_recurrence(item, passage):
     assert score == plain_alignment(item, passage) == plain_alignment(item[:item_end], passage[:passage_end])
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 4), max_size=80), st.lists(st.integers(0, 4), max_size=80))
+def test_no_alignment_beats_the_bound(item, passage):
+    bound = decontamination.most_points(np.array(item, np.uint64), np.array(passage, np.uint64))
+    assert plain_alignment(item, passage) <= bound <= 2 * min(len(item), len(passage))
+
+
+@pytest.mark.parametrize("copies", [1, 1000])
+def test_a_heavily_edited_item_gets_the_same_verdict_among_any_number_of_copies(spark, either_join, copies):
+    item = prose(6, 16)
+    # A made-up corruption that leaves three whole trigrams.
+    leak = " ".join("changed" if at % 4 == 2 else word for at, word in enumerate(item.split()))
+    leaks = find_leaks(documents(spark, [leak, item] * copies), table(spark, [(1, item)], ITEMS))
+    assert_same_rows(leaks.select("doc_id", "score"), list(enumerate([20 / 32, 1.0] * copies)))
+
+
 def test_edited_copies_are_found_and_clean_texts_left_alone(spark, either_join):
     words = ITEM.split()
     copies = [
