@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial, reduce
@@ -28,6 +28,7 @@ _MIN_PRECISION = 0.75
 # A weight that is assumed beforehand counts as much as this many labelled documents.
 _PRIOR_DOCUMENTS = 1.5
 _SIGNATURES = 3
+_SKETCH_PAIRS = 64
 _MIN_FORMS = 5
 
 
@@ -59,26 +60,25 @@ def _score(grammar: Grammar, texts: pa.Array) -> pa.StructArray:
 
 
 class _Evidence(NamedTuple):
-    """The toxic and clean examples with a term, as sets of bits, and how many toxic ones are no near copies."""
+    """The toxic and clean examples with a term, as sets of bits. A group of near copies is one example."""
 
     toxic: int
     clean: int
-    independent: int
 
 
-def fit_grammar(
-    documents: DataFrame, labels: DataFrame, examples_per_class: int = 8000, candidate_terms: int = 4000
-) -> Grammar:
+def fit_grammar(documents: DataFrame, labels: DataFrame, examples_per_class: int = 8000) -> Grammar:
     """Reweigh the built-in insults and learn further words and stems from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     The fit uses at most ``examples_per_class`` toxic and as many clean documents, picked by a hash of their ids, and
-    chooses among the ``candidate_terms`` most telling terms. Copies of a text are one example; of contradictory labels
-    1 wins; other labels are ignored. Without examples of both classes only the weights change.
+    chooses among all mostly toxic terms of at least three examples. Copies of a text are one example, and so are near
+    copies with the same label, with all their words. Of contradictory labels 1 wins; other labels are ignored. Without
+    examples of both classes only the weights change.
     """
     grammar = Grammar()
     examples = _examples(documents, labels, examples_per_class)
-    toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    evidence = _gather_evidence(examples, grammar, candidate_terms)
+    groups = _near_copy_groups(examples)
+    toxic, clean = groups.dropDuplicates(["example"]).agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    evidence = _gather_evidence(lookup_join(examples.select("id", "text"), groups, ["id"], "inner"), grammar)
     return replace(grammar, insults=_lexicon(grammar.insults, evidence, toxic, clean))
 
 
@@ -91,20 +91,49 @@ def _examples(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFr
     # Examples multiply into thousands of terms each, so they are spread over all cores whatever their size.
     spread = chosen.repartition(task_count(documents.sparkSession, 4000 * per_class), "text")
     word_pairs = F.regexp_extract_all("text", F.lit(r"(?<!\S)(?=(\S++\s++\S++))\S++"))
+    distinct = spread.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    hashed = distinct.withColumn("pairs", F.array_distinct(F.transform(word_pairs, lambda pair: F.hash(pair))))
 
     def min_hash(seed: int) -> Column:
-        return F.coalesce(F.array_min(F.transform(word_pairs, lambda pair: F.hash(pair, F.lit(seed)))), F.hash("text"))
+        return F.coalesce(F.array_min(F.transform("pairs", lambda pair: F.hash(pair, F.lit(seed)))), F.hash("text"))
 
     # Near copies mostly agree in their least hash of a word pair.
     kin = F.array(*map(min_hash, range(_SIGNATURES))).alias("kin")
-    example = F.struct(F.xxhash64("text").alias("id"), "toxic", kin)
-    return checkpoint(spread.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("example", example))
+    sketch = F.slice(F.sort_array("pairs"), 1, _SKETCH_PAIRS).alias("sketch")
+    return checkpoint(hashed.select(F.xxhash64("text").alias("id"), "text", "toxic", kin, sketch))
 
 
-def _gather_evidence(examples: DataFrame, grammar: Grammar, candidate_terms: int) -> dict[str, _Evidence]:
-    """The built-in insults that occur, the commonest mostly toxic words and stems, and the words under those stems."""
+def _near_copy_groups(examples: DataFrame) -> DataFrame:
+    """For each text's ``id``, its label, the number of the ``example`` it belongs to, and whether it is ``alone``.
+
+    Unrelated texts also agree in a signature when that is a common word pair, so a text joins a group only if it shares
+    most of its sketch with the group's first text.
+    """
+    texts = examples.drop("text").toArrow().sort_by([("toxic", "descending"), ("id", "ascending")])
+    sketches, with_signature, numbers = [], defaultdict(set), []
+    for toxic, kin, sketch in zip(texts["toxic"].to_pylist(), texts["kin"].to_pylist(), texts["sketch"]):
+        own, relatives = set(sketch.as_py()), [with_signature[toxic, signature] for signature in enumerate(kin)]
+        for number in sorted(set().union(*relatives)):
+            if 2 * len(own.intersection(sketches[number])) > max(len(own), len(sketches[number])):
+                break
+        else:
+            number = len(sketches)
+            sketches.append(tuple(own))
+        for groups in relatives:
+            groups.add(number)
+        numbers.append(number)
+    sizes = Counter(numbers)
+    numbered = texts.select(["id", "toxic"]).append_column("example", pa.array(numbers, pa.int32()))
+    alone = pa.array([sizes[number] == 1 for number in numbers], pa.bool_())
+    return checkpoint(examples.sparkSession.createDataFrame(numbered.append_column("alone", alone)))
+
+
+def _gather_evidence(examples: DataFrame, grammar: Grammar) -> dict[str, _Evidence]:
+    """The built-in insults that occur, all mostly toxic words and stems, and the words under those stems."""
     distinct_words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
-    occurrences = examples.select("example", "toxic", F.explode(distinct_words).alias("word"))
+    columns = "example", "toxic", F.explode(distinct_words).alias("word")
+    single, grouped = (examples.where(side).select(*columns) for side in ("alone", "NOT alone"))
+    occurrences = single.union(grouped.distinct())
     vocabulary = occurrences.groupBy("word").agg(F.count_if("toxic").alias("hits"), F.count("*").alias("holders"))
     vocabulary = checkpoint(vocabulary.where(~F.col("word").isin(*by_word(FUNCTION_WORDS), *grammar.harms)))
 
@@ -113,21 +142,16 @@ def _gather_evidence(examples: DataFrame, grammar: Grammar, candidate_terms: int
     counts = terms.groupBy("term").agg(F.sum("hits").alias("hits"), F.sum("holders").alias("holders"))
     built_in = F.col("term").isin(*grammar.insults)
     telling = counts.where(built_in | F.expr(f"hits >= 3 AND hits >= {_MIN_PRECISION} * holders"))
-    candidates = telling.orderBy(built_in.desc(), F.desc("hits"), "term").limit(candidate_terms)
-    wanted = lookup_join(terms, candidates.select("term"), ["term"], "left_semi").select("word", "term")
-    held = lookup_join(occurrences, wanted, ["word"], "inner").groupBy("example")
+    wanted = lookup_join(terms, telling.select("term"), ["term"], "left_semi").select("word", "term")
+    held = lookup_join(occurrences, wanted, ["word"], "inner").groupBy("example", "toxic")
     listed = held.agg(F.array_union(F.collect_set("word"), F.collect_set("term")).alias("terms")).toArrow()
 
-    holders = defaultdict(lambda: {True: 0, False: 0})
-    kin = defaultdict(list)
-    for number, (example, own_terms) in enumerate(zip(listed["example"].to_pylist(), listed["terms"])):
+    toxic, clean = defaultdict(int), defaultdict(int)
+    for number, is_toxic, own_terms in zip(listed["example"].to_pylist(), listed["toxic"].to_pylist(), listed["terms"]):
+        holders, bit = toxic if is_toxic else clean, 1 << number
         for term in own_terms.as_py():
-            holders[term][example["toxic"]] |= 1 << number
-            kin[term] += [example["kin"]] * example["toxic"]
-    return {
-        term: _Evidence(own[True], own[False], min((len(set(hashes)) for hashes in zip(*kin[term])), default=0))
-        for term, own in holders.items()
-    }
+            holders[term] |= bit
+    return {term: _Evidence(toxic.get(term, 0), clean.get(term, 0)) for term in toxic | clean}
 
 
 def _lexicon(built_in: Mapping[str, float], evidence: dict[str, _Evidence], toxic: int, clean: int) -> dict[str, float]:
@@ -172,9 +196,9 @@ def _telling_terms(evidence: dict[str, _Evidence], toxic_share: float, needed: f
 
     lone, related, stem_of = set(), set(), {}
     for term in sorted(families.keys() & evidence.keys(), key=lambda term: (len(families[term]), len(term))):
-        counts = {word: (evidence[word].independent, evidence[word].clean.bit_count()) for word in families[term]}
+        counts = {word: [holders.bit_count() for holders in evidence[word]] for word in families[term]}
         forms = {word for word, (hits, misses) in counts.items() if hits >= _MIN_PRECISION * (hits + misses)}
-        if evidence[term].independent < 3 or _surprise(*map(sum, zip(*counts.values())), toxic_share) < needed:
+        if evidence[term].toxic.bit_count() < 3 or _surprise(*map(sum, zip(*counts.values())), toxic_share) < needed:
             continue
         if term in forms:
             lone.add(term)
@@ -196,8 +220,8 @@ def _cover(evidence: dict[str, _Evidence], trusted: list[str], toxic: int, clean
     explained, chosen = reduce(or_, (evidence[term].toxic for term in trusted), 0), []
 
     def merit(term: str) -> tuple:
-        holders, misses, independent = evidence[term]
-        new, left = min((holders & ~explained).bit_count(), independent), toxic - explained.bit_count()
+        holders, misses = evidence[term]
+        new, left = (holders & ~explained).bit_count(), toxic - explained.bit_count()
         return _surprise(new, misses.bit_count(), left / (left + clean)), holders.bit_count(), len(term), term
 
     while evidence and merit(best := max(evidence, key=merit))[0] >= needed:

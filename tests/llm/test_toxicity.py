@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pollweave.llm import abuse_grammar, queries
 from pollweave.llm.abuse_grammar import Grammar, Role, Weights, text_score
 from pollweave.llm.toxicity import THRESHOLD, drop_toxic, fit_grammar, with_toxicity
-from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashes
+from tests.llm.support import ODD_TEXTS, documents, edited, prose, table, with_clashes
 from tests.support import assert_same_rows
 
 LABELS = "doc_id long, toxic int"
@@ -101,6 +101,31 @@ def test_labels_teach_new_stems_and_disarm_harmless_words(spark):
     assert score("what a Zorblik", grammar) >= THRESHOLD > max(score("you jerk", grammar), score("zorbl", grammar))
 
 
+@pytest.mark.parametrize("label, terms", [(1, {"zorbl+"}), (0, {f"zorbl{ending}" for ending in "abcdefghijkl"})])
+def test_hundreds_of_near_copies_of_a_long_text_teach_as_much_as_one(spark, label, terms):
+    toxic = [f"{prose(seed, 30)} zorbl{ending}" for seed, ending in enumerate("abcdefghijkl")]
+    clean = [prose(seed, 30) for seed in range(100, 200)]
+    long = f"{prose(999, 3000, vocabulary=10**7)} zorblz"
+
+    def insults(copies: int) -> dict:
+        texts = [*toxic, *clean, *(edited(long, seed, 20) for seed in range(copies))]
+        labels = enumerate([1] * len(toxic) + [0] * len(clean) + [label] * copies)
+        return fit_grammar(documents(spark, texts), table(spark, labels, LABELS)).insults
+
+    learned = insults(300)
+    assert learned.keys() - Grammar().insults.keys() == terms
+    assert learned == pytest.approx(insults(1))
+
+
+def test_a_rare_stem_is_learned_beside_thousands_of_commoner_terms(spark):
+    words = prose(999, 3000, vocabulary=10**7).split()
+    toxic = [" ".join(random.Random(seed).sample(words, len(words))) for seed in range(8)]
+    toxic += [f"{prose(seed, 30)} zorbl{ending}" for seed, ending in enumerate("abcdef")]
+    texts = [*toxic, *(prose(seed, 30) for seed in range(100, 200))]
+    labels = [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(texts))]
+    assert "zorbl+" in fit_grammar(documents(spark, texts), table(spark, labels, LABELS)).insults
+
+
 def test_held_out_accuracy(spark, large_dir):
     scored = queries.toxicity_scores(spark, large_dir).join(queries.read(spark, large_dir, "labels"), "doc_id")
     counts = ["sum(predicted * toxic)", "sum(predicted)", "sum(toxic)"]
