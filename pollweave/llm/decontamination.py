@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,12 +37,15 @@ _KEYED_LEAK = {"row_key": "long", **LEAK}
 class Sensitivity:
     """When a passage is aligned with an item, and when it then counts as a copy.
 
-    A seed has ``seed_words`` words. One that more than ``template_items`` items share is a template phrase, used only
-    by items that have no rarer seed. One seed is enough for an alignment, however many documents have it.
+    A seed has ``seed_words`` words. One is enough for an alignment, however many documents or items have it.
 
     A score is the alignment's share of a verbatim copy of the item, or of ``passage_words`` words of a longer one.
     A copy needs ``min_score``, and as much as ``min_words`` verbatim words or the whole of a shorter item.
 
+    Phrases that more than ``template_items`` items share are an item's template, if it also has ``min_words`` words in
+    a row that fewer share. So a preamble is a template, and a question whose variants differ in a name is not. A copy
+    of the template is no copy of the item unless the item's other words add as many points as a seed has.
+
     ``filter_bits`` sizes the bitmap that spares shuffling n-grams of no item: 2**24 bits suit some 100,000 seeds.
     A crowded bitmap costs time and changes no result.
     """
@@ -111,8 +115,11 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity)
     """Most texts share some seed with some item, so a benchmark that is small enough goes to the texts."""
     texts = documents.select(_row_key().alias("row_key"), text_or_empty().alias("text"))
     items = checkpoint(identified_texts(benchmark, "item_id"))
-    seeds = _seeds(items, sensitivity)
-    worded = checkpoint(map_texts(items, _item_words, "item_id long, words binary"))
+    ngrams = map_texts(items, partial(_ngrams, sensitivity.seed_words, None), "item_id long, seed long, position long")
+    ngrams = checkpoint(ngrams)
+    seeds = checkpoint(ngrams.groupBy("item_id", "seed").agg(F.min("position").alias("offset")))
+    worded = map_texts(items, _item_words, "item_id long, words binary")
+    worded = checkpoint(lookup_join(worded, _shared_phrases(ngrams, seeds, sensitivity), ["item_id"]))
     bitmap = _bitmap(seeds, sensitivity.filter_bits)
     schema = ", ".join(f"{name} {kind}" for name, kind in _KEYED_LEAK.items())
     if size_in_bytes(seeds) + size_in_bytes(worded) <= joins.MAX_BROADCAST_BYTES:
@@ -151,16 +158,11 @@ def _item_words(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"item_id": batch["item_id"], "words": binary_rows(words.hashes, words.offsets)})
 
 
-def _seeds(items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    """Each item's seeds with their first ``offset`` in it, and how many it has."""
-    ngrams = map_texts(items, partial(_ngrams, sensitivity.seed_words, None), "item_id long, seed long, position long")
-    seeds = checkpoint(ngrams.groupBy("item_id", "seed").agg(F.min("position").alias("offset")))
-    spread = seeds.groupBy("seed").agg(F.count("*").alias("items"))
-    templates = spread.where(F.col("items") > sensitivity.template_items)
-    rarest = "zeroifnull(items) = min(zeroifnull(items)) OVER (PARTITION BY item_id)"
-    kept = lookup_join(seeds, templates, ["seed"]).withColumn("rarest", F.expr(rarest)).where("rarest")
-    item_seeds = "count(*) OVER (PARTITION BY item_id) AS item_seeds"
-    return checkpoint(kept.selectExpr("item_id", "seed", "offset", item_seeds))
+def _shared_phrases(ngrams: DataFrame, seeds: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """Per item, the ``position`` of each n-gram that it has ``shared`` with many ``items``, and their number."""
+    spread = seeds.groupBy("seed").agg(F.count("*").alias("items")).where(F.col("items") > sensitivity.template_items)
+    phrases = lookup_join(ngrams, spread, ["seed"], "inner").groupBy("item_id")
+    return phrases.agg(F.collect_list(F.struct("position", "items")).alias("shared"))
 
 
 def _bitmap(seeds: DataFrame, bits: int) -> np.ndarray:
@@ -223,6 +225,20 @@ def most_points(item: np.ndarray, passage: np.ndarray) -> int:
     return MATCH * (everywhere & ~unmatched).bit_count()
 
 
+def _only_template(worded: dict, passage: np.ndarray, points: int, sensitivity: Sensitivity) -> bool:
+    """Whether an alignment of so many points shows a copy of the item's template and no more."""
+    if not worded["shared"]:
+        return False
+    item = np.frombuffer(worded["words"], np.uint64)
+    sharers = np.zeros(len(item), np.int64)
+    for phrase in sorted(worded["shared"], key=lambda phrase: phrase["items"]):
+        sharers[phrase["position"] : phrase["position"] + sensitivity.seed_words] = phrase["items"]
+    fewest = sliding_window_view(sharers, min(len(item), max(sensitivity.min_words, 1))).max(axis=1).min()
+    # With their hashes inverted, the words outside the template match nothing.
+    alone, _, _ = smith_waterman(np.where(sharers > fewest, item, ~item), passage)
+    return sensitivity.is_copy(alone, len(item)) and points - alone < MATCH * sensitivity.seed_words
+
+
 def _best_copy(
     words: np.ndarray, worded: dict, diagonals: list[int], sensitivity: Sensitivity
 ) -> tuple[float, int, int] | None:
@@ -233,7 +249,7 @@ def _best_copy(
         if not sensitivity.is_copy(most_points(item, passage), len(item)):
             continue
         points, item_end, length = smith_waterman(item, passage)
-        if sensitivity.is_copy(points, len(item)):
+        if sensitivity.is_copy(points, len(item)) and not _only_template(worded, passage, points, sensitivity):
             copies.append((points, item_end, length, start))
     if not copies:
         return None

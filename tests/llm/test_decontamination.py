@@ -71,7 +71,7 @@ def test_edited_copies_are_found_and_clean_texts_left_alone(spark, either_join):
     assert found[3]["score"] == plain_alignment(words, copies[3].split()) / 80
 
 
-def test_an_item_is_found_however_often_it_leaks_and_a_shared_preamble_convicts_nobody(spark):
+def test_an_item_is_found_however_often_it_leaks_and_a_shared_preamble_convicts_nobody(spark, either_join):
     preamble = prose(5, 25)
     items = table(spark, [(item_id, f"{preamble} {prose(100 + item_id, 20)}") for item_id in range(12)], ITEMS)
     leak = f"{preamble} {edited(prose(103, 20), 0, 2)}"
@@ -81,6 +81,25 @@ def test_an_item_is_found_however_often_it_leaks_and_a_shared_preamble_convicts_
     assert_same_rows(drop_contaminated(with_clashes(table(spark, rows)), items), with_clashes(table(spark, rows[-2:])))
 
 
+@pytest.mark.parametrize("variants", [8, 9])
+def test_a_question_is_found_however_many_variants_it_has(spark, either_join, variants):
+    head, tail = prose(7, 20), prose(8, 19)
+    items = table(spark, [(number, f"{head} {number} {tail}") for number in range(variants)], ITEMS)
+    leaks = find_leaks(documents(spark, [f"{head} 999 {tail}", f"{head} {tail}", OTHER]), items)
+    expected = [(doc_id, item_id, 77 / 80) for doc_id in (0, 1) for item_id in range(variants)]
+    assert_same_rows(leaks.select("doc_id", "item_id", "score"), expected)
+
+
+def test_a_preamble_leads_to_the_question_behind_it_and_to_no_other(spark, either_join):
+    preamble, head, tail = prose(5, 40), prose(7, 10), prose(8, 9)
+    questions = [*(f"{head} {number} {tail}" for number in range(9)), *(prose(seed, 20) for seed in range(100, 103))]
+    items = table(spark, enumerate(f"{preamble} {question}" for question in questions), ITEMS)
+    # A made-up corruption that leaves no whole trigram of the question.
+    reworded = " ".join(word if at % 3 else "changed" for at, word in enumerate(questions[10].split()))
+    leaks = find_leaks(documents(spark, [f"{preamble} {head} {tail}", f"{preamble} {reworded}", preamble]), items)
+    assert_same_rows(leaks.select("doc_id", "item_id"), [*((0, item_id) for item_id in range(9)), (1, 10)])
+
+
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), table(spark, [(1, ITEM)], ITEMS)).count() == 0
     assert drop_contaminated(documents(spark, [ITEM]), table(spark, [], ITEMS)).count() == 1
