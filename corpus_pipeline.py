@@ -79,20 +79,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored in the shared folder, where the next stage reads it."""
+def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple]) -> DataFrame:
+    """Apply stages to ``documents``. Each result is stored in the shared folder, where the next stage reads it."""
     docs, folder = queries.read(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
 
 
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The place of each piece of the kept documents, with a checksum instead of its token ids."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sequences that :func:`run` plans: their token ``ids``, and the ``doc_ids`` and ``offsets`` of the pieces."""
+    return queries.training_sequences(_apply(spark, sf_dir, STAGES[:-1]), CACHED_WORDS)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a text corpus.")
     parser.add_argument("data", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
-    parser.add_argument("output", help="a new Parquet table for the placed pieces")
+    parser.add_argument("output", help="a new Parquet table for the sequences and their token ids")
     args = parser.parse_args(arguments)
-    run(SparkSession.getActiveSession() or build_session(), args.data).write.parquet(args.output)
+    training_sequences(SparkSession.getActiveSession() or build_session(), args.data).write.parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -15,6 +15,7 @@ from pollweave.execution import checkpoint
 from pollweave.llm import packing, quality, token_files, warc
 from pollweave.llm.abuse_grammar import Grammar
 from pollweave.llm.boilerplate import drop_boilerplate_lines
+from pollweave.llm.corpus import stored
 from pollweave.llm.decontamination import with_contamination
 from pollweave.llm.encoding import tokenizer_path
 from pollweave.llm.jaccard_join import similarity_classes
@@ -46,10 +47,20 @@ def trained_grammar(spark: SparkSession, documents: DataFrame, data_dir: str) ->
     return fit_grammar(documents, read(spark, data_dir, "labels").where(~held_out()))
 
 
+def _pieces(documents: DataFrame, cached_words: int | None) -> DataFrame:
+    vocabulary = tokenizer_path("byte_bpe_50k.json")
+    return packing.cut_pieces(documents, vocabulary, end_id=0, capacity=SEQUENCE_TOKENS, cached_words=cached_words)
+
+
+def training_sequences(documents: DataFrame, cached_words: int | None = None) -> DataFrame:
+    """The sequences that :func:`packed_pieces` plans, with their token ids."""
+    pieces = stored(_pieces(documents, cached_words))
+    return packing.assemble(pieces, packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS))
+
+
 def packed_pieces(documents: DataFrame, cached_words: int | None = None) -> DataFrame:
     """Where each piece of each document goes, with a checksum of its ids."""
-    vocabulary = tokenizer_path("byte_bpe_50k.json")
-    pieces = packing.cut_pieces(documents, vocabulary, end_id=0, capacity=SEQUENCE_TOKENS, cached_words=cached_words)
+    pieces = _pieces(documents, cached_words)
     placed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "partition", "gap")
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 import corpus_pipeline
 from pollweave.execution import checkpoint
-from tests.llm.support import ODD_TEXTS, by_id, edited, prose, table, with_clashes
+from tests.llm.support import ODD_TEXTS, by_id, edited, library_ids, prose, table, with_clashes
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 FOOTER, ITEM = prose(900, 60), prose(901, 30)
@@ -36,6 +38,19 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == left
 
 
+def test_the_command_line_writes_every_token_id_of_the_kept_documents(spark, tmp_path, destination):
+    kept = {0: prose(0, 900), 1: prose(1, 50), 2: prose(2, 80)}
+    corpus_pipeline.main([write_inputs(spark, tmp_path, kept | {3: ITEM}), destination])
+    written = [
+        (doc_id, piece.tolist())
+        for row in spark.read.parquet(destination).collect()
+        for doc_id, piece in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]))
+    ]
+    encoded = zip(kept, library_ids("byte_bpe_50k.json", kept.values(), end_id=0))
+    expected = [(doc_id, ids[max(end - 2048, 0) : end]) for doc_id, ids in encoded for end in range(len(ids), 0, -2048)]
+    assert len(expected) > len(kept) and sorted(written) == sorted(expected)
+
+
 def test_an_empty_corpus_from_the_command_line(spark, tmp_path, destination):
     corpus_pipeline.main([write_inputs(spark, tmp_path, {}), destination])
     assert spark.read.parquet(destination).count() == 0
