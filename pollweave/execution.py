@@ -11,12 +11,12 @@ import tempfile
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -58,6 +58,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def observed_checkpoint(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`checkpoint`, and the values of aggregates over all the rows, which cost no job of their own.
+
+    They are taken in the job's last stage, where Spark counts every partition once however often its task is repeated.
+    """
+    observation = Observation()
+    kept = checkpoint(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
+    return kept, observation.get
+
+
 def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:
     """Bring bookkeeping rows to the application, failing rather than truncating if there are too many."""
     found = rows.take(limit + 1)

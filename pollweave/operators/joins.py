@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pollweave.execution import MAX_BROADCAST_BYTES, checkpoint
+from pollweave.execution import MAX_BROADCAST_BYTES, checkpoint, observed_checkpoint
 
 Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
 
@@ -18,6 +19,7 @@ ROWS_PER_SALT = 100_000
 _HOT_KEYS = 1000
 _SAMPLED_SHARE = 0.01
 _HASH_TABLE_BYTES_PER_ROW = 24
+_known_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def unused_name(stem: str, *tables: DataFrame) -> str:
@@ -56,16 +58,26 @@ def lookup_join(
     """
     keys = list(keys)
     if not _is_computed(lookup):
-        lookup = checkpoint(lookup)
+        lookup = measured(lookup)
     if size_in_bytes(lookup) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), keys, how)
     return if_large(rows, lookup, keys, how)
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """A checkpoint whose :func:`size_in_bytes` is taken while it is written, and then costs no job."""
+    kept, seen = observed_checkpoint(rows, size=_total_bytes(rows))
+    _known_sizes[kept] = seen["size"]
+    return kept
+
+
 def size_in_bytes(rows: DataFrame) -> int:
     """The memory that the rows take in a broadcast hash table, text and arrays included."""
-    row_bytes = _bytes(F.struct("*"), rows.schema) + _HASH_TABLE_BYTES_PER_ROW
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return _known_sizes[rows] if rows in _known_sizes else rows.agg(_total_bytes(rows)).first()[0]
+
+
+def _total_bytes(rows: DataFrame) -> Column:
+    return F.coalesce(F.sum(_bytes(F.struct("*"), rows.schema) + _HASH_TABLE_BYTES_PER_ROW), F.lit(0))
 
 
 def _bytes(value: Column, kind: T.DataType) -> Column:

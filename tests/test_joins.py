@@ -7,6 +7,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from pollweave import execution
 from pollweave.operators import joins
 from pollweave.queries.catalog import all_queries
 from tests.support import assert_same_rows, assert_same_table, defined, session_settings
@@ -49,13 +50,19 @@ def test_text_and_arrays_count_towards_a_lookups_size(spark):
 def test_a_lookup_is_checkpointed_only_if_it_has_not_been(skewed, lookup, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10**6)
     stored = joins.checkpoint(lookup)
-    with patch.object(joins, "checkpoint", wraps=joins.checkpoint) as saved:
+    with patch.object(execution, "checkpoint", wraps=execution.checkpoint) as saved:
         joins.lookup_join(skewed, stored.where("value < 0").select("key"), ["key"])
         assert saved.call_count == 0
         joins.lookup_join(skewed, stored.distinct(), ["key"])
         assert saved.call_count == 1
 
 
+def test_a_size_taken_while_checkpointing_equals_one_measured_apart(spark):
+    for count in (0, 5):
+        rows = spark.range(count).selectExpr("id", "array(repeat('é', int(id))) AS texts")
+        assert joins.size_in_bytes(joins.measured(rows)) == joins.size_in_bytes(rows)
+
+
 @pytest.mark.parametrize("name", ["validate_polls", "merge_poll_revisions", "poll_residuals", "similar_geographies"])
 def test_queries_give_the_same_rows_without_broadcasting(spark, awkward_dir, name):
     assert_same_table(all_queries()[name](spark, awkward_dir), defined(awkward_dir, name))
