@@ -72,7 +72,8 @@ def pollster_influence(
 
     without_each = _averages_without_each(own, everyone, campaign)
     filled = timeseries.interpolate_linear(without_each, ["pollster_id"], ["a", "b"])
-    trends = timeseries.ewma(filled, ["pollster_id"], ["a", "b"], avg_alpha)
+    blocked = filled.withColumn("block", timeseries.block_of(F.col("day"), campaign.first_day))
+    trends = timeseries.ewma(blocked, ["pollster_id"], ["a", "b"], avg_alpha, blocks=campaign.blocks)
     return (
         campaign.join_by_day(trends, campaign.national_trend(avg_alpha).select("day", "margin"), numbers_per_day=1)
         .selectExpr("*", "(a - b) - margin AS shift")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollweave.operators import timeseries
+from pollweave.operators.scans import scan
 from pollweave.settings import DEFAULT_PARAMETERS
 
 
@@ -57,6 +58,6 @@ def bootstrap_trend_error(margins: DataFrame, alpha: float = DEFAULT_PARAMETERS.
     variance = """state.settled
                   + pow(state.behind, 2) * IF(polled, variance_ahead, variance_behind)
                   + pow(state.ahead, 2) * variance_ahead"""
-    return timeseries.scan(days, keys, "day", start, step).selectExpr(
+    return scan(days, keys, "day", start, step).selectExpr(
         *keys, "day", "state.margin", f"sqrt({variance}) AS std_error"
     )

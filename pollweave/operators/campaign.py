@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping, Sequence
 from copy import copy
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from pollweave.execution import broadcast_if_small, checkpoint, collect_bounded, task_count
+from pollweave.execution import broadcast_if_small, checkpoint, collect_bounded, observed_checkpoint, task_count
 from pollweave.functions.names import is_national
 from pollweave.functions.numbers import doubles
 from pollweave.functions.weights import saturations, state_poll_weight
@@ -21,22 +23,33 @@ class Campaign:
 
     The averages are far smaller than the polls and feed several branches of the model, so they are computed once,
     here. ``scenario`` names a column with a handful of values, such as backtest dates. Each value is then a campaign
-    of its own, with its own calendar, and all are modelled in one plan.
+    of its own, with its own calendar, and all are modelled in one plan. ``digest`` stands for all the averages.
     """
 
     def __init__(self, daily_averages: DataFrame, scenario: str | None = None):
         self.spark = daily_averages.sparkSession
         self.scope = [scenario] if scenario else []
         self.keys = [*self.scope, "geography"]
-        self.daily = checkpoint(daily_averages.selectExpr(*self.keys, "mid_date AS day", "a", "b", "poll_count"))
+        daily = daily_averages.selectExpr(*self.keys, "mid_date AS day", "a", "b", "poll_count")
 
         national_day = F.when(is_national(), F.col("day"))
-        extents = self.daily.groupBy(*self.scope).agg(
-            F.min(national_day).alias("first_day"),
-            F.max(national_day).alias("last_day"),
-            F.expr("hll_sketch_estimate(hll_sketch_agg(geography)) AS geographies"),
-        )
-        self._calendars = [row for row in collect_bounded(extents, "scenarios", limit=10_000) if row.first_day]
+        measures = {
+            "first_day": F.min(F.unix_date(national_day)),
+            "last_day": F.max(F.unix_date(national_day)),
+            "geographies": F.expr("hll_sketch_estimate(hll_sketch_agg(geography))"),
+            # Averages are rounded, as their last digits vary with the order of rows.
+            "digest": F.expr("bit_xor(xxhash64(geography, day, round(a, 9), isnull(a), round(b, 9), poll_count))"),
+        }
+        if scenario:
+            self.daily = checkpoint(daily)
+            per_scenario = self.daily.groupBy(scenario).agg(*(value.alias(name) for name, value in measures.items()))
+            extents = collect_bounded(per_scenario, "scenarios", limit=10_000)
+        else:
+            self.daily, observed = observed_checkpoint(daily, **measures)
+            extents = [Row(**observed)]
+        self.digest = sorted(extent.digest for extent in extents)
+        self._calendars = [extent for extent in extents if extent.first_day is not None]
+        self.blocks = math.ceil(max(map(_length, self._calendars), default=1) / timeseries.BLOCK_DAYS)
         self.days = sum(map(_length, self._calendars))
         self.series_rows = sum(_length(calendar) * calendar.geographies for calendar in self._calendars)
 
@@ -60,10 +73,10 @@ class Campaign:
         if not self._calendars:
             return F.lit(None).cast("date")
         if not self.scope:
-            return F.lit(self._calendars[0][end])
+            return F.date_from_unix_date(F.lit(self._calendars[0][end]))
         (scenario,) = self.scope
         pairs = [F.lit(value) for calendar in self._calendars for value in (calendar[scenario], calendar[end])]
-        return F.create_map(*pairs)[F.col(scenario)]
+        return F.date_from_unix_date(F.create_map(*pairs)[F.col(scenario)])
 
     def geographies(self) -> DataFrame:
         """The geographies with at least one head-to-head question, on whatever date."""
@@ -105,30 +118,37 @@ class Campaign:
         Interpolation looks ahead, so a new poll changes the days since the one before it. ``fan_out`` is how many
         rows the caller will make of each, and decides how many tasks share the work.
         """
-        spread = self.by_geography(self.daily, fan_out)
-        dense = timeseries.align_to_calendar(spread, self.keys, (self.first_day, self.last_day))
-        counted = timeseries.zero_fill_after_first(dense, self.keys, "poll_count")
-        return timeseries.interpolate_linear(counted, self.keys, ["a", "b"])
+        return self._filled_blocks(self.daily, fan_out).drop("block")
+
+    def _filled_blocks(self, daily: DataFrame, fan_out: int) -> DataFrame:
+        """A calendar of several blocks is dealt out by geography and block, so that a series may span many tasks."""
+        shares, counts = ([name for name in names if name in daily.columns] for names in (("a", "b"), ("poll_count",)))
+        tasks = task_count(self.spark, self.series_rows * fan_out) if self.blocks > 1 else None
+        spread, span = self.by_geography(daily, fan_out), (self.first_day, self.last_day)
+        return timeseries.fill_calendar(spread, self.keys, shares, counts, span, tasks)
+
+    def smoothed(self, alphas: Mapping[str, Sequence[float]], fan_out: int, last_only: bool = False) -> DataFrame:
+        """The columns of :meth:`filled` that ``alphas`` names, each as an array with a smoothing for every alpha."""
+        filled = self._filled_blocks(self.daily.select(*self.keys, "day", *alphas), fan_out)
+        return timeseries.ewma_bank(filled, self.keys, alphas, last_only=last_only, blocks=self.blocks).drop("block")
 
     def national_trend(self, avg_alpha: float = DEFAULT_PARAMETERS.avg_alpha) -> DataFrame:
         """The smoothed national shares ``a`` and ``b`` and their ``margin`` by day."""
         national = self.daily.where(is_national()).drop("poll_count")
-        trend = timeseries.daily_trend(national, self.keys, ["a", "b"], avg_alpha)
+        trend = timeseries.daily_trend(national, self.keys, ["a", "b"], avg_alpha, self.blocks)
         return trend.selectExpr(*self.scope, "day", "a", "b", "a - b AS margin")
 
     def smoothed_shares(self, avg_alphas: tuple[float, ...]) -> DataFrame:
         """Each geography's own smoothed shares, one row per day and ``avg_alpha``."""
-        filled = self.filled(fan_out=len(avg_alphas)).drop("poll_count")
-        bank = timeseries.ewma_bank(filled, self.keys, {"a": avg_alphas, "b": avg_alphas})
+        bank = self.smoothed({"a": avg_alphas, "b": avg_alphas}, fan_out=len(avg_alphas))
         return bank.withColumn("avg_alpha", doubles(avg_alphas)).selectExpr(
             *self.keys, "day", "inline(arrays_zip(avg_alpha, a, b))"
         )
 
     def poll_weights(self, count_alphas: tuple[float, ...], mix: float = DEFAULT_PARAMETERS.mix) -> DataFrame:
         """Each state's smoothed poll count and the ``weight`` it earns, one row per day and ``count_alpha``."""
-        states = self.filled(fan_out=len(count_alphas)).where(~is_national())
-        counts = states.selectExpr(*self.keys, "day", "poll_count AS count_ewma")
-        bank = timeseries.ewma_bank(counts, self.keys, {"count_ewma": count_alphas})
+        counts = self.smoothed({"poll_count": count_alphas}, fan_out=len(count_alphas))
+        bank = counts.where(~is_national()).withColumnRenamed("poll_count", "count_ewma")
         activity = F.col("count_ewma")
         return (
             bank.withColumn("count_alpha", doubles(count_alphas))
@@ -138,4 +158,4 @@ class Campaign:
 
 
 def _length(calendar: Row) -> int:
-    return (calendar.last_day - calendar.first_day).days + 1
+    return calendar.last_day - calendar.first_day + 1

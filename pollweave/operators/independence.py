@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pollweave.execution import checkpoint
 from pollweave.operators.joins import lookup_join
 from pollweave.operators.questions import QUESTION
-from pollweave.operators.timeseries import scan
+from pollweave.operators.scans import scan
 
 INDEPENDENCE_DETAILS = ("poll_id", "pollster_id", "population", "start_date", "end_date")
 _SERIES = ["geography", "pollster_id"]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollweave.execution import checkpoint
-from pollweave.operators.timeseries import scan
+from pollweave.operators.scans import scan
 
 
 def running_totals(

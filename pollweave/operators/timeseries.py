@@ -1,47 +1,90 @@
 """Filling and smoothing keyed series.
 
-A series has at most one row per value of its order column, normally a date. Its length is thus bounded by the
-calendar however many polls lie behind it, and there are no hot series. Every operator groups by the series keys
-alone, so a chain of them needs a single shuffle.
+A series has at most one row per value of its order column, normally a date. One mistyped year can stretch its calendar
+over millions of days, so the days are filled and smoothed in blocks, which may lie in different tasks. Where every
+series is a single block, a chain of these operators needs a single shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollweave.functions.numbers import doubles
+from pollweave.operators.scans import Step, fold, scan, with_carry
 
-_SCAN_BLOCK = 32
+BLOCK_DAYS = 1024
+_BLOCKS_OF_ALL_DATES = (date.max - date.min).days // BLOCK_DAYS + 1
 
-Step = Callable[[Column, Column], Column]
+Span = tuple[Column, Column]
 
 
-def align_to_calendar(series: DataFrame, keys: Sequence[str], span: tuple[Column, Column] | None = None) -> DataFrame:
+def block_of(day: Column, first_day: Column) -> Column:
+    return F.floor(F.datediff(day, first_day) / BLOCK_DAYS)
+
+
+def align_to_calendar(series: DataFrame, keys: Sequence[str], span: Span | None = None) -> DataFrame:
     """Give every series one row for each ``day`` of a calendar; the days that are added hold nulls.
 
     The calendar runs between the two dates of ``span``, or by default from a series' own first day to its last. Rows
     outside it are dropped, though their series keeps its days.
     """
+    return fill_calendar(series, keys, span=span).drop("block")
+
+
+def fill_calendar(
+    series: DataFrame,
+    keys: Sequence[str],
+    shares: Sequence[str] = (),
+    counts: Sequence[str] = (),
+    span: Span | None = None,
+    tasks: int | None = None,
+) -> DataFrame:
+    """:func:`align_to_calendar` with each day's ``block``, and with gaps filled.
+
+    ``shares`` are filled like by :func:`interpolate_linear`. ``counts`` are 0 from a series' first known one on, and
+    null before. Windows see only the given rows; their blocks are dealt out to ``tasks`` before the days are made.
+    """
     in_order = Window.partitionBy(*keys).orderBy("day")
-    day = F.col("day")
+    so_far, day = in_order.rowsBetween(Window.unboundedPreceding, 0), F.col("day")
     # Each row supplies the days from its own up to the next row's, so no join with a calendar is needed.
     until = F.date_sub(F.lead(day).over(in_order), 1)
     if span is None:
-        start, stop = day, F.coalesce(until, day)
+        first_day, start, stop, inside = F.min(day).over(so_far), day, F.coalesce(until, day), F.lit(True)
     else:
-        first_day, last_day = span
+        first_day, stop, inside = span[0], F.least(until, span[1]), day.between(*span)
         start = F.when(F.lag(day).over(in_order).isNotNull() & (day > first_day), day).otherwise(first_day)
-        stop = F.least(until, last_day)
-    values = [f"IF(_day = day, {name}, NULL) AS {name}" for name in series.columns if name not in (*keys, "day")]
-    return (
-        series.withColumns({"_start": start, "_stop": stop})
-        .where("_start <= _stop")
-        .selectExpr("*", "explode(sequence(_start, _stop)) AS _day")
-        .selectExpr(*keys, "_day AS day", *values)
-    )
+
+    context = {"_first": first_day, "_start": start, "_stop": stop, "_own": day}
+    values = {name: f"IF(day = _own, {name}, NULL)" for name in series.columns if name not in (*keys, "day")}
+    for name in shares:
+        point = F.when(inside & F.col(name).isNotNull(), F.struct(day, F.col(name).alias("value")))
+        context[f"_{name}_point"] = point
+        context[f"_{name}_before"] = F.last(point, ignorenulls=True).over(so_far)
+        values[name] = _between(f"_{name}_before", f"_{name}_after")
+    for name in counts:
+        context[f"_{name}_since"] = F.min(F.when(inside & F.col(name).isNotNull(), day)).over(so_far)
+        values[name] = f"IF(day >= _{name}_since, zeroifnull({values[name]}), NULL)"
+    ahead = {f"_{name}_after": F.expr(f"lead(_{name}_point) IGNORE NULLS").over(in_order) for name in shares}
+    stretches = series.withColumns(context).withColumns(ahead).where("_start <= _stop")
+
+    first_block, last_block = (block_of(F.col(end), F.col("_first")) for end in ("_start", "_stop"))
+    blocks = stretches.withColumn("block", F.explode(F.sequence(first_block, last_block)))
+    dealt = blocks.repartition(tasks, *keys, "block") if tasks else blocks
+    opening = f"date_add(_first, int(block * {BLOCK_DAYS}))"
+    days = f"explode(sequence(greatest(_start, {opening}), least(_stop, date_add({opening}, {BLOCK_DAYS - 1}))))"
+    filled = (f"{value} AS {name}" for name, value in values.items())
+    return dealt.withColumn("day", F.expr(days)).selectExpr(*keys, "block", "day", *filled)
+
+
+def _between(before: str, after: str) -> str:
+    """A ``day``'s value on the line between two known points, or that of the nearer one where it is not between."""
+    progress = f"datediff(day, {before}.day) / datediff({after}.day, {before}.day)"
+    line = f"{before}.value + ({after}.value - {before}.value) * {progress}"
+    return f"coalesce(IF(day > {before}.day, {line}, NULL), {before}.value, {after}.value)"
 
 
 def nearest_known(keys: Sequence[str], name: str) -> tuple[Column, Column]:
@@ -57,18 +100,10 @@ def interpolate_linear(series: DataFrame, keys: Sequence[str], names: Sequence[s
     for name in names:
         before, after = f"_{name}_before", f"_{name}_after"
         neighbours[before], neighbours[after] = nearest_known(keys, name)
-        progress = f"datediff(day, {before}.day) / datediff({after}.day, {before}.day)"
-        line = f"{before}.value + ({after}.value - {before}.value) * {progress}"
-        filled[name] = F.expr(f"coalesce({name}, {line}, {before}.value, {after}.value)")
+        filled[name] = F.expr(f"coalesce({name}, {_between(before, after)})")
     return series.withColumns(neighbours).withColumns(filled).drop(*neighbours)
 
 
-def zero_fill_after_first(series: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Turn nulls into 0 from a series' first known value on; earlier days stay null."""
-    so_far = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return series.withColumn(name, F.when(F.count(name).over(so_far) > 0, F.zeroifnull(name)))
-
-
 def rolling_mean(keys: Sequence[str], name: str, length: int) -> Column:
     """The mean over a row and the ``length - 1`` rows before it; null unless all of them exist and are known."""
     if length < 1:
@@ -77,80 +112,92 @@ def rolling_mean(keys: Sequence[str], name: str, length: int) -> Column:
     return F.when(F.count(name).over(recent) == length, F.avg(name).over(recent))
 
 
-def _gather(series: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """One row per series, with its other columns in order in the array ``_points``."""
-    fields = ", ".join([order, *(name for name in series.columns if name not in (*keys, order))])
-    gathered = series.groupBy(*keys).agg(F.expr(f"sort_array(collect_list(struct({fields}))) AS _points"))
-    return gathered if keys else gathered.where("size(_points) > 0")
-
-
-def fold(series: DataFrame, keys: Sequence[str], order: str, initial: Column, step: Step) -> DataFrame:
-    """Only the last row of each series of :func:`scan`, at a fraction of the cost."""
-    folded = _gather(series, keys, order).withColumn("state", F.aggregate("_points", initial, step))
-    return folded.selectExpr(*keys, "inline(slice(_points, -1, 1))", "state")
-
-
-def scan(series: DataFrame, keys: Sequence[str], order: str, initial: Column, step: Step) -> DataFrame:
-    """Run the recurrence ``state = step(state, row)`` along each series and add every row's ``state``.
-
-    A window cannot read its own previous result, so the series is folded as an array. Spark copies a fold's
-    accumulator at every step, which makes keeping all states quadratic. The series is therefore cut into short
-    blocks: one pass finds the state at the start of each block, and each block then recovers its own states.
-    """
-
-    def states(items: Column | str, first: Column, advance: Step) -> Column:
-        return F.aggregate(
-            items, F.array(first), lambda seen, item: F.array_append(seen, advance(F.element_at(seen, -1), item))
-        )
-
-    blocks = f"transform(sequence(1, size(_points), {_SCAN_BLOCK}), start -> slice(_points, start, {_SCAN_BLOCK}))"
-    blocked = _gather(series, keys, order).selectExpr(*keys, f"{blocks} AS _block")
-
-    all_but_last = F.expr("slice(_block, 1, size(_block) - 1)")
-    seeds = states(all_but_last, initial, lambda state, block: F.aggregate(block, state, step))
-    seeded = blocked.withColumn("_seed", seeds).selectExpr(*keys, "inline(arrays_zip(_block, _seed))")
-    return (
-        seeded.withColumn("state", F.slice(states("_block", F.col("_seed"), step), 2, _SCAN_BLOCK))
-        .selectExpr(*keys, "inline(arrays_zip(_block, state))")
-        .selectExpr(*keys, "_block.*", "state")
-    )
-
-
 def ewma_bank(
     series: DataFrame,
     keys: Sequence[str],
     alphas: Mapping[str, Sequence[float]],
     order: str = "day",
     last_only: bool = False,
+    blocks: int = 1,
 ) -> DataFrame:
     """Replace each column in ``alphas`` by an array of its exponentially weighted averages, one for each alpha.
 
     An average starts at the first known value and then follows ``y = alpha * value + (1 - alpha) * y``. It is null
     before that, and a later null leaves it unchanged. ``last_only`` keeps just each series' last row.
-    """
-
-    def advance(levels: Column, value: Column, strengths: Column) -> Column:
-        return F.zip_with(strengths, levels, lambda alpha, y: F.coalesce(alpha * value + (1 - alpha) * y, y, value))
 
-    strengths = {name: doubles(values) for name, values in alphas.items()}
+    Series that come in several ``blocks`` have a column ``block``, which rises with their order from 0 on. No row then
+    holds more than one block, and each block starts from the averages that are carried to it.
+    """
 
     def step(state: Column, row: Column) -> Column:
-        return F.struct(*(advance(state[name], row[name], strengths[name]).alias(name) for name in alphas))
+        return F.struct(*(_advance(state[name], row[name], alphas[name]).alias(name) for name in alphas))
 
     unknown = ", ".join(f"array_repeat(double(NULL), {len(values)}) AS {name}" for name, values in alphas.items())
     run = fold if last_only else scan
-    scanned = run(series, keys, order, F.expr(f"struct({unknown})"), step)
+    if blocks == 1:
+        scanned = run(series, keys, order, F.expr(f"struct({unknown})"), step)
+    else:
+        carried = F.struct(*(F.col(f"carried.{name}.levels").alias(name) for name in alphas))
+        scanned = run(series, [*keys, "block"], order, carried, step, _carried(series, keys, alphas, order, blocks))
+        if last_only:
+            scanned = scanned.groupBy(*keys).agg(F.max_by(F.struct("*"), "block").alias("last")).select("last.*")
     return scanned.selectExpr(*(f"state.{name}" if name in alphas else name for name in series.columns))
 
 
-def ewma(series: DataFrame, keys: Sequence[str], names: Sequence[str], alpha: float, order: str = "day") -> DataFrame:
+def _advance(levels: Column, value: Column, alphas: Sequence[float]) -> Column:
+    return F.zip_with(doubles(alphas), levels, lambda alpha, y: F.coalesce(alpha * value + (1 - alpha) * y, y, value))
+
+
+def _carried(
+    series: DataFrame, keys: Sequence[str], alphas: Mapping[str, Sequence[float]], order: str, blocks: int
+) -> DataFrame:
+    """Per block, what is ``carried`` to it from all earlier ones.
+
+    A stretch of rows is summed up by its ``first`` known value, the number that are ``known``, and the ``levels`` that
+    it reaches on its own. The recurrence is affine: begun from a level y instead of that first value, the stretch ends
+    ``(1 - alpha) ** known * (y - first)`` higher.
+    """
+
+    def effect(first: Column, known: Column, levels: Column) -> Column:
+        return F.struct(first.alias("first"), known.alias("known"), levels.alias("levels"))
+
+    def with_value(name: str, stretch: Column, value: Column) -> Column:
+        known = stretch["known"] + value.isNotNull().cast("long")
+        return effect(F.coalesce(stretch["first"], value), known, _advance(stretch["levels"], value, alphas[name]))
+
+    def with_stretch(name: str, earlier: Column, later: Column) -> Column:
+        def level(alone: Column, at: Column) -> Column:
+            entry, decay = earlier["levels"][at], F.pow(1 - doubles(alphas[name])[at], later["known"])
+            return F.coalesce(alone + decay * (entry - later["first"]), alone, entry)
+
+        first = F.coalesce(earlier["first"], later["first"])
+        return effect(first, earlier["known"] + later["known"], F.transform(later["levels"], level))
+
+    def for_each_column(extend: Callable[[str, Column, Column], Column]) -> Step:
+        return lambda so_far, more: F.struct(*(extend(name, so_far[name], more[name]).alias(name) for name in alphas))
+
+    unknown, none = F.lit(None).cast("double"), F.lit(0).cast("long")
+    nothing = F.struct(
+        *(effect(unknown, none, F.array_repeat(unknown, len(values))).alias(name) for name, values in alphas.items())
+    )
+    rows, block = series.select(*keys, "block", order, *alphas), [*keys, "block"]
+    effects = fold(rows, block, order, nothing, for_each_column(with_value)).selectExpr(*block, "state AS effect")
+    return with_carry(effects, keys, blocks, nothing, for_each_column(with_stretch)).drop("effect")
+
+
+def ewma(
+    series: DataFrame, keys: Sequence[str], names: Sequence[str], alpha: float, order: str = "day", blocks: int = 1
+) -> DataFrame:
     """Replace columns by their exponentially weighted averages; see :func:`ewma_bank`."""
     if not 0 < alpha <= 1:
         raise ValueError("alpha must be above 0 and at most 1")
-    bank = ewma_bank(series, keys, dict.fromkeys(names, [alpha]), order)
+    bank = ewma_bank(series, keys, dict.fromkeys(names, [alpha]), order, blocks=blocks)
     return bank.selectExpr(*(f"{name}[0] AS {name}" if name in names else name for name in series.columns))
 
 
-def daily_trend(series: DataFrame, keys: Sequence[str], names: Sequence[str], alpha: float) -> DataFrame:
-    """Fill the gaps between each series' own first and last day, then smooth it."""
-    return ewma(interpolate_linear(align_to_calendar(series, keys), keys, names), keys, names, alpha)
+def daily_trend(
+    series: DataFrame, keys: Sequence[str], names: Sequence[str], alpha: float, blocks: int = _BLOCKS_OF_ALL_DATES
+) -> DataFrame:
+    """Fill the gaps between each series' own first and last day, then smooth it. None spans more than ``blocks``."""
+    tasks = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions")) if blocks > 1 else None
+    return ewma(fill_calendar(series, keys, names, tasks=tasks), keys, names, alpha, blocks=blocks).drop("block")

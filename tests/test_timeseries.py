@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pollweave.operators import timeseries
-from tests.support import assert_same_rows, july
+from pollweave.operators import scans, timeseries
+from pollweave.operators.campaign import Campaign
+from pollweave.operators.ensemble import forecast
+from pollweave.operators.lookups import lean_lookup
+from tests.support import assert_same_rows, frame, july, question
 
 SCHEMA = "series string, day date, x double"
 
@@ -41,6 +46,47 @@ def test_exponential_smoothing(spark, gappy, alpha):
     assert_same_rows(smoothed, as_rows(expected))
 
 
+@pytest.mark.parametrize("last_only", [False, True])
+def test_averages_are_carried_between_blocks_in_different_tasks(spark, gappy, monkeypatch, last_only):
+    monkeypatch.setattr(scans, "FAN_IN", 16)
+    alphas, rows = [0.01, 0.84, 1.0], spark.createDataFrame(as_rows(gappy), SCHEMA)
+    blocked = rows.withColumn("block", F.expr("datediff(day, '2024-06-30') div 7")).repartition(5)
+    bank = timeseries.ewma_bank(blocked, ["series"], {"x": alphas}, last_only=last_only, blocks=130)
+    expected = [
+        (*row, at)
+        for at, alpha in enumerate(alphas)
+        for name, x in gappy.items()
+        for row in as_rows({name: x.ewm(alpha=alpha, adjust=False, ignore_na=True).mean()})[-last_only:]
+    ]
+    assert_same_rows(bank.selectExpr("series", "day", "posexplode(x)").select("series", "day", "col", "pos"), expected)
+
+
+def test_filling_block_by_block_equals_filling_the_whole_calendar(spark, gappy, monkeypatch):
+    monkeypatch.setattr(timeseries, "BLOCK_DAYS", 5)
+    given = [(*row, row[2]) for number, row in enumerate(as_rows(gappy)) if row[2] is not None or number % 3 == 0]
+    sparse, span = spark.createDataFrame(given, f"{SCHEMA}, n double"), (F.lit(july(3)), F.lit(july(70)))
+    filled = timeseries.fill_calendar(sparse, ["series"], ["x"], ["n"], span, tasks=3)
+    inside = {name: gappy[name].reindex([july(day) for day in range(3, 71)]) for name, *_ in given}
+    shares = {name: x.interpolate(limit_direction="both") for name, x in inside.items()}
+    counts = {name: x.fillna(0).where(x.ffill().notna()) for name, x in inside.items()}
+    assert_same_rows(filled.select("series", "day", "x"), as_rows(shares))
+    assert_same_rows(filled.select("series", "day", "n"), as_rows(counts))
+
+
+def test_a_national_poll_dated_9999_is_forecast_without_a_whole_series_in_one_row(spark, monkeypatch):
+    def gather_a_block_at_most(*arguments):
+        return gather(*arguments).where(f"assert_true(size(_points) <= {scans.FAN_IN}) IS NULL")
+
+    gather = scans._gather
+    monkeypatch.setattr(scans, "_gather", gather_a_block_at_most)
+    mistyped = question(2, None, 5, 50.0, 40.0, start_date="7/5/9999", end_date="7/5/9999")
+    campaign = Campaign.from_polls(frame(spark, "polls", question(1, None, 5, 40.0, 40.0) + mistyped))
+    days = (date(9999, 7, 5) - july(5)).days
+    run = forecast(campaign, lean_lookup(frame(spark, "state_leans", [])))
+    # Smoothing at one half lags a straight line by one day.
+    assert_same_rows(run.selectExpr("count(*)", "max(a)", "max(b)"), [(days + 1, 50 - 10 / days, 40.0)])
+
+
 def test_a_series_stretched_over_a_century_by_a_typo_is_smoothed_whole(spark):
     ends = spark.createDataFrame([("s", july(0), 0.0), ("s", july(36500), 36500.0)], SCHEMA)
     trend = timeseries.daily_trend(ends, ["series"], ["x"], 0.5)
