@@ -49,6 +49,14 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(hashes)
 
 
+def _ascii_lower_case(data: np.ndarray) -> np.ndarray:
+    return data | ((data - ord("A") < 26).view(np.uint8) * 32)
+
+
+def _alphanumeric(lowered: np.ndarray) -> np.ndarray:
+    return (lowered - ord("a") < 26) | (lowered - ord("0") < 10) | (lowered >= 0x80)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts. Those of text ``i`` lie from ``offsets[i]`` to ``offsets[i + 1]``."""
@@ -62,14 +70,20 @@ class Words:
     def between_spaces(cls, texts: pa.Array) -> Words:
         """Runs of anything but ASCII white space, with A to Z in lower case."""
         data, offsets = text_bytes(texts)
-        lowered = data | ((data - ord("A") < 26).view(np.uint8) * 32)
-        return cls._of(lowered, offsets, (data != ord(" ")) & (data - ord("\t") > 4))
+        return cls._of(_ascii_lower_case(data), offsets, (data != ord(" ")) & (data - ord("\t") > 4))
+
+    @classmethod
+    def search_terms(cls, texts: pa.Array) -> Words:
+        """Runs of ASCII letters and digits and of all characters beyond ASCII, with A to Z in lower case."""
+        data, offsets = text_bytes(texts)
+        lowered = _ascii_lower_case(data)
+        return cls._of(lowered, offsets, _alphanumeric(lowered))
 
     @classmethod
     def without_punctuation(cls, texts: pa.Array) -> Words:
         """Runs of letters and digits of texts in lower case; ASCII and typographic punctuation separate words."""
         data, offsets = text_bytes(texts)
-        in_word = (data - ord("a") < 26) | (data - ord("0") < 10) | (data >= 0x80)
+        in_word = _alphanumeric(data)
         # U+2000 to U+203F, the typographic spaces, dashes and quotes, are the bytes E2 80 and one more.
         typographic = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))
         in_word[typographic[:, None] + np.arange(3)] = False
