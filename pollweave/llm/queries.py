@@ -1,7 +1,8 @@
 """The corpus operators with their production settings, as functions of a session and a folder of tables.
 
 The folder holds ``documents`` (doc_id, text, source, ...), ``labels`` (doc_id, quality, toxic), ``benchmark``
-(item_id, text) and ``pages`` (page_id, url, html). Vocabulary files come from ``$TOKENIZER_DIR``.
+(item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding). Vocabulary files come from
+``$TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
@@ -17,9 +18,12 @@ from pollweave.llm.abuse_grammar import Grammar
 from pollweave.llm.boilerplate import drop_boilerplate_lines
 from pollweave.llm.corpus import stored
 from pollweave.llm.decontamination import with_contamination
+from pollweave.llm.embedding_dedup import Matching, embedding_classes
 from pollweave.llm.encoding import tokenizer_path
 from pollweave.llm.jaccard_join import similarity_classes
 from pollweave.llm.pseudonyms import pseudonymise
+from pollweave.llm.search import Bm25, search
+from pollweave.llm.signatures import build_index
 from pollweave.llm.token_counts import with_token_counts
 from pollweave.llm.toxicity import fit_grammar, with_toxicity
 from pollweave.sources.files import scratch_folder
@@ -135,6 +139,17 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_pieces(read(spark, data_dir, "documents"))
 
 
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's class and links at a cosine of 0.9."""
+    return embedding_classes(read(spark, data_dir, "embeddings"), Matching(min_cosine=0.9))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    index = build_index(read(spark, data_dir, "documents"))
+    return search(index, read(spark, data_dir, "benchmark"), top=10, scoring=Bm25(k1=8, b=90))
+
+
 ARCHIVED_PAGES_SQL = """
 WITH payloads AS (
     SELECT page_id, max(coalesce(html, '')) AS payload FROM pages WHERE page_id IS NOT NULL GROUP BY page_id
