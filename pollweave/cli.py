@@ -52,9 +52,7 @@ def _path(flag: str, description: str, required: bool = True) -> Options:
 
 
 _DESTINATION = _path("--to", "the folder under which the job keeps its tables")
-_POLLS = _path("--polls", "raw or cleaned polls, as Parquet or .csv") | {
-    "--split-csv": {"action": "store_true", "help": "no CSV field holds a line break, so tasks can share a large file"}
-}
+_POLLS = _path("--polls", "raw or cleaned polls, as Parquet or .csv")
 _REVISIONS = _path("--poll-revisions", "a batch of revisions")
 _LEANS = _path("--state-leans", "the lean table")
 _RESULTS = _path("--election-results", "votes by election, state and party")
@@ -100,8 +98,7 @@ class _Call:
         return SparkSession.getActiveSession() or build_session(self.args.master)
 
     def tables(self, *names: str) -> list[DataFrame]:
-        multiline = not getattr(self.args, "split_csv", False)
-        return [read_path(self.spark, getattr(self.args, name), name, multiline) for name in names]
+        return [read_path(self.spark, getattr(self.args, name), name, self.args.to) for name in names]
 
     def stream(self, name: str) -> DataFrame:
         return read_stream(self.spark, getattr(self.args, name), name, self.args.files_per_batch)
@@ -196,6 +193,13 @@ def _validate(call: _Call) -> None:
     cleaning.validate_polls(*call.tables("polls", "state_leans"), call.args.to).show(truncate=False)
 
 
+@_command("reconcile", _POLLS | _LEANS | _ALLOCATIONS | _RESULTS | _DESTINATION | _RACE)
+def _reconcile(call: _Call) -> None:
+    """Store the polls with misspelt state names corrected."""
+    inputs = call.tables("polls", "state_leans", "allocations", "election_results")
+    cleaning.reconcile_state_names(*inputs, call.args.to, call.race).groupBy("status").count().show()
+
+
 @_command("independent", _POLLS | _DESTINATION | _RACE)
 def _independent(call: _Call) -> None:
     """Store the polls without further questions of the same poll and without overlapping waves."""
@@ -323,7 +327,7 @@ def _daily_update(call: _Call) -> None:
     """Clean the polls, run the model and publish the scoreboard."""
     paths = (call.args.polls, call.args.state_leans, call.args.allocations)
     settings = (call.race, call.grid, call.weighting, call.style)
-    daily_update(call.spark, *paths, call.args.to, *settings, multiline_csv=not call.args.split_csv)
+    daily_update(call.spark, *paths, call.args.to, *settings)
 
 
 @_command("follow-feeds", _DOWNLOADS | _DESTINATION | _BATCH)

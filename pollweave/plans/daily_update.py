@@ -37,7 +37,6 @@ def daily_update(
     grid: Grid = FULL_GRID,
     weighting: Weighting = Weighting.PLAIN,
     style: ReportStyle = DEFAULT_STYLE,
-    multiline_csv: bool = True,
 ) -> DataFrame:
     """Publish ``stages/clean_polls``, ``stages/trend`` and ``scoreboard`` in that order, and return the last.
 
@@ -46,18 +45,18 @@ def daily_update(
     """
 
     def clean() -> DataFrame:
-        polls = read_path(spark, polls_path, "polls", multiline_csv)
+        polls = read_path(spark, polls_path, "polls", destination)
         schemas.require_columns(polls, schemas.MODEL_POLLS, "polls")
         return clean_polls(polls)
 
     def model(cleaned: DataFrame) -> DataFrame:
-        leans = lean_lookup(read_path(spark, leans_path, "state_leans"))
+        leans = lean_lookup(read_path(spark, leans_path, "state_leans", destination))
         campaign = Campaign.from_polls(cleaned, race, weighting)
         report_gaps(campaign, leans, destination)
         return smooth_envelope(Ensemble.fit(campaign, leans, grid).envelope(), style.days)
 
     def rank(trend: DataFrame) -> DataFrame:
-        allocations = allocation_lookup(read_path(spark, allocations_path, "allocations"))
+        allocations = allocation_lookup(read_path(spark, allocations_path, "allocations", destination))
         unmodelled = spark.read.schema("geography string").parquet(f"{destination}/missing_leans")
         polled = trend.select("geography").union(unmodelled).where(~is_national()).distinct()
         unallocated = polled.join(allocations, "geography", "left_anti")

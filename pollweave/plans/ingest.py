@@ -13,11 +13,12 @@ from pollweave.execution import concurrently
 from pollweave.operators.feeds import POLL_FEED, current_copies, files_of, list_current_copies, snapshots
 from pollweave.operators.polls import clean_polls
 from pollweave.sources import schemas
-from pollweave.sources.csv_bodies import read_bodies, rejected_records, split_records, typed_records
+from pollweave.sources.csv_blocks import read_bodies
+from pollweave.sources.csv_bodies import distinct_names, split_records, typed_fields
 from pollweave.sources.csv_files import apply_types, write_csv
 from pollweave.sources.files import Folder
-from pollweave.sources.tables import report
-from pollweave.stores.feeds import AnswerHistory, FeedCopy, distinct_names
+from pollweave.sources.tables import WRONG_FIELD_COUNT, report, sort_out
+from pollweave.stores.feeds import AnswerHistory, FeedCopy
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +55,8 @@ def ingest_feeds(
 def ingest_csv_files(spark: SparkSession, paths: Mapping[str, str], destination: str) -> list[str]:
     """Store the CSV file, or folder of them, that ``paths`` gives for each feed under ``feeds/<name>``.
 
-    A feed whose path does not exist keeps its old copy and holds up no other. Those feeds are returned.
+    A large file is shared between tasks. A feed whose path does not exist keeps its old copy and holds up no other.
+    Those feeds are returned.
     """
 
     def load(feed: str) -> None:
@@ -100,10 +102,16 @@ def refresh_poll_feed(fetches: DataFrame, files: DataFrame, destination: str, fe
 
 
 def scan_poll_downloads(fetches: DataFrame, files: DataFrame, destination: str, feed: str = POLL_FEED) -> DataFrame:
-    """The typed records of every good download of the poll feed. Malformed ones go to ``rejected_records``."""
+    """The typed records of every good download of the poll feed, parsed once and kept in ``scanned_polls``.
+
+    Malformed ones are listed in ``rejected_records``.
+    """
+    origin, raw_if_rejected = ("fetch_id", "file_id", "record_no"), F.expr("IF(accepted, NULL, record) AS record")
     records = split_records(files_of(files, snapshots(fetches, feed)))
-    report(rejected_records(records), f"{destination}/rejected_records", "records with the wrong number of fields")
-    return typed_records(records, schemas.MODEL_POLLS, "fetch_id", "file_id", "record_no")
+    typed = typed_fields(records, schemas.MODEL_POLLS, *origin, raw_if_rejected)
+    accepted, rejected = sort_out(typed, "record", f"{destination}/scanned_polls")
+    report(rejected.select(*origin, "record"), f"{destination}/rejected_records", WRONG_FIELD_COUNT)
+    return accepted
 
 
 def update_feed_history(fetches: DataFrame, files: DataFrame, destination: str, feed: str = POLL_FEED) -> DataFrame:

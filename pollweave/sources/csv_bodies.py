@@ -1,4 +1,4 @@
-"""Splitting downloaded CSV documents, held one per row, into records and fields.
+"""Splitting CSV documents, held in a row each or cut into several, into records and fields.
 
 Spark's CSV reader applies one header to all files and cannot number or count a record's fields. Here every document
 has its own header, so records are cut with regular expressions instead: a map-only step that stays in the JVM.
@@ -6,16 +6,22 @@ has its own header, so records are cut with regular expressions instead: a map-o
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pollweave.execution import collect_bounded
 from pollweave.sources.csv_files import apply_types
 from pollweave.sources.schemas import Schema
 
+ORIGIN = ("_file_id", "_record_no", "_rejected_record")
+
 # Every quantifier is possessive, so matching takes linear time and no stack however long a field is.
 _FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+'
 _RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 _FIELD_AND_COMMA = rf"({_FIELD}),"
+_ALL = 1 << 30
 
 
 def _fields(record: Column) -> Column:
@@ -28,9 +34,13 @@ def _fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(with_quoting, unquote)).otherwise(F.split(record, ","))
 
 
-def header_names(body: Column | str) -> Column:
-    """The trimmed names in a document's first record."""
-    return F.transform(_fields(F.regexp_extract(body, _RECORD, 1)), lambda name: F.trim(name))
+def first_record(body: Column | str) -> Column:
+    return F.regexp_extract(body, _RECORD, 1)
+
+
+def _header_names(files: DataFrame) -> Column:
+    header = F.col("header_record") if "header_record" in files.columns else first_record("body")
+    return F.transform(_fields(header), lambda name: F.trim(name))
 
 
 def split_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame:
@@ -39,29 +49,33 @@ def split_records(files: DataFrame, keep_empty_files: bool = False) -> DataFrame
     Adds ``header``, ``record_no`` (from 1), the raw ``record``, its ``fields``, and ``accepted``, which is true when
     it has as many fields as the header. Empty lines are skipped. With ``keep_empty_files``, a file without records
     gives one row in which the last four are null.
+
+    A body is a whole file, unless it comes with the file's ``header_record`` and the number of ``records_before`` it.
     """
-    source = [name for name in files.columns if name != "body"]
+    source = [name for name in files.columns if name not in ("body", "header_record", "records_before")]
+    before = F.col("records_before") if "records_before" in files.columns else F.lit(0).cast("long")
     documents = files.select(
-        *source, header_names("body").alias("header"), F.regexp_extract_all("body", F.lit(_RECORD)).alias("lines")
-    )
-    parsed = F.transform(
-        F.expr("slice(lines, 2, greatest(size(lines), 0))"),
-        lambda record: F.struct(record.alias("record"), _fields(record).alias("fields")),
+        *source,
+        _header_names(files).alias("header"),
+        F.greatest(before, F.lit(1)).alias("first_no"),
+        F.slice(F.regexp_extract_all("body", F.lit(_RECORD)), (before == 0).cast("int") + 1, _ALL).alias("lines"),
     )
-    explode = F.posexplode_outer if keep_empty_files else F.posexplode
-    return documents.select(*source, "header", explode(parsed).alias("index", "line")).selectExpr(
+    # Generators keep filters on the result from parsing a second time, and outer ones add no filter of their own.
+    lines = documents.select(*source, "header", "first_no", F.posexplode_outer("lines").alias("index", "record"))
+    records = lines if keep_empty_files else lines.where("record IS NOT NULL")
+    return records.withColumn("fields", F.explode_outer(F.array(_fields(F.col("record"))))).selectExpr(
         *source,
         "header",
-        "index + 1L AS record_no",
-        "line.record",
-        "line.fields",
-        "array_size(line.fields) = array_size(header) AS accepted",
+        "first_no + index AS record_no",
+        "record",
+        "fields",
+        "array_size(fields) = array_size(header) AS accepted",
     )
 
 
 def header_columns(files: DataFrame) -> DataFrame:
     """Each ``name`` in any header, once per ``occurrence`` within one header, and the first ``place`` it has."""
-    headers = files.select(header_names("body").alias("names")).distinct()
+    headers = files.select(_header_names(files).alias("names")).distinct()
     named = headers.selectExpr("names", "posexplode(names) AS (place, name)")
     occurrence = F.expr("size(filter(slice(names, 1, place + 1), other -> other = name)) AS occurrence")
     return named.groupBy("name", occurrence).agg(F.min("place").alias("place"))
@@ -76,21 +90,35 @@ def field_named(name: str, occurrence: int = 1) -> Column:
     return F.nullif(field, F.lit(""))
 
 
-def read_bodies(spark: SparkSession, path: str) -> DataFrame:
-    """The ``body`` of a UTF-8 file, or of each in a folder, with the file's path as its ``file_id``.
+def distinct_names(names: Sequence[str], reserved: Iterable[str]) -> list[str]:
+    """Column names that Spark can tell apart although it ignores case. Repeats and capitals are altered first."""
+    taken = {"", *reserved}
+    chosen = list(names)
+    for at in sorted(range(len(names)), key=lambda at: (names[at] in names[:at], names[at] != names[at].lower())):
+        while chosen[at].lower() in taken:
+            chosen[at] += "_"
+        taken.add(chosen[at].lower())
+    return chosen
+
+
+def text_records(files: DataFrame) -> tuple[DataFrame, list[tuple[str, int]]]:
+    """All records under the columns of all headers, and the name and occurrence that each of those stands for.
 
-    A file becomes one row, so this suits feeds that come in many files. Read one huge file with ``read_csv``.
+    The columns of ``ORIGIN`` follow. The last holds the raw text of a rejected record, and is null for all others.
     """
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return files.selectExpr("path AS file_id", "make_valid_utf8(string(content)) AS body")
+    found = collect_bounded(header_columns(files).select("place", "name", "occurrence"), "columns", limit=10_000)
+    columns = [(name, occurrence) for _, name, occurrence in sorted(found)]
+    stored_names = distinct_names([name for name, _ in columns], ORIGIN)
+    fields = (field_named(*column) for column in columns)
+    rows = split_records(files).select(*fields, "file_id", "record_no", F.expr("IF(accepted, NULL, record)"))
+    return rows.toDF(*stored_names, *ORIGIN), columns
 
 
-def typed_records(records: DataFrame, schema: Schema, *keep: str) -> DataFrame:
-    """The accepted records as the declared columns, after the columns named in ``keep``."""
-    text = records.where("accepted").select(*keep, *(field_named(name).alias(name) for name in schema))
-    return apply_types(text, schema)
+def typed_fields(records: DataFrame, schema: Schema, *keep: Column | str) -> DataFrame:
+    """The records as the declared columns, after the columns in ``keep``."""
+    return apply_types(records.select(*keep, *(field_named(name).alias(name) for name in schema)), schema)
 
 
-def rejected_records(records: DataFrame) -> DataFrame:
-    """The raw text of the records that do not fit their header, and where each came from."""
-    return records.where("NOT accepted").select("fetch_id", "file_id", "record_no", "record")
+def typed_records(records: DataFrame, schema: Schema, *keep: str) -> DataFrame:
+    """:func:`typed_fields` of the accepted records."""
+    return typed_fields(records.where("accepted"), schema, *keep)

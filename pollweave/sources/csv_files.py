@@ -1,4 +1,4 @@
-"""CSV files with a header, matched to a declared schema by column name."""
+"""Giving CSV fields their declared types, and writing CSV files."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pollweave.functions.numbers import parse_decimal, parse_integer
 from pollweave.shipping import send_code_with_tasks
-from pollweave.sources.files import task_file_system
+from pollweave.sources.files import Folder, task_file_system
 from pollweave.sources.schemas import Schema
 
 # Quotes are escaped by doubling, and spaces around text are part of the value.
@@ -36,15 +36,10 @@ def apply_types(text: DataFrame, schema: Schema) -> DataFrame:
     return text.withColumns({name: typed(F.col(name), schema[name]) for name in not_text})
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema, multiline: bool = True) -> DataFrame:
-    """Read CSV files that share one header, whose names may be padded and in any order.
-
-    Turn ``multiline`` off when no field holds a line break, so that Spark can split large files between tasks.
-    """
-    text = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
-    names = [name.strip(" ") for name in text.columns]
-    aliases = {alias: name for alias, name in HEADER_ALIASES.items() if name in schema and name not in names}
-    return apply_types(text.toDF(*(aliases.get(name, name) for name in names)), schema)
+def with_declared_columns(text: DataFrame, schema: Schema) -> DataFrame:
+    """:func:`apply_types`, after renaming the columns that spell a declared one in another known way."""
+    aliases = {alias: name for alias, name in HEADER_ALIASES.items() if name in schema and name not in text.columns}
+    return apply_types(text.toDF(*(aliases.get(name, name) for name in text.columns)), schema)
 
 
 def write_csv(rows: DataFrame, path: str, folder_per: str | None = None, file_name: str | None = None) -> DataFrame:
@@ -60,6 +55,27 @@ def write_csv(rows: DataFrame, path: str, folder_per: str | None = None, file_na
     writer.save(path, mode="overwrite", partitionBy=folder_per, partitionOverwriteMode="static")
     if file_name:
         _name_files(rows.sparkSession, path, file_name)
+    return _as_written(rows, path)
+
+
+def swap_in_csv(rows: DataFrame, path: str, file_name: str) -> DataFrame:
+    """Replace one CSV file in the folder at ``path``, and return it as stored. One task has to write it.
+
+    The new file is written aside and then takes the place of the old one in a single rename. On a local disk or an
+    object store a reader thus finds one of the two whole, whenever the writer stops.
+    """
+    folder = Folder(rows.sparkSession, path)
+    draft = folder.create_own_folder("_draft")
+    try:
+        write_csv(rows, f"{path}/{draft}", file_name=file_name)
+        file_system, root = task_file_system(folder.uri())
+        file_system.move(f"{root}/{draft}/{file_name}", f"{root}/{file_name}")
+    finally:
+        folder.remove_own_folder(draft)
+    return _as_written(rows, f"{path}/{file_name}")
+
+
+def _as_written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.options(**_DIALECT, multiLine=True, lineSep="\n").schema(rows.schema).csv(path)
 
 

@@ -15,6 +15,7 @@ from pollweave.execution import shared_folder
 EMPTY_NAME = "%"
 # What no file name can hold or Hadoop's paths reject, the escape sign itself, and beginnings that Spark does not list.
 _UNLISTABLE = re.compile(r"[\x00-\x1f\x7f/:%]|^[._]")
+_own_folders: dict[str, object] = {}
 
 
 def file_name(name: str) -> str:
@@ -60,7 +61,10 @@ class Folder:
         return self._file_system.getContentSummary(self._path(name)).getLength()
 
     def has_match(self, pattern: str) -> bool:
-        return bool(self._file_system.globStatus(self._path(pattern)))
+        return self.count_matches(pattern) > 0
+
+    def count_matches(self, pattern: str) -> int:
+        return len(self._file_system.globStatus(self._path(pattern)) or ())
 
     def entries(self, name: str = ".") -> list[str]:
         """The sorted names inside a subfolder; none if it does not exist."""
@@ -69,9 +73,12 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._path(name)))
 
     def read_text(self, name: str) -> str:
+        return self.read_file(name).decode()
+
+    def read_file(self, name: str) -> bytes:
         stream = self._file_system.open(self._path(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -89,6 +96,17 @@ class Folder:
         if self.exists(name) or not self._file_system.rename(draft, self._path(name)):
             raise FileExistsError(f"{self._path(name)} was created by another writer")
 
+    def create_own_folder(self, prefix: str) -> str:
+        """Make a uniquely named subfolder and return its name. It stays until :meth:`remove_own_folder`."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._file_system.mkdirs(self._path(name))
+        _own_folders[name] = self._path(name)
+        return name
+
+    def remove_own_folder(self, name: str) -> bool:
+        """Remove a subfolder if :meth:`create_own_folder` made it in this very run, and say whether it did."""
+        return name in _own_folders and self._file_system.delete(_own_folders.pop(name), True)
+
     def create_temporary_folder(self, prefix: str) -> str:
         """Make a uniquely named subfolder, which is removed again when this application ends."""
         path = self._path(f"{prefix}-{uuid.uuid4().hex}")

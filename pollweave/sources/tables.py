@@ -5,12 +5,19 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pollweave.operators.joins import unused_name
 from pollweave.sources import schemas
-from pollweave.sources.csv_files import read_csv
+from pollweave.sources.csv_blocks import read_bodies
+from pollweave.sources.csv_bodies import ORIGIN, text_records
+from pollweave.sources.csv_files import with_declared_columns
+from pollweave.sources.files import scratch_folder
 
 log = logging.getLogger(__name__)
 
+WRONG_FIELD_COUNT = "records with the wrong number of fields"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -21,19 +28,36 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_path(spark, table_path(data_dir, name), name)
 
 
-def read_path(spark: SparkSession, path: str, name: str, multiline: bool = True) -> DataFrame:
+def read_path(spark: SparkSession, path: str, name: str, destination: str | None = None) -> DataFrame:
     """The input table ``name`` from CSV, if ``path`` ends in ``.csv``, or else from Parquet.
 
     It comes with exactly its declared schema. Polls are the exception: jobs carry along whatever further columns a
-    feed has, and each checks for those it needs. Turn ``multiline`` off if no CSV field holds a line break; a large
-    file is then split between tasks.
+    feed has, and each checks for those it needs. CSV records that do not fit their header are listed in
+    ``rejected_<name>`` under the ``destination``, or else in a scratch folder.
     """
     declared = schemas.TABLES[name]
-    is_csv = path.rstrip("/").endswith(".csv")
-    table = read_csv(spark, path, declared, multiline) if is_csv else spark.read.parquet(path)
+    if path.rstrip("/").endswith(".csv"):
+        table = scan_csv(spark, path, declared, f"{destination or scratch_folder(spark, 'review')}/rejected_{name}")
+    else:
+        table = spark.read.parquet(path)
     return table if name in ("polls", "poll_revisions") else schemas.conform(table, declared, name)
 
 
+def scan_csv(spark: SparkSession, path: str, schema: schemas.Schema, quarantine: str) -> DataFrame:
+    """The records of CSV files of any size, each matched by its own header; malformed ones go to ``quarantine``."""
+    rows, _ = text_records(read_bodies(spark, path))
+    accepted, rejected = sort_out(with_declared_columns(rows, schema), ORIGIN[-1], scratch_folder(spark, "records"))
+    report(rejected.select(*ORIGIN).toDF("file_id", "record_no", "record"), quarantine, WRONG_FIELD_COUNT)
+    return accepted.drop(*ORIGIN)
+
+
+def sort_out(records: DataFrame, complaint: str, path: str) -> tuple[DataFrame, DataFrame]:
+    """The records without a value in the column ``complaint`` and those with one, computed once and stored apart."""
+    verdict = unused_name("rejected", records)
+    stored = write_table(records.withColumn(verdict, F.col(complaint).isNotNull()), path, folder_per=verdict)
+    return stored.where(~F.col(verdict)).drop(verdict, complaint), stored.where(verdict).drop(verdict)
+
+
 def overwrite(rows: DataFrame, path: str, folder_per: str | None = None) -> None:
     """Replace the whole Parquet table at ``path``, optionally with a subfolder per value of one column."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -3,32 +3,17 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollweave.execution import collect_bounded
 from pollweave.operators.feeds import answer_history
-from pollweave.sources.csv_bodies import field_named, header_columns, split_records
+from pollweave.sources.csv_bodies import ORIGIN, text_records
 from pollweave.sources.files import safe_name
 from pollweave.sources.published import PublishedTable
 
-_BOOKKEEPING = ("_file_id", "_record_no", "_rejected_record")
-
-
-def distinct_names(names: Sequence[str], reserved: Iterable[str]) -> list[str]:
-    """Column names that Spark can tell apart although it ignores case. Repeats and capitals are altered first."""
-    taken = {"", *reserved}
-    chosen = list(names)
-    for at in sorted(range(len(names)), key=lambda at: (names[at] in names[:at], names[at] != names[at].lower())):
-        while chosen[at].lower() in taken:
-            chosen[at] += "_"
-        taken.add(chosen[at].lower())
-    return chosen
-
 
 class FeedCopy:
     """One feed's latest good download, stored under the feed's name with every column as text.
@@ -51,15 +36,7 @@ class FeedCopy:
 
     def replace(self, files: DataFrame, download: list | None = None) -> None:
         """Make the files the whole copy. Its columns are those found in any of their headers, repeated names too."""
-        found = collect_bounded(header_columns(files).select("place", "name", "occurrence"), "columns", limit=10_000)
-        columns = [(name, occurrence) for _, name, occurrence in sorted(found)]
-        stored_names = distinct_names([name for name, _ in columns], _BOOKKEEPING)
-        rows = split_records(files).select(
-            *(field_named(*column).alias(stored) for column, stored in zip(columns, stored_names)),
-            F.expr("file_id AS _file_id"),
-            F.expr("record_no AS _record_no"),
-            F.expr("IF(accepted, NULL, record) AS _rejected_record"),
-        )
+        rows, columns = text_records(files)
         self._table.replace(rows, {"download": download, "columns": columns})
 
     def cells(self) -> DataFrame:
@@ -78,7 +55,7 @@ class FeedCopy:
 
     def records(self) -> DataFrame:
         """The accepted records, with the feed's own columns."""
-        return self._table.read(["records"]).drop(*_BOOKKEEPING)
+        return self._table.read(["records"]).drop(*ORIGIN)
 
     def quarantine(self) -> DataFrame:
         """The raw text of the rejected records, and where each came from."""
