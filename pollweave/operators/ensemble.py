@@ -16,12 +16,11 @@ from statistics import fmean
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollweave.execution import task_count
+from pollweave.execution import checkpoint, task_count
 from pollweave.functions.names import NATIONAL, is_national
 from pollweave.functions.numbers import array_sum, doubles
 from pollweave.functions.weights import blend, mix_curves, state_poll_weight, trust_curves
 from pollweave.operators.campaign import Campaign
-from pollweave.operators.timeseries import ewma_bank
 from pollweave.settings import DEFAULT_PARAMETERS, Grid, Parameters
 from pollweave.sources.schemas import require_columns
 
@@ -54,7 +53,7 @@ class Ensemble:
         require_columns(leans, FACTORS, "leans")
         fan_out = len(grid) if use is Use.EVERY_RUN else len(grid.avg_alphas)
         alphas = {"a": grid.avg_alphas, "b": grid.avg_alphas, "poll_count": grid.count_alphas}
-        smoothed = ewma_bank(campaign.filled(fan_out), campaign.keys, alphas, last_only=use is Use.LAST_DAY)
+        smoothed = campaign.smoothed(alphas, fan_out, last_only=use is Use.LAST_DAY)
         national = smoothed.where(is_national()).selectExpr(
             *campaign.scope, "day", "a AS national_a", "b AS national_b"
         )
@@ -79,36 +78,24 @@ class Ensemble:
         """Join a table with one row per geography to ``terms``, which is far cheaper than joining it to the runs."""
         return replace(self, terms=self.terms.join(lookup, "geography", how))
 
-    def in_geography_order(self) -> Ensemble:
-        """Have runs come out geography by geography, then day by day. Each geography is in one task already."""
-        return replace(self, terms=self.terms.sortWithinPartitions("geography", "day"))
+    def last_days(self, days: int) -> Ensemble:
+        """Just the calendar's last days, computed once."""
+        return replace(self, terms=checkpoint(self.terms.where(F.datediff(self.campaign.last_day, "day") < days)))
+
+    def mean_weight(self) -> Column:
+        """For a row of ``terms``: the weight of the geography's own polls, on average over all runs."""
+        return array_sum(_weights([fmean(self.grid.mixes)])) / len(self.grid.count_alphas)
 
     def runs(self, *keep: str) -> DataFrame:
         """Shares ``a`` and ``b`` per geography, day and ``run``; null before a state's first poll.
 
         ``keep`` names further columns of ``terms`` to carry along.
         """
-        weight = F.col("weight")
-        # With a plain posexplode, Spark would compute the weights a second time to test them for emptiness.
-        return (
-            self.terms.withColumn("weights", _weights(self.grid.mixes))
-            .selectExpr("*", "posexplode_outer(weights) AS (weight_no, weight)")
-            .selectExpr("*", f"explode(sequence(0, {len(self.grid.avg_alphas) - 1})) AS alpha_no")
-            .select(
-                *self.campaign.keys,
-                "day",
-                *(
-                    blend(F.expr(f"own_{side}[alpha_no]"), F.expr(f"split_{side}[alpha_no]"), weight).alias(side)
-                    for side in "ab"
-                ),
-                F.expr(f"weight_no * {len(self.grid.avg_alphas)} + alpha_no AS run"),
-                *keep,
-            )
-        )
+        return _spelled_out(self.terms, self.grid, self.campaign.keys, keep)
 
-    def labelled_runs(self, *keep: str) -> DataFrame:
+    def labelled_runs(self) -> DataFrame:
         """:meth:`runs`, with the ``parameters`` label in place of the run number."""
-        return self.runs(*keep).withColumn("parameters", run_label(self.grid)).drop("run")
+        return _labelled(self.runs(), self.grid)
 
     def envelope(self) -> DataFrame:
         """The exact daily mean, minimum and maximum of both shares over all runs, without spelling them out.
@@ -116,8 +103,7 @@ class Ensemble:
         A forecast is linear in the weight and the weight is linear in ``mix``. So the mean comes from the mean
         weight, and the extremes from the least and greatest weight.
         """
-        mean_weight = array_sum(_weights([fmean(self.grid.mixes)])) / len(self.grid.count_alphas)
-        weighted = self._with_weight_range().withColumn("mean_weight", mean_weight)
+        weighted = self._with_weight_range().withColumn("mean_weight", self.mean_weight())
         per_alpha = weighted.selectExpr(
             *self.campaign.keys,
             "day",
@@ -166,6 +152,29 @@ class Ensemble:
         )
 
 
+def labelled_runs(terms: DataFrame, grid: Grid, *keep: str) -> DataFrame:
+    """:meth:`Ensemble.labelled_runs` from the terms alone, such as stored ones, with further columns to ``keep``."""
+    return _labelled(_spelled_out(terms, grid, ["geography"], keep), grid)
+
+
+def _labelled(runs: DataFrame, grid: Grid) -> DataFrame:
+    return runs.withColumn("parameters", run_label(grid)).drop("run")
+
+
+def _spelled_out(terms: DataFrame, grid: Grid, keys: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    shares = (
+        blend(F.expr(f"own_{side}[alpha_no]"), F.expr(f"split_{side}[alpha_no]"), F.col("weight")).alias(side)
+        for side in "ab"
+    )
+    # With a plain posexplode, Spark would compute the weights a second time to test them for emptiness.
+    return (
+        terms.withColumn("weights", _weights(grid.mixes))
+        .selectExpr("*", "posexplode_outer(weights) AS (weight_no, weight)")
+        .selectExpr("*", f"explode(sequence(0, {len(grid.avg_alphas) - 1})) AS alpha_no")
+        .select(*keys, "day", *shares, F.expr(f"weight_no * {len(grid.avg_alphas)} + alpha_no AS run"), *keep)
+    )
+
+
 def _weights(mixes: Sequence[float]) -> Column:
     """A day's weight for every ``count_alpha`` and each of ``mixes``, the latter varying fastest."""
     curves = F.transform("activity", lambda count: F.array(*trust_curves(count)))

@@ -63,22 +63,56 @@ def test_a_sweep_survives_a_failed_write(spark, destination, monkeypatch):
 
 
 def test_a_stopped_sweep_is_not_mistaken_for_a_finished_one_nor_continued_from_other_polls(spark, destination):
-    with stopping_at(stored_runs.commits, "commit"):
+    with stopping_at(stored_runs.commits, "commit", after=1):
         sweep(spark, destination, ["x"])
     with pytest.raises(FileNotFoundError):
         read_runs(spark, f"{destination}/runs")
     assert sweep(spark, destination).count() == 4 * 3 * len(GRID)
 
 
-def test_the_old_sweep_outlasts_a_stop_and_the_restart_skips_finished_slices(spark, destination, tmp_path):
+def states_in_files(destination) -> list[str]:
+    """The state of every row in any Parquet file of the stored sweep, whether or not a commit names that file."""
+    files = Path(destination, "runs").rglob("*.parquet")
+    return sorted(state for file in files for state in pq.ParquetFile(file).read().column(0).to_pylist())
+
+
+def test_no_file_of_an_earlier_sweep_with_more_slices_remains(spark, destination):
+    sweep(spark, destination, rows_per_slice=16)
+    sweep(spark, destination, ["x"])
+    assert states_in_files(destination) == ["National"] * 12 + ["x"] * 12
+    assert sorted(entry.name for entry in Path(destination, "runs").iterdir()) == ["_commits", "rows"]
+
+
+@pytest.mark.parametrize(
+    ("owner", "step", "after", "slices_left"),
+    [
+        (stored_runs.commits, "commit", 0, None),
+        (stored_runs, "write_by_state", 0, 3),
+        (stored_runs, "write_by_state", 2, 1),
+        (stored_runs.commits, "commit", 1, 0),
+    ],
+)
+def test_a_stop_leaves_one_whole_sweep_and_the_restart_skips_finished_slices(
+    spark, destination, owner, step, after, slices_left
+):
     old = rows_of(sweep(spark, destination, ["x"]))
-    with stopping_at(stored_runs, "write_by_state", after=2):
+    with stopping_at(owner, step, after):
         sweep(spark, destination, rows_per_slice=16)
-    assert_same_rows(read_runs(spark, f"{destination}/runs"), old)
+    meanwhile, of_y = (rows_of(read_runs(spark, f"{destination}/runs", state)) for state in (None, "y"))
     with patch.object(stored_runs, "write_by_state", wraps=stored_runs.write_by_state) as write:
-        restarted = sweep(spark, destination, rows_per_slice=16)
-    assert write.call_count == 1
-    assert_same_rows(restarted, sweep(spark, str(tmp_path / "at once")))
+        new = rows_of(sweep(spark, destination, rows_per_slice=16))
+
+    assert_same_rows(new, old + [(state, *row[1:]) for state in "yz" for row in old if row[0] == "x"])
+    assert_same_rows(meanwhile, old if slices_left is None else new)
+    assert_same_rows(of_y, [row for row in meanwhile if row[0] == "y"])
+    assert write.call_count == (3 if slices_left is None else slices_left)
+    assert states_in_files(destination) == sorted(row[0] for row in new)
+
+
+def test_what_another_run_left_behind_is_reported_and_not_removed(spark, destination, caplog):
+    (left := Path(destination, "runs", "stand-in-0")).mkdir(parents=True)
+    sweep(spark, destination, ["x"])
+    assert left.exists() and "stand-in-0 was left by a stopped run" in caplog.text
 
 
 def test_a_forecast_leaves_a_stored_sweep_alone(spark, destination):
