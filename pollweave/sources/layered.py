@@ -10,15 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pollweave.execution import checkpoint, concurrently
-from pollweave.operators.joins import lookup_join
-from pollweave.sources import commits
+from pollweave.execution import concurrently
+from pollweave.operators.joins import lookup_join, measured
+from pollweave.sources import commits, key_ranges
 from pollweave.sources.files import Folder
 from pollweave.sources.tables import overwrite
 
 MAX_LAYERS = 8
-# Up to this many keys are also handed to the Parquet reader, which then skips the pages without them.
-_PUSHED_KEYS = 1000
 
 # A table's ``key``, ``schema`` and ``layers``, oldest first, as a commit records them.
 _Table = Mapping[str, Any]
@@ -48,7 +46,10 @@ class LayeredTables:
         return commits.last_commit(self._folder) is not None
 
     def read(self, name: str | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """A table, by default the first, or just its rows ``matching`` values of its leading key columns."""
+        """A table, by default the first, or just its rows ``matching`` values of its leading key columns.
+
+        Files and pages are skipped by the first key column, however many values are asked for.
+        """
         commit = commits.last_commit(self._folder)
         if commit is None:
             raise FileNotFoundError(f"nothing has been stored at {self.path}")
@@ -87,7 +88,8 @@ class LayeredTables:
         """Store a layer in key order. The input partition breaks ties, so that a hot key is shared between tasks."""
         number, key = commits.first_unused(in_use), self._keys[name]
         ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*key, "_source").drop("_source")
-        overwrite(ranged.sortWithinPartitions(*key), f"{self.path}/{name}/layer-{number}")
+        overwrite(ranged.sortWithinPartitions(*key), path := f"{self.path}/{name}/layer-{number}")
+        key_ranges.index_files(self.spark, path, rows.schema, key[0])
         return number
 
     def _compacted(self, name: str, table: _Table) -> _Table:
@@ -104,18 +106,16 @@ class LayeredTables:
     def _resolve(self, name: str, table: _Table, matching: DataFrame | None = None) -> DataFrame:
         """The rows and removals that no newer layer overrides."""
         schema, key = StructType.fromJson(table["schema"]), table["key"]
-        layers = [self.spark.read.schema(schema).parquet(f"{self.path}/{name}/layer-{n}") for n in table["layers"]]
+        paths = [[f"{self.path}/{name}/layer-{number}"] for number in table["layers"]]
+        if matching is not None:
+            matching = measured(matching.distinct())
+            ranges = key_ranges.covering_ranges(matching, key[0])
+            paths = [key_ranges.files_within(self.spark, folder, ranges) for (folder,) in paths]
+        layers = [self.spark.read.schema(schema).parquet(*own) for own in paths]
         rows = reduce(DataFrame.union, (layer.withColumn("_layer", F.lit(at)) for at, layer in enumerate(layers)))
         if matching is not None:
-            rows = _matching(rows, checkpoint(matching.distinct()))
+            rows = lookup_join(rows.where(key_ranges.within(key[0], ranges)), matching, matching.columns, "left_semi")
         if len(layers) > 1:
             newest = rows.where("_layer > 0").groupBy(*key).agg(F.max("_layer").alias("_newest"))
             rows = lookup_join(rows, newest, key).where("_layer >= zeroifnull(_newest)")
         return rows.select(*(f"`{column}`" for column in schema.names))
-
-
-def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    if len(listed := keys.take(_PUSHED_KEYS + 1)) <= _PUSHED_KEYS:
-        for name in keys.columns:
-            rows = rows.where(F.col(name).isin({row[name] for row in listed} - {None}))
-    return lookup_join(rows, keys, keys.columns, "left_semi")

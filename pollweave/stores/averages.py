@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pollweave.execution import checkpoint
+from pollweave.execution import checkpoint, concurrently
 from pollweave.settings import DEFAULT_RACE, Race
 from pollweave.sources.layered import Change, LayeredTables
 
@@ -32,7 +34,10 @@ class DailyAverageStore:
     def __init__(self, spark: SparkSession, path: str, race: Race = DEFAULT_RACE):
         self.path = path
         self.race = race
-        self._tables = LayeredTables(spark, path, totals=_DAY, answers=["question_id", "geography"])
+        # A batch is mostly about recent days and questions, which these orders keep together.
+        self._tables = LayeredTables(
+            spark, path, totals=["mid_date", "geography"], answers=["question_id", "geography"]
+        )
 
     def exists(self) -> bool:
         return self._tables.exists()
@@ -51,7 +56,11 @@ class DailyAverageStore:
         if not self.exists():
             self.load(answers)
             return
-        answers, outdated = checkpoint(answers), checkpoint(self._tables.read("answers", matching=questions))
+        answers, outdated = concurrently(
+            answers.sparkSession,
+            partial(checkpoint, answers),
+            lambda: checkpoint(self._tables.read("answers", matching=questions)),
+        )
         changes = self._contributions(answers, 1).union(self._contributions(outdated, -1))
         totals = _added_up(self._tables.read("totals", matching=changes.select(*_DAY)).unionByName(changes))
         self._tables.update(

@@ -26,6 +26,8 @@ from pollweave.sources import schemas
 A, B = DEFAULT_RACE.candidate_a, DEFAULT_RACE.candidate_b
 NAN, INF = float("nan"), float("inf")
 SPARK_FAILURE = (PySparkException, Py4JJavaError)
+# Settings under which even a small table is stored like a large one.
+MANY_FILES = {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

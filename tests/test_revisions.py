@@ -7,12 +7,29 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from pollweave.operators.averages import daily_average
 from pollweave.plans.revisions import merge_revisions, refresh_daily_average
 from pollweave.sources.files import Folder
 from pollweave.sources.layered import LayeredTables
 from pollweave.sources.tables import read_table
+from pollweave.stores.averages import DailyAverageStore
 from pollweave.stores.revisions import RevisionLedger
-from tests.support import A, answer, assert_same_rows, defined, failing, frame, july, question, revision, stopping_at
+from tests.support import (
+    MANY_FILES,
+    A,
+    B,
+    answer,
+    assert_same_rows,
+    data_files,
+    defined,
+    failing,
+    frame,
+    july,
+    question,
+    revision,
+    session_settings,
+    stopping_at,
+)
 
 BATCHES = ["hour(revised_at) = 2", "hour(revised_at) = 0", "hour(revised_at) <= 1"]
 POLLS = question(1, "X", 5, 40.0, 50.0) + question(2, "X", 6, 41.0, 51.0) + question(3, "X", 70, 42.0, 52.0)
@@ -72,6 +89,29 @@ def test_forty_scattered_revisions_write_little_and_leave_every_stored_file_alon
     assert sum(size for *_, size in after - before) < 0.02 * sum(size for *_, size in before)
 
 
+def test_five_thousand_recent_questions_read_a_small_part_of_the_store(spark, destination, monkeypatch):
+    def answers(first: int, end: int, share: float):
+        day = "date_add('2024-07-02', int(id div 2000)) AS mid_date"
+        sides = f"stack(2, '{A}', {share}D + id % 7, '{B}', 44D) AS (answer, pct)"
+        return spark.range(first, end).selectExpr("string(id % 50) AS geography", "id AS question_id", day, sides)
+
+    def noting_files(*arguments, **options):
+        rows = read(*arguments, **options)
+        opened.extend(path.stat().st_size for path, _ in data_files(rows))
+        return rows
+
+    store, read, opened = DailyAverageStore(spark, destination), LayeredTables.read, []
+    with session_settings(spark, MANY_FILES):
+        store.load(answers(0, 200_000, 40))
+    stored_bytes = sum(file.stat().st_size for file in Path(destination).rglob("*.parquet"))
+    batch = answers(196_000, 201_000, 50)
+    with monkeypatch.context() as patched:
+        patched.setattr(LayeredTables, "read", noting_files)
+        store.update(batch.select("question_id", "geography"), batch)
+    assert 0 < sum(opened) < 0.1 * stored_bytes
+    assert_same_rows(store.read(), daily_average(answers(0, 196_000, 40).union(batch)))
+
+
 def test_a_withdrawn_absurd_share_leaves_no_trace_in_the_average(spark, destination):
     polls = frame(spark, "polls", question(1, "X", 5, 40.1, 50.0) + question(2, "X", 5, 1e200, 999_999.9))
     batch = frame(spark, "poll_revisions", [revision(1, 0, answer(2, "X", 5, A, None), withdrawn=True)])
