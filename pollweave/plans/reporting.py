@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollweave.execution import checkpoint, concurrently
+from pollweave.execution import checkpoint
 from pollweave.operators.lookups import allocation_lookup
 from pollweave.operators.scoreboard import scoreboard
 from pollweave.operators.trend import trend_summary
 from pollweave.settings import DEFAULT_STYLE, ReportStyle
-from pollweave.sources.csv_files import write_csv
+from pollweave.sources.csv_files import swap_in_csv, write_csv
 from pollweave.sources.published import PublishedTable
 from pollweave.sources.state_folders import STATE_FOLDER, with_state_folder
 from pollweave.sources.tables import write_table
@@ -37,17 +36,15 @@ def export_report(
 ) -> tuple[DataFrame, DataFrame]:
     """Write the report as CSV under ``export``, for a site or any other tool; return the trend and board as read back.
 
-    The files are ``scoreboard/scoreboard.csv``, ``charts/states=<geography>/trend.csv`` for just the geographies of
-    these runs, and last of all ``status/exported_at.csv`` with the time in UTC.
+    The files are, in this order, ``charts/states=<geography>/trend.csv`` for just the geographies of these runs,
+    ``scoreboard/scoreboard.csv``, and ``status/exported_at.csv`` with the time in UTC. The last two are swapped in
+    whole, so an export that stops leaves them readable.
     """
     spark, root = runs.sparkSession, f"{destination}/export"
     trend = checkpoint(trend_summary(runs, style.days))
     board = scoreboard(trend, allocation_lookup(allocations), style)
-    charts, board = concurrently(
-        spark,
-        partial(write_csv, with_state_folder(trend, "geography"), f"{root}/charts", STATE_FOLDER, "trend.csv"),
-        partial(write_csv, board, f"{root}/scoreboard", file_name="scoreboard.csv"),
-    )
+    charts = write_csv(with_state_folder(trend, "geography"), f"{root}/charts", STATE_FOLDER, "trend.csv")
+    board = swap_in_csv(board, f"{root}/scoreboard", "scoreboard.csv")
     now = F.lit(datetime.now(timezone.utc).isoformat(timespec="seconds")).alias("exported_at")
-    write_csv(spark.range(1).select(now), f"{root}/status", file_name="exported_at.csv")
+    swap_in_csv(spark.range(1).select(now), f"{root}/status", "exported_at.csv")
     return charts.drop(STATE_FOLDER).fillna("", ["geography"]), board.fillna("", ["geography"])

@@ -16,7 +16,8 @@ from pollweave.plans.cleaning import store_independent_polls
 from pollweave.plans.model import estimate_odds
 from pollweave.plans.reporting import export_report
 from pollweave.settings import DEFAULT_PARAMETERS
-from tests.support import assert_same_rows, frame, july, lean, question, rows_of
+from pollweave.sources import csv_files
+from tests.support import assert_same_rows, frame, july, lean, question, rows_of, stopping_at
 
 
 def records(path: Path) -> list[dict]:
@@ -37,6 +38,22 @@ def test_an_export_is_plain_csv_at_fixed_paths_and_drops_outdated_geographies(sp
     assert datetime.fromisoformat(records(root / "status/exported_at.csv")[0]["exported_at"]).tzinfo
 
 
+@pytest.mark.parametrize(("finished_files", "label"), [(0, "A+4.0"), (1, "A+4.0"), (2, "B+4.0")])
+def test_a_stop_in_mid_export_leaves_a_whole_scoreboard_at_its_path(spark, destination, finished_files, label):
+    def export(a: float) -> None:
+        runs = frame(spark, "archived_runs", [("x", july(day), a, 44.0, "p") for day in range(1, 6)])
+        export_report(runs, frame(spark, "allocations", [("X", "X", 3)]), destination)
+
+    export(48.0)
+    root = Path(destination, "export")
+    status = (root / "status/exported_at.csv").stat().st_mtime_ns
+    with stopping_at(csv_files, "_name_files", after=finished_files):
+        export(40.0)
+    assert [row["label"] for row in records(root / "scoreboard/scoreboard.csv")] == [label]
+    assert [entry.name for entry in (root / "scoreboard").iterdir()] == ["scoreboard.csv"]
+    assert (root / "status/exported_at.csv").stat().st_mtime_ns == status
+
+
 def test_odds_are_close_to_the_exact_distribution(spark):
     rng = np.random.default_rng(0)
     races = {1: [(0.0, 4), (0.0, 4)], 2: list(zip(rng.normal(1, 6, 30).tolist(), rng.integers(0, 40, 30).tolist()))}
