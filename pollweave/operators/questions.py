@@ -6,12 +6,15 @@ self-join, so their rows are combined before the shuffle and a much-repeated que
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pollweave.operators.joins import lookup_join
+from pollweave.operators.polls import prepare_polls
 from pollweave.settings import DEFAULT_RACE, Race
+from pollweave.sources.schemas import POLL_DATES
 
 QUESTION = ["geography", "question_id"]
 IS_HEAD_TO_HEAD = "question_id IS NOT NULL AND row_count = 2 AND a_rows = 1 AND b_rows = 1"
@@ -67,6 +70,34 @@ def question_margins(prepared: DataFrame, race: Race = DEFAULT_RACE, details: Se
     return margins_of(matchups(prepared, race, details), details)
 
 
+def poll_answers(polls: DataFrame, race: Race = DEFAULT_RACE, details: Sequence[str] = ()) -> DataFrame:
+    """:func:`head_to_head` straight from a raw or cleaned poll table. It is the faster way if some details are text."""
+    return _with_text_as_numbers(head_to_head, polls, race, details)
+
+
+def poll_margins(polls: DataFrame, race: Race = DEFAULT_RACE, details: Sequence[str] = ()) -> DataFrame:
+    """:func:`question_margins` in the manner of :func:`poll_answers`."""
+    return _with_text_as_numbers(question_margins, polls, race, details)
+
+
+def _with_text_as_numbers(judge: Callable, polls: DataFrame, race: Race, details: Sequence[str]) -> DataFrame:
+    """Spark aggregates in a hash table only if the state has a fixed width, and otherwise sorts all rows twice.
+
+    So text passes through the aggregation as a 64-bit hash. A scan of that column alone yields the way back.
+    """
+
+    def code(name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), F.xxhash64(name))
+
+    texts = [name for name, kind in polls.dtypes if name in details and kind == "string" and name not in POLL_DATES]
+    judged = judge(prepare_polls(polls, race.cutoff).withColumns({name: code(name) for name in texts}), race, details)
+    rows = judged
+    for name in texts:
+        spellings = polls.select(name).distinct().select(code(name).alias(name), F.col(name).alias("_text"))
+        rows = lookup_join(rows, spellings, [name]).drop(name).withColumnRenamed("_text", name)
+    return rows.select(*judged.columns)
+
+
 def question_sizes(prepared: DataFrame, race: Race = DEFAULT_RACE) -> DataFrame:
     """Each question's number of rows and sorted set of answers, and whether the model uses it."""
     sizes = (

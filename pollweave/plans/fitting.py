@@ -20,7 +20,7 @@ from pollweave.operators.campaign import Campaign
 from pollweave.operators.leans import election_outcome, lean_history
 from pollweave.operators.lookups import lean_lookup
 from pollweave.operators.polls import prepare_polls
-from pollweave.operators.questions import question_margins
+from pollweave.operators.questions import poll_margins
 from pollweave.settings import DEFAULT_RACE, FULL_GRID, Grid, Race
 from pollweave.sources.tables import report, write_table
 
@@ -35,7 +35,7 @@ def _record(summary: DataFrame, path: str) -> None:
 
 def estimate_house_effects(polls: DataFrame, destination: str, race: Race = DEFAULT_RACE) -> DataFrame:
     """Say in ``house_effects_fit`` whether the fit converged, and if so replace ``house_effects``; if not, fail."""
-    fit = fit_house_effects(question_margins(prepare_polls(polls, race.cutoff), race, ["pollster_id"]))
+    fit = fit_house_effects(poll_margins(polls, race, ["pollster_id"]))
     diagnosis = polls.sparkSession.sql(
         "SELECT :converged AS converged, :iterations AS iterations, :error_bound AS error_bound",
         {"converged": fit.converged, "iterations": fit.iterations, "error_bound": fit.error_bound},
@@ -82,7 +82,7 @@ def train_outcome_model(
 
 def fill_sample_sizes(polls: DataFrame, destination: str, race: Race = DEFAULT_RACE) -> DataFrame:
     """A sample size for every head-to-head question. The error on held-out polls goes to ``imputation_error``."""
-    imputed = impute_sample_sizes(question_margins(prepare_polls(polls, race.cutoff), race, SIZE_DETAILS))
+    imputed = impute_sample_sizes(poll_margins(polls, race, SIZE_DETAILS))
     _record(imputation_error(imputed), f"{destination}/imputation_error")
     return imputed
 
@@ -109,7 +109,7 @@ def model_opinion(
     """
 
     def observe() -> DataFrame:
-        margins = checkpoint(question_margins(prepare_polls(polls, race.cutoff), race, OPINION_DETAILS))
+        margins = checkpoint(poll_margins(polls, race, OPINION_DETAILS))
         too_late = F.col("mid_date") > race.election_day
         report(margins.where(too_late), f"{destination}/after_election", "questions dated after the election")
         return poll_observations(margins.where(~too_late), priors)

@@ -11,7 +11,7 @@ from pollweave.operators.campaign import Campaign
 from pollweave.operators.ensemble import Ensemble
 from pollweave.operators.lookups import allocation_lookup, lean_lookup
 from pollweave.operators.polls import prepare_polls
-from pollweave.operators.questions import question_margins
+from pollweave.operators.questions import poll_margins
 from pollweave.operators.trend import trend_summary
 from pollweave.settings import FULL_GRID
 from pollweave.sources.tables import read_table, table_path
@@ -38,7 +38,7 @@ class Inputs:
         return prepare_polls(self.table("polls"))
 
     def margins(self, *details: str) -> DataFrame:
-        return question_margins(self.prepared(), details=details)
+        return poll_margins(self.table("polls"), details=details)
 
     def campaign(self) -> Campaign:
         return Campaign.from_polls(self.table("polls"))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from pollweave.operators.ensemble import Ensemble
 from pollweave.operators.feeds import files_by_feed
+from pollweave.plans import ingest
 from pollweave.queries.catalog import all_queries
 from pollweave.queries.inputs import Inputs
 from pollweave.settings import DEFAULT_PARAMETERS, FULL_GRID
@@ -38,6 +40,11 @@ def test_the_daily_average_reads_six_columns_once_and_aggregates_before_each_shu
     assert not re.search(r"Filter .*RLIKE", plan)
 
 
+def test_text_details_do_not_make_the_questions_be_sorted(spark, small_dir, plan_of):
+    plan = plan_of(all_queries()["head_to_head"](spark, small_dir))
+    assert "Sort" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
 def test_a_grid_is_shuffled_no_more_than_one_run_and_spelled_out_last(spark, small_dir, plan_of):
     inputs = Inputs(spark, small_dir)
     campaign, leans = inputs.campaign(), inputs.leans()
@@ -49,8 +56,13 @@ def test_a_grid_is_shuffled_no_more_than_one_run_and_spelled_out_last(spark, sma
     assert many.count("BroadcastExchange") == 1
 
 
-def test_downloads_are_filtered_in_the_scan(spark, small_dir, plan_of):
-    assert "PushedFilters: [In(fetch_id" in plan_of(all_queries()["scan_polls"](spark, small_dir), "formatted")
+def test_downloads_are_filtered_in_the_scan_and_parsed_once(spark, small_dir, plan_of):
+    with patch.object(ingest, "sort_out", wraps=ingest.sort_out) as stored:
+        scanned = all_queries()["scan_polls"](spark, small_dir)
+    ((records, *_), _) = stored.call_args
+    assert "PushedFilters: [In(fetch_id" in plan_of(records, "formatted")
+    assert stored.call_count == plan_of(records, "formatted").count("regexp_extract_all(body") == 1
+    assert "body" not in plan_of(scanned, "formatted")
 
 
 def test_files_learn_their_feed_without_being_moved(spark, small_dir, plan_of):
