@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from pollweave.execution import checkpoint
 from pollweave.operators import lookups
 from pollweave.operators.independence import INDEPENDENCE_DETAILS, judge_independence
 from pollweave.operators.joins import lookup_join
+from pollweave.operators.leans import two_party_gap
 from pollweave.operators.polls import clean_polls, prepare_polls
-from pollweave.operators.questions import QUESTION, question_margins
+from pollweave.operators.questions import QUESTION, poll_margins
+from pollweave.operators.spelling import correct_names, match_names
 from pollweave.operators.validation import check_polls, count_failures
 from pollweave.settings import DEFAULT_RACE, Race
 from pollweave.sources import schemas
@@ -36,6 +40,29 @@ def validate_polls(polls: DataFrame, state_leans: DataFrame, destination: str) -
     return count_failures(write_table(checked, f"{destination}/checked_polls", folder_per="verdict"))
 
 
+def reconcile_state_names(
+    polls: DataFrame,
+    state_leans: DataFrame,
+    allocations: DataFrame,
+    election_results: DataFrame,
+    destination: str,
+    race: Race = DEFAULT_RACE,
+) -> DataFrame:
+    """Store the polls with misspelt states corrected as ``reconciled_polls``, and return the verdict on each name.
+
+    A name that any one of the three tables has is never changed. Those with no or several equally close known names
+    stay too, and are listed in ``unresolved_names``.
+    """
+    schemas.require_columns(polls, ["state"], "polls")
+    kept_by_hand = lookups.lean_lookup(state_leans), lookups.allocation_lookup(allocations)
+    known = (table.select("geography") for table in (*kept_by_hand, two_party_gap(election_results, race)))
+    matches = checkpoint(match_names(polls, reduce(DataFrame.union, known)))
+    write_table(correct_names(polls, matches), f"{destination}/reconciled_polls")
+    unresolved = matches.where("status IN ('ambiguous', 'unknown')")
+    report(unresolved, f"{destination}/unresolved_names", "state names that match no known one, or several")
+    return matches
+
+
 def load_leans(state_leans: DataFrame, destination: str) -> DataFrame:
     """The lean lookup, after listing its unusable and competing rows in ``lean_problems``."""
     problems = lookups.lookup_problems(lookups.screen_leans(state_leans))
@@ -53,7 +80,7 @@ def load_allocations(allocations: DataFrame, destination: str) -> DataFrame:
 def store_independent_polls(polls: DataFrame, destination: str, race: Race = DEFAULT_RACE) -> DataFrame:
     """Judge every question, and store both rows of the kept ones as ``independent_polls``, which any job can read."""
     prepared = prepare_polls(polls, race.cutoff)
-    judged = checkpoint(judge_independence(question_margins(prepared, race, INDEPENDENCE_DETAILS)))
+    judged = checkpoint(judge_independence(poll_margins(polls, race, INDEPENDENCE_DETAILS)))
     kept = lookup_join(prepared, judged.where("status = 'kept'").select(*QUESTION), QUESTION, "left_semi")
     write_table(kept.select(*polls.columns), f"{destination}/independent_polls")
     return judged

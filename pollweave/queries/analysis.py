@@ -4,9 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pollweave.analysis import accuracy, comparisons, electoral, pollsters, scenarios, sketches, trend_error
+from pollweave.analysis import (
+    accuracy,
+    comparisons,
+    contributions,
+    electoral,
+    pollsters,
+    scenarios,
+    sketches,
+    trend_error,
+)
 from pollweave.operators.ensemble import forecast
 from pollweave.operators.leans import election_outcome
+from pollweave.operators.questions import QUESTION, head_to_head
 from pollweave.queries.inputs import Inputs
 
 
@@ -22,6 +32,13 @@ def forecast_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.revision_impact(*inputs.tables("polls", "poll_revisions"), inputs.leans())
 
 
+def poll_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each answer weighs in the latest published share of its geography."""
+    inputs, details = Inputs(spark, data_dir), ["poll_id", "pollster_id"]
+    answers = head_to_head(inputs.prepared(), details=details).select(*QUESTION, "answer", "mid_date", *details, "pct")
+    return contributions.poll_contributions(answers, inputs.leans())
+
+
 def weighting_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far weighting polls by sample size moves the forecast."""
     inputs = Inputs(spark, data_dir)

@@ -25,6 +25,12 @@ def validate_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.validate_polls(*tables, scratch_folder(spark, "validate"))
 
 
+def reconcile_state_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state name in the polls, and the known geography that it is corrected to if it is misspelt."""
+    tables = Inputs(spark, data_dir).tables("polls", "state_leans", "allocations", "election_results")
+    return cleaning.reconcile_state_names(*tables, scratch_folder(spark, "reconcile"))
+
+
 def date_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ways in which the feed spells its dates, and how many rows of each cannot be read."""
     return validation.date_spellings(Inputs(spark, data_dir).table("polls"))
@@ -59,7 +65,7 @@ def question_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both answers of every question that offers just the two main candidates."""
-    answers = questions.head_to_head(Inputs(spark, data_dir).prepared(), details=(*_POLL_DETAILS, "sample_size"))
+    answers = questions.poll_answers(Inputs(spark, data_dir).table("polls"), details=(*_POLL_DETAILS, "sample_size"))
     return answers.select(*QUESTION, "answer", "mid_date", *_POLL_DETAILS, "pct", "sample_size")
 
 

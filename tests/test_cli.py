@@ -75,6 +75,7 @@ def test_from_csv_files_to_the_exported_board(run, tmp_path):
         ("append --name monday", ["polls", "state_leans"], "run_store/addition=monday"),
         (f"envelope {GRID}", ["polls", "election_results"], "envelope"),
         (f"odds {GRID} --own-error 2", ["polls", "state_leans", "allocations"], "odds"),
+        ("reconcile", ["polls", "state_leans", "allocations", "election_results"], "reconciled_polls"),
         ("independent", ["polls"], "independent_polls"),
         ("follow-feeds", ["feed_fetches", "feed_files"], "landed"),
         ("follow-polls", ["polls"], "arrivals"),
