@@ -1,83 +1,60 @@
 """Finding test items in training documents, even edited or reworded ones.
 
-The items' word n-grams are seeds. They join passages of documents to items, and Smith-Waterman alignment of the words
-then scores each joined passage, unless an exact bound shows that it is no copy. Case and punctuation are ignored.
+The items' rare word pairs are seeds (:mod:`pollweave.llm.seeds`). They join passages of documents to items, and
+Smith-Waterman alignment of the words scores each passage whose seeds could amount to a copy. Case and punctuation are
+ignored, and in scripts without spaces every character is a word.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+import logging
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pollweave.execution import checkpoint
-from pollweave.llm.arrays import binary_rows, ranges, run_offsets
-from pollweave.llm.corpus import columns_of, identified_texts, map_texts, text_or_empty
+from pollweave.llm.alignment import Sensitivity, most_points, smith_waterman
+from pollweave.llm.arrays import offsets_of, ranges, run_offsets
+from pollweave.llm.corpus import columns_of, map_texts, text_or_empty
+from pollweave.llm.seeds import seed_hits, seeded_items, words_of
 from pollweave.llm.sieve import sparse_join
 from pollweave.llm.words import Words, lower_case, text_bytes
 from pollweave.operators import joins
-from pollweave.operators.joins import lookup_join, size_in_bytes, unused_name
+from pollweave.operators.joins import lookup_join, measured, size_in_bytes, unused_name
+
+log = logging.getLogger(__name__)
 
-MATCH, MISMATCH, GAP = 2, -1, -1
 LEAK = {"item_id": "long", "score": "double", "span_start": "long", "span_end": "long"}
 _KEYED_LEAK = {"row_key": "long", **LEAK}
-
-
-@dataclass(frozen=True)
-class Sensitivity:
-    """When a passage is aligned with an item, and when it then counts as a copy.
-
-    A seed has ``seed_words`` words. One is enough for an alignment, however many documents or items have it.
-
-    A score is the alignment's share of a verbatim copy of the item, or of ``passage_words`` words of a longer one.
-    A copy needs ``min_score``, and as much as ``min_words`` verbatim words or the whole of a shorter item.
-
-    Phrases that more than ``template_items`` items share are an item's template, if it also has ``min_words`` words in
-    a row that fewer share. So a preamble is a template, and a question whose variants differ in a name is not. A copy
-    of the template is no copy of the item unless the item's other words add as many points as a seed has.
-
-    ``filter_bits`` sizes the bitmap that spares shuffling n-grams of no item: 2**24 bits suit some 100,000 seeds.
-    A crowded bitmap costs time and changes no result.
-    """
-
-    seed_words: int = 3
-    template_items: int = 8
-    min_score: float = 0.4
-    min_words: int = 8
-    passage_words: int = 64
-    filter_bits: int = 24
-
-    def score(self, points: int, item_words: int) -> float:
-        return min(1.0, points / (MATCH * min(item_words, self.passage_words)))
-
-    def is_copy(self, points: int, item_words: int) -> bool:
-        return points >= MATCH * min(item_words, self.min_words) and self.score(points, item_words) >= self.min_score
+# An alignment with any points covers fewer than so many words of a text for each word of the item.
+_STRETCH = 3
+_MATCHES_AT_ONCE = 1_000_000
 
 
 class _Index(NamedTuple):
-    """The items by id, and their seeds in ascending order, each beside its item and its offset in that item."""
+    """The items, and their seeds in ascending order, each beside its gain and the number of the item that holds it."""
 
-    items: dict[int, dict]
+    items: list[dict]
+    n_words: np.ndarray
+    seed_points: np.ndarray
     seeds: np.ndarray
-    item_ids: np.ndarray
-    offsets: np.ndarray
+    gains: np.ndarray
+    holders: np.ndarray
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
     """A row for each ``doc_id`` that holds a copy of an ``item_id``, with the ``score`` of its best alignment.
 
     That covers the code points from ``span_start`` up to ``span_end``; of equally good ones it is the first. Both
-    tables have a ``text``; other columns are ignored. Null texts, and those shorter than a seed, match nothing. Every
+    tables have a ``text``; other columns are ignored. Null texts and :func:`unjudged_items` match nothing. Every
     row of ``documents`` is judged by its own text, even if its id is null or repeated. Items without an id are left
     out, and rows that share one are one item. An empty table gives no rows.
     """
@@ -107,6 +84,15 @@ def drop_contaminated(
     return clean.select(*columns_of(documents))
 
 
+def unjudged_items(benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
+    """The ``item_id`` and ``n_words`` of the items that are too short for a match to mean anything."""
+    return _too_short(seeded_items(benchmark, sensitivity), sensitivity).select("item_id", "n_words")
+
+
+def _too_short(items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    return items.where(F.col("n_words") < sensitivity.shortest_item)
+
+
 def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
@@ -114,55 +100,26 @@ def _row_key() -> Column:
 def _leaks(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     """Most texts share some seed with some item, so a benchmark that is small enough goes to the texts."""
     texts = documents.select(_row_key().alias("row_key"), text_or_empty().alias("text"))
-    items = checkpoint(identified_texts(benchmark, "item_id"))
-    ngrams = map_texts(items, partial(_ngrams, sensitivity.seed_words, None), "item_id long, seed long, position long")
-    ngrams = checkpoint(ngrams)
-    seeds = checkpoint(ngrams.groupBy("item_id", "seed").agg(F.min("position").alias("offset")))
-    worded = map_texts(items, _item_words, "item_id long, words binary")
-    worded = checkpoint(lookup_join(worded, _shared_phrases(ngrams, seeds, sensitivity), ["item_id"]))
+    items = measured(seeded_items(benchmark, sensitivity))
+    if short := _too_short(items, sensitivity).count():
+        log.warning("items that are too short to judge: %d; unjudged_items lists them", short)
+    seeds = items.selectExpr("item_id", "n_words", "seed_points", "inline(arrays_zip(seeds, gains)) AS (seed, most)")
     bitmap = _bitmap(seeds, sensitivity.filter_bits)
     schema = ", ".join(f"{name} {kind}" for name, kind in _KEYED_LEAK.items())
-    if size_in_bytes(seeds) + size_in_bytes(worded) <= joins.MAX_BROADCAST_BYTES:
-        index = documents.sparkSession.sparkContext.broadcast(_index(worded, seeds))
+    if size_in_bytes(items) <= joins.MAX_BROADCAST_BYTES:
+        index = documents.sparkSession.sparkContext.broadcast(_index(items.toArrow()))
         return map_texts(texts, partial(_search_batch, sensitivity, bitmap, index), schema).distinct()
-    pairs = lookup_join(_candidates(texts, seeds, bitmap, sensitivity), worded, ["item_id"], "inner")
-    tasks = pairs.groupBy("row_key").agg(F.collect_list(F.struct(*worded.columns, "diagonals")).alias("items"))
-    passages = sparse_join(texts, tasks, ["row_key"], "inner")
+    pairs = lookup_join(_joined_pairs(texts, seeds, bitmap), items.drop("seeds", "gains"), ["item_id"], "inner")
+    passages = sparse_join(texts, pairs, ["row_key"], "inner")
     return map_texts(passages, partial(_align_batch, sensitivity), schema).distinct()
 
 
-def _index(worded: DataFrame, seeds: DataFrame) -> _Index:
-    columns = seeds.select("seed", "item_id", "offset").toArrow().sort_by("seed").columns
-    items = {item["item_id"]: item for item in worded.toArrow().to_pylist()}
-    return _Index(items, *(column.to_numpy() for column in columns))
-
-
-def _in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The places of the hashes whose bit is set."""
-    bits = hashes & (64 * len(bitmap) - 1)
-    return np.flatnonzero(bitmap.take(bits >> 6) >> (bits & 63) & 1)
-
-
-def _ngrams(size: int, bitmap: np.ndarray | None, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The id, hash and word position of the n-grams of each text; with a bitmap, only of those whose bit is set."""
-    hashes, counts = Words.without_punctuation(lower_case(batch["text"])).ngrams(size)
-    columns = [np.repeat(batch[0].to_numpy(), counts), hashes.view(np.int64), ranges(0, counts)]
-    if bitmap is not None:
-        wanted = _in_bitmap(bitmap, columns[1])
-        columns = [column[wanted] for column in columns]
-    return pa.record_batch(columns, [batch.schema.names[0], "seed", "position"])
-
-
-def _item_words(batch: pa.RecordBatch) -> pa.RecordBatch:
-    words = Words.without_punctuation(lower_case(batch["text"]))
-    return pa.record_batch({"item_id": batch["item_id"], "words": binary_rows(words.hashes, words.offsets)})
-
-
-def _shared_phrases(ngrams: DataFrame, seeds: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    """Per item, the ``position`` of each n-gram that it has ``shared`` with many ``items``, and their number."""
-    spread = seeds.groupBy("seed").agg(F.count("*").alias("items")).where(F.col("items") > sensitivity.template_items)
-    phrases = lookup_join(ngrams, spread, ["seed"], "inner").groupBy("item_id")
-    return phrases.agg(F.collect_list(F.struct("position", "items")).alias("shared"))
+def _index(items: pa.Table) -> _Index:
+    seeds, gains = (pc.list_flatten(items[name]).to_numpy() for name in ("seeds", "gains"))
+    holders, order = np.repeat(np.arange(len(items)), pc.list_value_length(items["seeds"])), np.argsort(seeds)
+    listed = items.drop_columns(["seeds", "gains"]).to_pylist()
+    needs = items["n_words"].to_numpy(), items["seed_points"].to_numpy()
+    return _Index(listed, *needs, seeds[order], gains[order], holders[order])
 
 
 def _bitmap(seeds: DataFrame, bits: int) -> np.ndarray:
@@ -174,88 +131,80 @@ def _bitmap(seeds: DataFrame, bits: int) -> np.ndarray:
     return bitmap
 
 
-def _candidates(texts: DataFrame, seeds: DataFrame, bitmap: np.ndarray, sensitivity: Sensitivity) -> DataFrame:
-    """Pairs of document and item that share a seed, with the ``diagonals``: the words at which the item would begin."""
-    hits = map_texts(texts, partial(_ngrams, sensitivity.seed_words, bitmap), "row_key long, seed long, position long")
-    pairs = lookup_join(checkpoint(hits), seeds, ["seed"], "inner").groupBy("row_key", "item_id")
-    return pairs.agg(F.sort_array(F.collect_set(F.col("position") - F.col("offset"))).alias("diagonals"))
-
-
-def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The best local alignment score of two word sequences, and how many words of each lie up to its end.
-
-    Gaps cost the same per word, so those along a row reduce to a running maximum and a row is a few array operations.
-    """
-    slope = -GAP * np.arange(len(passage) + 1)
-    row, best = np.zeros(len(passage) + 1, np.int64), (0, 0, 0)
-    for used, word in enumerate(item, start=1):
-        row[1:] = np.maximum(row[:-1] + np.where(passage == word, MATCH, MISMATCH), row[1:] + GAP)
-        row = np.maximum.accumulate(np.maximum(row, 0) + slope) - slope
-        if row[end := int(row.argmax())] > best[0]:
-            best = int(row[end]), used, end
-    return best
-
-
-def _passages(diagonals: list[int], item_words: int) -> Iterator[tuple[int, int]]:
-    """Word ranges that reach an item's length beyond each place where it would lie, merged where they overlap."""
-    start, end = diagonals[0] - item_words, diagonals[0]
-    for diagonal in diagonals:
-        if diagonal - item_words > end:
+def _joined_pairs(texts: DataFrame, seeds: DataFrame, bitmap: np.ndarray) -> DataFrame:
+    """Pairs of document and item with their ``anchors``: the seeds from which on enough others follow for a copy."""
+
+    def hits_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows, *hits = seed_hits(words_of(batch), bitmap)
+        return pa.record_batch([batch["row_key"].take(rows), *hits], ["row_key", "seed", "position", "gain"])
+
+    hits = checkpoint(map_texts(texts, hits_of, "row_key long, seed long, position long, gain byte"))
+    pair = ["row_key", "item_id"]
+    places = lookup_join(hits, seeds, ["seed"], "inner").groupBy(*pair, "n_words", "seed_points", "position")
+    # A frame has a fixed width, so positions are measured in lengths of the item.
+    within_reach = Window.partitionBy(*pair).orderBy(F.col("position") / F.col("n_words")).rangeBetween(0, _STRETCH)
+    summed = places.agg(F.expr("max(least(gain, most)) AS gain")).withColumn("points", F.sum("gain").over(within_reach))
+    anchors = F.sort_array(F.collect_list("position")).alias("anchors")
+    return summed.where("points >= seed_points").groupBy(*pair).agg(anchors)
+
+
+def _indexed_pairs(words: Words, bitmap: np.ndarray, index: _Index) -> Iterator[tuple[int, dict, list[int]]]:
+    """:func:`_joined_pairs` within a task: the row, the item and the anchors of each."""
+    hits = seed_hits(words, bitmap)
+    order = np.argsort(hits[0], kind="stable")
+    rows, hashes, positions, gains = (column[order] for column in hits)
+    firsts = np.searchsorted(index.seeds, hashes)
+    counts = np.searchsorted(index.seeds, hashes, side="right") - firsts
+    # A hit is repeated for every item with its seed, so that is done for a limited number of texts at a time.
+    portions = offsets_of(counts)[np.searchsorted(rows, rows)] // _MATCHES_AT_ONCE
+    for start, end in pairwise(run_offsets(portions)):
+        hit, entry = np.repeat(np.arange(start, end), counts[start:end]), ranges(firsts[start:end], counts[start:end])
+        pairs = rows[hit] * len(index.items) + index.holders[entry]
+        yield from _anchored(pairs, positions[hit], np.minimum(gains[hit], index.gains[entry]), index)
+
+
+def _anchored(pairs: np.ndarray, positions: np.ndarray, gains: np.ndarray, index: _Index) -> Iterator[tuple]:
+    order = np.lexsort((-gains, positions, pairs))
+    places = np.cumsum(np.diff(pairs[order], prepend=0) != 0) << 36 | positions[order]
+    best_of_place = run_offsets(places)[:-1]
+    places, order = places[best_of_place], order[best_of_place]
+
+    totals, items = offsets_of(gains[order]), pairs[order] % len(index.items)
+    reached = np.searchsorted(places, places + _STRETCH * index.n_words[items], side="right")
+    anchors = order[totals[reached] - totals[:-1] >= index.seed_points[items]]
+    for start, end in pairwise(run_offsets(pairs[anchors])):
+        row, item = divmod(int(pairs[anchors[start]]), len(index.items))
+        yield row, index.items[item], positions[anchors[start:end]].tolist()
+
+
+def _passages(anchors: list[int], reach: int) -> Iterator[tuple[int, int]]:
+    """The word ranges within ``reach`` of the anchors, merged where they overlap."""
+    start, end = anchors[0] - reach, anchors[0]
+    for anchor in anchors:
+        if anchor - reach > end:
             yield max(start, 0), end
-            start = diagonal - item_words
-        end = diagonal + 2 * item_words
+            start = anchor - reach
+        end = anchor + reach
     yield max(start, 0), end
 
 
-@lru_cache(maxsize=1024)
-def _places(item: bytes) -> dict[int, int]:
-    """Where each word stands in the item, as a set of bits."""
-    places = defaultdict(int)
-    for place, word in enumerate(np.frombuffer(item, np.uint64).tolist()):
-        places[word] |= 1 << place
-    return places
-
-
-def most_points(item: np.ndarray, passage: np.ndarray) -> int:
-    """No alignment of these word hashes scores more: their longest common subsequence, by bit vectors (Hyyrö, 2004)."""
-    unmatched = everywhere = (1 << len(item)) - 1
-    for places in filter(None, map(_places(item.tobytes()).get, passage.tolist())):
-        matched = unmatched & places
-        unmatched = (unmatched + matched) | (unmatched - matched)
-    return MATCH * (everywhere & ~unmatched).bit_count()
-
-
-def _only_template(worded: dict, passage: np.ndarray, points: int, sensitivity: Sensitivity) -> bool:
-    """Whether an alignment of so many points shows a copy of the item's template and no more."""
-    if not worded["shared"]:
-        return False
-    item = np.frombuffer(worded["words"], np.uint64)
-    sharers = np.zeros(len(item), np.int64)
-    for phrase in sorted(worded["shared"], key=lambda phrase: phrase["items"]):
-        sharers[phrase["position"] : phrase["position"] + sensitivity.seed_words] = phrase["items"]
-    fewest = sliding_window_view(sharers, min(len(item), max(sensitivity.min_words, 1))).max(axis=1).min()
-    # With their hashes inverted, the words outside the template match nothing.
-    alone, _, _ = smith_waterman(np.where(sharers > fewest, item, ~item), passage)
-    return sensitivity.is_copy(alone, len(item)) and points - alone < MATCH * sensitivity.seed_words
-
-
-def _best_copy(
-    words: np.ndarray, worded: dict, diagonals: list[int], sensitivity: Sensitivity
-) -> tuple[float, int, int] | None:
+def _best_copy(words: np.ndarray, item: dict, anchors: list[int], sensitivity: Sensitivity) -> tuple | None:
     """The score and word range of the item's best alignment that amounts to a copy."""
-    item, copies = np.frombuffer(worded["words"], np.uint64), []
-    for start, end in _passages(diagonals, len(item)):
+    wanted, own, copies = np.frombuffer(item["words"], np.uint64), item["own_words"], []
+    needed = sensitivity.needed_points(len(wanted))
+    for start, end in _passages(anchors, _STRETCH * len(wanted)):
         passage = words[start:end]
-        if not sensitivity.is_copy(most_points(item, passage), len(item)):
+        if most_points(wanted, passage) < needed:
             continue
-        points, item_end, length = smith_waterman(item, passage)
-        if sensitivity.is_copy(points, len(item)) and not _only_template(worded, passage, points, sensitivity):
-            copies.append((points, item_end, length, start))
+        if own and smith_waterman(np.frombuffer(own, np.uint64), passage)[0] < item["own_points"]:
+            continue
+        if (alignment := smith_waterman(wanted, passage))[0] >= needed:
+            copies.append((*alignment, start))
     if not copies:
         return None
-    points, item_end, length, start = max(copies, key=lambda alignment: alignment[0])
-    _, _, covered = smith_waterman(item[:item_end][::-1], words[start : start + length][::-1])
-    return sensitivity.score(points, len(item)), start + length - covered, start + length
+    points, item_end, length, start = max(copies, key=lambda copy: copy[0])
+    _, _, covered = smith_waterman(wanted[:item_end][::-1], words[start : start + length][::-1])
+    return sensitivity.score(points, len(wanted)), start + length - covered, start + length
 
 
 def _search_batch(
@@ -263,28 +212,12 @@ def _search_batch(
 ) -> pa.RecordBatch:
     texts = lower_case(batch["text"])
     words = Words.without_punctuation(texts)
-    pairs = _indexed_pairs(words, sensitivity.seed_words, bitmap, index.value)
-    return _align(batch["row_key"], texts, words, pairs, sensitivity)
-
-
-def _indexed_pairs(words: Words, size: int, bitmap: np.ndarray, index: _Index) -> Iterator[tuple[int, dict, list[int]]]:
-    """The row, item and diagonals of each pair that shares a seed."""
-    hashes, counts = words.ngrams(size)
-    hits = _in_bitmap(bitmap, hashes.view(np.int64))
-    rows, positions = np.repeat(np.arange(len(counts)), counts)[hits], ranges(0, counts)[hits].tolist()
-    firsts, ends = (np.searchsorted(index.seeds, hashes[hits].view(np.int64), side) for side in ("left", "right"))
-    for first, end in pairwise(run_offsets(rows).tolist()):
-        diagonals = defaultdict(set)
-        for hit in range(first, end):
-            holders = slice(firsts[hit], ends[hit])
-            for item_id, offset in zip(index.item_ids[holders].tolist(), index.offsets[holders].tolist()):
-                diagonals[item_id].add(positions[hit] - offset)
-        yield from ((int(rows[first]), index.items[item_id], sorted(own)) for item_id, own in diagonals.items())
+    return _align(batch["row_key"], texts, words, _indexed_pairs(words, bitmap, index.value), sensitivity)
 
 
 def _align_batch(sensitivity: Sensitivity, batch: pa.RecordBatch) -> pa.RecordBatch:
     texts = lower_case(batch["text"])
-    pairs = ((row, item, item["diagonals"]) for row, items in enumerate(batch["items"]) for item in items.as_py())
+    pairs = ((row, pair, pair["anchors"]) for row, pair in enumerate(batch.drop_columns("text").to_pylist()))
     return _align(batch["row_key"], texts, Words.without_punctuation(texts), pairs, sensitivity)
 
 
@@ -292,9 +225,9 @@ def _align(
     keys: pa.Array, texts: pa.Array, words: Words, pairs: Iterable[tuple], sensitivity: Sensitivity
 ) -> pa.RecordBatch:
     (data, text_offsets), leaks = text_bytes(texts), []
-    for row, item, diagonals in pairs:
+    for row, item, anchors in pairs:
         own = slice(words.offsets[row], words.offsets[row + 1])
-        if copy := _best_copy(words.hashes[own], item, diagonals, sensitivity):
+        if copy := _best_copy(words.hashes[own], item, anchors, sensitivity):
             score, first, end = copy
             edges = words.byte_starts[own][first], words.byte_ends[own][end - 1]
             span = (len(data[text_offsets[row] : edge].tobytes().decode()) for edge in edges)

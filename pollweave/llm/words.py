@@ -14,6 +14,10 @@ from pollweave.llm.arrays import GOLDEN, mix, offsets_of, ranges
 # Working arrays are many times the size of their text; at this size they stay in the processor's caches.
 SLICE_BYTES = 1 << 20
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# Code points of typographic, ideographic and full-width punctuation.
+_PUNCTUATION = (0x2000, 0x203F), (0x3000, 0x303F), (0xFF01, 0xFF0F), (0xFF1A, 0xFF20)
+# Code points of Thai and Lao, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = (0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,6 +53,10 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(hashes)
 
 
+def _among(points: np.ndarray, spans: tuple[tuple[int, int], ...]) -> np.ndarray:
+    return np.any([(first <= points) & (points <= last) for first, last in spans], axis=0)
+
+
 def _ascii_lower_case(data: np.ndarray) -> np.ndarray:
     return data | ((data - ord("A") < 26).view(np.uint8) * 32)
 
@@ -81,19 +89,20 @@ class Words:
 
     @classmethod
     def without_punctuation(cls, texts: pa.Array) -> Words:
-        """Runs of letters and digits of texts in lower case; ASCII and typographic punctuation separate words."""
+        """Runs of letters and digits of texts in lower case, and single characters of scripts without spaces."""
         data, offsets = text_bytes(texts)
-        in_word = _alphanumeric(data)
-        # U+2000 to U+203F, the typographic spaces, dashes and quotes, are the bytes E2 80 and one more.
-        typographic = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))
-        in_word[typographic[:, None] + np.arange(3)] = False
-        return cls._of(data, offsets, in_word)
+        # All these characters take three bytes.
+        leads = np.flatnonzero(data >> 4 == 0xE)
+        points = (data[leads[:, None] + np.arange(3)] & [0xF, 0x3F, 0x3F]) @ [1 << 12, 1 << 6, 1]
+        in_word, alone = _alphanumeric(data), leads[_among(points, _UNSPACED)]
+        in_word[leads[_among(points, _PUNCTUATION), None] + np.arange(3)] = False
+        return cls._of(data, offsets, in_word, alone, alone + 3)
 
     @classmethod
-    def _of(cls, data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Words:
+    def _of(cls, data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray, *breaks: np.ndarray) -> Words:
         continued = np.zeros(len(data) + 1, bool)
         continued[1:-1] = in_word[1:] & in_word[:-1]
-        continued[offsets] = False
+        continued[np.concatenate([offsets, *breaks])] = False
         starts, ends = np.flatnonzero(in_word > continued[:-1]), np.flatnonzero(in_word > continued[1:]) + 1
         return cls(span_hashes(data, starts, ends), np.searchsorted(starts, offsets), starts, ends)
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pollweave.llm import decontamination, queries
-from pollweave.llm.decontamination import Sensitivity, drop_contaminated, find_leaks, smith_waterman, with_contamination
+from pollweave.llm import decontamination, queries, seeds
+from pollweave.llm.alignment import Sensitivity, most_points, smith_waterman
+from pollweave.llm.decontamination import drop_contaminated, find_leaks, unjudged_items, with_contamination
 from tests.llm.support import ODD_TEXTS, by_id, documents, edited, prose, table, with_clashes
 from tests.support import assert_same_rows, rows_of
 
@@ -38,7 +41,7 @@ def test_alignment_equals_the_textbook_recurrence(item, passage):
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 4), max_size=80), st.lists(st.integers(0, 4), max_size=80))
 def test_no_alignment_beats_the_bound(item, passage):
-    bound = decontamination.most_points(np.array(item, np.uint64), np.array(passage, np.uint64))
+    bound = most_points(np.array(item, np.uint64), np.array(passage, np.uint64))
     assert plain_alignment(item, passage) <= bound <= 2 * min(len(item), len(passage))
 
 
@@ -100,6 +103,51 @@ def test_a_preamble_leads_to_the_question_behind_it_and_to_no_other(spark, eithe
     assert_same_rows(leaks.select("doc_id", "item_id"), [*((0, item_id) for item_id in range(9)), (1, 10)])
 
 
+def corrupted(words: list[str], rng: random.Random) -> list[str]:
+    """Made-up edits of one kind or all, at even steps or at random places."""
+    step, kinds = rng.choice([1, 2, 3, 4]), rng.choice(["replace", "insert", "delete", "replace insert delete"]).split()
+    even, result = rng.random() < 0.5, []
+    for at, word in enumerate(words):
+        kind = rng.choice(kinds) if (at % step == 0 if even else rng.random() < 1 / (step + 1)) else None
+        result += {None: [word], "replace": ["changed"], "insert": [word, "added"], "delete": []}[kind]
+    return result
+
+
+def test_seeds_lose_no_copy_however_it_is_edited(spark, either_join):
+    # With so few different words, items share many pairs and give those up.
+    items, rng = [prose(seed, 6 + 5 * seed, vocabulary=45).split() for seed in range(16)], random.Random(0)
+    texts = [prose(100 + n, n % 9, vocabulary=45).split() + corrupted(items[n % 16], rng) for n in range(200)]
+    expected = [
+        (doc_id, item_id, min(1.0, points / min(2 * len(item), 128)))
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if 10 * (points := plain_alignment(item, text)) >= max(8 * min(len(item), 64), 20 * min(len(item), 8))
+    ]
+    assert 100 < len(expected) < 200
+    leaks = find_leaks(documents(spark, map(" ".join, texts)), table(spark, enumerate(map(" ".join, items)), ITEMS))
+    assert_same_rows(leaks.select("doc_id", "item_id", "score"), expected)
+
+
+@pytest.mark.parametrize("family", [20, 400])
+def test_the_alignments_do_not_grow_with_the_family_of_a_template(spark, family):
+    preamble = prose(5, 40)
+    items = table(spark, [(item_id, f"{preamble} {prose(100 + item_id, 15)}") for item_id in range(family)], ITEMS)
+    index = decontamination._index(seeds.seeded_items(items, Sensitivity()).toArrow())
+    texts = [f"{preamble} {prose(seed, 15)}" for seed in (103, *range(1000, 1150))]
+    pairs = decontamination._indexed_pairs(seeds.words_of(pa.record_batch({"text": texts})), np.array([-1]), index)
+    assert [(row, item["item_id"]) for row, item, _ in pairs] == [(0, 3)]
+
+
+def test_unspaced_scripts_short_items_and_ties(spark, caplog):
+    chinese, thai = "一个水池有两个进水管，单开甲管六小时注满，两管齐开几小时注满", "แม่น้ำสายใดยาวที่สุดในโลก"
+    items = table(spark, [(5, chinese), (1, chinese), (2, thai), (3, "what is it"), (4, None)], ITEMS)
+    texts = [f"请问：{chinese}？", chinese.replace("，", " ").replace("六", "八"), f"ถาม{thai}", "So what is it for?"]
+    found = with_contamination(documents(spark, texts), items).select("doc_id", "n_items", "item_id", "span_start")
+    assert_same_rows(found, [(0, 2, 1, 3), (1, 2, 1, 0), (2, 1, 2, 3), (3, 0, None, None)])
+    assert_same_rows(unjudged_items(items), [(3, 3), (4, 0)])
+    assert "too short to judge: 2" in caplog.text
+
+
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), table(spark, [(1, ITEM)], ITEMS)).count() == 0
     assert drop_contaminated(documents(spark, [ITEM]), table(spark, [], ITEMS)).count() == 1
