@@ -55,7 +55,8 @@ def similarity_classes(
     ``count_links`` there is no ``n_links``, and loose groups of near copies need far fewer comparisons.
 
     A text of under ``shingle_words`` words is one shingle. A null text, or one without words, links with nothing. Rows
-    without an id are left out, rows that share one are one document, and other columns are ignored.
+    without an id are left out, of rows that share one the greatest text stands, and other columns are ignored. An empty
+    table gives no rows.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must lie above 0 and not above 100")

@@ -36,7 +36,8 @@ def sliding(seed: int, count: int, words: int, step: int) -> list[str]:
     return [" ".join(source[at * step : at * step + words]) for at in range(count)]
 
 
-def test_copies_chains_and_odd_texts(spark, either_join):
+def test_copies_chains_and_odd_texts(spark, either_join, monkeypatch):
+    monkeypatch.setattr(shingles, "_SAMPLED_SHARE", 0.5)
     base, long = prose(1, 120), prose(2, 60_000)
     texts = [*ODD_TEXTS * 2, "two words", "ONE", base.upper(), *[base] * 30, long, edited(long, 0, 500)]
     texts += [edited(base, seed, seed % 5) for seed in range(40)] + sliding(3, 40, 60, 3)
@@ -46,13 +47,14 @@ def test_copies_chains_and_odd_texts(spark, either_join):
     assert_same_rows(similarity_classes(with_clashes(table(spark, rows)), 4, 85), brute_force(rows, 4, 85))
 
 
-def test_crowded_regions_are_split_and_tiled_without_losing_or_doubling_links(spark, monkeypatch):
-    monkeypatch.setattr(shingles, "_SAMPLED_SHARE", 0.5)
+@pytest.mark.parametrize(("partitions", "sampled"), [(1, 1.0), (2, 0.0), (3, 0.0), (4, 1.0)])
+def test_crowded_regions_are_split_and_tiled_without_losing_or_doubling_links(spark, monkeypatch, partitions, sampled):
+    monkeypatch.setattr(shingles, "_SAMPLED_SHARE", sampled)
     # The first text holds all passages, so it leads their shingles and all groups fall into its region.
     passages = [prose(seed, 90) for seed in range(4)]
     texts = [" ".join(passages), *(edited(passages[seed % 4], seed, seed % 3) for seed in range(160))]
     with patch.object(jaccard_join, "_with_cells", wraps=jaccard_join._with_cells) as split:
-        found = similarity_classes(documents(spark, texts), 5, 80, region_capacity=12)
+        found = similarity_classes(documents(spark, texts).repartition(partitions), 5, 80, region_capacity=12)
     assert split.call_count >= 2
     assert_same_rows(found, brute_force(enumerate(texts), 5, 80))
 
