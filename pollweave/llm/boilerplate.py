@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollweave.execution import checkpoint
+from pollweave.functions.numbers import array_sum
 from pollweave.llm.corpus import columns_of, text_or_empty
 from pollweave.operators.joins import lookup_join, unused_name
 
 _PADDING = " \t\v\f\r"
+# Two pages with less text of their own than this are over 0.8 similar.
+_MIN_OWN_SHARE = 0.1
 
 
 def drop_boilerplate_lines(
@@ -22,16 +25,25 @@ def drop_boilerplate_lines(
     Adds, or replaces, ``n_lines`` and ``n_lines_dropped``. ``try_parse_url`` gives the host of a URL.
 
     Every row is a page and is returned, repeated or not. A line counts once per page. Pages with a null host form one
-    host. A null text stays null and has no lines, like an empty one, but counts as a page. With ``copies_once`` the
-    equal texts of a host count as one page, so that an article does not become boilerplate by being crawled often.
+    host. A null text stays null and has no lines, like an empty one, but counts as a page. An empty table gives no
+    rows.
+
+    ``copies_once`` keeps an article from becoming boilerplate by being crawled often. The equal texts of a host then
+    count as one page, and a line must be on ``min_pages`` pages that are no near copies either: at least a tenth of
+    their text lies in lines under the ratio.
     """
     if max_ratio <= 0:
         raise ValueError("max_ratio must be above 0")
     site, frequent, kept = (unused_name(stem, documents) for stem in ("site", "frequent", "kept"))
     keyed = documents.withColumn(site, F.xxhash64(F.col(host), F.col(host).isNull()))
     lines = F.split(text_or_empty(), "\n")
-    pages = keyed.select(F.col(site).alias("site"), F.transform(lines, _line_hash).alias("lines"))
-    boilerplate = _frequent_lines(checkpoint(pages.distinct()) if copies_once else pages, max_ratio, min_pages)
+    hashes, sizes = F.transform(lines, _line_hash), F.transform(lines, F.octet_length)
+    pages = keyed.select(F.col(site).alias("site"), hashes.alias("lines"), sizes.alias("sizes"))
+    if copies_once:
+        pages = checkpoint(pages.distinct())
+        boilerplate = _beside_own_text(pages, _frequent_lines(pages, max_ratio, min_pages), min_pages)
+    else:
+        boilerplate = _frequent_lines(pages, max_ratio, min_pages)
     marked = lookup_join(keyed, boilerplate.toDF(site, frequent), [site])
 
     hashed = F.transform(lines, lambda line: F.struct(line.alias("text"), _line_hash(line).alias("hash")))
@@ -50,7 +62,8 @@ def drop_boilerplate_lines(
 def strip_boilerplate(documents: DataFrame, host: str = "source") -> DataFrame:
     """:func:`drop_boilerplate_lines` without added columns, and without the pages that held nothing else.
 
-    Copies of a page count once. Otherwise all of them could be emptied, where deduplication would have kept one.
+    Lines that only copies or near copies share stay. Else all of those could be emptied, where deduplication
+    would have kept one.
     """
     cleaned = drop_boilerplate_lines(documents.select(host, "text", F.struct("*").alias("row")), host, copies_once=True)
     left = cleaned.where((F.col("n_lines_dropped") == 0) | F.col("text").rlike(r"\S"))
@@ -74,6 +87,17 @@ def _frequent_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataF
     return frequent.groupBy("site").agg(F.sort_array(F.collect_list("line")).alias("lines"))
 
 
+def _beside_own_text(pages: DataFrame, frequent: DataFrame, min_pages: int) -> DataFrame:
+    """Those of each site's frequent lines that enough pages have beside a text of their own."""
+    marked = lookup_join(pages, frequent.withColumnRenamed("lines", "frequent"), ["site"], "inner")
+    shared = F.filter(F.arrays_zip("lines", "sizes"), lambda line: _holds(F.col("frequent"), line["lines"]))
+    split = marked.select("site", "sizes", F.explode_outer(F.array(shared)).alias("shared"))
+    original = split.where(array_sum(F.col("shared.sizes")) <= (1 - _MIN_OWN_SHARE) * array_sum(F.col("sizes")))
+    counts = original.select("site", F.explode(F.array_distinct("shared.lines")).alias("line")).groupBy("site", "line")
+    confirmed = counts.count().where(F.col("count") >= min_pages)
+    return confirmed.groupBy("site").agg(F.sort_array(F.collect_list("line")).alias("lines"))
+
+
 def _holds(ordered: Column, value: Column) -> Column:
     """A binary search. With ``array_contains`` a long page of boilerplate would take quadratic time."""
 

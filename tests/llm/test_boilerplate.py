@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import duckdb
 import pytest
 
 from pollweave.llm import queries
 from pollweave.llm.boilerplate import drop_boilerplate_lines, strip_boilerplate
 from tests.llm.support import ODD_TEXTS, table, with_clashes
-from tests.support import assert_same_rows, assert_same_table
+from tests.support import assert_same_rows, assert_same_table, rows_of
 
 PAGES = "doc_id long, source string, text string"
 LONG = "\n".join(f"line {number}\nmenu" for number in range(50_000))
@@ -55,3 +57,18 @@ def test_the_query_equals_its_sql(spark, medium_dir, tmp_path, rows):
     expected = database.sql(queries.TEXTS_WITHOUT_BOILERPLATE_SQL).to_arrow_table()
     assert_same_table(queries.texts_without_boilerplate(spark, str(tmp_path)), expected)
     assert rows == [] or any(expected["n_lines_dropped"].to_pylist())
+
+
+def test_the_query_equals_counting_in_plain_python(spark, medium_dir):
+    pages = rows_of(queries.read(spark, medium_dir, "documents").select("doc_id", "source", "text"))
+    totals = Counter(source for _, source, _ in pages)
+    holders = Counter((source, line) for _, source, text in pages for line in set(map(str.strip, text.split("\n"))))
+
+    def stays(source: str, line: str) -> bool:
+        return not line or holders[source, line] < 3 or 50 * holders[source, line] <= totals[source]
+
+    expected = [
+        (doc_id, "\n".join(line for line in text.split("\n") if stays(source, line.strip())))
+        for doc_id, source, text in pages
+    ]
+    assert_same_rows(queries.texts_without_boilerplate(spark, medium_dir).select("doc_id", "text"), expected)
