@@ -86,7 +86,7 @@ def with_text_statistics(documents: DataFrame) -> DataFrame:
     - ``n_repeat_words``: words in a three-word window that the text has twice or more.
     - ``base_failed``: under ``MIN_WORDS`` words, or over ``MAX_REPEAT_PERCENT`` of them repeated.
 
-    A null or empty text has all counts 0, and fails.
+    A null or empty text has all counts 0, and fails. An empty table gives no rows.
     """
     text = text_or_empty()
 
@@ -128,21 +128,20 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > 3, F.transform(F.array(F.sort_array(windows)), covered)[0]).otherwise(0)
 
 
-def learn_decision_list(
-    statistics: DataFrame, labels: DataFrame, max_rules: int = 12, max_conditions: int = 4
-) -> DecisionList:
+def learn_decision_list(statistics: DataFrame, labels: DataFrame) -> DecisionList:
     """Learn from all documents that pass the base rule and have a ``quality`` label of 0 or 1 for their ``doc_id``.
 
     Each growth step is one aggregation to a histogram of the features at two significant digits, of a few thousand
-    rows at most. A rule is accepted if it is right significantly more often than not. Of contradictory labels 0 wins,
-    equally good conditions go by the order of ``FEATURES``, and without labels the list keeps everything.
+    rows at most. A rule grows until it makes no mistake or no condition helps. Covering ends with the first rule that
+    is not right significantly more often than not. Of contradictory labels 0 wins, each row of a repeated id is an
+    example, equally good conditions go by the order of ``FEATURES``, and without labels the list keeps everything.
     """
     examples, rules = _examples(statistics, labels), []
     totals = examples.agg(F.sum(F.when(F.col("good"), F.col("n"))), F.sum(F.when(~F.col("good"), F.col("n")))).first()
     left = {True: totals[0] or 0, False: totals[1] or 0}
-    while len(rules) < max_rules and min(left.values()) > 0:
+    while min(left.values()) > 0:
         rarer = left[True] < left[False]
-        conditions, coverage = _prune(_grow(examples, rarer, max_conditions))
+        conditions, coverage = _prune(_grow(examples, rarer))
         if not coverage.is_convincing():
             break
         rules.append(Rule(conditions, rarer))
@@ -199,10 +198,10 @@ class _Coverage(NamedTuple):
         return lead > 2 * math.sqrt(self.right + self.wrong) and self.prune_right >= self.prune_wrong
 
 
-def _grow(examples: DataFrame, target: bool, max_conditions: int) -> list[tuple[Condition, _Coverage]]:
+def _grow(examples: DataFrame, target: bool) -> list[tuple[Condition, _Coverage]]:
     """Add the most informative condition until the rule makes no mistake; each comes with the coverage so far."""
     steps: list[tuple[Condition, _Coverage]] = []
-    while len(steps) < max_conditions and (not steps or steps[-1][1].grow_wrong):
+    while not steps or steps[-1][1].grow_wrong:
         gain, condition, coverage = max(_splits(examples, target), key=lambda split: split[0], default=(0, None, None))
         if gain <= 0:
             break

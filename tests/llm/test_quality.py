@@ -5,14 +5,23 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import product
 
 from pyspark.sql import functions as F
 
 from pollweave.execution import checkpoint
 from pollweave.llm import queries
-from pollweave.llm.quality import STATISTICS, Condition, DecisionList, Rule, learn_decision_list, with_text_statistics
+from pollweave.llm.quality import (
+    FEATURES,
+    STATISTICS,
+    Condition,
+    DecisionList,
+    Rule,
+    learn_decision_list,
+    with_text_statistics,
+)
 from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashes, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 LABELS = "doc_id long, quality int"
 MEASURED = ", ".join(f"{name} long" for name in ("doc_id", *STATISTICS)) + ", base_failed boolean"
@@ -54,6 +63,46 @@ def test_planted_rules_are_recovered_from_noisy_labels(spark):
     assert len(rules.rules) <= 4 and any(len(rule.conditions) > 1 for rule in rules.rules)
 
 
+def learned_from(spark, examples: list[tuple], copies: int = 30) -> DecisionList:
+    """The list for statistics with their label, each many times over."""
+    rows = list(enumerate(examples * copies))
+    measured = table(spark, [(doc_id, *counts, False) for doc_id, (counts, _) in rows], MEASURED)
+    return learn_decision_list(measured, table(spark, [(doc_id, good) for doc_id, (_, good) in rows], LABELS))
+
+
+def test_covering_takes_as_many_rules_and_conditions_as_the_labels_need(spark):
+    stripes = [((100, 500, symbols, 0, 0, 10), 1 - symbols % 2) for symbols in range(10, 45)]
+    assert len(learned_from(spark, stripes).rules) > 12
+    corners = product([100], [400, 600], [0, 50], [0, 5], [0, 40], [10, 20])
+    (rule,) = learned_from(spark, [(counts, int(number > 0)) for number, counts in enumerate(corners)]).rules
+    assert len(rule.conditions) == 5
+
+
+def test_a_contradicted_label_is_bad_and_every_row_of_an_id_counts(spark):
+    rows = [(doc_id, 100, 500, 0, 0, 0, 10, False) for doc_id in (1, 1, 1, 2, 3)]
+    labels = table(spark, [(1, 1), (1, 0), (2, 1), (3, 1)], LABELS)
+    assert learn_decision_list(table(spark, rows, MEASURED), labels) == DecisionList(default=False)
+
+
+def test_the_query_equals_its_rules_applied_in_plain_python(spark, medium_dir, caplog):
+    with caplog.at_level("INFO", queries.__name__):
+        found = queries.quality_verdicts(spark, medium_dir)
+    (learned,), expected = caplog.records[-1].args, []
+    for doc_id, text in rows_of(queries.read(spark, medium_dir, "documents").select("doc_id", "text")):
+        words, characters, symbols, doubled, repeated, lines, failed = brute_force(text)
+        ratios = (symbols, words), (doubled, lines), (repeated, words), (characters, words), (words, lines), (words, 1)
+        values = {name: above / max(below, 1) for name, (above, below) in zip(FEATURES, ratios)}
+        verdicts = (
+            rule.keep
+            for rule in learned.rules
+            if all((values[test.feature] >= test.threshold) == test.at_least for test in rule.conditions)
+        )
+        kept = not failed and next(verdicts, learned.default)
+        expected.append((doc_id, words, characters, symbols, doubled, repeated, failed, kept))
+    assert learned.rules
+    assert_same_rows(found, expected)
+
+
 def test_the_first_matching_rule_decides(spark):
     rules = DecisionList(
         (Rule((Condition("word_count", True, 100),), True), Rule((Condition("symbols_per_word", True, 0.5),), False))
