@@ -10,9 +10,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections.abc import Callable
+import unicodedata
+from collections.abc import Callable, Iterator
 from datetime import date, timedelta
-from functools import partial
+from functools import lru_cache, partial
 from string import ascii_lowercase, digits
 
 import pyarrow as pa
@@ -26,6 +27,20 @@ from pollweave.operators.joins import unused_name
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 MONTHS = "January February March April May June July August September October November December".split()
 _MONTH = "|".join(f"{name}|{name[:3]}" for name in MONTHS)
+_DAY = r"\d\d?(?:st|nd|rd|th)?"
+# The years that two digits stand for.
+SHORT_YEARS = range(1950, 2050)
+# The countries whose IBAN has so many full groups of four, so that a number after it looks like a further group.
+_WHOLE_GROUPS = {
+    4: "BE",
+    5: "AT BA EE KZ LT LU MN XK",
+    6: "AD CZ ES MD PK RO SA SE SK TN VG",
+    7: "AL AZ BY CY DO GT HU LB NI PL SV",
+}
+# Scripts whose words touch an address without a space. A mailbox is made of those alone, or of others and their marks.
+_UNSPACED = r"\u0e00-\u0eff\u3040-\u9fff\uac00-\ud7ff"
+_LETTER = rf"(?u:[^\W_{_UNSPACED}])"
+_MAILBOX = rf"{_LETTER}(?:{_LETTER}|[_.%+\u0300-\u036f\u0900-\u0dff-]){{0,63}}|[{_UNSPACED}\u3006\u303c]{{1,64}}"
 _ROUNDS = 10
 
 
@@ -96,7 +111,12 @@ def _iban(text: str, permute: Permutation) -> str | None:
         compact = iban.replace(" ", "")
         return int("".join(str(int(character, 36)) for character in compact[4:] + compact[:4])) % 97
 
-    if remainder(text) != 1 or not 2 <= int(text[2:4]) <= 98 or len(_digits_of(text)) < 8:
+    def valid(iban: str) -> bool:
+        return remainder(iban) == 1 and 2 <= int(iban[2:4]) <= 98 and len(_digits_of(iban)) >= 8
+
+    groups = text.split(" ")
+    usual = next((count for count, countries in _WHOLE_GROUPS.items() if text[:2] in countries.split()), len(groups))
+    if not valid(text) or (len(groups) > usual and valid("".join(groups[:usual]))):
         return None
     account = _permute_digits(text, permute, "iban", 2, lambda _: True)[4:]
     return f"{text[:2]}{98 - remainder(f'{text[:2]}00{account}'):02}{account}"
@@ -124,10 +144,14 @@ def _ip_address(text: str, permute: Permutation) -> str | None:
 
 
 def _other_day(permute: Permutation, year: int, month: int, day: int) -> date | None:
-    """Days after the 12th map among themselves, so a date that can be read in only one order stays such a date."""
+    """Days after the 12th map among themselves, and so do those of ``SHORT_YEARS``.
+
+    So a date that can be read in only one order stays such a date, and one with a short year can still be spelled so.
+    """
 
     def alike(number: int) -> bool:
-        return ((FIRST_DAY + timedelta(number)).day > 12) == (day > 12)
+        other = FIRST_DAY + timedelta(number)
+        return (other.day > 12, other.year in SHORT_YEARS) == (day > 12, year in SHORT_YEARS)
 
     try:
         number, days = (date(year, month, day) - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1
@@ -145,30 +169,58 @@ def _date(text: str, permute: Permutation) -> str | None:
         order = "day", "month", "year"
     else:
         order = "month", "day", "year"
-    other, width = _other_day(permute, **dict(zip(order, map(int, parts)))), min(map(len, parts))
-    return other and separator.join(f"{getattr(other, name):0{width}}" for name in order)
+    fields, short = dict(zip(order, map(int, parts))), max(map(len, parts)) == 2
+    if short:
+        fields["year"] = SHORT_YEARS[(fields["year"] - SHORT_YEARS.start) % 100]
+    if (other := _other_day(permute, **fields)) is None:
+        return None
+    spelled = (f"{getattr(other, name):0{min(map(len, parts))}}" for name in order)
+    return separator.join(part[-2:] if short else part for part in spelled)
 
 
 def _written_date(text: str, permute: Permutation) -> str | None:
-    name, (day, year) = re.search("[A-Za-z]+", text)[0], re.findall("[0-9]+", text)
+    name, (day, year) = re.search("[A-Z][a-z]+", text)[0], re.findall("[0-9]+[a-z]*", text)
     month = next(number for number, full in enumerate(MONTHS, start=1) if full.startswith(name))
-    if (other := _other_day(permute, int(year), month, int(day))) is None:
+    if (other := _other_day(permute, int(year), month, int(_digits_of(day)))) is None:
         return None
+    ending = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}.get(other.day, "th")
     renamed = {
         name: MONTHS[other.month - 1][: None if name in MONTHS else 3],
-        day: str(other.day).zfill(2 if day.startswith("0") else 1),
+        day: str(other.day).zfill(2 if day.startswith("0") else 1) + ("" if day.isdigit() else ending),
         year: str(other.year),
     }
-    return re.sub(r"\w+", lambda part: renamed[part[0]], text)
+    return re.sub(r"\w+", lambda part: renamed.get(part[0], part[0]), text)
+
+
+@lru_cache(maxsize=4096)
+def _alphabet(character: str) -> tuple[str, int]:
+    """The characters that may stand for this one, in lower case, and its own place among them.
+
+    Beyond ASCII they are the letters of its kind among its 128 neighbours in Unicode, and so mostly of its script.
+    """
+
+    def exchangeable(letter: str) -> bool:
+        has_one_capital = letter.upper() != letter and len(letter.upper()) == 1 and letter.upper().lower() == letter
+        return unicodedata.category(letter) == kind and (kind == "Lo" or (kind == "Ll" and has_one_capital))
+
+    lowered = character.lower()
+    if character.isascii():
+        alphabet = digits if character.isdigit() else ascii_lowercase
+    elif len(lowered) == 1 and character in (lowered, lowered.upper()):
+        kind, first = unicodedata.category(lowered), ord(lowered) // 128 * 128
+        alphabet = "".join(filter(exchangeable, map(chr, range(first, first + 128))))
+    else:
+        alphabet = ""
+    return (alphabet, alphabet.index(lowered)) if lowered in alphabet else (character, 0)
 
 
 def _email(text: str, permute: Permutation) -> str:
     """The letters and digits before the ``@`` are one number in mixed radix; case, punctuation and domain stay."""
     local, _, domain = text.partition("@")
-    alphabets = [digits if old in digits else ascii_lowercase if old.isalpha() else old for old in local]
+    alphabets, places = zip(*map(_alphabet, local))
     value = 0
-    for alphabet, old in zip(reversed(alphabets), reversed(local.lower())):
-        value = value * len(alphabet) + alphabet.index(old)
+    for alphabet, place in zip(reversed(alphabets), reversed(places)):
+        value = value * len(alphabet) + place
     value, renamed = permute(domain.lower(), value, math.prod(map(len, alphabets))), ""
     for alphabet, old in zip(alphabets, local):
         value, place = divmod(value, len(alphabet))
@@ -178,39 +230,51 @@ def _email(text: str, permute: Permutation) -> str:
 
 # How each kind of value is spelled, and the function that returns its pseudonym, or None if it is not valid.
 FORMATS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
-    "email": (r"[A-Za-z0-9][\w.%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+    "email": (rf"(?:{_MAILBOX})@(?:(?:{_LETTER}|-){{1,63}}\.){{1,8}}(?:(?!\d){_LETTER}){{2,24}}", _email),
     "iban": (r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)", _iban),
     "card": (r"[2-9]\d{3}(?:\d{12}|(?:[ -]\d{4}){3})|[2-6]\d{3}(?:\d{9,15}|[ -]\d{6}[ -]\d{4,5})", _card),
     "ip_address": (r"(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.\d)", _ip_address),
-    "date": (r"\d{4}-\d\d-\d\d|\d{4}/\d\d?/\d\d?|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4}", _date),
-    "written_date": (rf"(?:\d\d? (?:{_MONTH})|(?:{_MONTH}) \d\d?),? \d{{4}}", _written_date),
+    "date": (r"\d{4}-\d\d-\d\d|\d{4}/\d\d?/\d\d?|\d\d?(?:/\d\d?/|-\d\d?-|\.\d\d?\.)\d{4}|\d\d?/\d\d?/\d\d", _date),
+    "written_date": (rf"(?:{_DAY}(?: of)? (?:{_MONTH})|(?:{_MONTH}) {_DAY}),? \d{{4}}", _written_date),
     "social_security": (r"\d{3}-\d\d-\d{4}", _social_security),
     "phone": (r"\+1\d{10}|(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", _north_american_phone),
     "international_phone": (r"\+[2-9](?:[ .-]?\d){7,14}", _international_phone),
 }
-_SPELLINGS = "|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in FORMATS.items())
-_CANDIDATE = re.compile(rf"(?<![A-Za-z0-9])(?:{_SPELLINGS})(?=T\d\d:|[^A-Za-z0-9]|\Z)", re.ASCII)
+_BEGINS, _ENDS = "(?<![A-Za-z0-9])", r"(?=T\d\d:|[^A-Za-z0-9]|\Z)"
+_SPELLINGS = {kind: re.compile(f"(?:{pattern}){_ENDS}", re.ASCII) for kind, (pattern, _) in FORMATS.items()}
+_CANDIDATE = re.compile(f"{_BEGINS}(?:{'|'.join(pattern for pattern, _ in FORMATS.values())}){_ENDS}", re.ASCII)
 
 
 def pseudonymise_text(text: str, permute: Permutation) -> tuple[str, list[str]]:
     """The text with its valid values replaced, and their kinds in order."""
     parts, kinds, copied, position = [], [], 0, 0
     while found := _CANDIDATE.search(text, position):
-        if (pseudonym := FORMATS[found.lastgroup][1](found[0], permute)) is None:
-            position = found.start() + 1
-            continue
-        parts += text[copied : found.start()], pseudonym
-        kinds.append(found.lastgroup)
-        copied = position = found.end()
+        position = found.start() + 1
+        for kind, value in _readings(text, found.start()):
+            if pseudonym := FORMATS[kind][1](value, permute):
+                parts += text[copied : found.start()], pseudonym
+                kinds.append(kind)
+                copied = position = found.start() + len(value)
+                break
     return "".join(parts) + text[copied:], kinds
 
 
+def _readings(text: str, start: int) -> Iterator[tuple[str, str]]:
+    """Each kind of value that may begin here, longest spelling first; that may have swallowed what follows."""
+    for kind, spelling in _SPELLINGS.items():
+        if found := spelling.match(text, start):
+            yield kind, found[0]
+            shorter = (found[0][: gap.start()] for gap in reversed(list(re.finditer("[ .-]", found[0]))))
+            yield from ((kind, value) for value in shorter if spelling.fullmatch(value))
+
+
 def pseudonymise(documents: DataFrame, key: bytes, inverse: bool = False) -> DataFrame:
     """Replace the valid values of ``FORMATS`` in each whole ``text``; with ``inverse``, bring the originals back.
 
     Adds, or replaces, ``n_pseudonyms`` and their ``kinds``. Every row is kept, and a null or empty text stays as it is.
     Values come back exactly; leading zeros in dates and addresses and the shortening of a month's name may not. A date
     such as 03/04/2020 is read month first. Whoever has the key can undo the pseudonyms, so keep it away from the data.
+    An empty table gives no rows.
     """
     permute, rewritten = Permutation(key, inverse), unused_name("rewritten", documents)
     schema = f"{rewritten} string, n_pseudonyms int, kinds array<string>"

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import random
 import re
 from datetime import date, timedelta
+from itertools import product
 
 import pytest
 
 from pollweave.llm import queries
-from pollweave.llm.pseudonyms import Permutation, passes_luhn, pseudonymise, pseudonymise_text
+from pollweave.llm.pseudonyms import FORMATS, Permutation, passes_luhn, pseudonymise, pseudonymise_text
 from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashes
 from tests.support import assert_same_rows, rows_of, session_settings
 
@@ -28,6 +30,9 @@ VALUES = {
     "2024-02-29": "date",
     "1984/03/25": "date",
     "25/03/1984": "date",
+    "25-03-1984": "date",
+    "03/25/84": "date",
+    "BE68 5390 0754 7034": "iban",
     "25 Mar 1984": "written_date",
     "Mar 25, 1984": "written_date",
     "Jo.Doe+7@mail.example.org": "email",
@@ -91,6 +96,57 @@ def test_what_fails_validation_stays(text):
     assert pseudonymise_text(f"version 2.0 of 1234: {text}", FORWARD) == (f"version 2.0 of 1234: {text}", [])
 
 
+def test_a_number_after_an_iban_is_no_part_of_it():
+    iban = "BE68 5390 0754 7034"
+    for amount in (*range(101), 2024):
+        assert renamed(f"{iban} {amount} euros") == f"{renamed(iban)} {amount} euros"
+        assert pseudonymise_text(f"{renamed(iban)} {amount} euros", BACKWARD)[0] == f"{iban} {amount} euros"
+
+
+@pytest.mark.parametrize("mailbox", ["josé.garcía", "Jürgen.Straße", "ИВАН.петров", "jose\u0301.garcia", "山田太郎"])
+def test_a_whole_mailbox_name_in_any_script_is_hidden(mailbox):
+    text = f"to {mailbox}@bücher.example."
+    hidden = renamed(text)
+    assert len(hidden) == len(text) and hidden.endswith("@bücher.example.")
+    assert not any(part[:3] in hidden for part in mailbox.split("."))
+    assert pseudonymise_text(hidden, BACKWARD) == (text, ["email"])
+    assert renamed("连络jo@example.org") == "连络" + renamed("jo@example.org")
+
+
+def test_short_years_and_ordinals_stay_linked_with_the_full_date():
+    other = date.fromisoformat(renamed("1984-03-25"))
+    text, day = "3/25/84; March 25th, 1984; 25th of March 1984", f"{other.day}(st|nd|rd|th)"
+    expected = f"{other.month}/{other:%d/%y; %B} {day}, {other:%Y}; {day} of {other:%B %Y}"
+    assert re.fullmatch(expected, renamed(text))
+    assert pseudonymise_text(renamed(text), BACKWARD)[0].lstrip("0") == text
+
+
+def scanned(text: str) -> str:
+    """Validates every stretch between two word boundaries, and replaces the leftmost and longest values."""
+    words, result, copied = list(re.finditer(r"[^\W_]+|[+(]", text)), "", 0
+    for number, first in enumerate(words):
+        values = [text[first.start() : last.end()] for last in reversed(words[number : number + 12])]
+        if first.start() < copied or not re.search("[0-9@]", values[0]):
+            continue
+        for (spelling, rename), value in product(FORMATS.values(), values):
+            if re.fullmatch(spelling, value, re.ASCII) and (pseudonym := rename(value, FORWARD)):
+                result, copied = result + text[copied : first.start()] + pseudonym, first.start() + len(value)
+                break
+    return result + text[copied:]
+
+
+def test_the_query_equals_validating_every_stretch_of_text(spark, small_dir, tmp_path):
+    rng = random.Random(0)
+    pieces = [*VALUES, "josé.garcía@example.org", "March 25th, 1984", "100", "7034", "4111111111111112", "euros"]
+    texts = [text for (text,) in rows_of(queries.read(spark, small_dir, "documents").select("text"))]
+    texts += [" ".join(rng.choices(pieces, k=12)) for _ in range(200)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    with session_settings(spark, {queries.PSEUDONYM_KEY_SETTING: KEY.decode()}):
+        hidden = queries.pseudonymised_texts(spark, str(tmp_path)).select("doc_id", "text", "public_key")
+    assert_same_rows(hidden, [(doc_id, scanned(text), False) for doc_id, text in enumerate(texts)])
+    assert queries.pseudonymised_texts(spark, small_dir).first().public_key
+
+
 def test_odd_rows(spark):
     long, card = prose(0, 100_000) + " " + "1" * 50_000, "4111111111111111"
     rows = [*enumerate(ODD_TEXTS), *[(None, card)] * 2, (99, f"{long} {card}")]
