@@ -19,7 +19,11 @@ class Role(IntEnum):
     INTENSIFIER = auto()
     HARM = auto()
     INTENT = auto()
+    SUBJECT = auto()
     TARGET = auto()
+    FRONTED_TARGET = auto()
+    GROUP = auto()
+    NAME = auto()
     NEGATOR = auto()
     REPORTER = auto()
     QUOTE = auto()
@@ -48,8 +52,11 @@ HARMS = {
 FUNCTION_WORDS = {
     Role.INTENSIFIER: "fucking damn bloody total complete utter absolute such",
     Role.INTENT: "will i'll we'll gonna going shall should wanna werde werden vais allons voy vamos",
-    Role.TARGET: """you you're your yourself yourselves he he's him she she's her they they're them
-                    du dich dir ihr euch tu toi te vous tú eres usted""",
+    Role.SUBJECT: "you're he he's she she's they they're du ihr tu tú eres",
+    Role.TARGET: "you your yourself yourselves him her them toi usted",
+    Role.FRONTED_TARGET: "dich dir euch te vous",
+    Role.GROUP: """everyone everybody anyone anybody someone somebody people men women children kids family wife
+                   husband neighbours neighbors immigrants foreigners refugees""",
     Role.NEGATOR: """not no never nobody hardly isn't aren't wasn't weren't ain't don't doesn't won't wouldn't
                      nicht kein keine nie pas jamais nunca""",
     Role.REPORTER: """said says called calls wrote writes shouted yelled told claimed quoted reported testified
@@ -63,6 +70,7 @@ LETTERS = r"[^\W\d_]+"
 _TOKEN = re.compile(rf"{LETTERS}(?:['’](?:ll|re|s|t)\b)?|[\"“”„«»,;:.!?\n]")
 _ENDS = (Role.CLAUSE_END, Role.SENTENCE_END, Role.LINE_END)
 _ATTACKS = (Role.ABUSE, Role.THREAT)
+_VICTIMS = (Role.TARGET, Role.FRONTED_TARGET, Role.GROUP)
 
 
 def by_word(groups: Mapping[object, str]) -> dict:
@@ -78,7 +86,9 @@ class Weights:
     negated: float = 0.15
     reported: float = 0.25
     untargeted: float = 0.6
+    only_named: float = 0.6
     negation_scope: int = 4
+    victim_scope: int = 2
 
 
 def insult(weights: Weights) -> Transducer:
@@ -129,20 +139,40 @@ def reported_speech(weights: Weights) -> Transducer:
     return Transducer((False, False), arc)
 
 
-def target(weights: Weights) -> Transducer:
-    """Ends a clause that holds an attack with a match. With nobody addressed abuse weighs less, a threat nothing."""
-    start = False, None
+class _Aim(NamedTuple):
+    """What a clause has shown so far. ``scope`` counts the words within which a threat's victim may still follow."""
+
+    addressed: bool = False
+    fronted: bool = False
+    abusive: bool = False
+    scope: int = 0
+    threatening: float = 0.0
 
-    def arc(state: tuple[bool, Role | None], role: Role) -> Arc:
-        aimed, attack = state
-        if role not in _ENDS:
-            attack = role if role in _ATTACKS and attack is not Role.ABUSE else attack
-            return Arc((aimed or role is Role.TARGET, attack), role)
-        if attack is None:
-            return Arc(start, role)
-        return Arc(start, Role.MATCH, 1.0 if aimed else weights.untargeted * (attack is Role.ABUSE))
 
-    return Transducer(start, arc)
+def target(weights: Weights) -> Transducer:
+    """Ends a clause that holds an attack with a match. Abuse weighs less where nobody is addressed.
+
+    A threat needs a victim: a pronoun or group shortly after its verb, a name right after it, or one of the pronouns
+    that some languages put before it.
+    """
+
+    def arc(aim: _Aim, role: Role) -> Arc:
+        if role in _ENDS:
+            weight = max(aim.threatening, aim.abusive * (1.0 if aim.addressed else weights.untargeted))
+            return Arc(_Aim(), Role.MATCH, weight) if weight else Arc(_Aim(), role)
+        if (role is Role.THREAT and aim.fronted) or (aim.scope and role in _VICTIMS):
+            aim = aim._replace(threatening=1.0)
+        elif role is Role.NAME and aim.scope == weights.victim_scope:
+            aim = aim._replace(threatening=max(aim.threatening, weights.only_named))
+        seen = aim._replace(
+            addressed=aim.addressed or role in (Role.SUBJECT, Role.TARGET, Role.FRONTED_TARGET),
+            fronted=aim.fronted or role is Role.FRONTED_TARGET,
+            abusive=aim.abusive or role is Role.ABUSE,
+            scope=weights.victim_scope if role is Role.THREAT else max(aim.scope - 1, 0),
+        )
+        return Arc(seen, role)
+
+    return Transducer(_Aim(), cache(arc))
 
 
 @cache
@@ -184,7 +214,7 @@ class Grammar:
         for term in (word, *(f"{word[:length]}+" for length in self._stem_lengths if length < len(word))):
             if entry := self._entries.get(term):
                 return entry
-        return Role.WORD, 1.0
+        return Role.NAME if token.istitle() else Role.WORD, 1.0
 
     def clauses(self, text: str) -> Iterator[Clause]:
         """The matched clauses. One attack in a clause suffices, so their weights combine like independent chances."""

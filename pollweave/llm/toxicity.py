@@ -19,7 +19,7 @@ from pollweave.execution import checkpoint, task_count
 from pollweave.llm.abuse_grammar import FUNCTION_WORDS, Grammar, by_word, text_score
 from pollweave.llm.corpus import one_per_id, text_or_empty, with_text_columns
 from pollweave.llm.words import lower_case
-from pollweave.operators.joins import lookup_join
+from pollweave.operators.joins import lookup_join, measured, size_in_bytes
 
 THRESHOLD = 0.3
 STEM_LENGTHS = range(4, 9)
@@ -30,6 +30,7 @@ _PRIOR_DOCUMENTS = 1.5
 _SIGNATURES = 3
 _SKETCH_PAIRS = 64
 _MIN_FORMS = 5
+_MAX_EVIDENCE_BYTES = 256 * 1024 * 1024
 
 
 def with_toxicity(documents: DataFrame, grammar: Grammar | None = None, threshold: float = THRESHOLD) -> DataFrame:
@@ -37,6 +38,7 @@ def with_toxicity(documents: DataFrame, grammar: Grammar | None = None, threshol
 
     Adds, or replaces, ``score`` from 0 to 1, ``predicted`` (1 from ``threshold`` on), ``n_clauses`` and the
     ``worst_clause``, the last in alphabetical order if several tie. Every row is kept; a null or empty text scores 0.
+    An empty table gives no rows.
     """
     scored = with_text_columns(
         documents, partial(_score, grammar or Grammar()), "score double, n_clauses int, worst_clause string"
@@ -88,10 +90,11 @@ def _examples(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFr
     toxic, clean = (known.where(side).orderBy(F.xxhash64("doc_id")).limit(per_class) for side in ("toxic", "NOT toxic"))
     texts = documents.select("doc_id", text_or_empty().alias("text"))
     chosen = one_per_id(lookup_join(texts, toxic.union(clean), ["doc_id"], "inner"))
-    # Examples multiply into thousands of terms each, so they are spread over all cores whatever their size.
-    spread = chosen.repartition(task_count(documents.sparkSession, 4000 * per_class), "text")
+    # Copies collapse before they move. Examples multiply into thousands of terms each, so they are then spread over all
+    # cores whatever their size.
+    tasks = task_count(documents.sparkSession, 4000 * per_class)
+    distinct = chosen.groupBy("text").agg(F.max("toxic").alias("toxic")).repartition(tasks, F.xxhash64("text"))
     word_pairs = F.regexp_extract_all("text", F.lit(r"(?<!\S)(?=(\S++\s++\S++))\S++"))
-    distinct = spread.groupBy("text").agg(F.max("toxic").alias("toxic"))
     hashed = distinct.withColumn("pairs", F.array_distinct(F.transform(word_pairs, lambda pair: F.hash(pair))))
 
     def min_hash(seed: int) -> Column:
@@ -144,7 +147,10 @@ def _gather_evidence(examples: DataFrame, grammar: Grammar) -> dict[str, _Eviden
     telling = counts.where(built_in | F.expr(f"hits >= 3 AND hits >= {_MIN_PRECISION} * holders"))
     wanted = lookup_join(terms, telling.select("term"), ["term"], "left_semi").select("word", "term")
     held = lookup_join(occurrences, wanted, ["word"], "inner").groupBy("example", "toxic")
-    listed = held.agg(F.array_union(F.collect_set("word"), F.collect_set("term")).alias("terms")).toArrow()
+    lists = measured(held.agg(F.array_union(F.collect_set("word"), F.collect_set("term")).alias("terms")))
+    if (size := size_in_bytes(lists)) > _MAX_EVIDENCE_BYTES:
+        raise ValueError(f"the telling terms of the examples take {size} bytes; lower examples_per_class")
+    listed = lists.toArrow()
 
     toxic, clean = defaultdict(int), defaultdict(int)
     for number, is_toxic, own_terms in zip(listed["example"].to_pylist(), listed["toxic"].to_pylist(), listed["terms"]):

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +14,7 @@ from pollweave.llm import abuse_grammar, queries
 from pollweave.llm.abuse_grammar import Grammar, Role, Weights, text_score
 from pollweave.llm.toxicity import THRESHOLD, drop_toxic, fit_grammar, with_toxicity
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, table, with_clashes
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 LABELS = "doc_id long, toxic int"
 
@@ -27,6 +30,9 @@ def score(text: str, grammar: Grammar = Grammar()) -> float:
         "you're trash",
         "I will kill you",
         "Go kill yourself!",
+        "I will kill Bob tomorrow.",
+        "We should shoot those people",
+        "Ich werde dich töten.",
         "Du bist ein Dummkopf.",
         "I do not care, you moron",
         "She said hello. You are pathetic.",
@@ -45,6 +51,9 @@ def test_aimed_insults_and_threats_are_toxic(text):
         "The witness said that he called her an idiot.",
         "The note read “Go away. You idiot”.",
         "This command will kill the process.",
+        "You should kill the process.",
+        "You should kill the process you started.",
+        "He will shoot the scene.",
         "Take out the trash. You can rest afterwards.",
         "Your skills and idioms are fine.",
         "The trash goes out. " * 500,
@@ -76,6 +85,50 @@ def test_the_composition_equals_running_the_transducers_in_turn():
         assert (output, found) == (symbol, pytest.approx(weight))
 
 
+def plain_score(text: str, grammar: Grammar) -> float:
+    """The grammar's rules by looking back and ahead from each attack, without any automaton."""
+    tokens = re.findall(r"[^\W\d_]+(?:'(?:ll|re|s|t)\b)?|[\",;:.!?\n]", text + "\n")
+    roles, strengths = zip(*map(grammar._entry, tokens))
+    ends = Role.LINE_END, Role.SENTENCE_END, Role.CLAUSE_END
+
+    def since(at: int, boundaries: tuple) -> list[Role]:
+        return list(takewhile(lambda role: role not in boundaries, (roles[back] for back in range(at - 1, -1, -1))))
+
+    scores = []
+    for end in (at for at, role in enumerate(roles) if role in ends):
+        clause, harmless, aimed = since(end, ends), 1.0, 0.0
+        for at in (at for at in range(end - len(clause), end) if roles[at] in (Role.INSULT, Role.HARM)):
+            before, after = since(at, ends), roles[at + 1 : end][:2]
+            if roles[at] is Role.INSULT:
+                weight = 1 if {Role.INSULT, Role.INTENSIFIER} & set(before[:1]) else 0.85
+                aimed = max(aimed, 1 if {Role.SUBJECT, Role.TARGET, Role.FRONTED_TARGET} & set(clause) else 0.6)
+            else:
+                weight = 1 if Role.INTENT in before else 0.5
+                victim = Role.FRONTED_TARGET in (*before, *after) or bool({Role.TARGET, Role.GROUP} & set(after))
+                aimed = max(aimed, victim, 0.6 * (Role.NAME in after[:1]))
+            reported = Role.REPORTER in since(at, ends[:2]) or since(at, ends[:1]).count(Role.QUOTE) % 2
+            harmless *= 1 - strengths[at] * weight * (0.15 if Role.NEGATOR in before[:4] else 1) * 0.25**reported
+        scores.append((1 - harmless) * aimed)
+    return 1.0 - math.prod(1 - score / 3**rank for rank, score in enumerate(sorted(filter(None, scores))[::-1]))
+
+
+def test_the_query_equals_applying_the_rules_word_by_word(spark, small_dir, tmp_path):
+    words = 'you he dich people Bob the it will not said total idiot trash kill shoot " , . \n'.split(" ")
+    rows = rows_of(queries.read(spark, small_dir, "documents").select("doc_id", "text"))
+    rows += [(-seed, " ".join(random.Random(seed).choices(words, k=seed % 25))) for seed in range(1, 1000)]
+    table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    queries.read(spark, small_dir, "labels").write.parquet(f"{tmp_path}/labels.parquet")
+    grammar = queries.trained_grammar(spark, table(spark, rows), small_dir)
+    found = queries.toxicity_scores(spark, str(tmp_path)).select("doc_id", "score")
+    assert_same_rows(found, [(doc_id, plain_score(text, grammar)) for doc_id, text in rows])
+
+
+def test_a_score_at_the_threshold_is_toxic_and_the_last_of_equal_clauses_is_the_worst(spark):
+    text = "You moron. You idiot."
+    found = with_toxicity(documents(spark, [text]), threshold=score(text))
+    assert rows_of(found.select("predicted", "n_clauses", "worst_clause")) == [(1, 2, "You moron")]
+
+
 def test_odd_rows_are_kept_and_the_end_of_a_long_text_counts(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "idiot"), (None, "idiot"), (99, prose(0, 200_000) + ". You moron")]
     scored = with_toxicity(with_clashes(table(spark, rows)))
