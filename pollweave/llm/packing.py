@@ -7,6 +7,7 @@ sequences, exchange the rest among each other and pack again.
 
 from __future__ import annotations
 
+import logging
 import math
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -23,20 +24,28 @@ from pollweave.llm.corpus import identified_texts, map_texts
 from pollweave.llm.encoding import load_encoder
 from pollweave.shipping import send_code_with_tasks
 
+log = logging.getLogger(__name__)
+
 PLACEMENT = ("partition", "sequence_id", "offset", "filled", "gap")
-# A sequence id is its number within a partition below the partition's id, which is its number below the exchange's.
-_SEQUENCE_BITS, _PARTITION_BITS = 24, 30
+# A sequence id is its number within a partition below the partition's number, which counts on through the exchanges.
+_SEQUENCE_BITS = 24
 _STAIRCASES = range(1, 21)
 
 
 def cut_pieces(
-    documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int, cached_words: int | None = None
+    documents: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    capacity: int,
+    cached_words: int | None = None,
+    id_bytes: int = 4,
 ) -> DataFrame:
     """Encode each ``text``, append ``end_id`` and cut the ids into pieces of ``capacity``, the first taking the rest.
 
-    Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` as little-endian uint32. A null or empty text is
-    the end id alone. Rows without an id are left out, rows that share one are one document, other columns are ignored.
-    ``cached_words`` bounds the words whose ids a worker remembers.
+    Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``, unsigned and little-endian in ``id_bytes`` each.
+    Two halve the data, and raise an error if an id does not fit. A null or empty text is the end id alone, and an empty
+    table gives no rows. Rows without an id are left out, of rows that share one the greatest text stands, and other
+    columns are ignored. ``cached_words`` bounds the words whose ids a worker remembers.
     """
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -46,35 +55,40 @@ def cut_pieces(
         end = np.repeat(first_last + 1, later_pieces + 1) + piece * capacity
         length = np.minimum(end, capacity)
         named = {"doc_id": np.repeat(batch["doc_id"].to_numpy(), later_pieces + 1), "piece": piece.astype(np.int32)}
-        content = binary_rows(ids, offsets_of(length))
+        if int(ids.max()) >> 8 * id_bytes:
+            raise ValueError(f"the id {ids.max()} does not fit into {id_bytes} bytes")
+        content = binary_rows(ids.astype(f"<u{id_bytes}", copy=False), offsets_of(length))
         return pa.record_batch({**named, "start": end - length, "length": length, "ids": content})
 
     return map_texts(identified_texts(documents), cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def pack(pieces: DataFrame, capacity: int, partition_pieces: int = 20_000, exchanges: int = 3) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, partition_pieces: int = 20_000) -> DataFrame:
     """Place pieces, named by ``doc_id`` and ``piece``, of a ``length`` from 1 to ``capacity`` in few sequences.
 
     Adds, or replaces, ``sequence_id``, the ``offset`` in that sequence, how far it is ``filled``, the ``partition``
     that packed it and that partition's ``gap``: its sequences beyond the lower bound, 0 if it is proven optimal.
-    Exchanges end when no gap is left, when one saves nothing, or after ``exchanges``; none makes the packing worse.
-    Ties go by ``doc_id`` and ``piece``. Other columns travel along, so leave out the ids and use :func:`assemble`.
+    Exchanges go on until no gap is left or one saves nothing; none makes the packing worse. Ties go by ``doc_id`` and
+    ``piece``, and an empty table gives no rows. Other columns travel along, so leave out the ids and use
+    :func:`assemble`.
     """
     send_code_with_tasks(pieces.sparkSession)
     carried = pieces.drop(*PLACEMENT).select("doc_id", "piece", "length", F.struct("*").alias("row"))
     moving = checkpoint(carried.withColumns(dict.fromkeys(PLACEMENT, F.lit(None).cast("long"))))
     count, unit, sequences_before, settled = moving.count(), F.xxhash64("doc_id", "piece"), math.inf, []
     unfilled = (F.col("gap") > 0) & (F.col("filled") < capacity)
-    opens = F.col("offset") == 0
+    opens, numbered = F.col("offset") == 0, 0
 
-    for exchange in range(exchanges + 1):
+    while True:
         partitions = max(1, math.ceil(count / partition_pieces))
-        dealt = moving.withColumn("partition", F.pmod(unit, F.lit(partitions)) + (exchange << _PARTITION_BITS))
+        dealt = moving.withColumn("partition", F.pmod(unit, F.lit(partitions)) + numbered)
+        numbered += partitions
         grouped = dealt.groupBy("partition")
         packed = checkpoint(grouped.applyInArrow(lambda rows: _pack_partition(rows, capacity), dealt.schema))
         tally = packed.agg(F.count_if(opens), F.count_if(unfilled), F.count_if(opens & unfilled)).first()
         sequences, count, open_sequences = tally
-        if count == 0 or partitions == 1 or sequences == sequences_before or exchange == exchanges:
+        log.info("%d partitions made %d sequences, of which %d may be improved", partitions, sequences, open_sequences)
+        if count == 0 or partitions == 1 or sequences == sequences_before:
             break
         # What stays behind is a proven partition, or full sequences, which cannot be fewer.
         settled.append(packed.where(~unfilled).withColumn("gap", F.lit(0).cast("long")))
@@ -83,9 +97,11 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = 20_000, excha
 
 
 def assemble(pieces: DataFrame, placements: DataFrame) -> DataFrame:
-    """Per ``sequence_id``: its ``ids`` as little-endian uint32, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Per ``sequence_id``: the ``ids`` of its pieces end to end, and their ``doc_ids`` and ``offsets``."""
     name = ["doc_id", "piece"]
-    placed = pieces.select(*name, "ids").join(placements.select(*name, "sequence_id", "offset"), name)
+    # The pieces of a sequence are scattered, so gathering them before the shuffle would only cost memory.
+    places = placements.select(*name, "sequence_id", "offset").hint("merge")
+    placed = pieces.select(*name, "ids").join(places, name).repartition("sequence_id")
     parts = placed.groupBy("sequence_id").agg(F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts"))
     ids = "aggregate(parts.ids, X'', (joined, part) -> concat(joined, part)) AS ids"
     return parts.selectExpr("sequence_id", ids, "parts.doc_id AS doc_ids", "parts.offset AS offsets")

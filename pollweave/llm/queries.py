@@ -51,20 +51,20 @@ def trained_grammar(spark: SparkSession, documents: DataFrame, data_dir: str) ->
     return fit_grammar(documents, read(spark, data_dir, "labels").where(~held_out()))
 
 
-def _pieces(documents: DataFrame, cached_words: int | None) -> DataFrame:
+def _pieces(documents: DataFrame, **options) -> DataFrame:
     vocabulary = tokenizer_path("byte_bpe_50k.json")
-    return packing.cut_pieces(documents, vocabulary, end_id=0, capacity=SEQUENCE_TOKENS, cached_words=cached_words)
+    return packing.cut_pieces(documents, vocabulary, end_id=0, capacity=SEQUENCE_TOKENS, **options)
 
 
 def training_sequences(documents: DataFrame, cached_words: int | None = None) -> DataFrame:
-    """The sequences that :func:`packed_pieces` plans, with their token ids."""
-    pieces = stored(_pieces(documents, cached_words))
+    """The sequences that :func:`packed_pieces` plans, with their token ids as little-endian uint16."""
+    pieces = stored(_pieces(documents, cached_words=cached_words, id_bytes=2))
     return packing.assemble(pieces, packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS))
 
 
-def packed_pieces(documents: DataFrame, cached_words: int | None = None) -> DataFrame:
+def packed_pieces(documents: DataFrame) -> DataFrame:
     """Where each piece of each document goes, with a checksum of its ids."""
-    pieces = _pieces(documents, cached_words)
+    pieces = _pieces(documents)
     placed = packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "partition", "gap")
 
@@ -126,12 +126,16 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text with pseudonyms for its personal data, under the key in ``PSEUDONYM_KEY_SETTING``."""
+    """Every text with pseudonyms for its personal data, under the key in ``PSEUDONYM_KEY_SETTING``.
+
+    Without that setting an example key is used, and ``public_key`` is true.
+    """
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, _EXAMPLE_KEY)
     if key == _EXAMPLE_KEY:
         log.warning("%s is not set, so anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
     renamed = pseudonymise(read(spark, data_dir, "documents"), key.encode())
-    return renamed.select("doc_id", "text", "n_pseudonyms", F.array_join("kinds", ",").alias("kinds"))
+    kinds, public_key = F.array_join("kinds", ",").alias("kinds"), F.lit(key == _EXAMPLE_KEY).alias("public_key")
+    return renamed.select("doc_id", "text", "n_pseudonyms", kinds, public_key)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def with_token_counts(documents: DataFrame, model_file: str) -> DataFrame:
     """Add, or replace, ``n_tokens``: the length of ``SentencePieceProcessor.encode`` of each whole ``text``.
 
     Every row is kept; a null or empty text has 0 tokens. The model must be of type BPE, with byte fallback and
-    without normalisation; others are refused. Executors must find it at the same path.
+    without normalisation; others are refused. Executors must find it at the same path. An empty table gives no rows.
     """
     load_transducer(model_file)
 

@@ -51,8 +51,8 @@ def write_token_files(
     """Encode each ``text``, append ``end_id`` and write the ids in order of ``doc_id``; return the bytes written.
 
     A block ends once it holds ``block_ids`` ids, at the end of a document, however long. A null or empty text is the
-    end id alone. Rows without an id are left out and rows that share one are one document. An empty table writes no
-    file. Other columns are ignored.
+    end id alone. Rows without an id are left out; of rows that share one, the greatest text stands. An empty table
+    writes no file. Other columns are ignored.
     """
     ordered = identified_texts(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     encode = partial(_encode_blocks, tokenizer_file=tokenizer_file, end_id=end_id, block_ids=block_ids)

@@ -7,6 +7,7 @@ import numpy as np
 import corpus_pipeline
 from pollweave.execution import checkpoint
 from tests.llm.support import ODD_TEXTS, by_id, edited, library_ids, prose, table, with_clashes
+from tests.support import assert_same_rows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 FOOTER, ITEM = prose(900, 60), prose(901, 30)
@@ -35,7 +36,32 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         assert {row.doc_id for row in docs.select("doc_id").collect()} == left
     kept = by_id(docs)
     assert (kept[0]["text"], kept[0]["n_chars"], kept[0]["score"]) == (prose(0, 120), len(prose(0, 120)), "mine")
-    assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == left
+    assert {doc_id for row in corpus_pipeline.run(spark, folder).collect() for doc_id in row.doc_ids} == left
+
+
+def test_one_of_four_near_copy_crawls_survives_with_its_body(spark, tmp_path):
+    article = "\n".join(prose(seed, 40) for seed in (500, 501, 502))
+    texts = {doc_id: f"menu\n{prose(doc_id, 60)}" for doc_id in range(96)}
+    folder = write_inputs(spark, tmp_path, texts | {96 + n: f"menu\n{article}\nfetched {n}" for n in range(4)})
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = checkpoint(stage(spark, docs, folder))
+    expected = [(doc_id, prose(doc_id, 60)) for doc_id in texts] + [(96, f"{article}\nfetched 0")]
+    assert_same_rows(docs.select("doc_id", "text"), expected)
+
+
+def test_missing_ids_ties_and_very_long_texts_in_every_stage(spark, tmp_path):
+    # 16 of 20 shingles are a similarity of exactly 0.8, and 12 of the item's 30 words a score of exactly 0.4.
+    texts = {1: prose(1, 24), 2: prose(1, 20), 3: prose(901, 12), None: prose(4, 30), 5: prose(5, 100_000)}
+    others = {6: f"{prose(6, 100_000)}. You idiot.", 7: f"{prose(901, 11)} x y z"}
+    folder = write_inputs(spark, tmp_path, texts | others)
+    docs, found = spark.read.parquet(f"{folder}/documents.parquet"), []
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = checkpoint(stage(spark, docs, folder))
+        found.append({row.doc_id for row in docs.select("doc_id").collect()})
+    assert found == [{1, 2, 3, None, 5, 7}, {1, 2, 3, None, 5, 7}, {1, 3, 5, 7}, {1, 5, 7}]
+    sequences = corpus_pipeline.pack_sequences(spark, table(spark, texts.items()), folder)
+    assert {doc_id for row in sequences.select("doc_ids").collect() for doc_id in row.doc_ids} == {1, 2, 3, 5}
 
 
 def test_the_command_line_writes_every_token_id_of_the_kept_documents(spark, tmp_path, destination):
@@ -44,7 +70,7 @@ def test_the_command_line_writes_every_token_id_of_the_kept_documents(spark, tmp
     written = [
         (doc_id, piece.tolist())
         for row in spark.read.parquet(destination).collect()
-        for doc_id, piece in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]))
+        for doc_id, piece in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u2"), row.offsets[1:]))
     ]
     encoded = zip(kept, library_ids("byte_bpe_50k.json", kept.values(), end_id=0))
     expected = [(doc_id, ids[max(end - 2048, 0) : end]) for doc_id, ids in encoded for end in range(len(ids), 0, -2048)]

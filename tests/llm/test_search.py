@@ -27,12 +27,12 @@ def brute_force(rows, items, top: int = 10, k1: int = 8, b: int = 90) -> list[tu
     counts = {doc_id: terms for doc_id, text in rows if (terms := terms_of(text))}
     holders = Counter(term for terms in counts.values() for term in terms)
     total = sum(map(Counter.total, counts.values()))
-    norms = {doc_id: 100 - b + b * terms.total() * len(counts) // total for doc_id, terms in counts.items()}
+    m = {doc_id: 100 - b + b * terms.total() * len(counts) // total for doc_id, terms in counts.items()}
     found = []
     for item_id, text in items:
         weights = {t: math.floor(1000 * math.log((2 * len(counts) + 2) / (2 * holders[t] + 1))) for t in terms_of(text)}
         scores = {
-            doc_id: sum(w * (10**9 * tf // (1000 * tf + k1 * norms[doc_id])) for t, w in weights.items() if (tf := own[t]))
+            doc_id: sum(w * (10**9 * tf // (1000 * tf + k1 * m[doc_id])) for t, w in weights.items() if (tf := own[t]))
             for doc_id, own in counts.items()
         }
         best = sorted((-score, doc_id) for doc_id, score in scores.items() if score > 0)[:top]
