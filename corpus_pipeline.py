@@ -37,8 +37,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source's boilerplate lines out of its texts and update ``n_chars``. Emptied documents go.
 
-    Null and empty texts stay, and so does a line exactly at the ratio. Repeated rows count once and all stay. Null
-    sources are one source.
+    Null and empty texts stay, and so do a line exactly at the ratio and an article that only its near copies share.
+    Repeated rows count once and all stay. Null sources are one source.
     """
     cleaned = strip_boilerplate(docs)
     if "n_chars" not in docs.columns:
@@ -63,11 +63,12 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of each document, with its place in a training sequence. A null text is the end id alone.
+    """The training sequences: their token ``ids`` as little-endian uint16, and their ``doc_ids`` and ``offsets``.
 
-    Rows without an id are left out and rows that share one are one document. Equally long pieces go by ``doc_id``.
+    A null text is the end id alone. Rows without an id are left out; of rows that share one, the greatest text stands.
+    Equally long pieces go by ``doc_id``.
     """
-    return queries.packed_pieces(docs, CACHED_WORDS)
+    return queries.training_sequences(docs, CACHED_WORDS)
 
 
 STAGES = [
@@ -79,30 +80,20 @@ STAGES = [
 ]
 
 
-def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple]) -> DataFrame:
-    """Apply stages to ``documents``. Each result is stored in the shared folder, where the next stage reads it."""
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is stored in the shared folder, where the next stage reads it."""
     docs, folder = queries.read(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
-    for name, stage in stages:
+    for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The place of each piece of the kept documents, with a checksum instead of its token ids."""
-    return _apply(spark, sf_dir, STAGES)
-
-
-def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The sequences that :func:`run` plans: their token ``ids``, and the ``doc_ids`` and ``offsets`` of the pieces."""
-    return queries.training_sequences(_apply(spark, sf_dir, STAGES[:-1]), CACHED_WORDS)
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a text corpus.")
     parser.add_argument("data", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new Parquet table for the sequences and their token ids")
     args = parser.parse_args(arguments)
-    training_sequences(SparkSession.getActiveSession() or build_session(), args.data).write.parquet(args.output)
+    run(SparkSession.getActiveSession() or build_session(), args.data).write.parquet(args.output)
 
 
 if __name__ == "__main__":
