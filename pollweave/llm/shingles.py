@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pollweave.execution import checkpoint
+from pollweave.execution import checkpoint, task_count
 from pollweave.llm.arrays import binary_rows, offsets_of, run_offsets
 from pollweave.llm.corpus import map_texts
 from pollweave.llm.sieve import sparse_join
@@ -27,7 +27,7 @@ from pollweave.llm.words import Words, window_hashes
 from pollweave.operators.joins import lookup_join
 
 SHINGLES_PER_BUCKET = 1_000_000
-_MIN_BUCKETS, _BUCKETS_PER_TASK = 128, 4
+_MIN_BUCKETS = 128
 # Shingles that recur in a sample are counted there instead of being sent to one bucket. That changes the order of
 # shingles and so the balance of the work, but no result: any order is right as long as all documents use the same.
 _SAMPLED_SHARE, _MIN_SAMPLED, _COMMON_SHINGLES = 1 / 256, 8, 100_000
@@ -87,10 +87,10 @@ def neighbourhoods(texts: DataFrame, copies: DataFrame, sizes: DataFrame, size:
     # Unlike a random sample, one by hash does not depend on how the table is partitioned.
     sampled = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 16)) < _SAMPLED_SHARE * (1 << 16)
     common = _common_shingles(without_copies(texts.where(sampled)), size)
-    buckets = max(_MIN_BUCKETS, math.ceil((sizes.agg(F.sum("n_shingles")).first()[0] or 0) / SHINGLES_PER_BUCKET))
-    deal = partial(_deal, size, buckets, common)
+    total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
+    deal = partial(_deal, size, max(_MIN_BUCKETS, math.ceil(total / SHINGLES_PER_BUCKET)), common)
     packed = map_texts(without_copies(texts), deal, "bucket long, tags binary, owner_steps binary")
-    dealt = packed.repartition(buckets // _BUCKETS_PER_TASK, "bucket").groupBy("bucket")
+    dealt = packed.repartition(task_count(texts.sparkSession, total), "bucket").groupBy("bucket")
     schema = "doc_id long, holders long, pivot long, shingles long"
     shared = dealt.applyInArrow(lambda bucket: _shared(bucket, common), schema)
 
