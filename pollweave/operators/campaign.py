@@ -90,7 +90,7 @@ class Campaign:
 
     def for_each_day(self, rows: DataFrame) -> DataFrame:
         """Repeat ``rows`` for every ``day`` of the calendar."""
-        return rows.withColumn("day", F.explode(F.sequence(self.first_day, self.last_day)))
+        return timeseries.for_each_day(rows, (self.first_day, self.last_day))
 
     def join_by_day(self, rows: DataFrame, per_day: DataFrame, numbers_per_day: int, how: str = "inner") -> DataFrame:
         """Join a table with at most one row per calendar day, without moving ``rows`` if that table is small."""

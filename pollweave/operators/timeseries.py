@@ -26,6 +26,14 @@ def block_of(day: Column, first_day: Column) -> Column:
     return F.floor(F.datediff(day, first_day) / BLOCK_DAYS)
 
 
+def for_each_day(rows: DataFrame, span: Span) -> DataFrame:
+    """Repeat ``rows`` for every ``day`` between two dates, a block of days at a time."""
+    openings = F.sequence(F.unix_date(span[0]), F.unix_date(span[1]), F.lit(BLOCK_DAYS))
+    opening = F.date_from_unix_date("day")
+    days = F.sequence(opening, F.least(span[1], F.date_add(opening, BLOCK_DAYS - 1)))
+    return rows.withColumn("day", F.explode(openings)).withColumn("day", F.explode(days))
+
+
 def align_to_calendar(series: DataFrame, keys: Sequence[str], span: Span | None = None) -> DataFrame:
     """Give every series one row for each ``day`` of a calendar; the days that are added hold nulls.
 
