@@ -1,4 +1,4 @@
-"""Preparing a text corpus for training language models: filtering, deduplication, tokenization and packing.
+"""Preparing training data for language models: filtering, deduplication, search, repair, tokenization and packing.
 
 Nothing else in the library imports this subpackage. Its operators share these rules:
 

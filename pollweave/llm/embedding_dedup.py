@@ -285,7 +285,8 @@ def _classes(
     partners = whole.select("unit", "other").union(whole.select("other", "unit"))
     sized = lookup_join(partners, crowds.selectExpr("vec_id AS other", "size"), ["other"])
     facts = (
-        connected_components(edges).selectExpr("node AS unit", "component", "0L AS links")
+        connected_components(edges)
+        .selectExpr("node AS unit", "component", "0L AS links")
         .union(sized.selectExpr("unit", "NULL", "coalesce(size, 1)"))
         .union(crowds.selectExpr("vec_id", "NULL", "size - 1"))
     )

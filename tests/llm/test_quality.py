@@ -71,8 +71,9 @@ def learned_from(spark, examples: list[tuple], copies: int = 30) -> DecisionList
 
 
 def test_covering_takes_as_many_rules_and_conditions_as_the_labels_need(spark):
-    stripes = [((100, 500, symbols, 0, 0, 10), 1 - symbols % 2) for symbols in range(10, 45)]
-    assert len(learned_from(spark, stripes).rules) > 12
+    # Good stripes outweigh the bad ones between them, so pruning gains nothing by joining two bad ones.
+    stripes = [((100, 500, symbols, 0, 0, 10), 1 - symbols % 2) for symbols in range(10, 39)]
+    assert len(learned_from(spark, stripes + stripes[::2] * 3).rules) == 14
     corners = product([100], [400, 600], [0, 50], [0, 5], [0, 40], [10, 20])
     (rule,) = learned_from(spark, [(counts, int(number > 0)) for number, counts in enumerate(corners)]).rules
     assert len(rule.conditions) == 5
