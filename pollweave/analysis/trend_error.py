@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pollweave.execution import observed_checkpoint, task_count
 from pollweave.operators import timeseries
-from pollweave.operators.scans import scan
+from pollweave.operators.scans import with_carry
 from pollweave.settings import DEFAULT_PARAMETERS
 
 
@@ -15,49 +16,64 @@ def bootstrap_trend_error(margins: DataFrame, alpha: float = DEFAULT_PARAMETERS.
 
     No resamples are drawn, because their limit is known. The trend is a weighted sum of the polled days' means, which
     vary independently, each by its population variance over its number of questions. A polled day gains weight while
-    the trend is interpolated towards it or away from it, and afterwards only decays. So one pass needs the weights of
-    the polled day behind and the one ahead, and the variance ``settled`` by all earlier ones.
+    the trend is interpolated towards it or away from it, and afterwards only decays.
+
+    On the stretch between two polled days, the weights of both have a closed form. All earlier days act through two
+    numbers: the trend's ``offset`` from the mean of the stretch's first day, and the variance ``settled`` by then.
+    These are carried from stretch to stretch, so each day is computed on its own, however long the calendar is.
     """
-    keys = ["geography"]
-    daily = margins.groupBy(*keys, F.col("mid_date").alias("day")).agg(
-        F.expr("struct(avg(margin) AS mean, var_pop(margin) / count(*) AS variance) AS polls")
-    )
-    before, after = timeseries.nearest_known(keys, "polls")
-    days = (
-        timeseries.align_to_calendar(daily, keys)
-        .withColumns({"behind": before, "ahead": after})
-        .withColumn("ahead", F.expr("IF(polls IS NULL, ahead, struct(day, polls AS value))"))
-        .selectExpr("*", "coalesce(datediff(day, behind.day) / datediff(ahead.day, behind.day), 1) AS progress")
-        .selectExpr(
-            *keys,
-            "day",
-            "polls IS NOT NULL AS polled",
-            "progress",
-            f"IF(behind IS NULL, 1, {alpha!r}D) AS gain",
-            "progress * ahead.value.mean + (1 - progress) * coalesce(behind.value.mean, 0) AS mean",
-            "coalesce(behind.value.variance, 0) AS variance_behind",
-            "ahead.value.variance AS variance_ahead",
-        )
+    if not 0 < alpha <= 1:
+        raise ValueError("alpha must be above 0 and at most 1")
+    stretches, extent = observed_checkpoint(
+        _stretches(margins, alpha), span=F.zeroifnull(F.max("block")) + 1, days=F.zeroifnull(F.sum("length"))
     )
+    nothing = _effect(F.lit(1.0), F.lit(0.0), F.lit(0.0))
+    carried = with_carry(stretches, ["geography"], extent["span"], nothing, _compose)
+    entered = carried.select("*", "carried.offset", "carried.settled").drop("effect", "carried")
+
+    own_days = F.col("polled"), F.date_add("polled", F.col("length") - 1)
+    days = timeseries.for_each_day(entered, own_days, ["geography"], task_count(margins.sparkSession, extent["days"]))
+    decay, behind, ahead = _weights(F.datediff("day", "polled"), alpha)
+    margin = F.col("mean") + decay * F.col("offset") + ahead * F.col("rise")
+    variance = decay**2 * F.col("settled") + behind**2 * F.col("variance") + ahead**2 * F.col("next_variance")
+    return days.select("geography", "day", margin.alias("margin"), F.sqrt(variance).alias("std_error"))
 
-    def step(state: Column, day: Column) -> Column:
-        gain, polled = day["gain"], day["polled"]
-        decay = 1 - gain
-        behind = decay * state["behind"] + gain * (1 - day["progress"])
-        ahead = decay * state["ahead"] + gain * day["progress"]
-        # On reaching a polled day, the one behind is settled and this one takes its place.
-        settling = F.when(polled, behind * behind * day["variance_behind"]).otherwise(0.0)
-        return F.struct(
-            (decay * state["margin"] + gain * day["mean"]).alias("margin"),
-            (decay * decay * state["settled"] + settling).alias("settled"),
-            F.when(polled, ahead).otherwise(behind).alias("behind"),
-            F.when(polled, 0.0).otherwise(ahead).alias("ahead"),
-        )
-
-    start = F.expr("struct(0D AS margin, 0D AS settled, 0D AS behind, 0D AS ahead)")
-    variance = """state.settled
-                  + pow(state.behind, 2) * IF(polled, variance_ahead, variance_behind)
-                  + pow(state.ahead, 2) * variance_ahead"""
-    return scan(days, keys, "day", start, step).selectExpr(
-        *keys, "day", "state.margin", f"sqrt({variance}) AS std_error"
+
+def _stretches(margins: DataFrame, alpha: float) -> DataFrame:
+    """A row for each ``polled`` day, with the ``effect`` of the ``length`` days up to the next one."""
+    daily = margins.groupBy("geography", F.col("mid_date").alias("polled")).agg(
+        F.expr("avg(margin) AS mean"), F.expr("var_pop(margin) / count(*) AS variance")
     )
+    in_order = Window.partitionBy("geography").orderBy("polled")
+    gap_before = F.datediff("polled", F.lag("polled").over(in_order))
+    neighbours = {
+        "block": F.row_number().over(in_order) - 1,
+        "own_weight": F.coalesce(_smoothed_ramp(gap_before, alpha) / gap_before, F.lit(1.0)),
+        "length": F.coalesce(F.datediff(F.lead("polled").over(in_order), "polled"), F.lit(1)),
+        "rise": F.zeroifnull(F.lead("mean").over(in_order) - F.col("mean")),
+        "next_variance": F.zeroifnull(F.lead("variance").over(in_order)),
+    }
+    decay, behind, ahead = _weights(F.col("length"), alpha)
+    effect = _effect(decay, (ahead - 1) * F.col("rise"), behind**2 * F.col("variance"))
+    return daily.withColumns(neighbours).withColumn("effect", effect)
+
+
+def _smoothed_ramp(days: Column, alpha: float) -> Column:
+    """What smoothing makes of the values 0, 1, 2 and so on up to ``days``."""
+    return days - (1 - alpha) / alpha * (1 - F.pow(1 - alpha, days))
+
+
+def _weights(days: Column, alpha: float) -> tuple[Column, Column, Column]:
+    """So many ``days`` into a stretch: how far the past has decayed, and the weights of the polled days at its ends."""
+    decay, ahead = F.pow(1 - alpha, days), _smoothed_ramp(days, alpha) / F.col("length")
+    return decay, decay * F.col("own_weight") + 1 - decay - ahead, ahead
+
+
+def _effect(decay: Column, offset: Column, settled: Column) -> Column:
+    return F.struct(decay.alias("decay"), offset.alias("offset"), settled.alias("settled"))
+
+
+def _compose(earlier: Column, later: Column) -> Column:
+    decay = later["decay"]
+    offset, settled = decay * earlier["offset"] + later["offset"], decay**2 * earlier["settled"] + later["settled"]
+    return _effect(decay * earlier["decay"], offset, settled)

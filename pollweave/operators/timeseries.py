@@ -26,12 +26,17 @@ def block_of(day: Column, first_day: Column) -> Column:
     return F.floor(F.datediff(day, first_day) / BLOCK_DAYS)
 
 
-def for_each_day(rows: DataFrame, span: Span) -> DataFrame:
-    """Repeat ``rows`` for every ``day`` between two dates, a block of days at a time."""
+def for_each_day(rows: DataFrame, span: Span, keys: Sequence[str] = (), tasks: int | None = None) -> DataFrame:
+    """Repeat ``rows`` for every ``day`` between two dates, a block of days at a time.
+
+    With ``tasks``, the blocks are dealt out by their ``keys`` and first day before the days are made.
+    """
     openings = F.sequence(F.unix_date(span[0]), F.unix_date(span[1]), F.lit(BLOCK_DAYS))
     opening = F.date_from_unix_date("day")
     days = F.sequence(opening, F.least(span[1], F.date_add(opening, BLOCK_DAYS - 1)))
-    return rows.withColumn("day", F.explode(openings)).withColumn("day", F.explode(days))
+    blocks = rows.withColumn("day", F.explode(openings))
+    dealt = blocks.repartition(tasks, *keys, "day") if tasks else blocks
+    return dealt.withColumn("day", F.explode(days))
 
 
 def align_to_calendar(series: DataFrame, keys: Sequence[str], span: Span | None = None) -> DataFrame:

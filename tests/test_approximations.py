@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from itertools import product
 
 import numpy as np
@@ -9,15 +10,18 @@ import pandas as pd
 import pytest
 
 from pollweave.analysis.trend_error import bootstrap_trend_error
+from pollweave.operators import scans, timeseries
 from pollweave.queries import analysis, model
 from pollweave.queries.definitions import definition
 from tests.support import assert_same_rows, connect, defined, july, rows_of
 
+MARGINS = "geography string, mid_date date, margin double"
 
-def smoothed(by_day: pd.DataFrame) -> pd.DataFrame:
-    """Each column interpolated to every day, then smoothed at strength 0.5."""
+
+def smoothed(by_day: pd.DataFrame, alpha: float = 0.5) -> pd.DataFrame:
+    """Each column interpolated to every day, then smoothed."""
     every_day = pd.date_range(min(by_day.index), max(by_day.index)).date
-    return by_day.reindex(every_day).interpolate().ewm(alpha=0.5, adjust=False).mean()
+    return by_day.reindex(every_day).interpolate().ewm(alpha=alpha, adjust=False).mean()
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
@@ -70,16 +74,41 @@ def test_the_trend_error_equals_the_spread_over_every_possible_resample(spark):
     means = [[np.mean(draw) for draw in product(margins, repeat=len(margins))] for margins in polled.values()]
     trends = smoothed(pd.DataFrame(product(*means), columns=list(polled)).T)
     rows = [("x", day, margin) for day, margins in polled.items() for margin in margins]
-    found = bootstrap_trend_error(spark.createDataFrame(rows, "geography string, mid_date date, margin double"))
+    found = bootstrap_trend_error(spark.createDataFrame(rows, MARGINS))
     assert_same_rows(found, [("x", day, trend.mean(), trend.std(ddof=0)) for day, trend in trends.iterrows()])
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
-def test_the_trend_error_equals_that_from_each_days_full_weights(request, spark, tables):
-    data_dir, expected = request.getfixturevalue(tables), []
-    for geography, questions in defined(data_dir, "question_margins").to_pandas().groupby("geography"):
+def errors_from_full_weights(margins: pd.DataFrame, alpha: float = 0.5) -> list[tuple]:
+    expected = []
+    for geography, questions in margins.groupby("geography"):
         days = questions.groupby("mid_date").margin
-        weights = smoothed(pd.DataFrame(np.eye(len(days)), index=days.size().index))
+        weights = smoothed(pd.DataFrame(np.eye(len(days)), index=days.size().index), alpha)
         variances = weights**2 @ (days.var(ddof=0) / days.size()).values
         expected += zip([geography] * len(weights), weights.index, weights @ days.mean().values, variances**0.5)
+    return expected
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
+def test_the_trend_error_equals_that_from_each_days_full_weights(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
+    expected = errors_from_full_weights(defined(data_dir, "question_margins").to_pandas())
     assert_same_rows(analysis.bootstrap_trend_error(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("alpha", [0.03, 1.0])
+def test_the_trend_error_is_carried_through_groups_of_groups_of_days(spark, monkeypatch, alpha):
+    monkeypatch.setattr(scans, "FAN_IN", 5)
+    monkeypatch.setattr(timeseries, "BLOCK_DAYS", 3)
+    rng = np.random.default_rng(0)
+    rows = [(name, july(int(day)), float(rng.normal(2, 5))) for name in "xy" for day in rng.integers(0, 150, 120)]
+    margins = spark.createDataFrame([*rows, ("once", july(3), 1.0)], MARGINS)
+    assert_same_rows(bootstrap_trend_error(margins, alpha), errors_from_full_weights(margins.toPandas(), alpha))
+
+
+def test_a_question_dated_9999_gets_its_trend_error_on_several_tasks(spark):
+    days = (date(9999, 7, 5) - july(5)).days
+    rows = [("x", july(5), 0.0), ("x", date(9999, 7, 5), 8.0), ("x", date(9999, 7, 5), 12.0)]
+    found = bootstrap_trend_error(spark.createDataFrame(rows, MARGINS)).selectExpr("*", "spark_partition_id() AS task")
+    summary = found.selectExpr("count(*)", "max(margin)", "max(std_error)", "count(DISTINCT task) > 1")
+    # Smoothing at one half lags a straight line by one day.
+    assert_same_rows(summary, [(days + 1, 10 - 10 / days, 2**0.5 * (1 - 1 / days), True)])
