@@ -6,6 +6,7 @@
    both sides (Jacox and Samet, 2008). Spark repeats this until regions fit a task, and the task carries on.
 4. A region so dense that the windows cover it gives up its core, the near copies that the triangle inequality puts in
    one class. Only the rim around the core is compared with it, and all that lies outside is joined as a new region.
+   Unless links are counted, the first one into the core settles a document (:mod:`pollweave.llm.core_growth`).
 5. A dense region without a core is cut into tiles, which tasks compare exactly.
 
 A document remembers the ``earlier`` regions it was also sent to, so a pair is counted only where it meets first. Tasks
@@ -27,6 +28,7 @@ from pollweave.execution import checkpoint
 from pollweave.llm import voronoi
 from pollweave.llm.arrays import offsets_of
 from pollweave.llm.components import connected_components, local_components
+from pollweave.llm.core_growth import MEMBER_KEY, absorbed_rims
 from pollweave.llm.corpus import columns_of, identified_texts, one_per_id, stored
 from pollweave.llm.shingles import neighbourhoods, set_profiles, with_shingles
 from pollweave.llm.sieve import sparse_join
@@ -131,13 +133,28 @@ def _split_until_small(
         judged = lookup_join(located, outlook.join(_core_totals(located, capacity), "region"), ["region"], "inner")
 
         cored = judged.where("NOT splits AND has_core")
-        finished += _tiles(judged.where("NOT splits AND NOT has_core")), _rim_tiles(cored)
-        newly_met = cored.where("in_core AND size(earlier) = 0")
+        fully_compared = cored if count_links else cored.where("NOT core_is_class")
+        finished += _tiles(judged.where("NOT splits AND NOT has_core")), _rim_tiles(fully_compared)
+        newly_met = cored.where("in_core AND core_is_class")
         cores.append(newly_met.selectExpr("doc_id AS node", "core_least AS parent", "core_copies - copies AS links"))
+        if not count_links and (absorbed := absorbed_rims(cored.where("core_is_class"), percent, capacity)) is not None:
+            judged, joining = _joined_to_cores(judged, absorbed)
+            cores.append(joining)
         onward = f"IF(splits, transform(cells, cell -> xxhash64(region, cell)), array({_OUTSIDE_CORE}))"
         members = _enter(judged.where("splits OR (has_core AND NOT in_core)"), F.expr(onward))
 
 
+def _joined_to_cores(members: DataFrame, absorbed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members with those that one core has absorbed marked as having met, and the links that put them in its class.
+
+    The mark comes first in ``earlier``, which makes them the core of the region outside.
+    """
+    marked = lookup_join(members, absorbed.withColumn("absorbed", F.lit(True)), MEMBER_KEY)
+    ends = "explode(array(doc_id, core_least)) AS node", "least(doc_id, core_least) AS parent", "0L AS links"
+    earlier = F.expr("IF(absorbed, array_prepend(earlier, xxhash64(region, 'absorbed')), earlier)")
+    return marked.withColumn("earlier", earlier), marked.where("absorbed").selectExpr(*ends)
+
+
 def _with_cells(crowded: DataFrame, percent: int, count_links: bool) -> DataFrame:
     """Draw pivots from each region; add each member's ``cells`` and whether it is ``in_core`` or ``on_rim``.
 
@@ -178,6 +195,7 @@ def _core_totals(located: DataFrame, capacity: int) -> DataFrame:
         f"sum(IF(in_core, units, 0)) >= {_MIN_CORE_SHARE} * sum(units) AS has_core",
         f"ceil(2 * sum(IF(in_core, units, 0)) / {capacity}) AS core_blocks",
         f"ceil(2 * sum(IF(on_rim, units, 0)) / {capacity}) AS rim_blocks",
+        "bool_or(in_core AND size(earlier) = 0) AS core_is_class",
         "min(doc_id) FILTER (WHERE in_core) AS core_least",
         "sum(copies) FILTER (WHERE in_core) AS core_copies",
     )

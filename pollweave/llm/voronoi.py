@@ -94,7 +94,8 @@ def dense_core(
     """
     table, reach = np.stack(distances), 1 - percent / 100
     groups = local_components(len(table), *np.nonzero(table[:, : len(table)] <= reach - _SLACK))
-    largest = np.flatnonzero(groups == np.bincount(groups).argmax())
+    # Of equally large groups, that of the most central pivot has the most within reach.
+    largest = np.flatnonzero(groups == groups[(np.bincount(groups)[groups] - table[:, : len(table)].mean(1)).argmax()])
     if all_linked:
         distance, radius = sets.distances_to_consensus(largest), reach / 2
     else:

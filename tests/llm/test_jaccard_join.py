@@ -10,7 +10,7 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from pollweave.llm import jaccard_join, queries, shingles, voronoi
+from pollweave.llm import core_growth, jaccard_join, queries, shingles, voronoi
 from pollweave.llm.components import connected_components, local_components
 from pollweave.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, table, with_clashes
@@ -87,6 +87,39 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch,
     assert compared[0] <= len(texts)
 
 
+def test_doubling_a_loose_group_about_doubles_the_rows_compared_for_its_classes(spark, monkeypatch):
+    split, visits, compared = jaccard_join._split_until_small, core_growth._visits, []
+
+    def counted(rows):
+        compared[-1] += rows.count()
+        return rows
+
+    def counting_split(*arguments):
+        small, cores = split(*arguments)
+        return counted(small), cores
+
+    monkeypatch.setattr(jaccard_join, "_split_until_small", counting_split)
+    monkeypatch.setattr(core_growth, "_visits", lambda *sides: counted(visits(*sides)))
+    base = prose(0, 200)
+    for count in (3000, 6000):
+        compared.append(0)
+        texts = [edited(base, seed, 2 + seed % 3) for seed in range(count)]
+        found = similarity_classes(documents(spark, texts), 5, 80, count_links=False)
+        assert_same_rows(found.select("doc_id", "component_id"), enumerate(classes_of_edits(base, texts, 5, 80)))
+    assert compared[1] <= 2.3 * compared[0]
+
+
+def classes_of_edits(base: str, texts: list[str], size: int, percent: int) -> list[int]:
+    """From all pairs of texts. Their edits are unique words, so they share only shingles of ``base``."""
+    unchanged = np.array([text.split() for text in texts]) == np.array(base.split())
+    kept = np.lib.stride_tricks.sliding_window_view(unchanged, size, axis=1).all(axis=2).astype(np.float32)
+    linked, least = (100 + percent) * (kept @ kept.T) >= percent * 2 * kept.shape[1], np.arange(len(texts))
+    np.fill_diagonal(linked, True)
+    while not np.array_equal(reached := np.array([least[row].min() for row in linked]), least):
+        least = reached
+    return least.tolist()
+
+
 @pytest.mark.parametrize("all_linked", [True, False])
 @pytest.mark.parametrize("seed", range(5))
 def test_a_core_is_one_class_and_nothing_out_of_reach_links_with_it(seed, all_linked):
