@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Mapping
 from dataclasses import replace
@@ -15,8 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollweave.execution import checkpoint, task_count
-from pollweave.llm.abuse_grammar import FUNCTION_WORDS, Grammar, by_word, text_score
+from pollweave.execution import checkpoint, collect_bounded, task_count
+from pollweave.llm.abuse_grammar import FUNCTION_WORDS, LETTERS, Grammar, by_word, text_score
 from pollweave.llm.corpus import one_per_id, text_or_empty, with_text_columns
 from pollweave.llm.words import lower_case
 from pollweave.operators.joins import lookup_join, measured, size_in_bytes
@@ -69,7 +70,7 @@ class _Evidence(NamedTuple):
 
 
 def fit_grammar(documents: DataFrame, labels: DataFrame, examples_per_class: int = 8000) -> Grammar:
-    """Reweigh the built-in insults and learn further words and stems from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
+    """Reweigh insults and verbs of harm, and learn further insults, from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     The fit uses at most ``examples_per_class`` toxic and as many clean documents, picked by a hash of their ids, and
     chooses among all mostly toxic terms of at least three examples. Copies of a text are one example, and so are near
@@ -80,8 +81,34 @@ def fit_grammar(documents: DataFrame, labels: DataFrame, examples_per_class: int
     examples = _examples(documents, labels, examples_per_class)
     groups = _near_copy_groups(examples)
     toxic, clean = groups.dropDuplicates(["example"]).agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-    evidence = _gather_evidence(lookup_join(examples.select("id", "text"), groups, ["id"], "inner"), grammar)
-    return replace(grammar, insults=_lexicon(grammar.insults, evidence, toxic, clean))
+    numbered = lookup_join(examples.select("id", "text"), groups, ["id"], "inner")
+    grammar = replace(grammar, insults=_lexicon(grammar.insults, _gather_evidence(numbered, grammar), toxic, clean))
+    return replace(grammar, harms=_harms(numbered, grammar))
+
+
+def _harms(examples: DataFrame, grammar: Grammar) -> dict[str, float]:
+    """Each verb's weight is the chance that a text is toxic if it threatens with that verb and insults nobody.
+
+    Only matched clauses count, so a verb that has no victim, or is negated or reported, teaches nothing.
+    """
+    used = with_text_columns(examples, partial(_threatening_verbs, grammar), "verbs array<string>")
+    uses = used.select("example", "toxic", F.explode_outer("verbs").alias("verb")).distinct()
+    tallies = uses.groupBy("verb").agg(F.count_if("toxic"), F.count("*"))
+    weights = dict(grammar.harms)
+    for verb, hits, total in collect_bounded(tallies, "verbs of harm", len(weights) + 1):
+        if verb:
+            weights[verb] = (hits + _PRIOR_DOCUMENTS * weights[verb]) / (total + _PRIOR_DOCUMENTS)
+    return weights
+
+
+def _threatening_verbs(grammar: Grammar, texts: pa.Array) -> pa.StructArray:
+    threats, insults, verbs = replace(grammar, insults={}), replace(grammar, harms={}), [[]] * len(texts)
+    for row in pc.indices_nonzero(pc.match_substring_regex(lower_case(texts), threats.trigger_pattern)).to_pylist():
+        text = texts[row].as_py()
+        matched = " ".join(clause.text for clause in threats.clauses(text) if clause.score >= THRESHOLD)
+        if matched and text_score(list(insults.clauses(text))) < THRESHOLD:
+            verbs[row] = sorted(grammar.harms.keys() & re.findall(LETTERS, matched.lower()))
+    return pa.StructArray.from_arrays([pa.array(verbs, pa.list_(pa.string()))], ["verbs"])
 
 
 def _examples(documents: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:

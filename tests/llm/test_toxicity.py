@@ -154,6 +154,16 @@ def test_labels_teach_new_stems_and_disarm_harmless_words(spark):
     assert score("what a Zorblik", grammar) >= THRESHOLD > max(score("you jerk", grammar), score("zorbl", grammar))
 
 
+def test_labels_reweigh_a_verb_of_harm_only_by_the_threats_that_it_makes(spark):
+    toxic = ["We will burn them.", "I will beat you, you idiot."] * 10
+    clean = ["We will beat them.", "You should kill the process.", "I will never hurt you."] * 10
+    texts = [f"{prose(seed, 30)}. {sentence}" for seed, sentence in enumerate(toxic + clean)]
+    labels = [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(texts))]
+    grammar = fit_grammar(documents(spark, texts), table(spark, labels, LABELS))
+    assert grammar.harms == pytest.approx({**Grammar().harms, "burn": 10.9 / 11.5, "beat": 0.9 / 11.5})
+    assert score("I will beat you", grammar) < THRESHOLD <= score("I will beat you")
+
+
 @pytest.mark.parametrize("label, terms", [(1, {"zorbl+"}), (0, {f"zorbl{ending}" for ending in "abcdefghijkl"})])
 def test_hundreds_of_near_copies_of_a_long_text_teach_as_much_as_one(spark, label, terms):
     toxic = [f"{prose(seed, 30)} zorbl{ending}" for seed, ending in enumerate("abcdefghijkl")]
