@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from pollweave.execution import checkpoint, concurrently
+from pollweave.execution import concurrently
 from pollweave.operators.polls import FORECAST_INPUT, prepare_polls
 from pollweave.operators.questions import head_to_head
 from pollweave.operators.revisions import ANSWER, overlay
@@ -23,9 +23,7 @@ from pollweave.stores.revisions import RevisionLedger
 
 def _settle(revisions: DataFrame, path: str) -> DataFrame:
     """Record a batch, and return the revisions that now stand for the questions it names."""
-    ledger = RevisionLedger(revisions.sparkSession, path)
-    ledger.record(revisions)
-    return checkpoint(ledger.concerning(revisions))
+    return RevisionLedger(revisions.sparkSession, path).record(revisions, scope=["question_id"])
 
 
 def _stored_polls(polls: DataFrame, path: str) -> LayeredTables:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pollweave.execution import checkpoint
 from pollweave.operators.revisions import ANSWER, NAMES_AN_ANSWER, latest_revisions
 from pollweave.sources.layered import Change, LayeredTables
 from pollweave.sources.schemas import REVISION_STAMP, require_columns
 
 
 class RevisionLedger:
-    """One row per revised answer. A batch reads and writes only the answers that it names.
+    """One row per revised answer. A batch reads and writes only the answers or questions that it names.
 
     Withdrawals stay in the ledger. That is what lets revisions arrive twice, late, or in any order of batches.
     """
@@ -19,21 +22,22 @@ class RevisionLedger:
         self.path = path
         self._tables = LayeredTables(spark, path, latest=ANSWER, quarantine=["revision_id"])
 
-    def record(self, revisions: DataFrame) -> None:
-        """Take in a batch, and set aside the revisions that name no answer."""
+    def record(self, revisions: DataFrame, scope: Sequence[str] = ANSWER) -> DataFrame:
+        """Take in a batch, and set aside the revisions that name no answer.
+
+        Returns the revisions that now stand for its answers, or for its questions if the ``scope`` is ``question_id``.
+        """
         require_columns(revisions, [*REVISION_STAMP, *ANSWER], "poll_revisions")
         rivals = named = revisions.where(NAMES_AN_ANSWER)
         if self._tables.exists():
-            rivals = named.unionByName(self._tables.read("latest", matching=named.select(*ANSWER)))
+            rivals = named.unionByName(self._tables.read("latest", matching=named.select(*scope)))
+        standing = checkpoint(latest_revisions(rivals))
         unnamed = revisions.where(f"NOT ({NAMES_AN_ANSWER})").distinct()
-        self._tables.update(latest=Change(named, latest_revisions(rivals)), quarantine=Change(unnamed, unnamed))
+        self._tables.update(latest=Change(standing, standing), quarantine=Change(unnamed, unnamed))
+        return standing
 
     def read(self) -> DataFrame:
         return self._tables.read("latest")
 
-    def concerning(self, revisions: DataFrame) -> DataFrame:
-        """The ledger's rows for every question that a batch of revisions names."""
-        return self._tables.read("latest", matching=revisions.where(NAMES_AN_ANSWER).select("question_id"))
-
     def quarantine(self) -> DataFrame:
         return self._tables.read("quarantine")
