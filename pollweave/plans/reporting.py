@@ -12,7 +12,7 @@ from pollweave.operators.lookups import allocation_lookup
 from pollweave.operators.scoreboard import scoreboard
 from pollweave.operators.trend import trend_summary
 from pollweave.settings import DEFAULT_STYLE, ReportStyle
-from pollweave.sources.csv_files import swap_in_csv, write_csv
+from pollweave.sources.csv_files import swap_in_csv, swap_in_csv_folders
 from pollweave.sources.published import PublishedTable
 from pollweave.sources.state_folders import STATE_FOLDER, with_state_folder
 from pollweave.sources.tables import write_table
@@ -37,13 +37,13 @@ def export_report(
     """Write the report as CSV under ``export``, for a site or any other tool; return the trend and board as read back.
 
     The files are, in this order, ``charts/states=<geography>/trend.csv`` for just the geographies of these runs,
-    ``scoreboard/scoreboard.csv``, and ``status/exported_at.csv`` with the time in UTC. The last two are swapped in
-    whole, so an export that stops leaves them readable.
+    ``scoreboard/scoreboard.csv``, and ``status/exported_at.csv`` with the time in UTC. Each is swapped in whole, so an
+    export that stops leaves them readable. Only one that drops a geography overwrites the charts in place.
     """
     spark, root = runs.sparkSession, f"{destination}/export"
     trend = checkpoint(trend_summary(runs, style.days))
     board = scoreboard(trend, allocation_lookup(allocations), style)
-    charts = write_csv(with_state_folder(trend, "geography"), f"{root}/charts", STATE_FOLDER, "trend.csv")
+    charts = swap_in_csv_folders(with_state_folder(trend, "geography"), f"{root}/charts", STATE_FOLDER, "trend.csv")
     board = swap_in_csv(board, f"{root}/scoreboard", "scoreboard.csv")
     now = F.lit(datetime.now(timezone.utc).isoformat(timespec="seconds")).alias("exported_at")
     swap_in_csv(spark.range(1).select(now), f"{root}/status", "exported_at.csv")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,19 +75,52 @@ def swap_in_csv(rows: DataFrame, path: str, file_name: str) -> DataFrame:
     return _as_written(rows, f"{path}/{file_name}")
 
 
+def swap_in_csv_folders(rows: DataFrame, path: str, folder_per: str, file_name: str) -> DataFrame:
+    """:func:`swap_in_csv` for a table with one file in the subfolder of each value; tasks do the renaming.
+
+    Whenever the writer stops, each subfolder has a whole file, old or new. The exception is a table with subfolders
+    that the rows no longer fill: to be rid of those, it is overwritten as a whole.
+    """
+    spark, folder = rows.sparkSession, Folder(rows.sparkSession, path)
+    if not folder.exists():
+        return write_csv(rows, path, folder_per, file_name)
+    draft = folder.create_own_folder("_draft")
+    try:
+        write_csv(rows, f"{path}/{draft}", folder_per, file_name)
+        old, new = _files_named(spark, path, file_name), _files_named(spark, f"{path}/{draft}", file_name)
+        subfolder = F.substring_index("path", "/", -2)
+        if not old.select(subfolder).subtract(new.select(subfolder)).isEmpty():
+            return write_csv(rows, path, folder_per, file_name)
+        _move_files(new, lambda file: file.replace(f"/{draft}/", "/"))
+    finally:
+        folder.remove_own_folder(draft)
+    return _as_written(rows, path)
+
+
 def _as_written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.options(**_DIALECT, multiLine=True, lineSep="\n").schema(rows.schema).csv(path)
 
 
 def _name_files(spark: SparkSession, path: str, file_name: str) -> None:
     """Spark's writer cannot name its files, so tasks rename those that it has just written."""
+    _move_files(_files_named(spark, path, "part-*.csv"), lambda file: f"{file.rpartition('/')[0]}/{file_name}")
+
+
+def _files_named(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    return spark.read.load(path, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True).select("path")
+
+
+def _move_files(files: DataFrame, target_of: Callable[[str], str]) -> None:
+    """Rename each ``path``. A task that is repeated skips the files which its lost attempt had moved already."""
 
-    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file_system, file in map(task_file_system, batch["path"].to_pylist()):
-                file_system.move(file, f"{file.rpartition('/')[0]}/{file_name}")
+                source, target = file_system.get_file_info([file, target_of(file)])
+                if source.is_file or not target.is_file:
+                    file_system.create_dir(target.path.rpartition("/")[0])
+                    file_system.move(source.path, target.path)
             yield batch
 
-    send_code_with_tasks(spark)
-    written = spark.read.load(path, "binaryFile", pathGlobFilter="part-*.csv", recursiveFileLookup=True).select("path")
-    written.mapInArrow(rename, "path string").write.format("noop").mode("append").save()
+    send_code_with_tasks(files.sparkSession)
+    files.mapInArrow(move, "path string").write.format("noop").mode("append").save()

@@ -54,6 +54,31 @@ def test_a_stop_in_mid_export_leaves_a_whole_scoreboard_at_its_path(spark, desti
     assert (root / "status/exported_at.csv").stat().st_mtime_ns == status
 
 
+def test_charts_stay_whole_through_a_stop_and_are_then_swapped_in_beside_new_ones(spark, destination):
+    def export(a: float, *states: str) -> None:
+        runs = frame(spark, "archived_runs", [(state, july(1), a, 44.0, "p") for state in states])
+        export_report(runs, frame(spark, "allocations", []), destination)
+
+    def charts() -> dict[str, str]:
+        files = Path(destination, "export/charts").rglob("*.csv")
+        return {row["geography"]: row["a_mean"] for file in files for row in records(file.with_name("trend.csv"))}
+
+    export(48.0, "x", "st. o'hare 5%")
+    with stopping_at(csv_files, "_move_files", after=1):
+        export(40.0, "x", "st. o'hare 5%", "new")
+    assert charts() == dict.fromkeys(["x", "st. o'hare 5%"], "48.0")
+    export(40.0, "x", "st. o'hare 5%", "new")
+    assert charts() == dict.fromkeys(["x", "st. o'hare 5%", "new"], "40.0")
+
+
+def test_moving_files_can_be_repeated(spark, tmp_path):
+    (tmp_path / "draft.csv").write_text("whole")
+    files = spark.createDataFrame([(f"file:{tmp_path}/draft.csv",)], "path string")
+    for _ in range(2):
+        csv_files._move_files(files, lambda file: file.replace("draft.csv", "new/final.csv"))
+    assert (tmp_path / "new/final.csv").read_text() == "whole"
+
+
 def test_odds_are_close_to_the_exact_distribution(spark):
     rng = np.random.default_rng(0)
     races = {1: [(0.0, 4), (0.0, 4)], 2: list(zip(rng.normal(1, 6, 30).tolist(), rng.integers(0, 40, 30).tolist()))}
