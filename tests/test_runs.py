@@ -39,6 +39,18 @@ def test_a_sweep_discards_geographies_that_are_no_longer_polled(spark, destinati
     assert_same_rows(sweep(spark, destination, ["x"]).groupBy("state").count(), [("National", 12), ("x", 12)])
 
 
+def test_a_damaged_run_is_noticed_without_a_checksum_file_beside_it(spark, destination):
+    sweep(spark, destination)
+    (path,) = Path(destination, "runs").rglob("states=x/*")
+    shares = pq.ParquetFile(path).metadata.row_group(0).column(2)
+    # One bit of the last share is flipped for the test.
+    content = bytearray(path.read_bytes())
+    content[shares.data_page_offset + shares.total_compressed_size - 1] ^= 1
+    path.write_bytes(content)
+    with pytest.raises(SPARK_FAILURE, match="CRC checksum verification failed"):
+        read_runs(spark, f"{destination}/runs", "x").collect()
+
+
 def test_each_geography_of_a_sweep_has_its_own_folder_and_file(spark, destination):
     sweep(spark, destination)
     for state in ["National", *STATES]:
