@@ -1,7 +1,8 @@
 """Keeping stored polls and their daily averages current as revisions come in.
 
-Both jobs record a batch in a ledger first and then apply what the ledger says. Repeating a batch, also after a stop
-in between, therefore ends in the same table. Only the first call reads ``polls``; later ones cost as the batch does.
+Both jobs settle a batch against a ledger of earlier revisions and apply what then stands. That is the same whether or
+not the ledger has the batch yet, so repeating one, also after a stop at any point, ends in the same table. Only the
+first call reads ``polls``; later ones cost as the batch does.
 """
 
 from __future__ import annotations
@@ -15,15 +16,11 @@ from pollweave.operators.polls import FORECAST_INPUT, prepare_polls
 from pollweave.operators.questions import head_to_head
 from pollweave.operators.revisions import ANSWER, overlay
 from pollweave.settings import DEFAULT_RACE, Race
+from pollweave.sources.key_ranges import KeySet
 from pollweave.sources.layered import Change, LayeredTables
 from pollweave.sources.schemas import require_columns
 from pollweave.stores.averages import DailyAverageStore
-from pollweave.stores.revisions import RevisionLedger
-
-
-def _settle(revisions: DataFrame, path: str) -> DataFrame:
-    """Record a batch, and return the revisions that now stand for the questions it names."""
-    return RevisionLedger(revisions.sparkSession, path).record(revisions, scope=["question_id"])
+from pollweave.stores.revisions import RevisionLedger, named_answers
 
 
 def _stored_polls(polls: DataFrame, path: str) -> LayeredTables:
@@ -35,9 +32,10 @@ def _stored_polls(polls: DataFrame, path: str) -> LayeredTables:
 
 def merge_revisions(polls: DataFrame, revisions: DataFrame, destination: str) -> DataFrame:
     """Insert, update and delete answers in the stored table ``polls``, which the first call loads."""
+    ledger = RevisionLedger(polls.sparkSession, f"{destination}/polls_ledger")
     standing, stored = concurrently(
         polls.sparkSession,
-        partial(_settle, revisions, f"{destination}/polls_ledger"),
+        partial(ledger.record, revisions, scope=["question_id"]),
         partial(_stored_polls, polls, f"{destination}/polls"),
     )
     stored.update(polls=Change(standing, standing.where("NOT withdrawn").select(*polls.columns)))
@@ -53,6 +51,7 @@ def refresh_daily_average(
     """
     require_columns(polls, FORECAST_INPUT, "polls")
     averages = DailyAverageStore(polls.sparkSession, f"{destination}/daily_average", race)
+    ledger = RevisionLedger(polls.sparkSession, f"{averages.path}/ledger")
 
     def answers_of(rows: DataFrame) -> DataFrame:
         return head_to_head(prepare_polls(rows, race.cutoff), race)
@@ -61,12 +60,19 @@ def refresh_daily_average(
         if not averages.exists():
             averages.load(answers_of(polls))
 
-    standing, as_published, _ = concurrently(
+    def settle() -> tuple[KeySet, DataFrame]:
+        named = KeySet(named_answers(revisions).select("question_id"), "question_id")
+        return named, ledger.settle(revisions, named)
+
+    (questions, standing), as_published, _ = concurrently(
         polls.sparkSession,
-        partial(_settle, revisions, f"{averages.path}/ledger"),
+        settle,
         partial(_stored_polls, polls.select(*FORECAST_INPUT), f"{averages.path}/as_published"),
         load,
     )
-    questions = standing.select("question_id")
-    averages.update(questions, answers_of(overlay(as_published.read(matching=questions), standing)))
-    return averages.read()
+
+    def apply() -> DataFrame:
+        averages.update(questions, answers_of(overlay(as_published.read(matching=questions), standing)))
+        return averages.read()
+
+    return concurrently(polls.sparkSession, apply, partial(ledger.store, revisions, standing))[0]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pollweave.execution import collect_table
-from pollweave.operators.joins import size_in_bytes
+from pollweave.operators.joins import lookup_join, measured, size_in_bytes
 from pollweave.sources.files import Folder
 
 # A batch of more bytes than this has several neighbouring keys in each range, so that its ranges are no larger.
@@ -35,6 +35,24 @@ class KeyRange(NamedTuple):
     greatest: Any
 
 
+class KeySet:
+    """The keys of a batch, computed and summed up once for reading any number of tables sorted by ``column``."""
+
+    def __init__(self, keys: DataFrame, column: str):
+        self.column = column
+        self._keys = measured(keys.distinct())
+        self._ranges = covering_ranges(self._keys, column)
+        self._filter = within(column, self._ranges)
+
+    def files(self, path: str) -> list[str]:
+        """The paths to read for all rows of a folder that have one of the keys."""
+        return files_within(self._keys.sparkSession, path, self._ranges)
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """Just the rows that have one of the keys."""
+        return lookup_join(rows.where(self._filter), self._keys, self._keys.columns, "left_semi")
+
+
 def covering_ranges(keys: DataFrame, column: str) -> list[KeyRange]:
     """Ascending, disjoint ranges that hold every non-null value of the column."""
     values = keys.select(F.col(column).alias("key")).dropna()

@@ -6,14 +6,15 @@ from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pollweave.execution import concurrently
-from pollweave.operators.joins import lookup_join, measured
+from pollweave.operators.joins import lookup_join
 from pollweave.sources import commits, key_ranges
 from pollweave.sources.files import Folder
+from pollweave.sources.key_ranges import KeySet
 from pollweave.sources.tables import overwrite
 
 MAX_LAYERS = 8
@@ -45,16 +46,19 @@ class LayeredTables:
     def exists(self) -> bool:
         return commits.last_commit(self._folder) is not None
 
-    def read(self, name: str | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, name: str | None = None, matching: DataFrame | KeySet | None = None, few_per_key: bool = False
+    ) -> DataFrame:
         """A table, by default the first, or just its rows ``matching`` values of its leading key columns.
 
-        Files and pages are skipped by the first key column, however many values are asked for.
+        Files and pages are skipped by the first key column, however many values are asked for. ``few_per_key`` promises
+        that no key is null or has more than a few rows; layers are then reconciled without a scan of their own.
         """
         commit = commits.last_commit(self._folder)
         if commit is None:
             raise FileNotFoundError(f"nothing has been stored at {self.path}")
         name = name or next(iter(commit["tables"]))
-        return self._resolve(name, commit["tables"][name], matching).where("NOT _deleted").drop("_deleted")
+        return self._resolve(name, commit["tables"][name], matching, few_per_key).where("NOT _deleted").drop("_deleted")
 
     def replace(self, **tables: DataFrame) -> None:
         """Start all tables afresh with these rows."""
@@ -103,19 +107,23 @@ class LayeredTables:
         merged = merged if kept else merged.where("NOT _deleted")
         return {**table, "layers": [*layers[:kept], self._write(name, merged, layers)]}
 
-    def _resolve(self, name: str, table: _Table, matching: DataFrame | None = None) -> DataFrame:
+    def _resolve(
+        self, name: str, table: _Table, matching: DataFrame | KeySet | None = None, few_per_key: bool = False
+    ) -> DataFrame:
         """The rows and removals that no newer layer overrides."""
         schema, key = StructType.fromJson(table["schema"]), table["key"]
-        paths = [[f"{self.path}/{name}/layer-{number}"] for number in table["layers"]]
-        if matching is not None:
-            matching = measured(matching.distinct())
-            ranges = key_ranges.covering_ranges(matching, key[0])
-            paths = [key_ranges.files_within(self.spark, folder, ranges) for (folder,) in paths]
+        wanted = KeySet(matching, key[0]) if isinstance(matching, DataFrame) else matching
+        if wanted and wanted.column != key[0]:
+            raise ValueError(f"{name} is sorted by {key[0]}, not by {wanted.column}")
+        folders = [f"{self.path}/{name}/layer-{number}" for number in table["layers"]]
+        paths = [wanted.files(folder) if wanted else [folder] for folder in folders]
         layers = [self.spark.read.schema(schema).parquet(*own) for own in paths]
         rows = reduce(DataFrame.union, (layer.withColumn("_layer", F.lit(at)) for at, layer in enumerate(layers)))
-        if matching is not None:
-            rows = lookup_join(rows.where(key_ranges.within(key[0], ranges)), matching, matching.columns, "left_semi")
-        if len(layers) > 1:
+        if wanted:
+            rows = wanted.pick(rows)
+        if len(layers) > 1 and few_per_key:
+            rows = rows.withColumn("_newest", F.max("_layer").over(Window.partitionBy(*key))).where("_layer = _newest")
+        elif len(layers) > 1:
             newest = rows.where("_layer > 0").groupBy(*key).agg(F.max("_layer").alias("_newest"))
             rows = lookup_join(rows, newest, key).where("_layer >= zeroifnull(_newest)")
         return rows.select(*(f"`{column}`" for column in schema.names))

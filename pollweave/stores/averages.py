@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pollweave.execution import checkpoint, concurrently
 from pollweave.settings import DEFAULT_RACE, Race
+from pollweave.sources.key_ranges import KeySet
 from pollweave.sources.layered import Change, LayeredTables
 
 _DAY = ["geography", "mid_date"]
@@ -51,7 +52,7 @@ class DailyAverageStore:
         answers = checkpoint(answers)
         self._tables.replace(totals=_added_up(self._contributions(answers, 1)), answers=answers)
 
-    def update(self, questions: DataFrame, answers: DataFrame) -> None:
+    def update(self, questions: DataFrame | KeySet, answers: DataFrame) -> None:
         """Take in changed questions, given by their key columns, and the head-to-head answers they now have, if any."""
         if not self.exists():
             self.load(answers)
@@ -59,10 +60,11 @@ class DailyAverageStore:
         answers, outdated = concurrently(
             answers.sparkSession,
             partial(checkpoint, answers),
-            lambda: checkpoint(self._tables.read("answers", matching=questions)),
+            lambda: checkpoint(self._tables.read("answers", matching=questions, few_per_key=True)),
         )
         changes = self._contributions(answers, 1).union(self._contributions(outdated, -1))
-        totals = _added_up(self._tables.read("totals", matching=changes.select(*_DAY)).unionByName(changes))
+        touched = self._tables.read("totals", matching=changes.select(*_DAY), few_per_key=True)
+        totals = _added_up(touched.unionByName(changes))
         self._tables.update(
             totals=Change(changes, totals.where("a_rows + b_rows > 0")),
             answers=Change(answers.unionByName(outdated), answers),

@@ -8,10 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pollweave.execution import checkpoint
 from pollweave.operators.revisions import ANSWER, NAMES_AN_ANSWER, latest_revisions
+from pollweave.sources.key_ranges import KeySet
 from pollweave.sources.layered import Change, LayeredTables
 from pollweave.sources.schemas import REVISION_STAMP, require_columns
 
 
+def named_answers(revisions: DataFrame) -> DataFrame:
+    """The revisions that say which answer they are about."""
+    require_columns(revisions, [*REVISION_STAMP, *ANSWER], "poll_revisions")
+    return revisions.where(NAMES_AN_ANSWER)
+
+
 class RevisionLedger:
     """One row per revised answer. A batch reads and writes only the answers or questions that it names.
 
@@ -27,14 +34,21 @@ class RevisionLedger:
 
         Returns the revisions that now stand for its answers, or for its questions if the ``scope`` is ``question_id``.
         """
-        require_columns(revisions, [*REVISION_STAMP, *ANSWER], "poll_revisions")
-        rivals = named = revisions.where(NAMES_AN_ANSWER)
+        standing = self.settle(revisions, named_answers(revisions).select(*scope))
+        self.store(revisions, standing)
+        return standing
+
+    def settle(self, revisions: DataFrame, keys: DataFrame | KeySet) -> DataFrame:
+        """The revisions that stand once a batch joins those recorded for its ``keys``. The ledger stays as it is."""
+        rivals = named_answers(revisions)
         if self._tables.exists():
-            rivals = named.unionByName(self._tables.read("latest", matching=named.select(*scope)))
-        standing = checkpoint(latest_revisions(rivals))
+            rivals = rivals.unionByName(self._tables.read("latest", matching=keys, few_per_key=True))
+        return checkpoint(latest_revisions(rivals))
+
+    def store(self, revisions: DataFrame, standing: DataFrame) -> None:
+        """Keep what :meth:`settle` made of a batch, and set aside its revisions that name no answer."""
         unnamed = revisions.where(f"NOT ({NAMES_AN_ANSWER})").distinct()
         self._tables.update(latest=Change(standing, standing), quarantine=Change(unnamed, unnamed))
-        return standing
 
     def read(self) -> DataFrame:
         return self._tables.read("latest")

@@ -124,3 +124,14 @@ def test_a_refresh_can_be_repeated_after_a_stop(spark, destination, finished_com
     with stopping_at(Folder, "create_text", after=finished_commits):
         refresh_daily_average(*inputs, destination)
     assert_same_rows(refresh_daily_average(*inputs, destination), REVISED_AVERAGES)
+
+
+@pytest.mark.parametrize("stopped", [(RevisionLedger, "store"), (DailyAverageStore, "update")])
+def test_a_refresh_that_reached_only_one_store_can_be_repeated_after_another_batch(spark, destination, stopped):
+    polls, batch = frame(spark, "polls", POLLS), frame(spark, "poll_revisions", REVISIONS)
+    with stopping_at(*stopped):
+        refresh_daily_average(polls, batch, destination)
+    newer = frame(spark, "poll_revisions", [revision(9, 5, answer(1, "X", 40, A, 47.0))])
+    refresh_daily_average(polls, newer, destination)
+    expected = [("x", july(40), 47.0, 46.0, 1), REVISED_AVERAGES[1]]
+    assert_same_rows(refresh_daily_average(polls, batch, destination), expected)
