@@ -7,13 +7,8 @@ without texts, which is sorted and cut into equal chunks, so one conversation ma
 
 from __future__ import annotations
 
-import hashlib
-from collections import Counter
-from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,14 +18,12 @@ from pollweave.execution import checkpoint
 from pollweave.llm.corpus import text_or_empty
 from pollweave.llm.parallel_viterbi import cheapest_edits
 from pollweave.llm.sieve import sparse_join
+from pollweave.llm.turn_audits import COUNTS, audits
 from pollweave.llm.turn_lattice import END, INITIALS, TRUNCATED, Costs
 from pollweave.operators.ordering import running_totals
 from pollweave.shipping import send_code_with_tasks
 
 _WHITE_SPACE = " \t\n\v\f\r"
-_LEGAL_NEIGHBOURS = {"su", "ua", "au"}
-_COUNTS = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
-_AUDITS_PER_BATCH = 4096
 
 
 def plan_repairs(conversations: DataFrame, costs: Costs = Costs(), chunk_rows: int = 4096) -> DataFrame:
@@ -93,27 +86,28 @@ def audit_repairs(plan: DataFrame, conv_ids: DataFrame | None = None) -> DataFra
     ``truncated`` the rows with that fault, and ``illegal`` the neighbours whose roles may not follow each other.
     ``cost`` and ``audit`` are those of all edits, and ``repaired_sha256`` the hash of the repaired ``role:text`` lines.
 
-    SHA-256 cannot be computed in parts, so a conversation streams through one task, which keeps only its audit.
+    SHA-256 cannot be computed in parts, so a conversation streams through one task. That keeps only its audit, and
+    works on whole batches (:mod:`pollweave.llm.turn_audits`).
     """
-    lines = F.expr("transform(repaired, turn -> concat(turn.role, ':', turn.text))")
-    transcript = F.array_join(lines, "\n").cast("binary").alias("transcript")
-    initial = F.expr("left(role, 1) AS initial")
-    rows = plan.select("conv_id", "place", "turn", initial, "copies", "fault", "edits", "cost", transcript)
+    rows = plan.selectExpr(
+        "conv_id",
+        "place",
+        "turn",
+        "left(role, 1) AS initial",
+        "copies",
+        "fault",
+        "edits",
+        "cost",
+        "binary(array_join(transform(repaired, turn -> concat(chr(10), turn.role, ':', turn.text)), '')) AS lines",
+    )
     if conv_ids is not None:
         rows = rows.unionByName(conv_ids.select("conv_id").distinct(), allowMissingColumns=True)
-    columns = ", ".join([*(f"{name} long" for name in _COUNTS), "audit string", "repaired_sha256 string"])
+    columns = ", ".join([*(f"{name} long" for name in COUNTS), "audit string", "repaired_sha256 string"])
     schema = StructType.fromDDL(f"conv_id {rows.schema['conv_id'].dataType.simpleString()}, {columns}")
-    arrow_schema = to_arrow_schema(schema)
-
-    def audit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        in_order = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        audits = ({"conv_id": conv_id, **_audit(own)} for conv_id, own in groupby(in_order, itemgetter(0)))
-        while some := list(islice(audits, _AUDITS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
     send_code_with_tasks(plan.sparkSession)
     gathered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "place")
-    return gathered.drop("place").mapInArrow(audit_all, schema)
+    return gathered.drop("place").mapInArrow(partial(audits, to_arrow_schema(schema)), schema)
 
 
 def _keyed(conversations: DataFrame) -> DataFrame:
@@ -154,23 +148,3 @@ def _times(letter: str, count: Column) -> Column:
 
 def _empty_turns(roles: Column) -> Column:
     return F.transform(roles, lambda role: F.struct(role.alias("role"), F.lit("").alias("text")))
-
-
-def _audit(rows: Iterable[tuple]) -> dict:
-    counts, audit, digest, separator = Counter(dict.fromkeys(_COUNTS, 0)), bytearray(), hashlib.sha256(), b""
-    last_turn = last_initial = None
-    for _, turn, initial, copies, fault, edits, cost, transcript in rows:
-        if not copies:
-            continue
-        if fault:
-            counts[fault] += 1
-        counts["blank" if fault == "blank" else "duplicate"] += copies - 1
-        counts["illegal"] += copies - 1 + (last_initial is not None and last_initial + initial not in _LEGAL_NEIGHBOURS)
-        counts["gaps"] += 0 if last_turn in (None, turn) else turn - last_turn - 1
-        counts["cost"] += cost
-        audit += edits.encode()
-        if transcript:
-            digest.update(separator + transcript)
-            separator = b"\n"
-        last_turn, last_initial = turn, initial
-    return {**counts, "audit": audit.decode(), "repaired_sha256": digest.hexdigest()}

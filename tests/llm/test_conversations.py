@@ -16,7 +16,7 @@ from pollweave.llm import parallel_viterbi, turn_lattice
 from pollweave.llm.conversations import audit_repairs, plan_repairs, repaired_turns
 from pollweave.llm.turn_lattice import Costs
 from tests.llm.support import ODD_TEXTS, table, with_clashes
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, session_settings
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 
@@ -93,6 +93,17 @@ def test_odd_conversations_get_the_least_of_their_cheapest_audits(spark, chunk_r
     assert_same_rows(audit_repairs(plan, listed), audits(rows, [-1], costs))
 
 
+@pytest.mark.parametrize(("batch_rows", "large_types"), [(1, False), (7, True)])
+def test_audits_do_not_depend_on_where_batches_end(spark, batch_rows, large_types):
+    rows = [(conv_id if conv_id is None else f"é{conv_id}", *rest) for conv_id, *rest in random_turns(batch_rows, 40)]
+    rows += [("late", turn, "user", "" if turn < 20 else "At last.") for turn in range(21)]
+    listed = table(spark, [(None,), ("é3",), ("unused",)], "conv_id string")
+    plan = plan_repairs(table(spark, rows, SCHEMA.replace("conv_id long", "conv_id string")))
+    arrow = {"maxRecordsPerBatch": str(batch_rows), "useLargeVarTypes": str(large_types)}
+    with session_settings(spark, {f"spark.sql.execution.arrow.{name}": value for name, value in arrow.items()}):
+        assert_same_rows(audit_repairs(plan, listed), audits(rows, ["unused"]))
+
+
 def test_every_short_conversation_is_rebuilt_like_by_the_search(spark):
     kinds = list(product(["system", "user", "assistant", "tool"], ["Said {}.", "Cut {}"])) + [("user", "")]
     scripts = (script for length in (1, 2, 3) for script in product(kinds, repeat=length))
