@@ -9,9 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from pollweave.operators.campaign import Campaign
+from pollweave.operators.ensemble import Ensemble
+from pollweave.operators.lookups import lean_lookup
 from pollweave.plans import model
 from pollweave.plans.restart import plan_restart, resume_sweep
-from pollweave.settings import Grid
+from pollweave.settings import FULL_GRID, Grid
 from pollweave.sources.run_folder import read_run_folder, write_run_folder
 from pollweave.stores import runs as stored_runs
 from pollweave.stores.runs import RunStore, read_runs, replace_runs
@@ -60,6 +63,17 @@ def test_each_geography_of_a_sweep_has_its_own_folder_and_file(spark, destinatio
         assert_same_rows(read_runs(spark, f"{destination}/runs", state), stored)
 
 
+def test_stored_runs_are_exact_and_smaller_than_their_two_shares(spark, destination):
+    rows = [row for state in (None, "x") for day in (2, 5, 9) for row in question(day, state, day, 41 + day, 50 - day)]
+    polls, leans = frame(spark, "polls", rows), frame(spark, "state_leans", [lean("x", 1.0)])
+    stored = model.run_sweep(polls, leans, destination)
+    made = Ensemble.fit(Campaign.from_polls(polls), lean_lookup(leans), FULL_GRID).labelled_runs()
+    assert sorted(rows_of(stored)) == sorted(rows_of(stored_runs.as_stored_runs(made)))
+    (path,) = Path(destination, "runs").rglob("states=x/*.parquet")
+    assert pq.ParquetFile(path).metadata.num_rows == 8 * len(FULL_GRID)
+    assert path.stat().st_size < 14 * 8 * len(FULL_GRID)
+
+
 def test_a_sweep_survives_a_failed_write(spark, destination, monkeypatch):
     attempts = []
 
