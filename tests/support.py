@@ -157,6 +157,22 @@ def data_files(table: DataFrame) -> set[tuple[Path, int]]:
     return {(path, path.stat().st_mtime_ns) for path in paths}
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute a table afresh, and count the rows that all its shuffles write."""
+
+    def below(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(below(step.children().apply(at)) for at in range(step.children().size()))
+
+    fresh = rows.select("*")
+    fresh.collect()
+    return below(fresh._jdf.queryExecution().executedPlan())
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """The same table, except that computing it fails."""
     return rows.where("assert_true(rand() < 0) IS NULL")

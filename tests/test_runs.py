@@ -7,8 +7,10 @@ from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from pollweave.operators import joins, validation
 from pollweave.operators.campaign import Campaign
 from pollweave.operators.ensemble import Ensemble
 from pollweave.operators.lookups import lean_lookup
@@ -18,7 +20,18 @@ from pollweave.settings import FULL_GRID, Grid
 from pollweave.sources.run_folder import read_run_folder, write_run_folder
 from pollweave.stores import runs as stored_runs
 from pollweave.stores.runs import RunStore, read_runs, replace_runs
-from tests.support import SPARK_FAILURE, assert_same_rows, data_files, frame, july, lean, question, rows_of, stopping_at
+from tests.support import (
+    SPARK_FAILURE,
+    assert_same_rows,
+    data_files,
+    frame,
+    july,
+    lean,
+    question,
+    rows_of,
+    shuffled_rows,
+    stopping_at,
+)
 
 GRID = Grid((0.4,), (0.5, 0.6), (1.5, 2.5))
 STATES = ["x", "y", "z"]
@@ -217,6 +230,30 @@ def test_resuming_makes_the_parameter_sets_that_a_sweep_never_reached(spark, des
     assert spark.read.parquet(f"{destination}/still_unfinished").count() == 0
 
 
+def test_a_work_list_too_long_to_broadcast_does_not_shuffle_the_runs(spark, destination, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    rows = question(1, None, 21, 45.0, 44.0) + question(2, None, 60, 48.0, 41.0) + question(3, "x", 25, 52.0, 39.0)
+    polls, leans = frame(spark, "polls", rows), frame(spark, "state_leans", [lean("x", 1.0)])
+    begun = frame(spark, "archived_runs", [("x", july(day), None, None, "0.4-0.5-2.5") for day in [1, *range(1, 61)]])
+    grid = Grid((0.35, 0.4), FULL_GRID.avg_alphas, (1.5, 2.5, 3.5))
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        resumed = resume_sweep(begun, polls, leans, destination, grid=grid)
+
+    made = Ensemble.fit(Campaign.from_polls(polls), lean_lookup(leans), grid).labelled_runs().where("geography = 'x'")
+    early = [("x", july(day), None, None, run.label) for day in range(1, 21) for run in grid.parameter_sets()]
+    assert_same_rows(resumed, rows_of(stored_runs.as_stored_runs(made)) + early)
+    (writer,) = (call.args[0] for call in write.call_args_list if call.args[1].endswith("resumed_runs"))
+    assert shuffled_rows(writer._df) < 60 * len(grid) / 4
+
+
+def test_the_days_of_a_run_are_counted_without_shuffling_each(spark):
+    days = "date_from_unix_date(int(id % 1000) - 500) AS run_date"
+    runs = spark.range(1200).selectExpr("'x' AS state", days, "1D AS a_avg", "1D AS b_avg", "'p' AS parameters")
+    with patch.object(validation, "checkpoint", wraps=validation.checkpoint) as counted:
+        assert rows_of(validation.sweep_completeness(runs)) == [("x", "p", 1000, 1000, 200, "repeated")]
+    assert shuffled_rows(*counted.call_args.args) < 100
+
+
 def test_any_state_name_survives_as_a_file_name(spark, tmp_path):
     plain = ["National", "national", "l'anse cd-1", "st. oak", "québec", "washington, d.c.", "maine (cd-1)", "я" * 53]
     odd = ["", " ", "%", "%41", "a+b", "../up", "_x", ".x", "a:b", "*", "élan 調", "x.txt", "a\\b", "[a]?#"]
