@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 T = TypeVar("T")
 
+BYTES_PER_TASK = 128 * 1024 * 1024
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_COLLECTED_ROWS = 100_000
 MAX_RETRIES = 10
@@ -94,8 +95,17 @@ def task_count(spark: SparkSession, output_rows: int) -> int:
 
     Adaptive execution sizes tasks by their input, so it would leave such a step on very few of them.
     """
+    return _whole_waves(spark, output_rows / ROWS_PER_TASK)
+
+
+def tasks_to_hold(spark: SparkSession, size_in_bytes: float) -> int:
+    """How many tasks to give a step that keeps this much in memory, so that a task's part does not grow with it."""
+    return _whole_waves(spark, size_in_bytes / BYTES_PER_TASK)
+
+
+def _whole_waves(spark: SparkSession, tasks: float) -> int:
     cores = spark.sparkContext.defaultParallelism
-    return cores * max(1, math.ceil(output_rows / ROWS_PER_TASK / cores))
+    return cores * max(1, math.ceil(tasks / cores))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -19,6 +19,10 @@ ROWS_PER_SALT = 100_000
 _HOT_KEYS = 1000
 _SAMPLED_SHARE = 0.01
 _HASH_TABLE_BYTES_PER_ROW = 24
+# A row of a screen has a block number and this many 64-bit words. The largest screen can still be broadcast.
+_SCREEN_WORDS = 4
+_MAX_SCREEN_BLOCKS = 400_000
+_KEYS_PER_BLOCK = 16
 _known_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
@@ -49,6 +53,29 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -
     return salted.join(repeated.hint("merge"), [*keys, salt], how).drop(salt)
 
 
+def screened_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A :func:`salted_join` for a lookup that matches few of the rows; the others are not shuffled.
+
+    Every key of the lookup sets a few bits of a broadcast screen, and a row that finds one of its bits unset has no
+    match. A crowded screen lets more rows through to the join, which costs time but changes no result.
+    """
+    # Equal values of different types have different hashes.
+    if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        return salted_join(rows, lookup, keys, how)
+    block, words, digest = unused_name("block", rows, lookup), unused_name("words", rows, lookup), F.xxhash64(*keys)
+    blocks = min(lookup.count() // _KEYS_PER_BLOCK + 1, _MAX_SCREEN_BLOCKS)
+    own_block = F.shiftrightunsigned(digest, 6 * _SCREEN_WORDS) % blocks
+    places = [F.shiftright(digest, 6 * word).bitwiseAND(63).cast("int") for word in range(_SCREEN_WORDS)]
+    bits = F.array(*(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)) for place in places))
+    screen = F.broadcast(checkpoint(lookup.groupBy(own_block.alias(block)).agg(bits.alias(words))))
+    passes = [own_block == F.col(block), *(F.getbit(F.col(words)[at], place) == 1 for at, place in enumerate(places))]
+
+    joined = salted_join(rows.join(screen, passes, "left_semi"), lookup, keys, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(rows.join(screen, passes, "left_anti"), allowMissingColumns=True)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", if_large: Join = salted_join
 ) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pollweave.execution import concurrently
-from pollweave.operators.joins import lookup_join
+from pollweave.execution import concurrently, tasks_to_hold
+from pollweave.operators.joins import lookup_join, screened_join, size_in_bytes
 from pollweave.sources import commits, key_ranges
 from pollweave.sources.files import Folder
 from pollweave.sources.key_ranges import KeySet
@@ -80,7 +80,7 @@ class LayeredTables:
 
         def extend(name: str) -> _Table:
             in_use = previous["tables"][name]["layers"] if previous else []
-            added = self._write(name, layers[name], in_use)
+            added = self._write(name, layers[name], in_use, whole_table=afresh)
             if afresh:
                 return {"key": list(self._keys[name]), "schema": layers[name].schema.jsonValue(), "layers": [added]}
             return self._compacted(name, previous["tables"][name] | {"layers": [*in_use, added]})
@@ -88,11 +88,17 @@ class LayeredTables:
         tables = concurrently(self.spark, *(partial(extend, name) for name in self._keys))
         commits.commit(self._folder, previous, {"tables": dict(zip(self._keys, tables))})
 
-    def _write(self, name: str, rows: DataFrame, in_use: Sequence[int]) -> int:
+    def _write(self, name: str, rows: DataFrame, in_use: Sequence[int], whole_table: bool) -> int:
         """Store a layer in key order. The input partition breaks ties, so that a hot key is shared between tasks."""
         number, key = commits.first_unused(in_use), self._keys[name]
-        ranged = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*key, "_source").drop("_source")
-        overwrite(ranged.sortWithinPartitions(*key), path := f"{self.path}/{name}/layer-{number}")
+        sourced = rows.withColumn("_source", F.spark_partition_id())
+        ranged = sourced.repartitionByRange(*key, "_source")
+        # Sorting a table that has outgrown the session's partitions would spill it to disk.
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        usual = max(partitions, self.spark.sparkContext.defaultParallelism)
+        if whole_table and (tasks := tasks_to_hold(self.spark, size_in_bytes(rows))) > usual:
+            ranged = sourced.repartitionByRange(tasks, *key, "_source")
+        overwrite(ranged.drop("_source").sortWithinPartitions(*key), path := f"{self.path}/{name}/layer-{number}")
         key_ranges.index_files(self.spark, path, rows.schema, key[0])
         return number
 
@@ -105,7 +111,7 @@ class LayeredTables:
         merged = self._resolve(name, {**table, "layers": layers[kept:]})
         # A removal has to be remembered only as long as there is a layer below it.
         merged = merged if kept else merged.where("NOT _deleted")
-        return {**table, "layers": [*layers[:kept], self._write(name, merged, layers)]}
+        return {**table, "layers": [*layers[:kept], self._write(name, merged, layers, whole_table=not kept)]}
 
     def _resolve(
         self, name: str, table: _Table, matching: DataFrame | KeySet | None = None, few_per_key: bool = False
@@ -125,5 +131,5 @@ class LayeredTables:
             rows = rows.withColumn("_newest", F.max("_layer").over(Window.partitionBy(*key))).where("_layer = _newest")
         elif len(layers) > 1:
             newest = rows.where("_layer > 0").groupBy(*key).agg(F.max("_layer").alias("_newest"))
-            rows = lookup_join(rows, newest, key).where("_layer >= zeroifnull(_newest)")
+            rows = lookup_join(rows, newest, key, if_large=screened_join).where("_layer >= zeroifnull(_newest)")
         return rows.select(*(f"`{column}`" for column in schema.names))

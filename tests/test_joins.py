@@ -36,6 +36,12 @@ def test_salting_does_not_change_the_result(skewed, lookup, how):
     assert_same_rows(joins.lookup_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_crowded_screen_does_not_change_the_result(skewed, lookup, how, monkeypatch):
+    monkeypatch.setattr(joins, "_MAX_SCREEN_BLOCKS", 40)
+    assert_same_rows(joins.screened_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
+
+
 def test_hot_and_null_keys_are_shared_between_tasks(spark, skewed, lookup):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.enabled": "false"}):
         per_task = joins.lookup_join(skewed, lookup, ["key"]).groupBy(F.spark_partition_id()).count()
