@@ -7,10 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pollweave.execution import tasks_to_hold
 from pollweave.functions.dates import mid_date, parse_date
 from pollweave.functions.names import poll_geography
 from pollweave.functions.numbers import finite
 from pollweave.functions.weights import sample_weight
+from pollweave.operators.joins import measured, size_in_bytes, unused_name
 from pollweave.operators.ordering import exact_median
 from pollweave.settings import DEFAULT_RACE
 from pollweave.sources.schemas import MODEL_POLLS, POLL_DATES, require_columns
@@ -18,6 +20,10 @@ from pollweave.sources.schemas import MODEL_POLLS, POLL_DATES, require_columns
 # The least a poll table must hold to be forecast from.
 FORECAST_INPUT = ("question_id", "state", "start_date", "end_date", "answer", "pct")
 PREPARED_COLUMNS = ("geography", "mid_date", *(name for name in MODEL_POLLS if name != "state"))
+# A row with more copies than this is a flood, too much to send to one task.
+FLOOD_COPIES = 10_000
+_FLOODS = 1000
+_SAMPLED_SHARE = 0.01
 
 
 def clean_polls(polls: DataFrame) -> DataFrame:
@@ -44,8 +50,24 @@ def prepare_polls(polls: DataFrame, cutoff: date = DEFAULT_RACE.cutoff) -> DataF
 
 
 def distinct_rows(table: DataFrame) -> DataFrame:
-    """Each distinct row once, with the number of ``copies`` it stands for."""
-    return table.groupBy(*table.columns).agg(F.count("*").alias("copies"))
+    """Each distinct row once, with the number of ``copies`` it stands for.
+
+    Where few rows repeat, counting before the shuffle makes a task hold all that it reads. So rows are first dealt out
+    in parts of a fixed size, and only the greatest floods of copies are counted where they lie. A sample finds those
+    and the number of parts, which affect speed but not results.
+    """
+    digest = unused_name("digest", table)
+    hashed = table.withColumn(digest, F.xxhash64(*table.columns))
+    sample = measured(hashed.sample(_SAMPLED_SHARE, seed=0))
+    floods = sample.groupBy(digest).count().where(F.col("count") > FLOOD_COPIES * _SAMPLED_SHARE)
+    in_flood = F.col(digest).isin([row[digest] for row in floods.orderBy(F.desc("count")).take(_FLOODS)])
+    # A task holds its rows twice, for the partial and the final count.
+    tasks = tasks_to_hold(table.sparkSession, 2 * size_in_bytes(sample) / _SAMPLED_SHARE)
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(digest, *table.columns).agg(F.count("*").alias("copies")).drop(digest)
+
+    return counted(hashed.where(~in_flood).repartition(tasks, digest)).union(counted(hashed.where(in_flood)))
 
 
 def with_sample_weights(prepared: DataFrame) -> DataFrame:
