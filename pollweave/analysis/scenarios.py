Shuffle unrevised questions once in forecast_revision_impact

Symptom: forecast_revision_impact wrote and read 95 MB of shuffle on 3 million poll rows, about twice its input.
Evidence: Every question was judged and averaged twice, before and after the revisions, which took 82 of the 95 MB although few questions are revised.
Fix: Judge only revised questions in two versions, and carry both averages of a day through the shuffle in one row. Revised keys are broadcast only up to the measured 32 MB limit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 692 -> 674 s, shuffle 2.59 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.66 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 539 -> 232 MB; at 6 GB of input CPU 2550 -> 2226 s, shuffle 16.11 -> 5.32 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 3.92 GB, longest task 42 -> 50 s, peak JVM execution memory of a task 881 -> 881 MB; with hot keys, at 1 GB of input CPU 757 -> 636 s, shuffle 2.40 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.66 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 539 -> 206 MB.

@@ -13,7 +13,7 @@ from pollweave.operators.campaign import Campaign
 from pollweave.operators.ensemble import Ensemble, Use, forecast, run_parameters
 from pollweave.operators.polls import FORECAST_INPUT, prepare_polls
 from pollweave.operators.questions import IS_HEAD_TO_HEAD, QUESTION, head_to_head, tally_questions
-from pollweave.operators.revisions import apply_revisions
+from pollweave.operators.revisions import before_and_after
 from pollweave.settings import DEFAULT_PARAMETERS, DEFAULT_RACE, FULL_GRID, Grid, Parameters, Race, Weighting
 
 FIRST_BACKTEST_DAY = date(2024, 7, 8)
@@ -66,9 +66,11 @@ def backtest(
     return Ensemble.fit(campaign, leans, parameters.as_grid(), Use.LAST_DAY).runs().drop("run")
 
 
-def _compare(baseline: DataFrame, variant: DataFrame, leans: DataFrame, parameters: Parameters) -> DataFrame:
-    """The forecasts from two sets of daily averages, side by side for every geography and day of either."""
-    both = baseline.selectExpr("*", "false AS variant").unionByName(variant.selectExpr("*", "true AS variant"))
+def _compare(both: DataFrame, leans: DataFrame, parameters: Parameters) -> DataFrame:
+    """The forecasts from two sets of daily averages, side by side for every geography and day of either.
+
+    The column ``variant`` tells the sets apart, and is false for the baseline.
+    """
     sides = {"baseline": "NOT variant", "variant": "variant"}
     columns = [f"bool_or({rows}) AS in_{side}" for side, rows in sides.items()]
     columns += [f"max(IF({rows}, {share}, NULL)) AS {side}_{share}" for side, rows in sides.items() for share in "ab"]
@@ -84,14 +86,15 @@ def revision_impact(
     parameters: Parameters = DEFAULT_PARAMETERS,
 ) -> DataFrame:
     """The forecast margin before and after the revisions, and whether each day was added, removed or changed."""
-    revised = apply_revisions(polls.select(*FORECAST_INPUT), revisions)
+    versions = before_and_after(polls.select(*FORECAST_INPUT), revisions)
+    averages = average_polls(versions, race, scenarios=["before", "after"])
     status = f"""CASE WHEN NOT in_baseline THEN 'added'
                       WHEN NOT in_variant THEN 'removed'
                       WHEN (margin_before IS NULL) <> (margin_after IS NULL) THEN 'changed'
                       WHEN abs(margin_after - margin_before) > {_NOTICEABLE_CHANGE} THEN 'changed'
                       ELSE 'same' END"""
     return (
-        _compare(average_polls(polls, race), average_polls(revised, race), leans, parameters)
+        _compare(averages.selectExpr("*", "scenario = 'after' AS variant"), leans, parameters)
         .selectExpr("*", "baseline_a - baseline_b AS margin_before", "variant_a - variant_b AS margin_after")
         .selectExpr("geography", "day", "margin_before", "margin_after", f"{status} AS status")
     )
@@ -103,7 +106,8 @@ def weighting_impact(
     """The forecast with polls weighted by sample size, and the ``shift`` of its margin from the plain forecast's."""
     answers = checkpoint(head_to_head(prepare_polls(polls, race.cutoff), race, ["sample_size"]))
     plain, weighted = daily_average(answers, race), daily_average(answers, race, Weighting.SAMPLE_SIZE)
-    return _compare(plain, weighted, leans, parameters).selectExpr(
+    both = plain.selectExpr("*", "false AS variant").unionByName(weighted.selectExpr("*", "true AS variant"))
+    return _compare(both, leans, parameters).selectExpr(
         "geography",
         "day",
         "variant_a AS a_weighted",

@@ -21,28 +21,53 @@ def _mean(pct: Column, weighting: Weighting) -> Column:
     return F.sum(pct * weight) / F.sum(weight)
 
 
-def _side_by_side(answers: DataFrame, keys: Sequence[str], is_a: Column, weighting: Weighting) -> DataFrame:
+def _figures(is_a: Column, weighting: Weighting) -> list[Column]:
+    """A day's ``a``, ``b`` and ``poll_count``. Rows for which ``is_a`` is null take no part."""
     pct = F.col("pct")
-    return answers.groupBy(*keys, "mid_date").agg(
+    return [
         _mean(F.when(is_a, pct), weighting).alias("a"),
         _mean(F.when(~is_a, pct), weighting).alias("b"),
         F.sum(F.when(is_a, pct.isNotNull().cast("int"))).alias("poll_count"),
-    )
+    ]
+
+
+def _side_by_side(
+    answers: DataFrame, keys: Sequence[str], is_a: Column, weighting: Weighting, scenarios: Sequence[str] = ()
+) -> DataFrame:
+    days = answers.groupBy(*keys, "mid_date")
+    if not scenarios:
+        return days.agg(*_figures(is_a, weighting))
+
+    def figures_of(scenario: str) -> Column:
+        figures = _figures(F.when(F.col(scenario), is_a), weighting)
+        return F.when(F.bool_or(scenario), F.struct(*figures, F.lit(scenario).alias("scenario")))
 
+    # The scenarios of a day pass through the shuffle in one row.
+    return days.agg(F.inline(F.array(*map(figures_of, scenarios)))).where("scenario IS NOT NULL")
 
-def daily_average(answers: DataFrame, race: Race = DEFAULT_RACE, weighting: Weighting = Weighting.PLAIN) -> DataFrame:
+
+def daily_average(
+    answers: DataFrame, race: Race = DEFAULT_RACE, weighting: Weighting = Weighting.PLAIN, scenarios: Sequence[str] = ()
+) -> DataFrame:
     """Mean shares ``a`` and ``b`` per geography and ``mid_date`` of head-to-head answers.
 
     ``poll_count`` is the number of A's known shares, so it counts questions; it is null on a day with only B's rows.
+    ``scenarios`` names boolean columns. The answers that each marks are then averaged as a ``scenario`` of that name.
     """
-    return _side_by_side(answers, ["geography"], F.col("answer") == race.candidate_a, weighting)
+    return _side_by_side(answers, ["geography"], F.col("answer") == race.candidate_a, weighting, scenarios)
+
 
+def average_polls(
+    polls: DataFrame, race: Race = DEFAULT_RACE, weighting: Weighting = Weighting.PLAIN, scenarios: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`daily_average` straight from a raw or cleaned poll table.
 
-def average_polls(polls: DataFrame, race: Race = DEFAULT_RACE, weighting: Weighting = Weighting.PLAIN) -> DataFrame:
-    """:func:`daily_average` straight from a raw or cleaned poll table."""
+    A question may come in several versions. All rows of a version must be marked for the same ``scenarios``.
+    """
     details = ["sample_size"] if Weighting(weighting) is Weighting.SAMPLE_SIZE else []
     require_columns(polls, details, "polls")
-    return daily_average(head_to_head(prepare_polls(polls, race.cutoff), race, details), race, weighting)
+    answers = head_to_head(prepare_polls(polls, race.cutoff), race, details, by=scenarios)
+    return daily_average(answers, race, weighting, scenarios)
 
 
 def daily_weighted_average(answers: DataFrame) -> DataFrame:

@@ -35,12 +35,16 @@ def tally_questions(prepared: DataFrame, race: Race, details: Sequence[str] = ()
     return sided.groupBy(*QUESTION, *by).agg(*map(F.expr, counts + values))
 
 
-def matchups(prepared: DataFrame, race: Race = DEFAULT_RACE, details: Sequence[str] = ()) -> DataFrame:
+def matchups(
+    prepared: DataFrame, race: Race = DEFAULT_RACE, details: Sequence[str] = (), by: Sequence[str] = ()
+) -> DataFrame:
     """The tallies of questions with exactly two rows, one for each main candidate. A repeated row disqualifies."""
-    return tally_questions(prepared, race, details).where(IS_HEAD_TO_HEAD)
+    return tally_questions(prepared, race, details, by).where(IS_HEAD_TO_HEAD)
 
 
-def answer_rows(questions: DataFrame, race: Race = DEFAULT_RACE, details: Sequence[str] = ()) -> DataFrame:
+def answer_rows(
+    questions: DataFrame, race: Race = DEFAULT_RACE, details: Sequence[str] = (), by: Sequence[str] = ()
+) -> DataFrame:
     """Turn matchups back into one row per candidate."""
     sides = [
         F.struct(
@@ -49,12 +53,17 @@ def answer_rows(questions: DataFrame, race: Race = DEFAULT_RACE, details: Sequen
         )
         for side, candidate in (("a", race.candidate_a), ("b", race.candidate_b))
     ]
-    return questions.select(*QUESTION, F.inline(F.array(*sides)))
+    return questions.select(*QUESTION, *by, F.inline(F.array(*sides)))
 
 
-def head_to_head(prepared: DataFrame, race: Race = DEFAULT_RACE, details: Sequence[str] = ()) -> DataFrame:
-    """Both rows of every head-to-head question: ``answer``, ``mid_date``, ``pct`` and the ``details`` asked for."""
-    return answer_rows(matchups(prepared, race, details), race, details)
+def head_to_head(
+    prepared: DataFrame, race: Race = DEFAULT_RACE, details: Sequence[str] = (), by: Sequence[str] = ()
+) -> DataFrame:
+    """Both rows of every head-to-head question: ``answer``, ``mid_date``, ``pct`` and the ``details`` asked for.
+
+    A question is judged separately for each value of ``by``.
+    """
+    return answer_rows(matchups(prepared, race, details, by), race, details, by)
 
 
 def margins_of(questions: DataFrame, details: Sequence[str] = ()) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollweave.execution import checkpoint
-from pollweave.operators.joins import lookup_join
+from pollweave.operators.joins import lookup_join, screened_join
 from pollweave.sources.schemas import REVISION_STAMP
 
 ANSWER = ["question_id", "answer"]
@@ -30,3 +30,16 @@ def overlay(polls: DataFrame, standing: DataFrame) -> DataFrame:
 def apply_revisions(polls: DataFrame, revisions: DataFrame) -> DataFrame:
     """The polls as they stand after each answer's last revision."""
     return overlay(polls, checkpoint(latest_revisions(revisions.select(*REVISION_STAMP, *polls.columns))))
+
+
+def before_and_after(polls: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The polls as published and as revised in one table, with each row marked as standing ``before`` and ``after``.
+
+    A question that no revision names comes once, with both marks. Any other comes whole in each of its two versions.
+    """
+    named = revisions.where(NAMES_AN_ANSWER).select("question_id").distinct().withColumn("after", F.lit(False))
+    published = lookup_join(polls, named, ["question_id"], if_large=screened_join)
+    revised = apply_revisions(published.where("NOT after").select(*polls.columns), revisions)
+    return published.withColumns({"before": F.lit(True), "after": F.isnull("after")}).unionByName(
+        revised.withColumns({"before": F.lit(False), "after": F.lit(True)})
+    )
